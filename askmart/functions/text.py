@@ -19,6 +19,11 @@ def null_if_token(text: Column, tokens: Sequence[str]) -> Column:
     return F.when(~text.isin(*tokens), text)
 
 
-def six_decimals(number: Column | str) -> Column:
-    """Plain decimal text with six places and ties rounded to even; null stays null."""
-    return F.call_function("format_number", number, F.lit("0.000000"))
+def six_decimals(column: str) -> Column:
+    """A double as plain text with six decimals and ties rounded to even; null stays null."""
+    # The JVM prints only 17 significant digits, so the high bits are added as an exact decimal.
+    unit = 2**32
+    low = F.col(column) % unit
+    high = ((F.col(column) - low) / unit).cast("bigint").cast("decimal(19, 0)") * unit
+    rounded = F.call_function("format_number", low, F.lit("0.000000")).cast("decimal(16, 6)")
+    return (high + rounded).cast("string")

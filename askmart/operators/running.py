@@ -47,11 +47,13 @@ class Running:
             return (F.max_by if self.side == "before" else F.min_by)(self.value, place)
         return (F.sum if self.kind == "sum" else F.min)(self.value)
 
-    def combine(self, own_slice: Column, other_slices: Column) -> Column:
-        """Join the summary within a row's own slice with that of the other slices."""
+    def combine(self, own: Column, carried: Column) -> Column:
+        """Join the summary within a row's own slice with the one carried across slices."""
+        if self.side == "all":
+            return F.coalesce(carried, own)
         if self.kind == "sum":
-            return F.coalesce(own_slice, F.lit(0)) + F.coalesce(other_slices, F.lit(0))
-        return (F.least if self.kind == "min" else F.coalesce)(own_slice, other_slices)
+            return F.zeroifnull(own) + F.zeroifnull(carried)
+        return (F.least if self.kind == "min" else F.coalesce)(own, carried)
 
 
 def previous(value: Column | str) -> Running:
@@ -103,7 +105,7 @@ def with_running(
 def _carried_between_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Running]
 ) -> DataFrame:
-    """For the first and the last key of each slice, every measure over the key's other slices."""
+    """For the first and the last key of each slice, every measure across the key's slices."""
     key = F.struct(*keys)
     ends = sliced.groupBy(_SLICE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
     summaries = (

@@ -57,22 +57,22 @@ def write_data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def duck(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over the landed tables of a folder."""
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for name in LANDED_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    with _duckdb_over(data_dir) as connection:
         return connection.sql(statement).fetchall()
 
 
+def duck_columns(data_dir: str, statement: str) -> list[str]:
+    """The column names of such a statement."""
+    with _duckdb_over(data_dir) as connection:
+        return connection.sql(statement).columns
+
+
 def zipped(*members: str | bytes, method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """The bytes of a ZIP archive with these members."""
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", method) as archive:
+    with zipfile.ZipFile(buffer, "w") as archive:
         for number, content in enumerate(members):
-            archive.writestr(f"part{number}.csv", content)
+            archive.writestr(zipfile.ZipInfo(f"part{number}.csv"), content, method)
     return buffer.getvalue()
 
 
@@ -98,6 +98,17 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _duckdb_over(data_dir: str):
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for name in LANDED_SCHEMAS:
+        path = Path(data_dir, f"{name}.parquet")
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
 def _sort_key(row: tuple) -> list:
     cells = sorted(enumerate(row), key=lambda cell: isinstance(cell[1], float))
     return [(position, value is not None, value) for position, value in cells]
