@@ -16,7 +16,7 @@ from askmart.plans.refresh import Refresh
 from askmart.quality import control_totals, profiles
 from askmart.quality.checks import CheckFailed
 from askmart.reports.star_reports import run_sql
-from askmart.schemas import PUBLISHED_SCHEMAS, QUESTION, QUESTION_TAG
+from askmart.schemas import QUESTION, QUESTION_TAG
 from askmart.session import build_session
 from askmart.sources.delivery import SOURCE_FORMATS, open_delivery
 from askmart.storage.lake import LAKE_FORMATS, Lake
@@ -71,7 +71,7 @@ def _refresh(arguments: argparse.Namespace) -> DataFrame:
         arguments.row_cap,
     )
     refresh.run(lake, warehouse)
-    return control_totals.key_totals("lake", lake.read, PUBLISHED_SCHEMAS)
+    return control_totals.key_totals(lake=lake.read_all())
 
 
 def _sql(arguments: argparse.Namespace) -> DataFrame:
@@ -79,8 +79,7 @@ def _sql(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _profile(arguments: argparse.Namespace) -> DataFrame:
-    lake = _lake(arguments)
-    profile = profiles.numeric_profile({table: lake.read(table) for table in PUBLISHED_SCHEMAS})
+    profile = profiles.numeric_profile(_lake(arguments).read_all())
     return profiles.profile_as_text(profile).orderBy("table_name", "column_name")
 
 

@@ -82,8 +82,8 @@ def question_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that fingerprints agree for equal rows of two extracts and differ for others."""
-    extracts = previous_extract(spark, data_dir), current_extract(spark, data_dir)
-    return union_all(map(audits.fingerprint_audit, DATASETS, *extracts))
+    pools = zip(DATASETS, previous_extract(spark, data_dir), current_extract(spark, data_dir))
+    return union_all(concurrently(lambda pool: audits.fingerprint_audit(*pool), pools))
 
 
 def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +33,14 @@ def held_out() -> Column:
 
 def closure_probabilities(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
     """Each question's probability of being closed, from what is known when it is asked."""
-    closed = F.isnotnull("closed_date")
-    label = F.when(~held_out(), closed.cast("double"))
-    flagged = questions.withColumns({"held_out": held_out(), "closed": closed, "label": label})
-    kept = ["id", "held_out", "closed"]
-    rows, mean = _with_features(flagged, tag_rows, kept, _posting_time())
-    if mean in (0.0, 1.0):
-        return rows.select(*kept, F.lit(mean).alias("p_closed"))
-    model = LogisticRegression(regParam=_REGULARISATION, tol=1e-5).fit(_training(rows))
-    return rows.select(*kept, (1 / (1 + F.exp(-_linear_score(model)))).alias("p_closed"))
+    known = questions.select("id", "creation_date", F.isnotnull("closed_date").alias("closed"))
+    label = F.when(~held_out(), F.col("closed").cast("double"))
+    rows, mean = _with_tag_effects(known.withColumn("label", label), tag_rows)
+    p_closed = F.lit(mean)
+    if 0 < mean < 1:
+        regression = LogisticRegression(regParam=_REGULARISATION, tol=1e-5)
+        p_closed = 1 / (1 + F.exp(-_fitted_score(regression, rows, _posting_time())))
+    return rows.select("id", held_out().alias("held_out"), "closed", p_closed.alias("p_closed"))
 
 
 def answer_estimates(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
@@ -49,19 +48,19 @@ def answer_estimates(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
     answers, score = F.col("answer_count"), F.col("score").cast("double")
     split = F.when(answers.isNull() | (answers < 0), "unknown").when(held_out(), "test")
     label = F.when(split.isNull(), answers.cast("double"))
-    flagged = questions.withColumns({"data_split": split.otherwise("train"), "label": label})
-    fate = [
-        F.isnotnull("closed_date"),
-        F.isnotnull("deletion_date"),
-        F.log1p(F.greatest(score, F.lit(0))),
-        F.log1p(F.greatest(-score, F.lit(0))),
-    ]
-    kept = ["id", "data_split", "answer_count"]
-    rows, mean = _with_features(flagged, tag_rows, kept, _posting_time() + fate)
-    if mean == 0.0:
-        return rows.select(*kept, F.lit(0.0).alias("predicted_answers"))
-    model = LinearRegression(regParam=_REGULARISATION, solver="normal").fit(_training(rows))
-    return rows.select(*kept, F.greatest(_linear_score(model), F.lit(0.0)).alias("predicted_answers"))
+    rows, mean = _with_tag_effects(questions.withColumn("label", label), tag_rows)
+    estimate = F.lit(0.0)
+    if mean > 0:
+        fate = [
+            F.isnotnull("closed_date"),
+            F.isnotnull("deletion_date"),
+            F.log1p(F.greatest(score, F.lit(0))),
+            F.log1p(F.greatest(-score, F.lit(0))),
+        ]
+        regression = LinearRegression(regParam=_REGULARISATION, solver="normal")
+        estimate = F.greatest(_fitted_score(regression, rows, _posting_time() + fate), estimate)
+    data_split = split.otherwise("train").alias("data_split")
+    return rows.select("id", data_split, answers, estimate.alias("predicted_answers"))
 
 
 def _posting_time() -> list[Column]:
@@ -71,44 +70,41 @@ def _posting_time() -> list[Column]:
     return [F.sin(days * math.tau), F.cos(days * math.tau), weekend, days / 365]
 
 
-def _with_features(
-    questions: DataFrame, tag_rows: DataFrame, kept: list[str], own_features: list[Column]
-) -> tuple[DataFrame, float]:
-    """The ``kept`` columns with features, and the mean ``label``, which is null outside training.
+def _with_tag_effects(questions: DataFrame, tag_rows: DataFrame) -> tuple[DataFrame, float]:
+    """The questions with their tags' summed effects, and the mean of their non-null ``label``.
 
-    A question's features for training leave its own label out of its tags' effects; otherwise the
-    model would learn to trust tags that it has seen only once.
+    ``training_effect`` leaves the question's own label out; otherwise the model would learn to
+    trust tags that it has seen only once.
     """
     mean = questions.agg(F.avg("label")).first()[0] or 0.0
     excess = (F.col("label") - mean).alias("excess")
     uses = materialize(tagged_questions(questions.select("id", excess), tag_rows))
     evidence = uses.groupBy("tag").agg(F.sum("excess").alias("total"), F.count("excess").alias("n"))
     total, n = F.zeroifnull("total"), F.col("n") + PRIOR_QUESTIONS
-    effects = {
-        "for_training": (total - F.zeroifnull("excess")) / (n - F.isnotnull("excess").cast("int")),
-        "for_scoring": total / n,
-    }
-    by_question = (
+    without_own = (total - F.zeroifnull("excess")) / (n - F.isnotnull("excess").cast("int"))
+    effects = (
         lookup(uses, evidence, ["tag"])
         .groupBy("id")
-        .agg(F.count("*").alias("n_tags"), *[F.sum(e).alias(name) for name, e in effects.items()])
+        .agg(
+            F.count("*").alias("n_tags"),
+            F.sum(total / n).alias("effect"),
+            F.sum(without_own).alias("training_effect"),
+        )
     )
+    return materialize(questions.join(effects, "id", "left")), mean
 
-    def features(effect: str) -> Column:
-        of_tags = [F.col(effect), F.col(effect) / F.col("n_tags"), F.col("n_tags")]
-        parts = [*map(F.zeroifnull, of_tags), F.isnull("n_tags"), *own_features]
-        return F.array(*[part.cast("double") for part in parts]).alias(effect)
-
-    rows = questions.join(by_question, "id", "left").select(*kept, "label", *map(features, effects))
-    return materialize(rows), mean
 
+def _fitted_score(
+    regression: LogisticRegression | LinearRegression, rows: DataFrame, own_features: list[Column]
+) -> Column:
+    """Fit on the labelled rows, and return the weighted sum as a plain expression."""
 
-def _training(rows: DataFrame) -> DataFrame:
-    labelled = rows.where(F.isnotnull("label"))
-    return labelled.select("label", array_to_vector(F.col("for_training")).alias("features"))
-
+    def features(effect: str) -> list[Column]:
+        of_tags = [F.col(effect), F.col(effect) / F.col("n_tags"), F.col("n_tags")]
+        parts = [*map(F.zeroifnull, of_tags), F.isnull("n_tags"), *own_features]
+        return [part.cast("double") for part in parts]
 
-def _linear_score(model: LogisticRegressionModel | LinearRegressionModel) -> Column:
-    """The model's weighted sum as a plain expression, so that tasks need no model object."""
-    terms = (F.col("for_scoring")[i] * float(weight) for i, weight in enumerate(model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    vector = array_to_vector(F.array(*features("training_effect"))).alias("features")
+    model = regression.fit(rows.where(F.isnotnull("label")).select("label", vector))
+    terms = zip(features("effect"), model.coefficients.toArray().tolist())
+    return sum((feature * weight for feature, weight in terms), F.lit(model.intercept))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmart.model.tagging import tagged_questions
-from askmart.operators.joins import lookup
+from askmart.operators.joins import broadcast_if_small, lookup
 from askmart.operators.ranking import number_rows, top_per_group
-from askmart.operators.rows import union_all
+from askmart.operators.rows import spread, union_all
 from askmart.reports.owners import owned
 from askmart.session import together
 from askmart.storage.workspace import materialize, materialize_and_count
@@ -33,40 +33,55 @@ def recommend_tags(questions: DataFrame, tag_rows: DataFrame, k: int = 10) -> Da
     """
     uses = materialize(tagged_questions(owned(questions), tag_rows).groupBy(_OWNER, "tag").count())
     audiences = uses.groupBy("tag").agg(F.count("*").alias("n_owners"))
+    # From here on a tag is known by its place in the order of popularity.
     popular, (owners, n_owners) = together(
-        lambda: number_rows(audiences, [F.desc("n_owners"), "tag"], "place"),
+        lambda: broadcast_if_small(number_rows(audiences, [F.desc("n_owners"), "tag"], "place")),
         lambda: materialize_and_count(uses.groupBy(_OWNER).agg(F.count("*").alias("n_used"))),
     )
-    by_use = [F.desc("count"), "place"]
-    interests = top_per_group(lookup(uses, popular, ["tag"]), [_OWNER], by_use, N_INTERESTS, "rank")
-    interests = materialize(interests.withColumnRenamed("tag", "interest"))
+    uses = lookup(uses, popular, ["tag"])
+    # Among an owner's first n_used + k tags in any order, at least k are new to them.
+    enough = F.col("n_used") + k
+    popularity = F.col("n_owners") * (POPULARITY_WEIGHT / max(n_owners, 1))
+    best_first = [F.desc("affinity"), "place"]
 
-    strength = F.sqrt("count") / F.pow("n_owners", 0.25) / (F.col("n_owners") + PRIOR_OWNERS)
-    from_peers = lookup(interests, _peer_tags(uses, interests), ["interest"], "inner").select(
-        _OWNER, "tag", (strength * F.col("n_peers")).alias("score")
-    )
-    # Among an owner's first n_used + k popular tags, at least k are new to them.
-    places = F.explode(F.sequence(F.lit(0), F.col("n_used") + k - 1)).alias("place")
-    from_crowd = lookup(owners.select(_OWNER, places), popular, ["place"], "inner").select(
-        _OWNER, "tag", (F.col("n_owners") * (POPULARITY_WEIGHT / max(n_owners, 1))).alias("score")
+    from_peers = (
+        lookup(_peer_scores(uses, owners), popular, ["place"])
+        .withColumn("affinity", F.col("score") + popularity)
+        .withColumn("rank", F.row_number().over(Window.partitionBy(_OWNER).orderBy(*best_first)))
+        .where(F.col("rank") <= enough)
     )
+    places = owners.select(_OWNER, F.explode(F.sequence(F.lit(0), enough - 1)).alias("place"))
+    from_crowd = lookup(places, popular, ["place"], "inner").withColumn("affinity", popularity)
     unused = (
         union_all([from_peers, from_crowd, uses])
-        .groupBy(_OWNER, "tag")
-        .agg(F.round(F.sum("score"), 12).alias("affinity"), F.count("count").alias("n_own"))
+        .groupBy(_OWNER, "place")
+        .agg(F.max("affinity").alias("affinity"), F.count("count").alias("n_own"))
         .where(F.col("n_own") == 0)
     )
-    best = top_per_group(unused, [_OWNER], [F.desc("affinity"), "tag"], k, "tag_rank")
-    return best.select(_OWNER, "tag_rank", "tag", "affinity")
+    best = top_per_group(unused, [_OWNER], best_first, k, "tag_rank")
+    return lookup(best, popular, ["place"]).select(_OWNER, "tag_rank", "tag", "affinity")
 
 
-def _peer_tags(uses: DataFrame, interests: DataFrame) -> DataFrame:
-    """For each interest, the other tags that most of its owners use, with their ``n_peers``."""
-    counts = (
+def _peer_scores(uses: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per owner, the ``score`` of each tag that their interests lead to: a bounded number."""
+    interests = top_per_group(uses, [_OWNER], [F.desc("count"), "place"], N_INTERESTS, "rank")
+    weight = F.sqrt("count") / F.pow("n_owners", 0.25) / (F.col("n_owners") + PRIOR_OWNERS)
+    interests = materialize(
+        interests.join(owners, _OWNER).select(
+            _OWNER, "n_used", F.col("place").alias("interest"), weight.alias("weight")
+        )
+    )
+    peers = (
         lookup(uses, interests.select(_OWNER, "interest"), [_OWNER], "inner")
-        .where(F.col("tag") != F.col("interest"))
-        .groupBy("interest", "tag")
+        .where(F.col("place") != F.col("interest"))
+        .groupBy("interest", "place")
         .agg(F.count("*").alias("n_peers"))
     )
-    best = top_per_group(counts, ["interest"], [F.desc("n_peers"), "tag"], N_NEIGHBOURS, "rank")
-    return best.drop("rank")
+    nearest = top_per_group(peers, ["interest"], [F.desc("n_peers"), "place"], N_NEIGHBOURS, "rank")
+    neighbours = broadcast_if_small(materialize(nearest.drop("rank")))
+    # Spread by owner first, the multiplied rows are summed and ranked without another shuffle.
+    return (
+        lookup(spread(interests, _OWNER), neighbours, ["interest"], "inner")
+        .groupBy(_OWNER, "n_used", "place")
+        .agg(F.sum(F.col("weight") * F.col("n_peers")).alias("score"))
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import islice
+import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmart.network.couse import CoUse
@@ -13,7 +13,8 @@ from askmart.operators.joins import fits_broadcast, lookup
 from askmart.operators.rows import union_all
 from askmart.storage.workspace import materialize, materialize_and_count
 
-_STEPS_PER_CHECKPOINT = 6
+import os
+_STEPS_PER_CHECKPOINT = int(os.environ.get("STEPS", 3))
 
 
 def pagerank(
@@ -21,23 +22,19 @@ def pagerank(
 ) -> DataFrame:
     """Each linked tag's ``n_neighbours`` and ``centrality``; links weigh their shared ids.
 
-    Iteration ends when every tag meets its equation to within the relative ``tolerance``. Links
-    are symmetric, so Chebyshev acceleration applies and needs under a third of the usual steps.
+    Iteration ends when every tag meets its equation to within the relative ``tolerance``.
     """
     edges = materialize(_edges(co_use))
     strengths, n_tags = materialize_and_count(_strengths(co_use, edges))
     uniform = 1 / max(n_tags, 1)
     ranks = strengths.withColumns({"rank": F.lit(uniform), "earlier": F.lit(uniform)})
     # The ranks keep their size from step to step, so one measurement decides for all steps.
-    hint = F.broadcast if fits_broadcast(ranks) else lambda table: table
+    step = _stepper(co_use, edges, damping, uniform, broadcast=fits_broadcast(ranks))
     # With crowded questions a step reads the ranks twice, so steps can't be chained in one plan.
     chained = _STEPS_PER_CHECKPOINT if co_use.crowded is None else 1
-
-    target = (1 - damping) * uniform + damping * F.col("inflow")
-    momentum = _chebyshev_weights(damping)
     for _ in range(0, max_steps, chained):
-        for weight in islice(momentum, chained):
-            ranks = _step(_inflows(co_use, edges, ranks, hint), target, weight)
+        for _ in range(chained):
+            ranks = step(ranks)
         ranks, n_unsettled = materialize_and_count(ranks, F.col("residual") > tolerance)
         if not n_unsettled:
             neighbours = co_use.neighbour_counts(edges.where(F.col("tag") != F.col("other")))
@@ -67,41 +64,37 @@ def _strengths(co_use: CoUse, edges: DataFrame) -> DataFrame:
     return strengths.where(F.col("strength") > 0)
 
 
-def _inflows(
-    co_use: CoUse, edges: DataFrame, ranks: DataFrame, hint: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Each tag's state, with the ``inflow`` of rank that its neighbours send it."""
+def _stepper(
+    co_use: CoUse, edges: DataFrame, damping: float, uniform: float, broadcast: bool
+) -> Callable[[DataFrame], DataFrame]:
+    """One step of the power iteration, with momentum.
+
+    Links are symmetric, so all eigenvalues are real and within ``damping`` of zero. Polyak's
+    momentum for that range needs under a third of the plain iteration's steps.
+    """
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
     per_weight = F.col("rank") / F.col("strength")
     is_loop = F.col("tag") == F.col("other")
-    state = ("strength", "rank", "earlier")
-    flows = lookup(edges, hint(ranks), ["tag"], "inner").select(
+    sent = [
         F.col("other").alias("tag"),
         (F.col("n_shared") * per_weight).alias("flow"),
-        *[F.when(is_loop, F.col(name)).alias(name) for name in state],
-    )
-    if co_use.crowded is not None:
-        sent = lookup(co_use.crowded, hint(ranks), ["tag"], "inner")
-        pooled = sent.groupBy("id").agg(F.sum(per_weight).alias("flow"))
-        flows = union_all([flows, lookup(co_use.crowded, pooled, ["id"], "inner")])
-    return flows.groupBy("tag").agg(
-        F.sum("flow").alias("inflow"), *[F.max(name).alias(name) for name in state]
-    )
-
-
-def _step(inflows: DataFrame, target: Column, weight: float) -> DataFrame:
-    return inflows.select(
-        "tag",
-        "strength",
-        (weight * target + (1 - weight) * F.col("earlier")).alias("rank"),
-        F.col("rank").alias("earlier"),
-        F.abs(F.try_divide(target - F.col("rank"), target)).alias("residual"),
-    )
-
-
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """How far each step overshoots, given eigenvalues within plus and minus ``damping``."""
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+        *[F.when(is_loop, F.col(name)).alias(name) for name in ("strength", "rank", "earlier")],
+    ]
+    target = (1 - damping) * uniform + damping * F.sum("flow")
+    received = [
+        F.max("strength").alias("strength"),
+        (overshoot * target + (1 - overshoot) * F.max("earlier")).alias("rank"),
+        F.max("rank").alias("earlier"),
+        F.abs(F.try_divide(target - F.max("rank"), target)).alias("residual"),
+    ]
+
+    def step(ranks: DataFrame) -> DataFrame:
+        ranks = F.broadcast(ranks) if broadcast else ranks
+        flows = lookup(edges, ranks, ["tag"], "inner").select(*sent)
+        if co_use.crowded is not None:
+            given = lookup(co_use.crowded, ranks, ["tag"], "inner")
+            pooled = given.groupBy("id").agg(F.sum(per_weight).alias("flow"))
+            flows = union_all([flows, lookup(co_use.crowded, pooled, ["id"], "inner")])
+        return flows.groupBy("tag").agg(*received)
+
+    return step

@@ -72,16 +72,13 @@ def _sweep(edges: DataFrame, state: DataFrame, total_degree: int, sweep: int) ->
     degree, volume, option, own = map(F.col, ("degree", "volume", "option", "community"))
     others = volume - F.when(option == own, degree).otherwise(0)
     gain = F.col("weight") - degree / total_degree * others
-    # Simultaneous moves can undo each other. So a node on its own only joins something larger,
-    # and after the first sweep a changing quarter of the nodes sits still.
-    allowed = (volume > degree) | ((volume == degree) & (option <= own)) | F.col("has_company")
-    rests = F.lit(sweep > 0) & one_in(4, "node", F.lit(sweep))
-    company = volumes.select(option.alias("community"), volume.alias("own_volume"))
+    # Simultaneous moves can undo each other. So at first nodes only join larger ones, and from
+    # then on a changing quarter of them sits still.
+    if sweep == 0:
+        options = options.where((volume > degree) | ((volume == degree) & (option <= own)))
+    rests = F.lit(sweep > 0) & one_in(4, "node", F.lit(f"sweep {sweep}"))
     return (
-        lookup(options, company, ["community"])
-        .withColumn("has_company", F.col("own_volume") > degree)
-        .where(allowed)
-        .groupBy("node", "degree", "community")
+        options.groupBy("node", "degree", "community")
         .agg(F.max_by(option, F.struct(gain, option == own, option)).alias("option"))
         .select(
             "node",

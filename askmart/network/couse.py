@@ -8,7 +8,7 @@ depends only on their twin groups, so it is counted once per pair of groups. All
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ class CoUse:
 
     def __init__(self, tag_rows: DataFrame, crowded_above: int = CROWDED_ABOVE):
         rows = tag_rows.where(F.isnotnull("tag")).select("id", "tag")
-        sizes = rows.groupBy("id").count()
+        sizes = tag_rows.groupBy("id").count()
         ids, n_crowded = materialize_and_count(sizes.where(F.col("count") > crowded_above))
         self.crowded: DataFrame | None = None
         if n_crowded:
@@ -68,21 +68,19 @@ class CoUse:
         mirrored = F.struct(F.col("other").alias("tag"), F.col("tag").alias("other"))
         return counts.select(F.inline(F.array(F.struct("tag", "other"), mirrored)), "n_shared")
 
-    def links(self, stand_ins: int, alike: Sequence[str] = ()) -> DataFrame:
+    def links(
+        self, shortlist: Callable[[DataFrame], DataFrame], stand_ins: int = 1
+    ) -> DataFrame:
         """``(tag, other, n_shared, n_ids, other_n_ids)`` with exact counts over all questions.
 
-        Every pair that shares an ordinary question is listed. Twins that agree in the columns
-        ``alike`` are interchangeable as partners otherwise, so only the first ``stand_ins`` of
-        them by code point are listed as ``other``. The caller chooses both so that the rest
-        could not change its result.
+        Every pair that shares an ordinary question is listed. Pairs that meet only on crowded
+        questions are listed where they can matter to the caller. Equally used twins are
+        interchangeable there, so ``shortlist`` is shown the links from one of them to the first
+        ``stand_ins`` of each such group by code point, and those it keeps apply to all of them.
         """
         pairs = self.ordinary_pairs()
         if self.crowded is not None:
-            chosen = top_per_group(self._twins, ["twins", *alike], ["tag"], stand_ins, "place")
-            partners = lookup(self._overlaps, _as_other(chosen, "twins"), ["other_twins"], "inner")
-            offered = fan_out_join(
-                partners.select("twins", "other"), self._twins.select("twins", "tag"), "twins"
-            )
+            offered = self._crowded_pairs(shortlist, stand_ins)
             pairs = (
                 union_all([pairs, offered.where(F.col("tag") != F.col("other"))])
                 .groupBy("tag", "other")
@@ -132,11 +130,21 @@ class CoUse:
         met = fan_out_join(on, on.withColumnRenamed("twins", "other_twins"), "id")
         return materialize(met.groupBy("twins", "other_twins").agg(F.count("*").alias("n_crowded")))
 
+    def _crowded_pairs(
+        self, shortlist: Callable[[DataFrame], DataFrame], stand_ins: int
+    ) -> DataFrame:
+        members = self._twins.withColumn("alike", F.concat_ws(" ", "twins", "n_ids"))
+        chosen = materialize(top_per_group(members, ["alike"], ["tag"], stand_ins, "place"))
+        partners = fan_out_join(self._overlaps, _as_other(chosen, "twins", "n_ids"), "other_twins")
+        candidates = fan_out_join(partners, chosen.where(F.col("place") == 1), "twins")
+        kept = shortlist(candidates.withColumnRenamed("n_crowded", "n_shared"))
+        return lookup(members, kept.select("alike", "other"), ["alike"], "inner").select("tag", "other")
+
     def _with_overlap(self, pairs: DataFrame) -> DataFrame:
         pairs = lookup(pairs, self._twins.select("tag", "twins"), ["tag"])
         pairs = lookup(pairs, _as_other(self._twins, "twins"), ["other"])
         return lookup(pairs, self._overlaps, ["twins", "other_twins"])
 
 
-def _as_other(tags: DataFrame, column: str) -> DataFrame:
-    return tags.select(F.col("tag").alias("other"), F.col(column).alias(f"other_{column}"))
+def _as_other(tags: DataFrame, *columns: str) -> DataFrame:
+    return tags.select("tag", *columns).toDF("other", *[f"other_{name}" for name in columns])

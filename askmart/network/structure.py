@@ -13,9 +13,12 @@ from askmart.operators.ranking import top_per_group
 
 def related_tags(co_use: CoUse, k: int = 5) -> DataFrame:
     """Each tag's ``k`` most frequent companions, with the confidence and lift of the pairing."""
-    # Twins tie and ties go by code point, so k of them besides the tag itself are enough.
-    links = co_use.links(stand_ins=k + 1)
-    best = top_per_group(links, ["tag"], [F.desc("n_shared"), "other"], k, "related_rank")
+
+    def closest(links: DataFrame, n: int) -> DataFrame:
+        return top_per_group(links, ["tag"], [F.desc("n_shared"), "other"], n, "related_rank")
+
+    # One more than k is shortlisted, because a tag can find itself among its twins.
+    best = closest(co_use.links(lambda links: closest(links, k + 1), stand_ins=k + 1), k)
     confidence = F.col("n_shared") / F.col("n_ids")
     return best.select(
         "tag",
@@ -33,11 +36,11 @@ def tag_families(co_use: CoUse, min_shared: int = 2, one_in: int = 20) -> DataFr
     A link is strong if at least ``min_shared`` ids carry both tags, and they are at least one in
     ``one_in`` of the ids that carry either.
     """
-    # Equally used twins pass the test together, so linking to the first connects them all.
-    links = co_use.links(stand_ins=1, alike=["n_ids"])
     shared = F.col("n_shared")
     either = F.col("n_ids") + F.col("other_n_ids") - shared
-    strong = links.where((shared >= min_shared) & (shared * one_in >= either))
+    is_strong = (shared >= min_shared) & (shared * one_in >= either)
+    # Equally used twins pass the test together, so linking to the first connects them all.
+    strong = co_use.links(lambda links: links.where(is_strong)).where(is_strong)
     components = connected_components(strong.select("tag", "other")).toDF("tag", "family")
     members = co_use.tags.join(components, "tag", "left")
     sizes = components.groupBy("family").count()
@@ -50,10 +53,13 @@ def tag_families(co_use: CoUse, min_shared: int = 2, one_in: int = 20) -> DataFr
 
 def tag_hierarchy(co_use: CoUse) -> DataFrame:
     """A forest in which each tag hangs under the more widely used tag it shares most ids with."""
-    # Equally used twins tie as parents, and the first by code point wins.
-    links = co_use.links(stand_ins=1, alike=["n_ids"])
-    broader = links.where(F.col("other_n_ids") > F.col("n_ids"))
-    best = top_per_group(broader, ["tag"], [F.desc("n_shared"), "other_n_ids", "other"], 1, "place")
+
+    def parents(links: DataFrame) -> DataFrame:
+        broader = links.where(F.col("other_n_ids") > F.col("n_ids"))
+        order = [F.desc("n_shared"), "other_n_ids", "other"]
+        return top_per_group(broader, ["tag"], order, 1, "place")
+
+    best = parents(co_use.links(parents))
     nodes = co_use.tags.join(best.select("tag", "other"), "tag", "left")
     forest = walk_forest(nodes.withColumnsRenamed({"tag": "node", "other": "parent"}))
     return forest.withColumnsRenamed({"node": "tag", "parent": "parent_tag", "root": "root_tag"})

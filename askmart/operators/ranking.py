@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from askmart.functions.hashing import one_in
 from askmart.session import small_frame
-from askmart.storage.workspace import materialize
+from askmart.storage.workspace import materialize_and_count
 
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 _ROW_BITS = 33
@@ -37,17 +37,19 @@ def number_rows(
     Each partition of a distributed sort counts its own rows and is then offset by the sizes of
     the partitions before it. The result reads from storage, so it is cheap to use repeatedly.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    placed = placed.withColumn("_partition", F.shiftright(name, _ROW_BITS))
-    sizes = sorted(placed.groupBy("_partition").count().collect())
+    partition = F.shiftright(name, _ROW_BITS)
+    placed, n_beyond_first = materialize_and_count(
+        rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), partition > 0
+    )
+    if not n_beyond_first:
+        return placed.withColumn(name, F.col(name) + start)
+    sizes = sorted(placed.groupBy(partition).count().collect())
     firsts = accumulate((size for _, size in sizes), initial=start)
     shifts = [(part, first - (part << _ROW_BITS)) for (part, _), first in zip(sizes, firsts)]
-    if len(shifts) == 1:
-        return placed.withColumn(name, F.col(name) + shifts[0][1]).drop("_partition")
     # One row per partition of the sort.
     by_partition = small_frame(rows.sparkSession, shifts, "_partition bigint, _shift bigint")
     return (
-        placed.join(F.broadcast(by_partition), "_partition")
+        placed.join(F.broadcast(by_partition), partition == F.col("_partition"))
         .withColumn(name, F.col(name) + F.col("_shift"))
         .drop("_partition", "_shift")
     )

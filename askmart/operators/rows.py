@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askmart.session import task_count
+
 COPIES_PER_CHUNK = 100_000
 
 
@@ -16,6 +18,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def side_by_side(*figures: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row frames."""
+    pooled = union_all(figures)
+    return pooled.agg(*[F.max(name).alias(name) for name in pooled.columns])
+
+
 def stacked(values: Mapping[str | int, Column], label: str, value: str) -> Column:
     """A generator of one ``(label, value)`` row per entry, which stacks columns in one scan."""
     entries = [F.struct(F.lit(key).alias(label), values[key].alias(value)) for key in values]
@@ -27,8 +35,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
     The partition count is explicit because Spark would merge partitions that are still small.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(task_count(rows.sparkSession), *columns)
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

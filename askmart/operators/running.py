@@ -1,9 +1,8 @@
 """Ordered per-key calculations that spread a hot key over many tasks.
 
-An ordinary window sends all rows of a key to one task. Here the rows are instead cut into slices
-of similar size along (key, order), and the window runs within each slice. Only the keys at the two
-ends of a slice can continue in another one, so what they need to know about the other slices fits
-in at most two rows per slice.
+An ordinary window sends all rows of a key to one task, which is fine for most keys. The rows of
+*hot* keys are instead cut into slices of similar size along (key, order), and the window runs
+within each slice. What a slice needs to know about the others fits in one row per slice and key.
 """
 
 from __future__ import annotations
@@ -16,7 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmart.operators.joins import lookup
-from askmart.storage.workspace import materialize
+from askmart.session import task_count
+from askmart.storage.workspace import materialize, materialize_and_count
+
+# A key is hot if it has more than its share of one task, and more rows than this setting.
+HOT_ROWS_SETTING = "spark.askmart.hotKeyRows"
+DEFAULT_HOT_ROWS = 200_000
 
 _SLICE = "_slice"
 
@@ -88,31 +92,44 @@ def with_running(
 
     ``order`` must tell the rows of a key apart. Null keys form a group like any other.
     """
+    rows, n_rows = materialize_and_count(rows)
+    whole = {name: m.combine(m.over(m.value, keys, order), F.lit(None)) for name, m in measures.items()}
+    hot = _hot_keys(rows, keys, n_rows)
+    if hot is None:
+        return rows.withColumns(whole)
+    ordinary = lookup(rows, hot, keys, "left_anti").withColumns(whole)
+    return ordinary.unionByName(_in_slices(lookup(rows, hot, keys, "left_semi"), keys, order, measures))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame | None:
+    """The hot keys, if any. There are fewer of them than tasks, so they can be broadcast."""
+    spark = rows.sparkSession
+    least = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if n_rows <= least:
+        return None
+    is_hot = F.col("count") > max(least, n_rows // task_count(spark))
+    hot = rows.groupBy(*keys).count().where(is_hot).select(*keys)
+    found = hot.toArrow()
+    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Running]
+) -> DataFrame:
+    # The cuts come from a sample, so they are stored for both readers below to see the same ones.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    own = {name: m.over(m.value, [_SLICE, *keys], order) for name, m in measures.items()}
-    if len(sliced.inputFiles()) == 1:
-        whole = {name: m.combine(own[name], F.lit(None)) for name, m in measures.items()}
-        return sliced.withColumns(whole).drop(_SLICE)
-    carried = F.broadcast(_carried_between_slices(sliced, keys, order, measures))
-    return lookup(sliced.withColumns(own), carried, [_SLICE, *keys]).select(
+    within = [_SLICE, *keys]
+    own = {name: m.over(m.value, within, order) for name, m in measures.items()}
+    # Slices are ranges, so there are fewer summaries than slices and hot keys together.
+    summaries = sliced.groupBy(*within).agg(
+        *[m.of_slice(order).alias(name) for name, m in measures.items()]
+    )
+    carried = summaries.select(
+        *within, *[m.over(name, keys, [_SLICE]).alias(f"_{name}") for name, m in measures.items()]
+    )
+    return lookup(sliced.withColumns(own), F.broadcast(carried), within).select(
         *rows.columns,
         *[m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()],
     )
-
-
-def _carried_between_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Running]
-) -> DataFrame:
-    """For the first and the last key of each slice, every measure across the key's slices."""
-    key = F.struct(*keys)
-    ends = sliced.groupBy(_SLICE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-    summaries = (
-        sliced.join(F.broadcast(ends), _SLICE)
-        .where((key == F.col("_first")) | (key == F.col("_last")))
-        .groupBy(_SLICE, *keys)
-        .agg(*[m.of_slice(order).alias(name) for name, m in measures.items()])
-    )
-    carries = [m.over(name, keys, [_SLICE]).alias(f"_{name}") for name, m in measures.items()]
-    return summaries.select(_SLICE, *keys, *carries)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from askmart.functions.dates import missed_daily_run, seconds_between, utc_date
 from askmart.model.star import fingerprinted
 from askmart.operators.joins import lookup
-from askmart.operators.rows import stacked, union_all
+from askmart.operators.rows import side_by_side, stacked, union_all
 from askmart.operators.running import min_after, with_running
 from askmart.schemas import Dataset
 from askmart.storage.workspace import materialize
@@ -66,22 +66,28 @@ def fingerprint_audit(dataset: Dataset, before: DataFrame, after: DataFrame) ->
     contents = pooled.groupBy(*dataset.columns).agg(
         F.count("*").alias("n_rows"),
         (F.min("extract") < F.max("extract")).alias("in_both"),
-        (F.min("hash_key") < F.max("hash_key")).alias("unstable"),
-    )
-    by_content = contents.agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_contents"),
-        F.count_if("in_both").alias("n_in_both"),
-        F.count_if("unstable").alias("n_unstable"),
-    )
-    sharing = pooled.drop("extract").distinct().groupBy("id", "hash_key").count()
-    missed = sharing.where(F.col("count") > 1).agg(F.count_distinct("id").alias("n_missed"))
-    distinct = pooled.agg(F.count_distinct("hash_key").alias("n_fingerprints"))
-    figures = union_all([by_content, missed, distinct])
-    return figures.agg(
-        F.lit(dataset.name).alias("dataset"),
-        *[F.zeroifnull(F.max(name)).alias(name) for name in figures.columns],
+        F.min("hash_key").alias("lowest"),
+        F.max("hash_key").alias("highest"),
     )
+    contents = materialize(contents.select("id", "n_rows", "in_both", "lowest", "highest"))
+    hash_key = F.explode(F.array_distinct(F.array("lowest", "highest"))).alias("hash_key")
+    given = contents.select("id", hash_key)
+    shared = materialize(given.groupBy("hash_key").count().where(F.col("count") > 1))
+    within_id = given.join(shared, "hash_key", "left_semi").groupBy("id", "hash_key").count()
+    figures = side_by_side(
+        contents.agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_contents"),
+            F.count_if("in_both").alias("n_in_both"),
+            F.count_if(F.col("lowest") < F.col("highest")).alias("n_unstable"),
+        ),
+        within_id.where(F.col("count") > 1).agg(F.count_distinct("id").alias("n_missed")),
+        shared.agg(F.sum(F.col("count") - 1).alias("n_reused")),
+    ).fillna(0)
+    n_fingerprints = F.col("n_contents") + F.col("n_unstable") - F.col("n_reused")
+    return figures.select(
+        F.lit(dataset.name).alias("dataset"), "*", n_fingerprints.alias("n_fingerprints")
+    ).drop("n_reused")
 
 
 def spelling_variants(tag_rows: DataFrame) -> DataFrame:

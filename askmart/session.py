@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording each expression's Python call site would triple the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -39,6 +41,12 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds: the session's setting, or else one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
+
+
 def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a Spark action for each item at the same time, so independent jobs share the cluster.
 

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from askmart.session import task_count
 from askmart.storage.store import TableStore
 from askmart.storage.workspace import short_lived_scratch
 
@@ -34,9 +35,10 @@ def start_stream(
     """Start a configured writer with its checkpoint under ``location``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger)
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(spark)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         return writer.start()
     finally:
