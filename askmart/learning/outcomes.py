@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from askmart.functions.dates import SECONDS_PER_DAY, utc_date
 from askmart.model.tagging import tagged_questions
-from askmart.operators.joins import lookup
+from askmart.operators.joins import join_dimension
 from askmart.storage.workspace import materialize
 
 HELD_OUT_ONE_IN = 5
@@ -83,7 +83,7 @@ def _with_tag_effects(questions: DataFrame, tag_rows: DataFrame) -> tuple[DataFr
     total, n = F.zeroifnull("total"), F.col("n") + PRIOR_QUESTIONS
     without_own = (total - F.zeroifnull("excess")) / (n - F.isnotnull("excess").cast("int"))
     effects = (
-        lookup(uses, evidence, ["tag"])
+        join_dimension(uses, materialize(evidence), "tag")
         .groupBy("id")
         .agg(
             F.count("*").alias("n_tags"),

@@ -1,87 +1,89 @@
-"""Recommending tags to askers from what similar askers use."""
+"""Recommending tags to askers from what similar askers use.
+
+Owners with the same signature tag are *peers*. Each peer group ranks all tags once, and its owners
+take the first that are new to them. Neither owners nor tags are ever compared in pairs, so the
+work is linear in the rows, and the result is the model's exact top list.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmart.model.tagging import tagged_questions
-from askmart.operators.joins import broadcast_if_small, lookup
+from askmart.operators.joins import join_dimension, lookup
 from askmart.operators.ranking import number_rows, top_per_group
-from askmart.operators.rows import spread, union_all
+from askmart.operators.rows import union_all
+from askmart.operators.running import sum_before, with_running
 from askmart.reports.owners import owned
 from askmart.session import together
-from askmart.storage.workspace import materialize, materialize_and_count
+from askmart.storage.workspace import materialize
 
 _OWNER = "owner_user_id"
 
-# The size of the model: interests per owner, and tags remembered per interest.
-N_INTERESTS = 10
-N_NEIGHBOURS = 30
-# An interest's evidence counts half once this many owners share it.
-PRIOR_OWNERS = 15
-POPULARITY_WEIGHT = 0.1
+# A tag is half trusted as a signature once this many owners use it.
+SIGNATURE_OWNERS = 30
+# Every peer group is blended with this many owners of average taste.
+PRIOR_OWNERS = 20
 
 
 def recommend_tags(questions: DataFrame, tag_rows: DataFrame, k: int = 10) -> DataFrame:
     """For each owner, ``k`` tags that they haven't used; fewer only if fewer exist.
 
-    An owner's most used tags are their interests, and owners with an interest in common are
-    peers. A tag's ``affinity`` grows with the share of peers who use it, more so for niche
-    interests. Owners are never compared in pairs, so the work is linear in the rows. The most
-    popular unused tags always compete too, which fills the list for owners without peers.
+    ``affinity`` estimates the share of the owner's peers who use the tag.
     """
     uses = materialize(tagged_questions(owned(questions), tag_rows).groupBy(_OWNER, "tag").count())
-    audiences = uses.groupBy("tag").agg(F.count("*").alias("n_owners"))
+    audiences = uses.groupBy("tag").agg(F.count("*").alias("audience"))
     # From here on a tag is known by its place in the order of popularity.
-    popular, (owners, n_owners) = together(
-        lambda: broadcast_if_small(number_rows(audiences, [F.desc("n_owners"), "tag"], "place")),
-        lambda: materialize_and_count(uses.groupBy(_OWNER).agg(F.count("*").alias("n_used"))),
-    )
-    uses = lookup(uses, popular, ["tag"])
-    # Among an owner's first n_used + k tags in any order, at least k are new to them.
-    enough = F.col("n_used") + k
-    popularity = F.col("n_owners") * (POPULARITY_WEIGHT / max(n_owners, 1))
-    best_first = [F.desc("affinity"), "place"]
-
-    from_peers = (
-        lookup(_peer_scores(uses, owners), popular, ["place"])
-        .withColumn("affinity", F.col("score") + popularity)
-        .withColumn("rank", F.row_number().over(Window.partitionBy(_OWNER).orderBy(*best_first)))
-        .where(F.col("rank") <= enough)
+    tags, n_owners = together(
+        lambda: number_rows(audiences, [F.desc("audience"), "tag"], "place"),
+        uses.select(_OWNER).distinct().count,
     )
-    places = owners.select(_OWNER, F.explode(F.sequence(F.lit(0), enough - 1)).alias("place"))
-    from_crowd = lookup(places, popular, ["place"], "inner").withColumn("affinity", popularity)
-    unused = (
-        union_all([from_peers, from_crowd, uses])
-        .groupBy(_OWNER, "place")
-        .agg(F.max("affinity").alias("affinity"), F.count("count").alias("n_own"))
-        .where(F.col("n_own") == 0)
+    tags = tags.withColumn("popularity", F.col("audience") / max(n_owners, 1))
+    uses = join_dimension(uses, tags, "tag")
+    owners = materialize(_peer_groups(uses, k))
+
+    slots = F.explode(F.sequence(F.lit(0), F.col("n_needed") - 1)).alias("slot")
+    rankings = materialize(_group_rankings(uses, owners, tags))
+    offers = lookup(owners.select(_OWNER, "group", slots), rankings, ["group", "slot"], "inner")
+    unused = offers.join(uses, [_OWNER, "place"], "left_anti")
+    best = top_per_group(unused, [_OWNER], ["slot"], k, "tag_rank")
+    return best.select(_OWNER, "tag_rank", "tag", "affinity")
+
+
+def _peer_groups(uses: DataFrame, k: int) -> DataFrame:
+    """Each owner's ``group``, and how long a ranking must be to hold ``k`` tags new to them.
+
+    A signature tag is one that the owner uses often, and that enough others use but not everybody.
+    """
+    audience = F.col("audience")
+    telling = F.col("count") * audience / (audience + SIGNATURE_OWNERS) * -F.log("popularity")
+    return uses.groupBy(_OWNER).agg(
+        F.max_by("place", F.struct(telling, -F.col("place"))).alias("group"),
+        (F.count("*") + k).alias("n_needed"),
     )
-    best = top_per_group(unused, [_OWNER], best_first, k, "tag_rank")
-    return lookup(best, popular, ["place"]).select(_OWNER, "tag_rank", "tag", "affinity")
-
-
-def _peer_scores(uses: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per owner, the ``score`` of each tag that their interests lead to: a bounded number."""
-    interests = top_per_group(uses, [_OWNER], [F.desc("count"), "place"], N_INTERESTS, "rank")
-    weight = F.sqrt("count") / F.pow("n_owners", 0.25) / (F.col("n_owners") + PRIOR_OWNERS)
-    interests = materialize(
-        interests.join(owners, _OWNER).select(
-            _OWNER, "n_used", F.col("place").alias("interest"), weight.alias("weight")
-        )
+
+
+def _group_rankings(uses: DataFrame, owners: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each group's tags by falling affinity, with ``slot`` from 0, as far as any owner needs them.
+
+    Tags that no peer uses rank by popularity alone, so only the most popular can come that far.
+    """
+    groups = owners.groupBy("group").agg(
+        F.count("*").alias("n_members"), F.max("n_needed").alias("n_needed")
     )
-    peers = (
-        lookup(uses, interests.select(_OWNER, "interest"), [_OWNER], "inner")
-        .where(F.col("place") != F.col("interest"))
-        .groupBy("interest", "place")
-        .agg(F.count("*").alias("n_peers"))
+    of_peers = lookup(uses, owners, [_OWNER]).select("group", "place", _OWNER)
+    places = F.explode(F.sequence(F.lit(0), F.col("n_needed") - 1)).alias("place")
+    candidates = (
+        union_all([of_peers, groups.select("group", places)])
+        .groupBy("group", "place")
+        .agg(F.count(_OWNER).alias("n_peers"))
     )
-    nearest = top_per_group(peers, ["interest"], [F.desc("n_peers"), "place"], N_NEIGHBOURS, "rank")
-    neighbours = broadcast_if_small(materialize(nearest.drop("rank")))
-    # Spread by owner first, the multiplied rows are summed and ranked without another shuffle.
-    return (
-        lookup(spread(interests, _OWNER), neighbours, ["interest"], "inner")
-        .groupBy(_OWNER, "n_used", "place")
-        .agg(F.sum(F.col("weight") * F.col("n_peers")).alias("score"))
+    blended = F.col("n_peers") + PRIOR_OWNERS * F.col("popularity")
+    affinity = blended / (F.col("n_members") + PRIOR_OWNERS)
+    scored = lookup(lookup(candidates, tags, ["place"], "inner"), groups, ["group"]).select(
+        "group", "place", "tag", "n_needed", affinity.alias("affinity"), (-affinity).alias("order")
     )
+    ranked = with_running(scored, ["group"], ["order", "place"], slot=sum_before(F.lit(1)))
+    needed = ranked.where(F.col("slot") < F.col("n_needed"))
+    return needed.select("group", "slot", "place", "tag", "affinity")

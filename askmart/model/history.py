@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.functions.lifecycle import status
-from askmart.operators.joins import lookup
 from askmart.operators.ranking import top_per_group
 from askmart.operators.rows import union_all
 from askmart.operators.running import following, previous, sum_before, with_running
+from askmart.operators.skew import find_hot_keys
 from askmart.schemas import QUESTION
 
 # The order in which the changes of one question took effect.
@@ -31,12 +31,14 @@ def question_history(question_feed: DataFrame) -> DataFrame:
     versions = latest_changes(question_feed, "id", "changed_at").select(
         "id", F.col("changed_at").alias("valid_from"), state.alias("state")
     )
-    compared = with_running(versions, ["id"], ["valid_from"], earlier=previous("state"))
+    hot = find_hot_keys(question_feed, "id")
+    compared = with_running(versions, ["id"], ["valid_from"], hot, earlier=previous("state"))
     starts = compared.where(~F.col("state").eqNullSafe(F.col("earlier"))).drop("earlier")
     periods = with_running(
         starts,
         ["id"],
         ["valid_from"],
+        hot,
         n_earlier=sum_before(F.lit(1)),
         valid_to=following("valid_from"),
     )
@@ -58,31 +60,30 @@ def state_at_tagging(
     """Each tagging with the state that its question was in at that moment.
 
     Taggings and versions are merged into one timeline per question, where each tagging takes the
-    nearest version before it. No tagging is ever paired with all versions. Without an earlier
-    version the state comes from the extract.
+    nearest version before it. No tagging is ever paired with all versions. The extract's row has
+    no time, which puts it before them all.
     """
-    state = F.struct("score", "answer_count", status().alias("status"))
-    versions = question_feed.select(
-        "id", *CHANGE_ORDER, F.lit(False).alias("is_tagging"), state.alias("state")
+
+    def state(found_in: str) -> Column:
+        values = ["score", "answer_count", status().alias("status")]
+        return F.struct(F.lit(found_in).alias("found_in"), *values).alias("state")
+
+    changes = union_all(
+        [
+            question_feed.select("id", *CHANGE_ORDER, state("feed")),
+            tag_feed.select("id", *CHANGE_ORDER, "tag"),
+        ]
     )
-    taggings = tag_feed.select("id", *CHANGE_ORDER, F.lit(True).alias("is_tagging"), "tag")
+    events = union_all([changes.distinct(), questions.select("id", state("extract"))])
     timeline = with_running(
-        union_all([versions, taggings]).distinct(),
+        events.withColumn("is_tagging", F.isnull("state")),
         ["id"],
         ["changed_at", "is_tagging", "change_id"],
-        in_feed=previous("state"),
+        find_hot_keys(changes, "id"),
+        latest=previous("state"),
     )
-    extract = questions.select("id", state.alias("in_extract"))
-    found_in = F.when(F.isnotnull("in_feed"), "feed").when(F.isnotnull("in_extract"), "extract")
     return (
-        lookup(timeline.where("is_tagging"), extract, ["id"])
-        .withColumn("state", F.coalesce("in_feed", "in_extract"))
-        .select(
-            "change_id",
-            "id",
-            "tag",
-            F.col("changed_at").alias("tagged_at"),
-            found_in.otherwise("none").alias("found_in"),
-            "state.*",
-        )
+        timeline.where("is_tagging")
+        .select("change_id", "id", "tag", F.col("changed_at").alias("tagged_at"), "latest.*")
+        .fillna({"found_in": "none"})
     )

@@ -12,7 +12,7 @@ from askmart.functions.dates import calendar_parts, utc_date
 from askmart.functions.hashing import fingerprint
 from askmart.functions.lifecycle import status
 from askmart.functions.text import null_if_token
-from askmart.operators.joins import broadcast_if_small, lookup
+from askmart.operators.joins import join_dimension, lookup
 from askmart.operators.ranking import number_rows
 from askmart.schemas import DATE_ROLES, QUESTION, QUESTION_TAG, STAR_TABLES, Dataset
 
@@ -110,5 +110,5 @@ def with_null_tags(tag_rows: DataFrame, null_tokens: Sequence[str]) -> DataFrame
 
 def fact_question_tag(hashed_tag_rows: DataFrame, tags: DataFrame, *carried: str) -> DataFrame:
     """Every tag row with the tag's key in place of its text, and any ``carried`` columns."""
-    keyed = lookup(hashed_tag_rows, broadcast_if_small(tags), ["tag"], "inner")
+    keyed = join_dimension(hashed_tag_rows, tags.select("tag_id", "tag"), "tag", "inner")
     return keyed.select(F.col("id").alias("question_id"), "hash_key", "tag_id", *carried)

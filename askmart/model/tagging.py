@@ -1,18 +1,33 @@
-"""The cleaned view of tag rows that reports and models start from."""
+"""The cleaned view of tag rows that reports and models start from: no repeats, no null tags."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmart.operators.joins import lookup
+from askmart.operators.skew import find_hot_keys
 
 
-def distinct_tags(tag_rows: DataFrame) -> DataFrame:
-    """Each ``(id, tag)`` once, without null tags."""
-    return tag_rows.where(F.isnotnull("tag")).select("id", "tag").distinct()
+def tagged_questions(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
+    """One row per question and distinct tag on it. Orphan tag rows are left out.
 
+    For ordinary ids, one shuffle and sort both finds the repeats and feeds the join. The rows of
+    a hot id are thinned before their shuffle and spread by tag, and its one question is broadcast.
+    """
+    rows = tag_rows.where(F.isnotnull("tag")).select("id", "tag")
+    hot = find_hot_keys(tag_rows, "id")
+    if not hot:
+        return _without_repeats(rows).join(questions, "id")
+    ordinary_rows, hot_id_rows = hot.split(rows)
+    ordinary_questions, hot_questions = hot.split(questions)
+    return (
+        _without_repeats(ordinary_rows)
+        .join(ordinary_questions, "id")
+        .unionByName(hot_id_rows.distinct().join(F.broadcast(hot_questions), "id"))
+    )
 
-def tagged_questions(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
-    """One row per question and distinct tag on it. Orphan tag rows are left out."""
-    return lookup(distinct_tags(tag_rows), questions, ["id"], "inner")
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    preceding = F.lag("tag").over(Window.partitionBy("id").orderBy("tag"))
+    marked = rows.withColumn("is_repeat", preceding.eqNullSafe(F.col("tag")))
+    return marked.where(~F.col("is_repeat")).drop("is_repeat")

@@ -1,20 +1,25 @@
-"""Weighted PageRank of the tags."""
+"""Weighted PageRank of the tags.
+
+The iteration solves for each tag's ``offer``: its rank per unit of link weight, which is what it
+sends along a link. A crowded question's links are never listed. It pools the offers of all its
+tags and hands the sum to each of them, and a loop of negative weight takes a tag's own back out.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmart.network.couse import CoUse
-from askmart.operators.joins import fits_broadcast, lookup
+from askmart.network.couse import CoUse, tag_node
+from askmart.operators.graphs import message_passing
+from askmart.operators.joins import lookup
 from askmart.operators.rows import union_all
-from askmart.storage.workspace import materialize, materialize_and_count
+from askmart.storage.workspace import materialize, materialize_and_count, materialize_and_measure
 
-import os
-_STEPS_PER_CHECKPOINT = int(os.environ.get("STEPS", 3))
+# This many steps run as one query before the offers are stored and tested.
+_STEPS_PER_CHECKPOINT = 3
 
 
 def pagerank(
@@ -22,79 +27,77 @@ def pagerank(
 ) -> DataFrame:
     """Each linked tag's ``n_neighbours`` and ``centrality``; links weigh their shared ids.
 
-    Iteration ends when every tag meets its equation to within the relative ``tolerance``.
-    """
-    edges = materialize(_edges(co_use))
-    strengths, n_tags = materialize_and_count(_strengths(co_use, edges))
-    uniform = 1 / max(n_tags, 1)
-    ranks = strengths.withColumns({"rank": F.lit(uniform), "earlier": F.lit(uniform)})
-    # The ranks keep their size from step to step, so one measurement decides for all steps.
-    step = _stepper(co_use, edges, damping, uniform, broadcast=fits_broadcast(ranks))
-    # With crowded questions a step reads the ranks twice, so steps can't be chained in one plan.
-    chained = _STEPS_PER_CHECKPOINT if co_use.crowded is None else 1
-    for _ in range(0, max_steps, chained):
-        for _ in range(chained):
-            ranks = step(ranks)
-        ranks, n_unsettled = materialize_and_count(ranks, F.col("residual") > tolerance)
-        if not n_unsettled:
-            neighbours = co_use.neighbour_counts(edges.where(F.col("tag") != F.col("other")))
-            return neighbours.join(ranks.select("tag", F.col("rank").alias("centrality")), "tag")
-    raise RuntimeError(f"PageRank did not settle within {max_steps} steps")
-
-
-def _edges(co_use: CoUse) -> DataFrame:
-    """The ordinary pairs, and a loop on each tag that carries its state into the next step.
-
-    A crowded question hands the sum over all its tags to each of them. The loop's negative weight
-    takes the tag's own part back out.
+    Iteration ends when every value is within about the relative ``tolerance`` of the solution.
     """
-    loops = co_use.tags.select("tag", F.lit(0).alias("n_shared"))
-    if co_use.crowded is not None:
-        own_parts = co_use.crowded.select("tag", F.lit(-1).alias("n_shared"))
-        loops = union_all([loops, own_parts]).groupBy("tag").agg(F.sum("n_shared").alias("n_shared"))
-    return union_all([co_use.ordinary_pairs(), loops.withColumn("other", F.col("tag"))])
-
-
-def _strengths(co_use: CoUse, edges: DataFrame) -> DataFrame:
-    """The total link weight of each tag that has a link."""
-    if co_use.crowded is not None:
-        sizes = co_use.crowded.groupBy("id").agg(F.count("*").alias("n_shared"))
-        edges = union_all([edges, lookup(co_use.crowded, sizes, ["id"])])
-    strengths = edges.groupBy("tag").agg(F.sum("n_shared").alias("strength"))
-    return strengths.where(F.col("strength") > 0)
-
-
-def _stepper(
-    co_use: CoUse, edges: DataFrame, damping: float, uniform: float, broadcast: bool
-) -> Callable[[DataFrame], DataFrame]:
-    """One step of the power iteration, with momentum.
+    pairs = materialize(co_use.ordinary_pairs())
+    links = pairs.select(tag_node("other"), tag_node("tag"), "n_shared")
+    links = links.toDF("source", "node", "weight")
+    crowded = co_use.crowded
+    if crowded is not None:
+        crowded = crowded.select("id", tag_node("tag").alias("node"))
+    loops, n_nodes, total_strength = materialize_and_measure(
+        _loops(links, crowded), F.count("*"), F.sum("strength")
+    )
+
+    # Ranks in proportion to strength are the solution without damping, and a close start.
+    start = F.lit(1 / (total_strength or 1))
+    state = loops.select("node", start.alias("offer"), start.alias("earlier"))
+    next_state = _next_state(damping, n_nodes or 1, tolerance)
+    # With crowded questions a step reads the state twice, so chaining would double the plan.
+    chained = _STEPS_PER_CHECKPOINT if crowded is None else 1
+    with message_passing(union_all([links, loops]), state) as send:
+        for _ in range(0, max_steps, chained):
+            for _ in range(chained):
+                received = send(state)
+                if crowded is not None:
+                    received = union_all([received, _pooled_offers(crowded, state)])
+                state = received.groupBy("node").agg(*next_state)
+            state, n_unsettled = materialize_and_count(state, F.col("unsettled"))
+            if not n_unsettled:
+                break
+        else:
+            raise RuntimeError(f"PageRank did not settle within {max_steps} steps")
+    return (
+        co_use.neighbour_counts(pairs)
+        .join(state.join(loops, "node"), tag_node("tag") == F.col("node"))
+        .selectExpr("tag", "n_neighbours", "offer * strength AS centrality")
+    )
+
+
+def _loops(links: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """An edge from each linked node to itself, which also holds the node's total link weight."""
+    if crowded is None:
+        links = links.withColumn("id", F.lit(None))
+    else:
+        sizes = crowded.groupBy("id").agg((F.count("*") - 1).alias("weight"))
+        links = union_all([links, lookup(crowded, sizes, ["id"])])
+    nodes = links.groupBy("node").agg(
+        F.sum("weight").alias("strength"), F.count("id").alias("n_crowded")
+    )
+    linked = nodes.where(F.col("strength") > 0)
+    return linked.selectExpr("node AS source", "node", "-n_crowded AS weight", "strength")
+
+
+def _next_state(damping: float, n_nodes: int, tolerance: float) -> list[Column]:
+    """Aggregates over what a node receives, for one step of the power iteration with momentum.
 
     Links are symmetric, so all eigenvalues are real and within ``damping`` of zero. Polyak's
     momentum for that range needs under a third of the plain iteration's steps.
     """
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
-    per_weight = F.col("rank") / F.col("strength")
-    is_loop = F.col("tag") == F.col("other")
-    sent = [
-        F.col("other").alias("tag"),
-        (F.col("n_shared") * per_weight).alias("flow"),
-        *[F.when(is_loop, F.col(name)).alias(name) for name in ("strength", "rank", "earlier")],
-    ]
-    target = (1 - damping) * uniform + damping * F.sum("flow")
-    received = [
-        F.max("strength").alias("strength"),
-        (overshoot * target + (1 - overshoot) * F.max("earlier")).alias("rank"),
-        F.max("rank").alias("earlier"),
-        F.abs(F.try_divide(target - F.max("rank"), target)).alias("residual"),
+    own_offer = F.expr("max(offer) FILTER (WHERE source = node)")
+    own_earlier = F.expr("max(earlier) FILTER (WHERE source = node)")
+    rank = (1 - damping) / n_nodes + damping * F.expr("sum(weight * offer)")
+    target = rank / F.max("strength")
+    return [
+        (overshoot * target + (1 - overshoot) * own_earlier).alias("offer"),
+        own_offer.alias("earlier"),
+        # An equation that is off by r leaves the value off by up to about r / (1 - damping).
+        (F.abs(target - own_offer) > tolerance * (1 - damping) * target).alias("unsettled"),
     ]
 
-    def step(ranks: DataFrame) -> DataFrame:
-        ranks = F.broadcast(ranks) if broadcast else ranks
-        flows = lookup(edges, ranks, ["tag"], "inner").select(*sent)
-        if co_use.crowded is not None:
-            given = lookup(co_use.crowded, ranks, ["tag"], "inner")
-            pooled = given.groupBy("id").agg(F.sum(per_weight).alias("flow"))
-            flows = union_all([flows, lookup(co_use.crowded, pooled, ["id"], "inner")])
-        return flows.groupBy("tag").agg(*received)
 
-    return step
+def _pooled_offers(crowded: DataFrame, state: DataFrame) -> DataFrame:
+    pooled = lookup(crowded, state, ["node"], "inner").groupBy("id")
+    pooled = pooled.agg(F.sum("offer").alias("offer"), F.lit(1).alias("weight"))
+    return lookup(crowded, pooled, ["id"], "inner")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmart.functions.hashing import one_in
-from askmart.network.couse import CoUse
+from askmart.network.couse import CoUse, tag_node
+from askmart.operators.graphs import message_passing
 from askmart.operators.joins import lookup
-from askmart.operators.rows import union_all
-from askmart.storage.workspace import materialize, materialize_and_count
+from askmart.storage.workspace import materialize, materialize_and_count, materialize_and_measure
 
 
 def topic_communities(co_use: CoUse, sweeps: Sequence[int] = (6, 3)) -> DataFrame:
@@ -22,13 +22,13 @@ def topic_communities(co_use: CoUse, sweeps: Sequence[int] = (6, 3)) -> DataFram
     next level. ``sweeps`` gives the most sweeps per level. A tag without links is its own topic.
     """
     edges = co_use.edges()
-    members = co_use.tags.withColumn("node", F.xxhash64("tag"))
+    members = co_use.tags.withColumn("node", tag_node("tag"))
     for n_sweeps in sweeps:
         edges = materialize(edges)
-        found = _move_nodes(edges, n_sweeps).select("node", "community")
+        found = _move_nodes(edges, n_sweeps)
         members = _relabel(members, "node", found)
-        edges = _relabel(_relabel(edges, "source", found), "target", found)
-        edges = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        edges = _relabel(_relabel(edges, "source", found), "node", found)
+        edges = edges.groupBy("source", "node").agg(F.sum("weight").alias("weight"))
     topics = members.groupBy("node").agg(
         F.min_by("tag", F.struct(-F.col("n_ids"), "tag")).alias("topic"),
         F.count("*").alias("topic_size"),
@@ -43,47 +43,44 @@ def _relabel(rows: DataFrame, column: str, found: DataFrame) -> DataFrame:
 
 
 def _move_nodes(edges: DataFrame, n_sweeps: int) -> DataFrame:
-    """``(node, degree, community)`` after the sweeps, starting with every node on its own."""
-    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = materialize(degrees).withColumn("community", F.col("node"))
-    total_degree = state.agg(F.sum("degree")).first()[0] or 1
-    for sweep in range(n_sweeps):
-        state, n_restless = materialize_and_count(
-            _sweep(edges, state, total_degree, sweep), F.col("wants_to_move")
-        )
-        if not n_restless:
-            break
-    return state
+    """``(node, community)`` after the sweeps, starting with every node on its own."""
+    degrees, total_degree = materialize_and_measure(
+        edges.groupBy("node").agg(F.sum("weight").alias("degree")), F.sum("degree")
+    )
+    # Links within a node don't affect its choice. A weightless loop offers it its own community.
+    links = lookup(edges.where("source != node"), degrees, ["node"])
+    loops = degrees.selectExpr("node AS source", "node", "0 AS weight", "degree")
+    state = degrees.withColumn("community", F.col("node"))
+    with message_passing(links.unionByName(loops), state) as send:
+        for sweep in range(n_sweeps):
+            volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+            offers = send(lookup(state.select("node", "community"), volumes, ["community"]))
+            state, n_restless = materialize_and_count(
+                _choose(offers, total_degree or 1, sweep), F.col("wants_to_move")
+            )
+            if not n_restless:
+                break
+    return state.select("node", "community")
 
 
-def _sweep(edges: DataFrame, state: DataFrame, total_degree: int, sweep: int) -> DataFrame:
-    """Let the nodes choose their best community at the same time."""
-    placed = state.select(F.col("node").alias("target"), F.col("community").alias("option"))
-    pulls = lookup(edges.where(F.col("source") != F.col("target")), placed, ["target"])
-    staying = placed.select(F.col("target").alias("source"), "option", F.lit(0).alias("weight"))
-    options = (
-        union_all([pulls, staying])
-        .groupBy(F.col("source").alias("node"), "option")
-        .agg(F.sum("weight").alias("weight"))
+def _choose(offers: DataFrame, total_degree: int, sweep: int) -> DataFrame:
+    """Let all nodes pick the best of their own and their neighbours' communities at once."""
+    options = offers.groupBy("node", "degree", "community", "volume").agg(
+        F.sum("weight").alias("weight"), F.expr("bool_or(source = node) AS is_own")
     )
-    volumes = state.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    options = lookup(lookup(options, volumes, ["option"]), state, ["node"])
-
-    degree, volume, option, own = map(F.col, ("degree", "volume", "option", "community"))
-    others = volume - F.when(option == own, degree).otherwise(0)
-    gain = F.col("weight") - degree / total_degree * others
     # Simultaneous moves can undo each other. So at first nodes only join larger ones, and from
     # then on a changing quarter of them sits still.
     if sweep == 0:
-        options = options.where((volume > degree) | ((volume == degree) & (option <= own)))
+        options = options.where("volume > degree OR (volume = degree AND community <= node)")
     rests = F.lit(sweep > 0) & one_in(4, "node", F.lit(f"sweep {sweep}"))
-    return (
-        options.groupBy("node", "degree", "community")
-        .agg(F.max_by(option, F.struct(gain, option == own, option)).alias("option"))
-        .select(
-            "node",
-            "degree",
-            F.when(rests, own).otherwise(option).alias("community"),
-            (option != own).alias("wants_to_move"),
-        )
+    gain = F.expr(f"weight - degree / {total_degree} * if(is_own, volume - degree, volume)")
+    choices = options.groupBy("node", "degree").agg(
+        F.max_by("community", F.struct(gain, "is_own", "community")).alias("best"),
+        F.max_by("community", "is_own").alias("own"),
+    )
+    return choices.select(
+        "node",
+        "degree",
+        F.when(rests, F.col("own")).otherwise(F.col("best")).alias("community"),
+        (F.col("best") != F.col("own")).alias("wants_to_move"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.functions.hashing import set_digest
@@ -23,6 +23,11 @@ from askmart.storage.workspace import materialize, materialize_and_count
 CROWDED_ABOVE = 64
 
 
+def tag_node(tag: str) -> Column:
+    """The 64-bit fingerprint that stands for a tag in iterative algorithms."""
+    return F.xxhash64(tag)
+
+
 class CoUse:
     """The distinct non-null tags of every id in ``tag_rows``, orphans included.
 
@@ -68,9 +73,7 @@ class CoUse:
         mirrored = F.struct(F.col("other").alias("tag"), F.col("tag").alias("other"))
         return counts.select(F.inline(F.array(F.struct("tag", "other"), mirrored)), "n_shared")
 
-    def links(
-        self, shortlist: Callable[[DataFrame], DataFrame], stand_ins: int = 1
-    ) -> DataFrame:
+    def links(self, shortlist: Callable[[DataFrame], DataFrame], stand_ins: int = 1) -> DataFrame:
         """``(tag, other, n_shared, n_ids, other_n_ids)`` with exact counts over all questions.
 
         Every pair that shares an ordinary question is listed. Pairs that meet only on crowded
@@ -97,23 +100,24 @@ class CoUse:
             sizes = _as_other(self._twins, "twins").groupBy("other_twins").count()
             reach = lookup(self._overlaps, sizes, ["other_twins"]).groupBy("twins")
             on_crowded = lookup(self._twins, reach.agg((F.sum("count") - 1).alias("n")), ["twins"])
-            counts = union_all([self._with_overlap(counts).where(F.isnull("n_crowded")), on_crowded])
+            elsewhere = self._with_overlap(counts).where(F.isnull("n_crowded"))
+            counts = union_all([elsewhere, on_crowded])
         totals = counts.groupBy("tag").agg(F.sum("n").alias("n_neighbours"))
         return totals.where(F.col("n_neighbours") > 0)
 
     def edges(self) -> DataFrame:
-        """A symmetric ``(source, target, weight)`` graph whose nodes are ``xxhash64(tag)``.
+        """A symmetric ``(source, node, weight)`` graph between each tag's ``tag_node``.
 
         A crowded question is a node of its own, with one edge to each of its tags.
         """
         edges = self.ordinary_pairs().select(
-            F.xxhash64("tag").alias("source"),
-            F.xxhash64("other").alias("target"),
+            tag_node("tag").alias("source"),
+            tag_node("other").alias("node"),
             F.col("n_shared").alias("weight"),
         )
         if self.crowded is None:
             return edges
-        ends = [F.xxhash64("tag"), F.xxhash64(F.lit("question"), "id")]
+        ends = [tag_node("tag"), F.xxhash64(F.lit("question"), "id")]
         spokes = [self.crowded.select(*pair, F.lit(1)) for pair in (ends, ends[::-1])]
         return union_all([edges, *[spoke.toDF(*edges.columns) for spoke in spokes]])
 
@@ -138,7 +142,8 @@ class CoUse:
         partners = fan_out_join(self._overlaps, _as_other(chosen, "twins", "n_ids"), "other_twins")
         candidates = fan_out_join(partners, chosen.where(F.col("place") == 1), "twins")
         kept = shortlist(candidates.withColumnRenamed("n_crowded", "n_shared"))
-        return lookup(members, kept.select("alike", "other"), ["alike"], "inner").select("tag", "other")
+        pairs = lookup(members, kept.select("alike", "other"), ["alike"], "inner")
+        return pairs.select("tag", "other")
 
     def _with_overlap(self, pairs: DataFrame) -> DataFrame:
         pairs = lookup(pairs, self._twins.select("tag", "twins"), ["tag"])

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import PCA, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmart.network.couse import CoUse
+from askmart.network.couse import CoUse, tag_node
+from askmart.operators.graphs import message_passing
 from askmart.operators.joins import lookup
-from askmart.storage.workspace import materialize
+from askmart.storage.workspace import materialize, materialize_and_count
 
 
 def tag_embeddings(
@@ -24,26 +24,25 @@ def tag_embeddings(
     eigenvectors, and each tag's row of the matrix is projected onto that span. ``smoothing`` is
     added to all degrees so that tiny isolated groups don't claim a dimension each.
     """
-    matrix = materialize(_normalised(materialize(co_use.edges()), smoothing))
+    zeros = F.array_repeat(F.lit(0.0), dimensions)
+    edges = materialize(co_use.edges())
+    degrees, n_nodes = materialize_and_count(
+        edges.groupBy("node").agg((F.sum("weight") + smoothing).alias("degree"))
+    )
+    if not n_nodes:
+        return co_use.tags.withColumn("embedding", zeros)
+
     axes = [f"x{axis}" for axis in range(dimensions)]
     noise = [f"xxhash64(node, '{axis}') / pow(2, 63) AS {axis}" for axis in axes]
-    basis = matrix.select(F.col("source").alias("node")).distinct().selectExpr("node", *noise)
-    for _ in range(iterations):
-        basis = materialize(_multiply(matrix, basis, axes))
-    whitening = _whitening(basis.select(*axes))
-
-    @F.arrow_udf("array<double>")
-    def unit_vector(rows: pa.Array) -> pa.Array:
-        vectors = rows.flatten().to_numpy().reshape(-1, dimensions) @ whitening
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
-        return pa.array(list(vectors), pa.list_(pa.float64()))
-
-    projected = _multiply(matrix, basis, axes)
-    vectors = projected.select("node", unit_vector(F.array(*axes)).alias("embedding"))
-    zeros = F.array_repeat(F.lit(0.0), dimensions)
+    products = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
+    projected = degrees.selectExpr("node", *noise)
+    with message_passing(_normalised(edges, degrees), projected) as send:
+        for _ in range(iterations + 1):
+            basis = projected
+            projected = materialize(send(basis).groupBy("node").agg(*products))
     return (
-        co_use.tags.withColumn("node", F.xxhash64("tag"))
-        .join(vectors, "node", "left")
+        co_use.tags.withColumn("node", tag_node("tag"))
+        .join(_whitened(projected, basis, axes), "node", "left")
         .select("tag", "n_ids", F.coalesce("embedding", zeros).alias("embedding"))
     )
 
@@ -59,36 +58,22 @@ def nearest_tags(embeddings: DataFrame, tag: str, k: int = 10) -> DataFrame:
     return others.orderBy(F.desc("similarity"), "tag").limit(k)
 
 
-def _normalised(edges: DataFrame, smoothing: float) -> DataFrame:
-    degrees = edges.groupBy("source").agg(F.sum("weight") + smoothing)
+def _normalised(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     edges = lookup(edges, degrees.toDF("source", "source_degree"), ["source"])
-    edges = lookup(edges, degrees.toDF("target", "target_degree"), ["target"])
-    weight = F.col("weight") / F.sqrt(F.col("source_degree") * F.col("target_degree"))
-    return edges.select("source", "target", weight.alias("weight"))
-
-
-def _multiply(matrix: DataFrame, vectors: DataFrame, axes: list[str]) -> DataFrame:
-    terms = lookup(matrix, vectors.withColumnRenamed("node", "target"), ["target"], "inner")
-    sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
-    return terms.groupBy(F.col("source").alias("node")).agg(*sums)
-
-
-def _whitening(vectors: DataFrame) -> np.ndarray:
-    """The small square matrix that makes the columns of ``vectors`` orthonormal."""
-    width = len(vectors.columns)
+    weight = F.col("weight") / F.sqrt(F.col("source_degree") * F.col("degree"))
+    return lookup(edges, degrees, ["node"]).select("source", "node", weight.alias("weight"))
 
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((width, width))
-        for batch in batches:
-            block = np.column_stack([column.to_numpy() for column in batch.columns])
-            gram += block.T @ block
-        yield pa.record_batch([np.arange(gram.size), gram.ravel()], ["cell", "value"])
 
-    cells = vectors.mapInArrow(partial_gram, "cell bigint, value double").groupBy("cell").sum("value")
-    gram = np.zeros(width * width)
-    for cell, value in cells.collect():
-        gram[cell] = value
-    variances, directions = np.linalg.eigh(gram.reshape(width, width))
+def _whitened(projected: DataFrame, basis: DataFrame, axes: list[str]) -> DataFrame:
+    """Unit vectors of ``projected``, with all directions that ``basis`` spans weighed alike."""
+    vector = array_to_vector(F.array(*axes)).alias("vector")
+    rotation = PCA(k=len(axes), inputCol="vector", outputCol="rotated").fit(basis.select(vector))
     # A network with fewer tags than dimensions leaves some directions empty.
-    usable = variances > variances.max() * 1e-12
-    return directions * usable / np.sqrt(np.where(usable, variances, 1.0))
+    scales = [share**-0.5 if share > 1e-12 else 0.0 for share in rotation.explainedVariance]
+    steps = [
+        rotation,
+        ElementwiseProduct(scalingVec=scales, inputCol="rotated", outputCol="scaled"),
+        Normalizer(inputCol="scaled", outputCol="unit"),
+    ]
+    units = PipelineModel(steps).transform(projected.select("node", vector))
+    return units.select("node", vector_to_array(F.col("unit")).alias("embedding"))

@@ -1,13 +1,48 @@
-"""Connected components and tree traversal, in a number of steps that ignores chain length."""
+"""Iterative work on graphs: passing values along edges, components and tree traversal."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmart.operators.joins import lookup
+from askmart.operators.joins import fits_broadcast, lookup
+from askmart.session import task_count
 from askmart.storage.workspace import materialize, materialize_and_count
 
+# Spark doesn't merge the partitions of a cache, and each costs a task in every iteration.
+_EDGES_WORTH_A_TASK = 100_000
+
+
+@contextmanager
+def message_passing(
+    edges: DataFrame, initial_state: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that gives each ``(source, node)`` edge the state of its source.
+
+    A state has one row per ``node`` and keeps about the size of ``initial_state``. If that is
+    small enough to broadcast, the edges are cached by ``node``, so grouping what they carry needs
+    no shuffle, and no node has more edges than the state has rows. A larger state is joined by
+    shuffle. ``edges`` should read from storage, from where a lost executor's cache is rebuilt.
+    """
+
+    def of_sources(state: DataFrame) -> DataFrame:
+        return state.withColumnRenamed("node", "source")
+
+    if not fits_broadcast(initial_state):
+        yield lambda state: lookup(edges, of_sources(state), ["source"], "inner")
+        return
+    n_tasks = min(task_count(edges.sparkSession), 1 + edges.count() // _EDGES_WORTH_A_TASK)
+    cached = edges.repartition(n_tasks, "node").persist()
+    try:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        cached.write.format("noop").save(mode="overwrite")
+        yield lambda state: cached.join(F.broadcast(of_sources(state)), "source")
+    finally:
+        cached.unpersist()
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node on an edge; a component is named by its least node.
@@ -52,7 +87,9 @@ def walk_forest(nodes: DataFrame) -> DataFrame:
                 "n_descendants": F.col("n_descendants") + F.zeroifnull("n_further"),
             }
         )
-        state, n_climbing = materialize_and_count(doubled.select(state.columns), F.isnotnull("reach"))
+        state, n_climbing = materialize_and_count(
+            doubled.select(state.columns), F.isnotnull("reach")
+        )
     return state.drop("reach")
 
 

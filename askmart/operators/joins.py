@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmart.operators.rows import spread
+from askmart.operators.skew import HotKeys, find_hot_keys
+
+# A table is broadcast only if it has been measured at no more than this many bytes.
+BROADCAST_BYTES_SETTING = "spark.askmart.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
@@ -21,22 +25,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     it declines to do for a plain join beside a ``groupBy`` on the same key.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    matches = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(matches), how)
+    return joined.drop(*aliases.values())
 
 
-def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure a flat table and tell whether it is small enough to broadcast."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
-    for name, sql_type in table.dtypes:
-        if sql_type == "string":
-            row_bytes += F.zeroifnull(F.octet_length(name))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many ``rows`` to a large ``table`` on a key that is never null.
 
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Rows of hot keys are not
+    shuffled; their few partners are sent to them.
+    """
+    return _split_join(rows, table, find_hot_keys(rows, key), how)
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a table for broadcast if it fits. A larger one is left to be joined by shuffle."""
-    return F.broadcast(table) if fits_broadcast(table, limit_bytes) else table
+
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a stored dimension, with null matching null.
+
+    The dimension is broadcast if it fits. Otherwise only its hot members and its null member are.
+    """
+    if fits_broadcast(dimension):
+        return lookup(rows, F.broadcast(dimension), [key], how)
+    hot_or_null = HotKeys(key, find_hot_keys(rows, key).values | {None})
+    return _split_join(rows, dimension, hot_or_null, how)
 
 
 def fan_out_join(rows: DataFrame, replicated: DataFrame, key: str, salts: int = 32) -> DataFrame:
@@ -44,6 +55,32 @@ def fan_out_join(rows: DataFrame, replicated: DataFrame, key: str, salts: int =
 
     Adaptive execution judges skew by input size, so it misses a small key with a large output.
     """
+    salted = [key, "_salt"]
     left = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
     right = replicated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread(left, key, "_salt").join(spread(right, key, "_salt"), [key, "_salt"]).drop("_salt")
+    return spread(left, *salted).join(spread(right, *salted), salted).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a flat table and tell whether it is small enough to broadcast."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
+    for name, sql_type in table.dtypes:
+        if sql_type == "string":
+            row_bytes += F.zeroifnull(F.octet_length(name))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it fits. A larger one is left to be joined by shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def _split_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    if not hot:
+        return rows.join(table, hot.column, how)
+    ordinary_rows, hot_key_rows = hot.split(rows)
+    ordinary_partners, hot_key_partners = hot.split(table)
+    return ordinary_rows.join(ordinary_partners, hot.column, how).unionByName(
+        lookup(hot_key_rows, broadcast_if_small(hot_key_partners), [hot.column], how)
+    )

@@ -1,39 +1,89 @@
-"""Exact quantiles from a distributed histogram.
+"""Exact quantiles from distributed histograms of a ``value`` column.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here each distinct value
-is a row that knows which positions of the sorted group it covers, and a quantile is an ordinary
-aggregate over those rows.
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here each bin of a
+histogram is a row that knows which positions of the sorted group it covers, and a quantile is an
+ordinary aggregate over those rows. In a *ranked* histogram, ``n`` counts a bin's values,
+``n_below`` the key's smaller values and ``n_total`` all its values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.operators.running import Running, sum_before, sum_of_key, with_running
+from askmart.operators.skew import HotKeys, hot_rows
+from askmart.storage.workspace import materialize_and_measure
 
+# Cells widen with their values, by 0.1% each, so 64-bit integers fall into fewer than 90,000.
+_CELLS_PER_E_FOLD = 1000
 
-def ranked_histogram(rows: DataFrame, keys: Sequence[str], **extra: Running) -> DataFrame:
-    """One row per key and distinct non-null ``value``.
+_RANKS = {"n_below": sum_before("n"), "n_total": sum_of_key("n")}
 
-    ``n`` counts the value, ``n_below`` the key's smaller values and ``n_total`` all its values.
-    """
+
+def ranked_histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ranked histogram with a bin for each distinct non-null value, for any number of keys."""
     counts = rows.where(F.isnotnull("value")).groupBy(*keys, "value").agg(F.count("*").alias("n"))
-    return with_running(
-        counts, keys, ["value"], n_below=sum_before("n"), n_total=sum_of_key("n"), **extra
+    return with_running(counts, keys, ["value"], **_RANKS)
+
+
+def quantile_histogram(
+    rows: DataFrame, key: str, shares: Iterable[float], *aggregates: Column, **running: Running
+) -> DataFrame:
+    """A ranked ``zoomed_histogram`` that is just fine enough for the quantiles at ``shares``."""
+    needed = " OR ".join(_holds(end, share) for share in shares for end in ("floor", "ceil"))
+    known = rows.where(F.isnotnull("value"))
+    return zoomed_histogram(known, key, aggregates, _RANKS | running, F.expr(needed))
+
+
+def zoomed_histogram(
+    rows: DataFrame,
+    key: str,
+    aggregates: Sequence[Column],
+    running: Mapping[str, Running],
+    needs_detail: Column,
+) -> DataFrame:
+    """A histogram for a few huge groups, made in two scans and without shuffling their values.
+
+    The first scan counts the values in cells of a logarithmic scale. The second splits only the
+    cells that meet ``needs_detail`` into one bin per distinct value. Each bin has its least
+    ``value``, its ``highest``, its ``n`` rows, the ``aggregates`` and the ``running`` measures.
+    """
+    magnitude = F.log1p(F.abs(F.col("value").cast("double"))) * _CELLS_PER_E_FOLD
+    rows = rows.withColumn("cell", F.floor(F.signum("value") * magnitude))
+
+    def bins(source: DataFrame, by: str) -> DataFrame:
+        extent = [F.min("value").alias("value"), F.max("value").alias("highest")]
+        grouped = source.groupBy(key, F.col(by).alias("bin"))
+        return grouped.agg(*extent, F.count("*").alias("n"), *aggregates)
+
+    cells = with_running(bins(rows, "cell"), [key], ["value"], HotKeys(key), **running)
+    zoomed = F.coalesce(needs_detail & (F.col("value") < F.col("highest")), F.lit(False))
+    cells, n_zoomed = materialize_and_measure(
+        cells.withColumn("zoomed", zoomed).drop(*running),
+        F.zeroifnull(F.sum(F.when(F.col("zoomed"), F.col("n")))),
     )
+    # The scale bounds the cells of a key, however many rows it has.
+    chosen = F.broadcast(cells.where("zoomed").select(key, F.col("bin").alias("cell")))
+    fine = bins(rows.join(chosen, [key, "cell"], "left_semi"), "value").drop("bin")
+    histogram = fine.unionByName(cells.where(~F.col("zoomed")).select(fine.columns))
+    # Only if the values crowd into the zoomed cells can a key still have too many bins for a task.
+    hot = None if n_zoomed > hot_rows(rows.sparkSession) else HotKeys(key)
+    return with_running(histogram, [key], ["value"], hot, **running)
+
+
+def quantile(share: float) -> Column:
+    """Aggregate a ranked histogram to a quantile, interpolated at ``(n_total - 1) * share``."""
+    lower, upper = (f"max(value) FILTER (WHERE {_holds(end, share)})" for end in ("floor", "ceil"))
+    return F.expr(f"{lower} + ({upper} - {lower}) * max({_position(share)} % 1)")
 
 
-def value_at(position: Column) -> Column:
-    """Aggregate a ranked histogram to the value at a zero-based position of the sorted values."""
-    covers = (position >= F.col("n_below")) & (position < F.col("n_below") + F.col("n"))
-    return F.max(F.when(covers, F.col("value")))
+def _position(share: float) -> str:
+    return f"(n_total - 1) * {share}D"
 
 
-def quantile(p: float) -> Column:
-    """Aggregate a ranked histogram to its ``p`` quantile, interpolated at ``(n - 1) * p``."""
-    position = (F.col("n_total") - 1) * p
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+def _holds(rounding: str, share: float) -> str:
+    """Whether a bin holds the value at a quantile's position, rounded by a SQL function."""
+    return f"{rounding}({_position(share)}) BETWEEN n_below AND n_below + n - 1"

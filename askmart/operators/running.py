@@ -15,13 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmart.operators.joins import lookup
-from askmart.session import task_count
+from askmart.operators.skew import HotKeys, find_hot_keys, hot_rows
 from askmart.storage.workspace import materialize, materialize_and_count
 
-# A key is hot if it has more than its share of one task, and more rows than this setting.
-HOT_ROWS_SETTING = "spark.askmart.hotKeyRows"
-DEFAULT_HOT_ROWS = 200_000
-
 _SLICE = "_slice"
 
 
@@ -86,31 +82,31 @@ def min_after(value: Column | str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot: HotKeys | None = None,
+    **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, computed within ``keys`` in ascending ``order``.
 
-    ``order`` must tell the rows of a key apart. Null keys form a group like any other.
+    ``order`` must tell the rows of a key apart. Null keys form a group like any other. ``hot``
+    gives the hot values of one of the keys, where the caller can find them at the source. Without
+    it the rows are stored and probed on the first key.
     """
-    rows, n_rows = materialize_and_count(rows)
-    whole = {name: m.combine(m.over(m.value, keys, order), F.lit(None)) for name, m in measures.items()}
-    hot = _hot_keys(rows, keys, n_rows)
     if hot is None:
+        rows, n_rows = materialize_and_count(rows)
+        is_large = n_rows > hot_rows(rows.sparkSession)
+        hot = find_hot_keys(rows, keys[0]) if is_large else HotKeys(keys[0])
+    whole = {
+        name: measure.combine(measure.over(measure.value, keys, order), F.lit(None))
+        for name, measure in measures.items()
+    }
+    if not hot:
         return rows.withColumns(whole)
-    ordinary = lookup(rows, hot, keys, "left_anti").withColumns(whole)
-    return ordinary.unionByName(_in_slices(lookup(rows, hot, keys, "left_semi"), keys, order, measures))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame | None:
-    """The hot keys, if any. There are fewer of them than tasks, so they can be broadcast."""
-    spark = rows.sparkSession
-    least = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if n_rows <= least:
-        return None
-    is_hot = F.col("count") > max(least, n_rows // task_count(spark))
-    hot = rows.groupBy(*keys).count().where(is_hot).select(*keys)
-    found = hot.toArrow()
-    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
+    ordinary_rows, hot_key_rows = hot.split(rows)
+    sliced = _in_slices(hot_key_rows, keys, order, measures)
+    return ordinary_rows.withColumns(whole).unionByName(sliced)
 
 
 def _in_slices(

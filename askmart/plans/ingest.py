@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from askmart.functions.hashing import one_in
 from askmart.model.star import fingerprinted
-from askmart.operators.joins import lookup
+from askmart.operators.joins import balanced_join
 from askmart.quality.checks import RowCountCheck
 from askmart.schemas import PUBLISHED_SCHEMAS, Dataset
 from askmart.session import together
@@ -52,8 +52,10 @@ def store_sample(
     The choice depends on the id alone, so both tables are thinned before they are joined.
     """
     chosen = one_in(keep_one_in, "id")
-    their_tags = lookup(tag_rows.where(chosen), questions.where(chosen), ["id"], "left_semi")
+    their_tags = balanced_join(tag_rows.where(chosen), questions.where(chosen), "id", "left_semi")
     return together(
         lambda: replace_parquet(questions.where(chosen), f"{location}/questions.parquet"),
-        lambda: replace_parquet(their_tags, f"{location}/question_tags.parquet"),
+        lambda: replace_parquet(
+            their_tags.select(tag_rows.columns), f"{location}/question_tags.parquet"
+        ),
     )

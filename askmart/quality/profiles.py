@@ -1,17 +1,17 @@
-"""Numeric, completeness and drift profiles. Each reads a table once, whatever its width."""
+"""Numeric, completeness and drift profiles. One scan of a table serves all its columns."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, TimestampType
 
 from askmart.functions.text import six_decimals
-from askmart.operators.quantiles import quantile, ranked_histogram
+from askmart.operators.quantiles import quantile, quantile_histogram, zoomed_histogram
 from askmart.operators.rows import stacked, union_all
-from askmart.operators.running import sum_before, sum_of_key, with_running
+from askmart.operators.running import sum_before, sum_of_key
 from askmart.session import small_frame
 
 # Positions and fingerprints describe a load, not the data.
@@ -31,19 +31,28 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     columns = _NumberedColumns(tables, NumericType)
     values = columns.stack(lambda name, _: F.col(name).cast("double"))
-    value, n = F.col("value"), F.col("n")
-    histogram = ranked_histogram(values, ["column_no"], total=sum_of_key(value * n))
+    # Kept within the bin's extremes, the mean of a bin of equal values is exact.
+    centre = F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value"))
+    histogram = quantile_histogram(
+        values.where(~F.isnan("value")),
+        "column_no",
+        QUARTILES.values(),
+        centre.alias("centre"),
+        F.var_pop("value").alias("variance"),
+        total=sum_of_key(F.col("centre") * F.col("n")),
+    )
     # The corrected two-pass formulas stay accurate for large values with a small spread.
-    rough_mean = F.col("total") / F.col("n_total")
-    residual = F.sum(n * (value - rough_mean))
-    squares = F.sum(n * (value - rough_mean) ** 2) - residual**2 / F.sum(n)
+    n, rough_mean = F.col("n"), F.col("total") / F.col("n_total")
+    offset = F.col("centre") - rough_mean
+    residual = F.sum(n * offset)
+    squares = F.sum(n * (offset**2 + F.col("variance"))) - residual**2 / F.sum(n)
     profile = histogram.groupBy("column_no").agg(
         F.sum(n).alias("n_values"),
         (F.max(rough_mean) + residual / F.sum(n)).alias("mean"),
         F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), F.sum(n) - 1)).alias("std"),
-        F.min(value).alias("min_value"),
-        *[quantile(p).alias(name) for name, p in QUARTILES.items()],
-        F.max(value).alias("max_value"),
+        F.min("value").alias("min_value"),
+        *[quantile(share).alias(name) for name, share in QUARTILES.items()],
+        F.max("highest").alias("max_value"),
     )
     return columns.named(profile, counts=["n_values"])
 
@@ -96,36 +105,42 @@ def completeness_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def distribution_drift(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Counts, means and the exact Kolmogorov-Smirnov distance of each integer column."""
+    """Counts, means and the exact Kolmogorov-Smirnov distance of each integer column.
+
+    Single values are compared only where the two distributions could lie further apart than they
+    are known to at the end of some cell.
+    """
     names = profiled_columns(after, IntegralType)
     values = stacked({name: F.col(name).cast("bigint") for name in names}, "column_name", "value")
     sides = {"before": before, "after": after}
-    histogram = (
-        union_all(rows.select(values, F.lit(side).alias("side")) for side, rows in sides.items())
-        .groupBy("column_name", "value")
-        .agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
+    aggregates, running, start, end = [], {}, {}, {}
+    for side in sides:
+        own = F.when(F.col("side") == side, F.col("value").cast("double"))
+        aggregates += [
+            F.count(own).alias(f"n_{side}"),
+            F.count_if((F.col("side") == side) & own.isNull()).alias(f"nulls_{side}"),
+            F.sum(own).alias(f"sum_{side}"),
+        ]
+        below, total = f"below_{side}", f"total_{side}"
+        running |= {below: sum_before(f"n_{side}"), total: sum_of_key(f"n_{side}")}
+        start[side] = F.try_divide(below, total)
+        end[side] = F.try_divide(F.col(below) + F.col(f"n_{side}"), total)
+    distance = F.max(F.abs(end["before"] - end["after"]))
+    at_most = F.greatest(end["before"] - start["after"], end["after"] - start["before"])
+    histogram = zoomed_histogram(
+        union_all(rows.select(values, F.lit(side).alias("side")) for side, rows in sides.items()),
+        "column_name",
+        aggregates,
+        running,
+        needs_detail=at_most > distance.over(Window.partitionBy("column_name")),
     )
-    present = {side: F.when(F.isnotnull("value"), F.col(side)) for side in sides}
-    cumulative = with_running(
-        histogram,
-        ["column_name"],
-        ["value"],
-        **{f"below_{side}": sum_before(n) for side, n in present.items()},
-        **{f"total_{side}": sum_of_key(n) for side, n in present.items()},
-    )
-    share = {
-        side: F.try_divide(F.col(f"below_{side}") + n, F.col(f"total_{side}"))
-        for side, n in present.items()
-    }
-    value = F.col("value").cast("double")
-    drift = cumulative.groupBy("column_name").agg(
-        *[F.sum(n).alias(f"n_{side}") for side, n in present.items()],
-        *[F.sum(F.when(value.isNull(), F.col(side))).alias(f"nulls_{side}") for side in sides],
-        *[F.try_divide(F.sum(value * n), F.sum(n)).alias(f"mean_{s}") for s, n in present.items()],
-        F.max(F.abs(share["before"] - share["after"])).alias("distance"),
+    counts = [f"{count}_{side}" for count in ("n", "nulls") for side in sides]
+    drift = histogram.groupBy("column_name").agg(
+        *[F.sum(count).alias(count) for count in counts],
+        *[F.try_divide(F.sum(f"sum_{s}"), F.sum(f"n_{s}")).alias(f"mean_{s}") for s in sides],
+        distance.alias("distance"),
     )
     listed = small_frame(after.sparkSession, zip(names), "column_name string")
-    counts = [f"{count}_{side}" for count in ("n", "nulls") for side in sides]
     return listed.join(drift, "column_name", "left").fillna(0, counts)
 
 

@@ -13,7 +13,7 @@ from askmart.functions.dates import (
     utc_month,
 )
 from askmart.functions.hashing import set_digest
-from askmart.model.tagging import distinct_tags, tagged_questions
+from askmart.model.tagging import tagged_questions
 from askmart.operators.rows import stacked
 from askmart.operators.running import previous, with_running
 
@@ -64,12 +64,12 @@ def reposts(
     questions: DataFrame, tag_rows: DataFrame, within_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
     """Questions that closely follow one by the same owner with the same set of tags."""
-    tag_sets = distinct_tags(tag_rows).groupBy("id").agg(set_digest("tag").alias("tag_set"))
     asked = owned(questions).select(
         "id", "owner_user_id", "creation_date", F.isnotnull("closed_date").alias("closed")
     )
+    tagged = tagged_questions(asked, tag_rows)
     series = with_running(
-        asked.join(tag_sets, "id"),
+        tagged.groupBy(*asked.columns).agg(set_digest("tag").alias("tag_set")),
         ["owner_user_id", "tag_set"],
         ["creation_date", "id"],
         earlier=previous(F.struct("id", "creation_date", "closed")),

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from askmart.functions.dates import calendar_parts, seconds_between, utc_date
 from askmart.functions.lifecycle import status
 from askmart.operators.rows import stacked
+from askmart.operators.skew import find_hot_keys
 from askmart.schemas import DATE_ROLES
 
 
 def with_tag_lists(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
-    """One row per question with its distinct tags in file order."""
-    firsts = (
-        tag_rows.where(F.isnotnull("tag")).groupBy("id", "tag").agg(F.min("row_pos").alias("place"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]
-    lists = firsts.groupBy("id").agg(in_order.alias("tags"))
+    """One row per question with its distinct tags in file order.
+
+    The repeats of a hot id are removed first, so its list is never longer than its result.
+    """
+    ordinary, hot = find_hot_keys(tag_rows, "id").split(tag_rows.where(F.isnotnull("tag")))
+    firsts = hot.groupBy("id", "tag").agg(F.min("row_pos").alias("row_pos"))
+    in_order = F.sort_array(F.collect_list(F.struct("row_pos", "tag")))["tag"]
+    lists = ordinary.unionByName(firsts).groupBy("id").agg(F.array_distinct(in_order).alias("tags"))
     tags = F.coalesce("tags", F.array())
     return questions.join(lists, "id", "left").select(
         "id",

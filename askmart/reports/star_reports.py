@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmart.model.star import Star
-from askmart.operators.joins import lookup
+from askmart.operators.joins import balanced_join, join_dimension
 from askmart.operators.rows import stacked
 from askmart.schemas import DATE_ROLES
 
@@ -36,7 +36,9 @@ FROM asked LEFT JOIN tagged USING (year, weekday, status)
 """
 
 
-def monthly_activity(fact_question: DataFrame, dim_date: DataFrame, role: str = "created") -> DataFrame:
+def monthly_activity(
+    fact_question: DataFrame, dim_date: DataFrame, role: str = "created"
+) -> DataFrame:
     """Questions, questions with a known answer count, and answers, per month of a date role."""
     daily = fact_question.groupBy(F.col(DATE_ROLES[role]).alias("date")).agg(
         F.count("*").alias("n_questions"),
@@ -62,7 +64,7 @@ def questions_per_tag(star: Star) -> DataFrame:
     """Each tag's bridge rows that have a question. A tag with only orphans shows 0."""
     asked = star.fact_question.select("id", F.col("id").alias("question_id"))
     counts = (
-        lookup(star.fact_question_tag, asked, ["question_id"])
+        balanced_join(star.fact_question_tag, asked, "question_id", "left")
         .groupBy("tag_id")
         .agg(F.count("id").alias("n_questions"))
     )
@@ -72,9 +74,13 @@ def questions_per_tag(star: Star) -> DataFrame:
 def tag_rows_with_questions(star: Star) -> DataFrame:
     """Every bridge row with its tag and, unless it is an orphan, its question and weekday."""
     dates = star.dim_date.select(F.col("date").alias("creation_date"), "weekday")
-    questions = lookup(star.fact_question, dates, ["creation_date"])
-    rows = lookup(star.fact_question_tag, star.dim_tag, ["tag_id"])
-    return lookup(rows, questions.withColumnRenamed("id", "question_id"), ["question_id"]).select(
+    # The date dimension has at most one row per calendar day.
+    questions = star.fact_question.join(F.broadcast(dates), "creation_date", "left")
+    questions = questions.selectExpr(
+        "id AS question_id", "creation_date", "weekday", "score", "status"
+    )
+    rows = balanced_join(star.fact_question_tag, questions, "question_id", "left")
+    return join_dimension(rows, star.dim_tag, "tag_id").select(
         "question_id", "tag_id", "tag", "creation_date", "weekday", "score", "status"
     )
 

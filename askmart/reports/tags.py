@@ -14,7 +14,7 @@ from askmart.functions.dates import (
 )
 from askmart.functions.lifecycle import CLOSED, DELETED, OPEN, status
 from askmart.model.tagging import tagged_questions
-from askmart.operators.joins import lookup
+from askmart.operators.joins import balanced_join, lookup
 from askmart.operators.quantiles import quantile, ranked_histogram
 from askmart.operators.ranking import top_per_group
 from askmart.operators.running import sum_before, with_running
@@ -36,7 +36,7 @@ def monthly_trend(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
     n = F.col("n_questions")
 
     def change_since(months_ago: int) -> Column:
-        return n - F.coalesce(F.sum(n).over(months.rangeBetween(-months_ago, -months_ago)), F.lit(0))
+        return n - F.zeroifnull(F.sum(n).over(months.rangeBetween(-months_ago, -months_ago)))
 
     return (
         lookup(monthly_counts(questions, tag_rows), totals, ["month_start"])
@@ -76,7 +76,10 @@ def outcome_scorecard(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
     tagged = tagged_questions(questions.withColumn("status", status()), tag_rows)
     return tagged.groupBy("tag").agg(
         F.count("*").alias("n_questions"),
-        *[F.count_if(F.col("status") == s).alias(f"n_{s.lower()}") for s in (OPEN, CLOSED, DELETED)],
+        *[
+            F.count_if(F.col("status") == name).alias(f"n_{name.lower()}")
+            for name in (OPEN, CLOSED, DELETED)
+        ],
         F.avg((F.col("answer_count") > 0).cast("int")).alias("answered_share"),
         F.avg("score").alias("mean_score"),
         F.count_distinct("owner_user_id").alias("n_owners"),
@@ -109,7 +112,7 @@ def time_to_close(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
 
 def approximate_owners(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
     """Each tag's rows, repeats included, and an estimate of its distinct owners."""
-    rows = lookup(tag_rows.where(F.isnotnull("tag")), questions, ["id"], "inner")
+    rows = balanced_join(tag_rows, questions, "id").where(F.isnotnull("tag"))
     return rows.groupBy("tag").agg(
         F.count("*").alias("n_rows"), F.hll_sketch_estimate(owner_sketch()).alias("approx_owners")
     )

@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from askmart.session import small_frame
 from askmart.storage.files import Journal
 
 DELETED = "_deleted"
@@ -69,6 +70,10 @@ class TableStore:
             rows = rows.join(newer, hidden, "left_anti").where(~F.col(DELETED))
         return rows.drop(DELETED, _WRITE_NO, _HIDES_OLDER)
 
+    def create(self, name: str, schema: str) -> None:
+        """Start an empty table with the columns of a DDL string."""
+        self._tables[name] = _Table(schema)
+
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make the rows the whole table, creating it if need be. Returns their number."""
         table = _Table(", ".join(f"`{column}` {sql_type}" for column, sql_type in rows.dtypes))
@@ -132,8 +137,11 @@ class TableStore:
 
     def _scan(self, name: str, folders: list[dict]) -> DataFrame:
         marks = f"{DELETED} boolean, {_WRITE_NO} int, {_HIDES_OLDER} boolean"
-        reader = self.spark.read.schema(f"{self._tables[name].schema}, {marks}")
-        return reader.parquet(*[f"{self._location}/{name}/{folder['name']}" for folder in folders])
+        schema = f"{self._tables[name].schema}, {marks}"
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        locations = [f"{self._location}/{name}/{folder['name']}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*locations)
 
     def _compact(self, name: str, table: _Table) -> None:
         first, *later = table.folders

@@ -59,12 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The ``materialize``d table followed by aggregates over its rows, from the same pass."""
+    observation = Observation()
+    named = {f"measure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *[named[name].alias(name) for name in named]))
+    measured = observation.get
+    return stored, *[measured[name] for name in named]
+
+
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, counting all rows, or those that meet a condition, in the same pass."""
-    observation = Observation()
-    matching = F.count_if(F.lit(True) if where is None else where).alias("n")
-    stored = materialize(rows.observe(observation, matching))
-    return stored, observation.get["n"]
+    return materialize_and_measure(rows, F.count("*") if where is None else F.count_if(where))
 
 
 def _scratch_folder(spark: SparkSession) -> TemporaryFolder:

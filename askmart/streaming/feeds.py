@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmart.operators.joins import broadcast_if_small, lookup
+from askmart.operators.joins import fits_broadcast, lookup
 
 
 def first_deliveries(feed: DataFrame, max_lateness: str | None = None) -> DataFrame:
@@ -30,4 +30,7 @@ def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     If the batch's keys are few enough to broadcast, the table is scanned but not shuffled.
     """
-    return lookup(table, broadcast_if_small(batch.select(key).distinct()), [key], "left_semi")
+    keys = batch.select(key)
+    # Measured with their repeats, the keys are overstated, but the measuring needs no shuffle.
+    distinct = F.broadcast(keys.distinct()) if fits_broadcast(keys) else keys.distinct()
+    return lookup(table, distinct, [key], "left_semi")

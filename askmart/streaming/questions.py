@@ -17,7 +17,7 @@ from askmart.operators.joins import lookup
 from askmart.operators.rows import union_all
 from askmart.operators.running import previous, with_running
 from askmart.schemas import FACT_QUESTION, QUESTION
-from askmart.session import small_frame, together
+from askmart.session import together
 from askmart.storage.store import TableStore
 from askmart.storage.workspace import materialize
 from askmart.streaming.feeds import earliest, touched_by
@@ -80,7 +80,7 @@ def start_status_transitions(
     """Log each change with the status before and after it. A late one corrects its successor."""
 
     def create_tables(store: TableStore) -> None:
-        store.replace(STATUS_LOG, small_frame(store.spark, [], _STATUS_LOG_SCHEMA))
+        store.create(STATUS_LOG, _STATUS_LOG_SCHEMA)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         revised = _revised_log_rows(store.read(STATUS_LOG), batch, questions)

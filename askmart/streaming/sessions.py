@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from askmart.functions.dates import seconds_between, time_slot
 from askmart.reports.owners import owned
-from askmart.session import small_frame
 from askmart.storage.store import TableStore
 from askmart.storage.workspace import materialize
 from askmart.streaming.feeds import earliest, touched_by
@@ -33,7 +32,7 @@ def start_owner_sessions(
     """Keep ``ownerSessions`` current. A pause of more than ``gap_seconds`` starts a new session."""
 
     def create_tables(store: TableStore) -> None:
-        store.replace(OWNER_SESSIONS, small_frame(store.spark, [], _SCHEMA))
+        store.create(OWNER_SESSIONS, _SCHEMA)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         reach = F.timestamp_seconds(F.unix_seconds(earliest(batch, "creation_date")) - gap_seconds)

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from askmart.functions.lifecycle import OPEN, status
 from askmart.model import star
 from askmart.model.history import CHANGE_ORDER
-from askmart.operators.joins import lookup
+from askmart.operators.joins import balanced_join
 from askmart.operators.ranking import top_per_group
 from askmart.operators.rows import union_all
 from askmart.schemas import DIM_TAG, FACT_QUESTION_TAG, PUBLISHED_SCHEMAS, QUESTION_TAG
-from askmart.session import small_frame
 from askmart.storage.store import TableStore
 from askmart.streaming.feeds import earliest, first_deliveries, touched_by
 from askmart.streaming.runner import maintain_tables, maintained_tables
@@ -26,23 +25,24 @@ def start_questions_per_tag(
     tag_rows: DataFrame, questions: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``questionsPerTag`` current: each tag's rows with a question, an open one, or none."""
-    counted = {
-        "n_questions": F.isnotnull("status"),
-        "n_open": F.col("status") == OPEN,
-        "n_orphans": F.isnull("status"),
-    }
+    counts = ["n_questions", "n_open", "n_orphans"]
+    statuses = questions.select("id", (status() == OPEN).cast("int").alias("n_open"))
 
     def create_tables(store: TableStore) -> None:
         schema = "tag string, n_questions bigint, n_open bigint, n_orphans bigint"
-        store.replace(QUESTIONS_PER_TAG, small_frame(store.spark, [], schema))
+        store.create(QUESTIONS_PER_TAG, schema)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        statuses = touched_by(questions, batch, "id").select("id", status().alias("status"))
-        added = lookup(batch, statuses, ["id"]).groupBy("tag")
-        added = added.agg(*[F.count_if(met).alias(name) for name, met in counted.items()])
+        # Every row counts as an orphan until it finds its question. Unlike an outer join, that
+        # lets Spark broadcast a small batch and leave the questions unshuffled.
+        arrived = batch.selectExpr("tag", "1 AS n_orphans")
+        matched = balanced_join(batch, statuses, "id").selectExpr(
+            "tag", "1 AS n_questions", "n_open", "-1 AS n_orphans"
+        )
         so_far = touched_by(store.read(QUESTIONS_PER_TAG), batch, "tag")
-        totals = union_all([so_far, added]).groupBy("tag").agg(*[F.sum(n).alias(n) for n in counted])
-        store.merge(QUESTIONS_PER_TAG, totals, ["tag"])
+        totals = union_all([so_far, arrived, matched]).groupBy("tag")
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
+        store.merge(QUESTIONS_PER_TAG, totals.agg(*sums), ["tag"])
 
     return maintain_tables(tag_rows, location, apply_batch, create_tables, interval)
 
@@ -58,7 +58,7 @@ def start_tag_dimension(
     def create_tables(store: TableStore) -> None:
         store.notes["n_initial_tags"] = store.replace(DIM_TAG, star.dim_tag(tag_rows))
         schema = f"{PUBLISHED_SCHEMAS[FACT_QUESTION_TAG]}, changed_at timestamp, change_id bigint"
-        store.replace(FACT_QUESTION_TAG, small_frame(store.spark, [], schema))
+        store.create(FACT_QUESTION_TAG, schema)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         store.append(DIM_TAG, star.new_tags(store.read(DIM_TAG), batch, ["change_id"]))
@@ -107,7 +107,7 @@ def start_trending_tags(
 
     def create_tables(store: TableStore) -> None:
         schema = "window_start timestamp, tag_rank int, tag string, n_added bigint"
-        store.replace(TRENDING_TAGS, small_frame(store.spark, [], schema))
+        store.create(TRENDING_TAGS, schema)
 
     def apply_batch(store: TableStore, changed_counts: DataFrame) -> None:
         leaders = store.read(TRENDING_TAGS)
@@ -116,7 +116,8 @@ def start_trending_tags(
             .groupBy("window_start", "tag")
             .agg(F.max("n_added").alias("n_added"))
         )
-        ranked = top_per_group(contenders, ["window_start"], [F.desc("n_added"), "tag"], k, "tag_rank")
+        most_first = [F.desc("n_added"), "tag"]
+        ranked = top_per_group(contenders, ["window_start"], most_first, k, "tag_rank")
         store.replace(TRENDING_TAGS, ranked.select(leaders.columns))
 
     return maintain_tables(counts, location, apply_batch, create_tables, interval)

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from askmart.operators.running import HOT_ROWS_SETTING
+from askmart.operators.joins import BROADCAST_BYTES_SETTING
+from askmart.operators.skew import HOT_ROWS_SETTING
 from askmart.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import settings, write_data_folder
@@ -14,6 +15,7 @@ from tests.support import settings, write_data_folder
 # Small data then takes the paths that large data takes, in a session far from UTC.
 AS_ON_A_CLUSTER = {
     HOT_ROWS_SETTING: "5",
+    BROADCAST_BYTES_SETTING: "1000",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -77,7 +77,7 @@ def test_crowded_questions_give_the_same_result(crowded, name, analysis):
 def test_a_huge_question_adds_links_in_proportion_to_its_tags(spark):
     n_tags = 50 * CROWDED_ABOVE
     co_use = CoUse(spark.range(n_tags).selectExpr("1L AS id", "format_string('t%04d', id) AS tag"))
-    assert co_use.links(stand_ins=6).count() == 6 * (n_tags - 1)
+    assert co_use.links(lambda links: links, stand_ins=6).count() == 6 * (n_tags - 1)
     related = structure.related_tags(co_use).where("tag = 't0002'")
     expected = enumerate(["t0000", "t0001", "t0003", "t0004", "t0005"], start=1)
     assert_rows(related.select("related_rank", "related_tag"), expected)
@@ -105,10 +105,10 @@ def test_communities_recover_planted_topics(planted):
 def test_communities_of_a_real_network_have_high_modularity(spark, medium_dir):
     topic = dict(rows_of(jobs.tag_topic_communities(spark, medium_dir).select("tag", "topic")))
     pairs = pair_counts(duck(medium_dir, "SELECT id, tag FROM question_tags"))
-    volumes = Counter()
+    volumes, total = Counter(), pairs.total()
     for (tag, _), n in pairs.items():
-        volumes[topic[tag]] += n / pairs.total()
-    inside = sum(n for (tag, other), n in pairs.items() if topic[tag] == topic[other]) / pairs.total()
+        volumes[topic[tag]] += n / total
+    inside = sum(n for (tag, other), n in pairs.items() if topic[tag] == topic[other]) / total
     assert inside - sum(volume**2 for volume in volumes.values()) > 0.55
 
 

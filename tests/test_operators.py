@@ -8,17 +8,77 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmart.operators import running
-from askmart.operators.graphs import connected_components, walk_forest
-from askmart.operators.joins import broadcast_if_small, fan_out_join, lookup
-from askmart.operators.quantiles import quantile, ranked_histogram
+from askmart.operators.graphs import connected_components, message_passing, walk_forest
+from askmart.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    balanced_join,
+    broadcast_if_small,
+    fan_out_join,
+    join_dimension,
+    lookup,
+)
+from askmart.operators.quantiles import quantile, quantile_histogram, ranked_histogram
 from askmart.operators.ranking import first_rows, number_rows, top_per_group
 from askmart.operators.rows import repeat_rows
+from askmart.operators.skew import HotKeys, find_hot_keys
 from askmart.session import small_frame
 from tests.support import assert_rows, executed_plan, rows_of, settings
 
 KEYS = ["hot"] * 6 + ["a", "b", "z", None]
 
 
+@pytest.mark.parametrize("hot_value", ["7", "NULL"])
+def test_a_key_with_a_third_of_the_rows_is_found(spark, hot_value):
+    rows = spark.range(600_000).selectExpr(f"if(id % 3 = 0, {hot_value}, id) AS key")
+    assert find_hot_keys(rows, "key").values == {7 if hot_value == "7" else None}
+
+
+@pytest.mark.parametrize(("n_rows", "key"), [(0, "id"), (3000, "1"), (3_000_000, "id % 30")])
+def test_no_key_is_hot_in_a_small_or_even_table(spark, n_rows, key):
+    assert not find_hot_keys(spark.range(n_rows).selectExpr(f"{key} AS key"), "key")
+
+
+@pytest.mark.parametrize("values", [set(), {"hot"}, {None}, {"hot", None}])
+def test_splitting_by_hot_keys_loses_no_row(spark, values):
+    rows = small_frame(spark, zip(KEYS), "key string")
+    ordinary, hot = HotKeys("key", frozenset(values)).split(rows)
+    assert_rows(ordinary, [(key,) for key in KEYS if key not in values])
+    assert_rows(hot, [(key,) for key in KEYS if key in values])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_balanced_join_equals_a_plain_one_and_spreads_hot_keys(cluster_like, how):
+    rows = cluster_like.range(900).selectExpr("if(id % 3 = 2, id, id % 3) AS key", "id")
+    table = cluster_like.range(1, 500).selectExpr("id AS key", "-id AS partner")
+    joined = balanced_join(rows, table, "key", how)
+    assert_rows(joined, rows_of(rows.join(table, "key", how)))
+    tasks = {task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key < 2}
+    assert len(tasks) > 2
+
+
+@pytest.mark.parametrize("limit", ["100", "100000"], ids=["too large", "broadcast"])
+def test_a_dimension_of_any_size_matches_null_with_null(cluster_like, limit):
+    members = {key: number for number, key in enumerate(["hot", "a", "b", None, "unused"])}
+    rows = small_frame(cluster_like, zip(KEYS), "key string")
+    dimension = small_frame(cluster_like, members.items(), "key string, number int")
+    with settings(cluster_like, {BROADCAST_BYTES_SETTING: limit}):
+        joined = join_dimension(rows, dimension, "key")
+    assert_rows(joined, [(key, members.get(key)) for key in KEYS])
+    assert ("SortMergeJoin" in executed_plan(joined)) == (limit == "100")
+
+
+@pytest.mark.parametrize("limit", ["100", "100000"], ids=["too large", "broadcast"])
+def test_messages_need_a_shuffle_only_if_the_state_is_large(cluster_like, limit):
+    edges = cluster_like.range(50).selectExpr("id AS source", "id % 5 AS node")
+    state = cluster_like.range(50).selectExpr("id AS node", "2 * id AS message")
+    with settings(cluster_like, {BROADCAST_BYTES_SETTING: limit}):
+        with message_passing(edges, state) as send:
+            received = send(state).groupBy("node").sum("message")
+            assert_rows(received, [(node, 2 * sum(range(node, 50, 5))) for node in range(5)])
+            above_cache = executed_plan(received).split("InMemoryTableScan")[0]
+    assert ("Exchange hashpartitioning" in above_cache) == (limit == "100")
+
+
 def test_running_measures_carry_across_slices(cluster_like):
     rng = random.Random(1)
     # The hot key has a stretch of nulls that is longer than a slice.
@@ -61,6 +121,26 @@ def test_quantiles_are_interpolated_exactly(cluster_like):
     assert_rows(result, expected)
 
 
+def test_zooming_gives_exact_quantiles_from_few_bins(cluster_like):
+    rng = np.random.default_rng(5)
+    groups = {
+        "even": rng.uniform(1e9, 2e9, 20_000),
+        "both signs": rng.standard_cauchy(2000),
+        "within one cell": 1e15 + rng.permutation(500),
+        "mostly zero": np.append(np.zeros(70), rng.normal(0, 1e-9, 30)),
+        "one": np.array([-5.0]),
+    }
+    rows = [(key, value) for key, values in groups.items() for value in values.tolist()]
+    shares = [0.0, 0.25, 0.9, 1.0]
+    values = small_frame(cluster_like, rows, "key string, value double")
+    histogram = quantile_histogram(values, "key", shares)
+    result = histogram.groupBy("key").agg(F.count("*"), *map(quantile, shares))
+    found = {key: figures for key, *figures in rows_of(result)}
+    for key, values in groups.items():
+        assert found[key][1:] == pytest.approx(np.quantile(values, shares), rel=1e-14, abs=0)
+    assert found["even"][0] < 1000
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 1000])
 def test_rows_are_numbered_without_gaps(cluster_like, n_rows):
     numbered = number_rows(cluster_like.range(n_rows), [F.desc("id")], "place", start=5)
@@ -105,9 +185,10 @@ def test_lookup_splits_a_hot_key_even_between_aggregations(cluster_like):
 
 
 def test_only_a_table_within_the_limit_is_broadcast(cluster_like):
-    rows, table = cluster_like.range(100), cluster_like.range(10).withColumn("text", F.lit("x" * 100))
+    table = cluster_like.range(10).withColumn("text", F.lit("x" * 100))
     for limit, is_broadcast in ((10_000, True), (1_000, False)):
-        plan = executed_plan(lookup(rows, broadcast_if_small(table, limit), ["id"]))
+        with settings(cluster_like, {BROADCAST_BYTES_SETTING: str(limit)}):
+            plan = executed_plan(lookup(cluster_like.range(100), broadcast_if_small(table), ["id"]))
         assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
