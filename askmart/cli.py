@@ -1,4 +1,4 @@
-"""The command line: refresh the star, query it, profile it, or run any named job."""
+"""The command line: refresh, update, load, query and profile the star, or run any named job."""
 
 from __future__ import annotations
 
@@ -7,20 +7,24 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from askmart.catalog import JOB_MODULES, all_jobs, jobs_of
+from askmart.functions.text import PANDAS_NULL_TOKENS
 from askmart.model.star import Star
+from askmart.plans.incremental import StarLoad
 from askmart.plans.refresh import Refresh
 from askmart.quality import control_totals, profiles
 from askmart.quality.checks import CheckFailed
 from askmart.reports.star_reports import run_sql
-from askmart.schemas import QUESTION, QUESTION_TAG
+from askmart.schemas import DATASETS, STAR_TABLES
 from askmart.session import build_session
-from askmart.sources.delivery import SOURCE_FORMATS, open_delivery
+from askmart.sources.delivery import SOURCE_FORMATS, Delivery, open_delivery
 from askmart.storage.lake import LAKE_FORMATS, Lake
-from askmart.storage.warehouse import CatalogWarehouse, JdbcWarehouse
+from askmart.storage.store import TableStore
+from askmart.storage.warehouse import LOAD_MODES, open_warehouse
 from askmart.storage.workspace import output_location
 
 
@@ -41,41 +45,31 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for module in JOB_MODULES:
-        print(f"\n{module.__doc__.splitlines()[0]}")
-        for name, job in jobs_of(module).items():
-            print(f"  {name}: {job.__doc__.splitlines()[0]}")
+def _refresh(arguments: argparse.Namespace) -> DataFrame:
+    lake, warehouse = _lake(arguments), None
+    if arguments.warehouse:
+        warehouse = open_warehouse(lake.spark, arguments.warehouse, arguments.database)
+    staging = output_location(lake.spark, arguments.staging)
+    Refresh(*_deliveries(arguments), staging, arguments.row_cap).run(lake, warehouse)
+    return control_totals.key_totals(lake=lake.read_all())
 
 
-def _run_job(arguments: argparse.Namespace) -> DataFrame:
-    job = all_jobs()[arguments.job]
-    if arguments.output is None:
-        return job(build_session(), arguments.data)
-    if "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.job} keeps no tables; use --save to store its result")
-    return job(build_session(), arguments.data, output_dir=arguments.output)
+def _update(arguments: argparse.Namespace) -> DataFrame:
+    questions, tags = _deliveries(arguments)
+    load = StarLoad(build_session(), arguments.store)
+    load.apply(questions.reusable_rows(), tags.reusable_rows(), tags.order).commit()
+    return load.report()
 
 
-def _refresh(arguments: argparse.Namespace) -> DataFrame:
+def _load(arguments: argparse.Namespace) -> None:
     lake = _lake(arguments)
-    spark, warehouse = lake.spark, None
-    if arguments.warehouse and arguments.warehouse.startswith("jdbc:"):
-        warehouse = JdbcWarehouse(spark, arguments.warehouse)
-    elif arguments.warehouse:
-        warehouse = CatalogWarehouse(spark, arguments.warehouse, arguments.database)
-    refresh = Refresh(
-        open_delivery(spark, arguments.questions, QUESTION, arguments.source_format),
-        open_delivery(spark, arguments.tags, QUESTION_TAG, arguments.source_format),
-        output_location(spark, arguments.staging),
-        arguments.row_cap,
-    )
-    refresh.run(lake, warehouse)
-    return control_totals.key_totals(lake=lake.read_all())
+    warehouse = open_warehouse(lake.spark, arguments.warehouse, arguments.database)
+    warehouse.load_star(lake, arguments.mode, arguments.table or STAR_TABLES)
 
 
 def _sql(arguments: argparse.Namespace) -> DataFrame:
-    return run_sql(Star.read(_lake(arguments).read), arguments.statement, arguments.camel_case)
+    tables = TableStore(build_session(), arguments.store) if arguments.store else _lake(arguments)
+    return run_sql(Star.read(tables.read), arguments.statement, arguments.camel_case)
 
 
 def _profile(arguments: argparse.Namespace) -> DataFrame:
@@ -83,37 +77,98 @@ def _profile(arguments: argparse.Namespace) -> DataFrame:
     return profiles.profile_as_text(profile).orderBy("table_name", "column_name")
 
 
+def _run_job(arguments: argparse.Namespace) -> DataFrame:
+    job = all_jobs()[arguments.job]
+    if arguments.output is None:
+        return job(build_session(), arguments.data)
+    if "output_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{arguments.job} keeps no tables; use --save to store its result")
+    return job(build_session(), arguments.data, output_dir=arguments.output)
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    for module in JOB_MODULES:
+        print(f"\n{module.__doc__.splitlines()[0]}")
+        for name, job in jobs_of(module).items():
+            print(f"  {name}: {job.__doc__.splitlines()[0]}")
+
+
 def _lake(arguments: argparse.Namespace) -> Lake:
     return Lake(build_session(), arguments.lake, arguments.lake_format)
 
 
+def _deliveries(arguments: argparse.Namespace) -> list[Delivery]:
+    spark, deliveries = build_session(), []
+    for dataset, location in zip(DATASETS, (arguments.questions, arguments.tags)):
+        dataset = replace(dataset.with_id_header(arguments.id_header), time_format=arguments.times)
+        if arguments.pandas_nulls:
+            dataset = replace(dataset, extra_null_tokens=PANDAS_NULL_TOKENS)
+        deliveries.append(open_delivery(spark, location, dataset, arguments.source_format))
+    return deliveries
+
+
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--questions", required=True, help="location of the question files")
+    command.add_argument("--tags", required=True, help="location of the tag files")
+    command.add_argument("--source-format", choices=SOURCE_FORMATS, default="zip")
+    command.add_argument("--id-header", default="Id", help="how the files spell their first column")
+    command.add_argument("--times", metavar="PATTERN", help="Spark pattern of zone-less UTC times")
+    command.add_argument(
+        "--pandas-nulls", action="store_true", help="read tags such as null and nan as missing"
+    )
+
+
+def _add_lake_options(command: argparse.ArgumentParser, or_store: bool = False) -> None:
+    location = command.add_mutually_exclusive_group(required=True)
+    location.add_argument("--lake", help="location of the published tables")
+    if or_store:
+        location.add_argument("--store", help="location of a star that is kept by update")
+    command.add_argument("--lake-format", choices=LAKE_FORMATS, default="csv")
+
+
+def _add_warehouse_options(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument(
+        "--warehouse", required=required, help="a folder for catalog tables, or a jdbc: address"
+    )
+    command.add_argument("--database", default="askmart", help="database of the catalog tables")
+
+
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")
     result.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-    lake = argparse.ArgumentParser(add_help=False, parents=[result])
-    lake.add_argument("--lake", required=True, help="location of the published tables")
-    lake.add_argument("--lake-format", choices=LAKE_FORMATS, default="csv")
 
     parser = argparse.ArgumentParser(prog="askmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    refresh = commands.add_parser("refresh", parents=[lake], help="build, check and publish the star")
-    refresh.add_argument("--questions", required=True, help="location of the question files")
-    refresh.add_argument("--tags", required=True, help="location of the tag files")
-    refresh.add_argument("--source-format", choices=SOURCE_FORMATS, default="zip")
+    refresh = commands.add_parser("refresh", parents=[result], help="build, check and publish")
+    _add_source_options(refresh)
+    _add_lake_options(refresh)
+    _add_warehouse_options(refresh, required=False)
     refresh.add_argument("--staging", help="where stages are kept; give the same one to resume")
-    refresh.add_argument("--warehouse", help="a folder for catalog tables, or a jdbc: address")
-    refresh.add_argument("--database", default="askmart", help="database of the catalog tables")
     refresh.add_argument("--row-cap", type=int, help="use only this many rows of each input")
     refresh.set_defaults(command=_refresh)
 
-    sql = commands.add_parser("sql", parents=[lake], help="run Spark SQL on the published star")
+    update = commands.add_parser("update", parents=[result], help="merge an extract into a star")
+    _add_source_options(update)
+    update.add_argument("--store", required=True, help="location of the star, new or existing")
+    update.set_defaults(command=_update)
+
+    load = commands.add_parser("load", help="load published tables into a warehouse")
+    _add_lake_options(load)
+    _add_warehouse_options(load, required=True)
+    load.add_argument("--table", action="append", choices=STAR_TABLES, help="default: all four")
+    load.add_argument("--mode", choices=LOAD_MODES, default="replace")
+    load.set_defaults(command=_load)
+
+    sql = commands.add_parser("sql", parents=[result], help="run Spark SQL on the star")
+    _add_lake_options(sql, or_store=True)
     sql.add_argument("statement")
     sql.add_argument("--camel-case", action="store_true", help="spell columns like AnswerCount")
     sql.set_defaults(command=_sql)
 
-    profile = commands.add_parser("profile", parents=[lake], help="profile the published tables")
+    profile = commands.add_parser("profile", parents=[result], help="profile the published tables")
+    _add_lake_options(profile)
     profile.set_defaults(command=_profile)
 
     run = commands.add_parser("run", parents=[result], help="run a named job on a data folder")

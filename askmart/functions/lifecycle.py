@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 OPEN = "Open"
 CLOSED = "Closed"
 DELETED = "Deleted"
+STATUSES = [OPEN, CLOSED, DELETED]
 
 
-def status(
-    closed: Column | str = "closed_date", deleted: Column | str = "deletion_date"
-) -> Column:
+def status(closed: Column | str = "closed_date", deleted: Column | str = "deletion_date") -> Column:
     """Closed, Deleted or Open. A question that is both closed and deleted counts as closed."""
     return F.when(F.isnotnull(closed), CLOSED).when(F.isnotnull(deleted), DELETED).otherwise(OPEN)

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askmart.model import changes, history, star
 from askmart.plans import months
 from askmart.plans.incremental import StarLoad, questions_with_last_action, tag_presence
-from askmart.schemas import FACT_QUESTION, FACT_QUESTION_TAG, QUESTION, STAR_TABLES
-from askmart.session import concurrently, small_frame
+from askmart.schemas import FACT_QUESTION, FACT_QUESTION_TAG, QUESTION
 from askmart.sources.tables import current_extract, previous_extract, read_table, read_tables
 from askmart.storage.files import Folder
 from askmart.storage.parquet_files import replace_parquet
@@ -24,13 +23,7 @@ def incremental_star_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored star up to date with the current extract, writing only what changed."""
-    load = _load_current(spark, data_dir, output_dir, StarLoad.apply)
-    n_rows = concurrently(DataFrame.count, star.Star.read(load.store.read))
-    return small_frame(
-        spark,
-        [(table, *load.changes[table], n) for table, n in zip(STAR_TABLES, n_rows)],
-        "table_name string, n_inserted bigint, n_updated bigint, n_deleted bigint, n_rows bigint",
-    )
+    return _load_current(spark, data_dir, output_dir, StarLoad.apply).report()
 
 
 def merge_fact_question(
@@ -110,6 +103,14 @@ def question_state_at_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.state_at_tagging(*tables)
 
 
+def daily_status_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the forum's totals per status as they stood at the end of each day of the feed."""
+    days = history.daily_snapshots(*read_tables(spark, data_dir, "questions", "question_feed"))
+    return replace_parquet(days, f"{output_location(spark, output_dir)}/dailyStatus")
+
+
 def _load_current(
     spark: SparkSession,
     data_dir: str,

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmart.plans.ingest import split_off_malformed, store_hashed
+from askmart.plans.ingest import recover_quarantined, split_off_malformed, store_hashed
 from askmart.schemas import QUESTION, QUESTION_TAG
 from askmart.sources import csv_lines
 from askmart.sources.archives import judge_downloads
 from askmart.sources.delivery import from_archives, from_lines
+from askmart.sources.downloads import daily_choices
 from askmart.sources.tables import read_table
 from askmart.storage.parquet_files import replace_parquet
 from askmart.storage.workspace import materialize, output_location
@@ -55,6 +56,15 @@ def quarantine_question_lines(
     return quarantine
 
 
+def repair_question_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recover the quarantined question lines whose only faults are slips such as padding."""
+    location = output_location(spark, output_dir)
+    quarantine = quarantine_question_lines(spark, data_dir, location)
+    return recover_quarantined(quarantine, QUESTION, location)
+
+
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type per question file, to show files that drift from the schema."""
     return csv_lines.infer_column_types(read_table(spark, data_dir, "question_lines"), QUESTION)
@@ -71,3 +81,8 @@ def validate_downloads(
     quarantine = f"{output_location(spark, output_dir)}/download_quarantine"
     replace_parquet(judged.where(is_rejected).drop("n_rows"), quarantine)
     return judged.select("download_id", "verdict", "n_rows")
+
+
+def choose_daily_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick each day's latest sound download per dataset, and tell whether it needs loading."""
+    return daily_choices(read_table(spark, data_dir, "downloads"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askmart.model import star
 from askmart.operators.rows import union_all
 from askmart.plans.ingest import check_hashed_csv_copy
-from askmart.quality import audits, profiles
+from askmart.quality import audits, profiles, reconciliation
 from askmart.quality.checks import ROW_COUNT_REPORT, UNIQUENESS_REPORT, check_unique, require
 from askmart.schemas import DATASETS, DIM_DATE, DIM_TAG
 from askmart.session import concurrently, small_frame, together
@@ -42,6 +42,11 @@ def check_unique_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [(*check, check.passed) for check in checks], UNIQUENESS_REPORT)
 
 
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fact and bridge rows whose date, tag or question the star doesn't have."""
+    return reconciliation.dangling_references(star.build_star(*current_extract(spark, data_dir)))
+
+
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric column of the two inputs and the star, with exact quartiles."""
     inputs = _inputs(spark, data_dir)

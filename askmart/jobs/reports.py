@@ -54,6 +54,11 @@ def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.open_backlog(read_table(spark, data_dir, "questions"))
 
 
+def closure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare years fairly by the share of their questions that is closed by each age."""
+    return questions.closure_curves(read_table(spark, data_dir, "questions"))
+
+
 def tag_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each tag's monthly volume, its share of all questions and its growth."""
     return tags.monthly_trend(*current_extract(spark, data_dir))
@@ -69,6 +74,11 @@ def tag_outcome_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.outcome_scorecard(*current_extract(spark, data_dir))
 
 
+def allocated_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide each question among its tags, so that per-tag figures add up to the totals."""
+    return tags.allocated_totals(*current_extract(spark, data_dir))
+
+
 def top_questions_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each tag's five best scored questions that have not been deleted."""
     return tags.top_questions(*current_extract(spark, data_dir))

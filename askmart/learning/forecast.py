@@ -27,7 +27,8 @@ def tag_volume_forecast(
     first = max(volumes, default=0) + 1 - (horizon if backtest else 0)
     # The total volume of each earlier calendar month, latest first.
     history = [volumes.get(month, 0) for month in reversed(range(min(volumes, default=0), first))]
-    level = _discounted(history, VOLUME_DECAY) / (_discounted([1] * len(history), VOLUME_DECAY) or 1)
+    n_months = _discounted([1] * len(history), VOLUME_DECAY)
+    level = _discounted(history, VOLUME_DECAY) / (n_months or 1)
     per_question = level / (_discounted(history, SHARE_DECAY) or 1)
 
     n, ahead = F.col("n_questions"), month_number("month_start") - first

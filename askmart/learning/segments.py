@@ -38,10 +38,14 @@ def owner_segments(questions: DataFrame, k: int = 5, restarts: int = 3) -> DataF
         return owners.withColumn("segment", F.lit(0))
 
     points = points.withColumn("features", array_to_vector(F.col("point")))
-    settings = {"k": min(k, n_points), "weightCol": "count", "predictionCol": "segment", "maxIter": 50}
-    if n_points < 10 * k:
-        # On so few points the default start can find fewer than k centres, and then fails.
-        settings["initMode"] = "random"
+    settings = {
+        "k": min(k, n_points),
+        "weightCol": "count",
+        "predictionCol": "segment",
+        "maxIter": 50,
+        # On very few points the parallel start can find fewer than k centres, and then fails.
+        "initMode": "random" if n_points < 10 * k else "k-means||",
+    }
     models = concurrently(lambda seed: KMeans(seed=seed, **settings).fit(points), range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(owners.withColumn("features", array_to_vector(point))).drop("features")

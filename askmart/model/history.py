@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmart.functions.lifecycle import status
+from askmart.functions.dates import utc_date
+from askmart.functions.lifecycle import STATUSES, status
 from askmart.operators.ranking import top_per_group
-from askmart.operators.rows import union_all
+from askmart.operators.rows import stacked, union_all
 from askmart.operators.running import following, previous, sum_before, with_running
 from askmart.operators.skew import find_hot_keys
 from askmart.schemas import QUESTION
+from askmart.storage.workspace import materialize
 
 # The order in which the changes of one question took effect.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -87,3 +89,39 @@ def state_at_tagging(
         .select("change_id", "id", "tag", F.col("changed_at").alias("tagged_at"), "latest.*")
         .fillna({"found_in": "none"})
     )
+
+
+def daily_snapshots(questions: DataFrame, question_feed: DataFrame) -> DataFrame:
+    """Questions, score and answers per status at the end of each UTC day that has a change.
+
+    No day's table is built. A question's last change of a day adds its new state and takes back
+    its previous one, and those movements are summed on top of the extract's totals.
+    """
+    measures = ["n_questions", "total_score", "n_answers"]
+    figures = (F.lit(1), F.col("score"), F.zeroifnull("answer_count"))
+    state = F.struct(
+        status().alias("status"),
+        *[figure.cast("bigint").alias(name) for name, figure in zip(measures, figures)],
+    )
+    dated = question_feed.withColumn("snapshot_date", utc_date("changed_at"))
+    # Both windows see at most one row per calendar day in a partition.
+    days_of_question = Window.partitionBy("id").orderBy("snapshot_date")
+    days_of_status = Window.partitionBy("status").orderBy("snapshot_date")
+    movements = materialize(
+        latest_changes(dated, "id", "snapshot_date")
+        .select("id", "snapshot_date", state.alias("new"))
+        .join(questions.select("id", state.alias("initial")), "id", "left")
+        .withColumn("old", F.coalesce(F.lag("new").over(days_of_question), "initial"))
+        .select("snapshot_date", stacked({1: F.col("new"), -1: F.col("old")}, "sign", "state"))
+        .where(F.isnotnull("state"))
+        .groupBy("snapshot_date", "state.status")
+        .agg(*[F.sum(F.col("sign") * F.col("state")[name]).alias(name) for name in measures])
+    )
+    every_status = movements.select("snapshot_date", F.explode(F.lit(STATUSES)).alias("status"))
+    return (
+        union_all([movements, every_status, questions.select(F.inline(F.array(state)))])
+        .groupBy("snapshot_date", "status")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .withColumns({name: F.sum(name).over(days_of_status) for name in measures})
+        .where(F.isnotnull("snapshot_date") & (F.col("n_questions") > 0))
+    )

@@ -36,6 +36,15 @@ class Star(NamedTuple):
         """The tables under their published names."""
         return dict(zip(STAR_TABLES, self))
 
+    def as_extract(self) -> list[DataFrame]:
+        """The questions and the tag rows that the star stands for, without their file order."""
+        times = {name: F.col(f"{name}time") for name in DATE_ROLES.values()}
+        tag_rows = join_dimension(self.fact_question_tag, self.dim_tag, "tag_id", "inner")
+        return [
+            self.fact_question.withColumns(times).select(QUESTION.columns),
+            tag_rows.select(F.col("question_id").alias("id"), "tag"),
+        ]
+
 
 def build_star(questions: DataFrame, tag_rows: DataFrame) -> Star:
     """The star of a full extract."""

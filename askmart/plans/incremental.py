@@ -20,12 +20,14 @@ from askmart.schemas import (
     FACT_QUESTION_TAG,
     QUESTION,
     QUESTION_TAG,
+    STAR_TABLES,
 )
-from askmart.session import concurrently, together
+from askmart.session import concurrently, small_frame, together
 from askmart.storage.store import DELETED, TableStore
 from askmart.storage.workspace import materialize
 
 _BRIDGE_ROW = ["question_id", "hash_key", "tag_id"]
+_REPORT = "table_name string, n_inserted bigint, n_updated bigint, n_deleted bigint, n_rows bigint"
 
 
 class TableChange(NamedTuple):
@@ -48,6 +50,7 @@ class StarLoad:
         self.store = TableStore(spark, location)
         self.load_no = self.store.n_commits + 1
         self.changes: dict[str, TableChange] = {}
+        self._n_rows: dict[str, int] = {}
 
     def apply(
         self, questions: DataFrame, tag_rows: DataFrame, order: Sequence[str] = star.FILE_ORDER
@@ -66,6 +69,12 @@ class StarLoad:
             self.store.commit()
         return self.store
 
+    def report(self) -> DataFrame:
+        """Per table that the load handled: its changes, and its rows as the checks counted them."""
+        handled = [table for table in STAR_TABLES if table in self.changes]
+        rows = [(table, *self.changes[table], self._n_rows[table]) for table in handled]
+        return small_frame(self.store.spark, rows, _REPORT)
+
     def extend_dates(self, questions: DataFrame) -> StarLoad:
         """Add the dates that the date dimension lacks."""
         dates = star.dim_date(questions)
@@ -106,12 +115,14 @@ class StarLoad:
         members = members.withColumn("load_no", F.lit(self.load_no))
         self.changes[table] = TableChange(self.store.append(table, members))
         extended = self.store.read(table)
-        require(concurrently(lambda key: check_unique(table, extended, key), keys))
+        checks = require(concurrently(lambda key: check_unique(table, extended, key), keys))
+        self._n_rows[table] = checks[0].n_rows
         return self
 
     def _merged(self, table: str, change: TableChange, source: DataFrame) -> StarLoad:
         self.changes[table] = change
-        require([RowCountCheck(table, *together(source.count, self.store.read(table).count))])
+        n_source_rows, self._n_rows[table] = together(source.count, self.store.read(table).count)
+        require([RowCountCheck(table, n_source_rows, self._n_rows[table])])
         return self
 
     def _merge_fact(self, fact: DataFrame) -> TableChange:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from askmart.functions.hashing import one_in
 from askmart.model.star import fingerprinted
@@ -44,6 +45,18 @@ def split_off_malformed(
     return accepted(parsed, dataset, strict), quarantine
 
 
+def recover_quarantined(quarantine: DataFrame, dataset: Dataset, location: str) -> DataFrame:
+    """Store the typed rows of the quarantined lines that safe repairs make well-formed.
+
+    Each keeps its first fault as ``was_rejected_for``. A value that would have to be guessed,
+    such as a fraction or a day-month order, is never repaired.
+    """
+    fault = F.concat_ws(" in ", "reason", "column_name")
+    lines = quarantine.withColumn("was_rejected_for", fault).drop("reason", "column_name")
+    recovered = accepted(parse_lines(lines, dataset, repair=True), dataset)
+    return replace_parquet(recovered, f"{location}/{dataset.name}_recovered")
+
+
 def store_sample(
     questions: DataFrame, tag_rows: DataFrame, location: str, keep_one_in: int = 10
 ) -> list[DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,8 @@ from askmart.session import concurrently, together
 from askmart.sources.delivery import Delivery
 from askmart.storage.lake import Lake
 from askmart.storage.warehouse import Warehouse
-from askmart.storage.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 
 class RefreshStopped(RuntimeError):
@@ -56,8 +58,11 @@ class Refresh:
 
     def run(self, lake: Lake, warehouse: Warehouse | None = None) -> None:
         """Build and check the tables, publish them, and replace the warehouse's rows."""
-        lake.publish(self.build())
+        tables = self.build()
+        log.info("all checks passed; publishing")
+        lake.publish(tables)
         if warehouse is not None:
+            log.info("loading the warehouse")
             warehouse.load_star(lake, "replace")
 
     def build(self) -> dict[str, DataFrame]:
@@ -102,13 +107,10 @@ class Refresh:
 
 def publish_unchecked(questions: Delivery, tags: Delivery, lake: Lake) -> None:
     """Publish all six tables directly, without staging or checks, for exploratory work."""
-
-    def hashed(delivery: Delivery) -> DataFrame:
-        # Three tables derive from each input, so parsed rows are stored rather than parsed again.
-        rows = delivery.rows if delivery.rows is delivery.landed else materialize(delivery.rows)
-        return star.fingerprinted(rows, delivery.dataset)
-
-    question_rows, tag_rows = concurrently(hashed, [questions, tags])
+    question_rows, tag_rows = concurrently(
+        lambda delivery: star.fingerprinted(delivery.reusable_rows(), delivery.dataset),
+        [questions, tags],
+    )
     dimension = star.dim_tag(tag_rows, tags.order)
     lake.publish(
         {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, TimestampType
 
@@ -163,6 +163,8 @@ class _NumberedColumns:
             }
             if values:
                 parts.append(rows.select(stacked(values, "column_no", "value")))
+        if not parts:
+            return small_frame(SparkSession.active(), [], "column_no int, value bigint")
         return union_all(parts)
 
     def named(self, profile: DataFrame, counts: list[str]) -> DataFrame:

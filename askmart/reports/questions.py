@@ -99,3 +99,34 @@ def open_backlog(questions: DataFrame) -> DataFrame:
     # The running total sees one row per calendar day, however many questions there are.
     n_open = F.sum(F.col("n_opened") - F.col("n_ended")).over(Window.orderBy("date"))
     return daily.withColumn("n_open", n_open)
+
+
+def closure_curves(questions: DataFrame) -> DataFrame:
+    """Per UTC creation year, the Kaplan-Meier share of questions closed by each age in days.
+
+    A plain closing rate flatters recent years, whose questions have had less time. Here a question
+    is at risk only until it is closed or deleted, or until the latest time in the extract. One
+    that ended before it was asked is left out.
+    """
+    latest = questions.agg(F.max(F.unix_micros(F.greatest(*DATE_ROLES.values())))).first()[0]
+    ended = F.least("closed_date", "deletion_date", F.timestamp_micros(F.lit(latest or 0)))
+    asked_on = utc_date("creation_date")
+    ages = (
+        questions.where(ended >= F.col("creation_date"))
+        .groupBy(
+            F.year(asked_on).alias("year"), F.datediff(utc_date(ended), asked_on).alias("age_days")
+        )
+        .agg(
+            F.count("*").alias("n_ended"),
+            F.count_if(F.col("closed_date") == ended).alias("n_closed"),
+        )
+    )
+    # A year has at most one row per day of age here.
+    year = Window.partitionBy("year")
+    still_open = F.product(1 - F.col("n_closed") / F.col("n_at_risk"))
+    return (
+        ages.withColumn("n_at_risk", F.sum("n_ended").over(year.orderBy(F.desc("age_days"))))
+        .where(F.col("n_closed") > 0)
+        .withColumn("closed_share", 1 - still_open.over(year.orderBy("age_days")))
+        .select("year", "age_days", "n_at_risk", "n_closed", "closed_share")
+    )

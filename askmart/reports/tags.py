@@ -12,13 +12,15 @@ from askmart.functions.dates import (
     utc_date,
     utc_month,
 )
-from askmart.functions.lifecycle import CLOSED, DELETED, OPEN, status
+from askmart.functions.lifecycle import STATUSES, status
 from askmart.model.tagging import tagged_questions
 from askmart.operators.joins import balanced_join, lookup
 from askmart.operators.quantiles import quantile, ranked_histogram
 from askmart.operators.ranking import top_per_group
+from askmart.operators.rows import union_all
 from askmart.operators.running import sum_before, with_running
 from askmart.reports.owners import owner_sketch
+from askmart.storage.workspace import materialize
 
 
 def monthly_counts(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
@@ -76,16 +78,39 @@ def outcome_scorecard(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
     tagged = tagged_questions(questions.withColumn("status", status()), tag_rows)
     return tagged.groupBy("tag").agg(
         F.count("*").alias("n_questions"),
-        *[
-            F.count_if(F.col("status") == name).alias(f"n_{name.lower()}")
-            for name in (OPEN, CLOSED, DELETED)
-        ],
+        *[F.count_if(F.col("status") == name).alias(f"n_{name.lower()}") for name in STATUSES],
         F.avg((F.col("answer_count") > 0).cast("int")).alias("answered_share"),
         F.avg("score").alias("mean_score"),
         F.count_distinct("owner_user_id").alias("n_owners"),
     )
 
 
+def allocated_totals(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
+    """Questions, score and answers per tag, with each question divided evenly among its tags.
+
+    Plain per-tag figures count a question once for every tag. These add up to the forum's totals,
+    with untagged questions under the null tag.
+    """
+    figures = questions.select("id", "score", "answer_count")
+    tagged = materialize(tagged_questions(figures, tag_rows))
+    sizes = tagged.groupBy("id").agg(F.count("*").alias("n_tags"))
+    untagged = figures.join(sizes, "id", "left_anti").withColumn("n_tags", F.lit(1))
+    # Whole numbers are summed per divisor first, so that hardly any rounding builds up.
+    sums = (
+        union_all([balanced_join(tagged, sizes, "id"), untagged])
+        .groupBy("tag", "n_tags")
+        .agg(
+            F.count("*").alias("questions"),
+            F.sum("score").alias("score"),
+            F.sum("answer_count").alias("answers"),
+        )
+    )
+    return sums.groupBy("tag").agg(
+        F.sum("questions").alias("n_questions"),
+        *[F.expr(f"sum({name} / n_tags) AS allocated_{name}") for name in sums.columns[2:]],
+    )
+
+
 def top_questions(questions: DataFrame, tag_rows: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best scored questions of each tag that have not been deleted."""
     tagged = tagged_questions(questions.where(F.isnull("deletion_date")), tag_rows)

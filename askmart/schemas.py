@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -17,11 +17,21 @@ class Field:
 
 @dataclass(frozen=True)
 class Dataset:
-    """One of the two source files of an extract, and the table its fingerprinted copy goes to."""
+    """One of the two source files of an extract, and the table its fingerprinted copy goes to.
+
+    ``time_format`` is a Spark datetime pattern, for files that give UTC times without a zone
+    instead of ISO 8601. ``extra_null_tokens`` are read as missing in every field, text included.
+    """
 
     name: str
     hashed_table: str
     fields: tuple[Field, ...]
+    time_format: str | None = None
+    extra_null_tokens: tuple[str, ...] = ()
+
+    def with_id_header(self, header: str) -> Dataset:
+        """The dataset for files that spell their first column differently, such as ``ID``."""
+        return replace(self, fields=(replace(self.fields[0], header=header), *self.fields[1:]))
 
     @property
     def header(self) -> str:

@@ -42,6 +42,13 @@ def list_zip_files(spark: SparkSession, location: str) -> DataFrame:
     return files.select(F.col("path").alias("archive_path"))
 
 
+def stream_zip_files(spark: SparkSession, location: str) -> DataFrame:
+    """``list_zip_files`` as a stream of the files that land in a folder."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", "*.zip")
+    return reader.load(location).select(F.col("path").alias("archive_path"))
+
+
 def read_archives(
     archives: DataFrame, dataset: Dataset, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -105,8 +112,10 @@ def _line_blocks(
             try:
                 for lines in _data_line_lists(source, header, block_bytes):
                     text = "\n".join(lines) if with_text else ""
-                    block = [[path], [row_no], [len(lines)], [text]]
-                    yield pa.record_batch(block, ["archive_path", "first_row_no", "n_lines", "text"])
+                    yield pa.record_batch(
+                        [[path], [row_no], [len(lines)], [text]],
+                        ["archive_path", "first_row_no", "n_lines", "text"],
+                    )
                     row_no += len(lines)
             except BadArchive as verdict:
                 raise ValueError(f"bad archive {path}: {verdict}") from verdict

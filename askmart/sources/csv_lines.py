@@ -30,6 +30,16 @@ _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++\.[0-9]++\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 
+# By type, the patterns and replacements that can't change what a value means.
+_PADDING = (r"\A[ \t]++|(?<![ \t])[ \t]++\z", "")
+_PLUS_OR_ZERO_FRACTION = (r"\A(?:\+|(-))?([0-9]++)(?:\.0++)?\z", "$1$2")
+_REPAIRS = {
+    "int": [_PADDING, _PLUS_OR_ZERO_FRACTION],
+    "bigint": [_PADDING, _PLUS_OR_ZERO_FRACTION],
+    "timestamp": [_PADDING, (r"\A(\d{4}-\d\d-\d\d) (?=[\d:]{8}[Z+-])", "$1T")],
+    "string": [],
+}
+
 # From the narrowest to the widest; a column has the widest type among its values.
 _INFERRED_TYPES = ("empty", "integer", "decimal", "text")
 
@@ -49,15 +59,17 @@ def data_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     return lines.where(~F.col("line_text").isin("", dataset.header))
 
 
-def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
+def parse_lines(lines: DataFrame, dataset: Dataset, repair: bool = False) -> DataFrame:
     """Every data line with its typed columns, and a ``reason`` and ``column_name`` if malformed.
 
     The reason is ``quoting``, ``field_count`` or, for the leftmost faulty field,
-    ``missing_value``, ``bad_time`` or ``bad_integer``.
+    ``missing_value``, ``bad_time`` or ``bad_integer``. With ``repair``, slips that leave no doubt
+    about a number or time are corrected first.
     """
-    fields = F.col("_fields")
-    texts = {f"_{f.column}": _field_text(F.get(fields, i), f) for i, f in enumerate(dataset.fields)}
-    values = {f.column: _typed(F.col(f"_{f.column}"), f) for f in dataset.fields}
+    texts, values = {}, {}
+    for position, field in enumerate(dataset.fields):
+        texts[f"_{field.column}"] = _field_text(F.get("_fields", position), field, dataset, repair)
+        values[field.column] = _typed(F.col(f"_{field.column}"), field, dataset.time_format)
     typed = (
         data_lines(lines, dataset)
         .withColumn("_fields", _split_fields(F.col("line_text")))
@@ -125,16 +137,21 @@ def _inside_quotes(raw: Column) -> Column:
     return F.substring(raw, 2, F.length(raw) - 2)
 
 
-def _field_text(raw: Column, field: Field) -> Column:
+def _field_text(raw: Column, field: Field, dataset: Dataset, repair: bool) -> Column:
     unquoted = F.replace(_inside_quotes(raw), F.lit('""'), F.lit('"'))
     text = F.when(raw.startswith('"'), unquoted).otherwise(raw)
-    return null_if_token(text, [""] if field.sql_type == "string" else MISSING_TOKENS)
+    for pattern, replacement in _REPAIRS[field.sql_type] if repair else ():
+        text = F.regexp_replace(text, pattern, replacement)
+    tokens = ("",) if field.sql_type == "string" else MISSING_TOKENS
+    return null_if_token(text, tokens + dataset.extra_null_tokens)
 
 
-def _typed(text: Column, field: Field) -> Column:
+def _typed(text: Column, field: Field, time_format: str | None) -> Column:
     """The field's value; null if it is missing or not of the field's type."""
     if field.sql_type == "string":
         return text
+    if field.sql_type == "timestamp" and time_format:
+        return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
     shape = _TIME if field.sql_type == "timestamp" else _INTEGER
     return F.when(text.rlike(shape), text.try_cast(field.sql_type))
 

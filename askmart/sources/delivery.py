@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askmart.operators.ranking import first_rows
 from askmart.schemas import QUESTION, Dataset
 from askmart.sources import archives, csv_lines
+from askmart.storage.workspace import materialize
 
 SOURCE_FORMATS = ("zip", "csv", "archive_table", "table")
 
@@ -27,6 +28,10 @@ class Delivery:
     order: Sequence[str]
     count_source: Callable[[], int]
 
+    def reusable_rows(self) -> DataFrame:
+        """The rows for a job that reads them more than once; any parsing is done only once."""
+        return self.rows if self.rows is self.landed else materialize(self.rows)
+
     def capped(self, row_cap: int) -> Delivery:
         """Only the first ``row_cap`` rows in file order, for development runs."""
         return replace(
@@ -38,7 +43,7 @@ class Delivery:
 
 def from_table(rows: DataFrame, dataset: Dataset) -> Delivery:
     """Rows that are typed already. Questions are in ``id`` order, tag rows in ``row_pos`` order."""
-    order = ["id" if dataset == QUESTION else "row_pos"]
+    order = ["id" if dataset.name == QUESTION.name else "row_pos"]
     return Delivery(dataset, rows, rows, order, rows.count)
 
 

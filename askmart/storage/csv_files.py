@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from askmart.functions.text import PANDAS_NULL_TOKENS, null_if_token
+
 # Files with quoted line breaks can't be split between tasks, so they are kept moderate in size.
 RECORDS_PER_FILE = 5_000_000
 
@@ -20,6 +24,11 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+# What a value must look like to count as each numeric type, from the narrowest.
+_NUMBER_SHAPES = {
+    "bigint": r"\A[-+]?\d++\z",
+    "double": r"\A[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\z",
+}
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
@@ -52,6 +61,27 @@ def read_csv(
     return reader.csv(location)
 
 
+def read_csv_inferring(
+    spark: SparkSession, location: str, null_tokens: Sequence[str] = PANDAS_NULL_TOKENS
+) -> DataFrame:
+    """Read CSV files of unknown shape, typing each column as bigint, double or else text.
+
+    Spark's own inference knows only one spelling of a missing value. Every row is looked at.
+    """
+    texts = spark.read.csv(location, header=True, escape='"', multiLine=True, mode="FAILFAST")
+    values = {name: null_if_token(F.col(f"`{name}`"), null_tokens) for name in texts.columns}
+    types = texts.agg(*map(_narrowest_type, values.values())).first()
+    return texts.select([values[name].cast(kind).alias(name) for name, kind in zip(values, types)])
+
+
 def read_csv_header(spark: SparkSession, location: str) -> list[str]:
     """The column names that a folder's files state."""
     return spark.read.options(**_DIALECT).csv(location).columns
+
+
+def _narrowest_type(text: Column) -> Column:
+    def holds_all(kind: str) -> Column:
+        typed = F.when(text.rlike(_NUMBER_SHAPES[kind]), text.try_cast(kind))
+        return F.count(typed) == F.count(text)
+
+    return F.coalesce(*[F.when(holds_all(kind), kind) for kind in _NUMBER_SHAPES], F.lit("string"))

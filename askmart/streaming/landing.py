@@ -46,7 +46,9 @@ def archive_totals(ingested_questions: DataFrame) -> DataFrame:
     )
 
 
-def start_feed_landing(feed: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def start_feed_landing(
+    feed: DataFrame, location: str, interval: str | None = None
+) -> StreamingQuery:
     """Write each change once, by day, to the ``on_time`` or the ``late`` table.
 
     All deliveries of a change belong to the same folder, so a batch only has to be compared with
@@ -59,8 +61,9 @@ def start_feed_landing(feed: DataFrame, location: str, interval: str | None = No
         changes = batch.where(is_late == _DESTINATIONS[destination])
         changes = changes.withColumn("change_date", utc_date("changed_at"))
         days = [day for (day,) in changes.select("change_date").distinct().collect()]
-        landed = _read_destination(spark, location, destination).where(F.col("change_date").isin(days))
-        fresh = changes.distinct().join(landed, "change_id", "left_anti")
+        landed = _read_destination(spark, location, destination)
+        same_days = landed.where(F.col("change_date").isin(days))
+        fresh = changes.distinct().join(same_days, "change_id", "left_anti")
         writer = fresh.hint("rebalance", "change_date").write.partitionBy("change_date")
         writer.parquet(f"{location}/{destination}", mode="append")
 

@@ -65,7 +65,8 @@ def start_monthly_activity(
         fact = store.read(FACT_QUESTION)
         newer = materialize(_newer_rows(fact, batch))
         replaced = touched_by(fact, newer, "id")
-        parts = [store.read(MONTHLY_ACTIVITY), _contributions(newer, 1), _contributions(replaced, -1)]
+        so_far = store.read(MONTHLY_ACTIVITY)
+        parts = [so_far, _contributions(newer, 1), _contributions(replaced, -1)]
         together(
             lambda: store.merge(FACT_QUESTION, newer, ["id"]),
             lambda: store.replace(MONTHLY_ACTIVITY, _month_totals(union_all(parts))),
@@ -115,16 +116,17 @@ def _newer_rows(fact: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _contributions(fact: DataFrame, sign: int) -> DataFrame:
-    counts = (F.lit(1), F.isnotnull("answer_count"), F.col("answer_count"))
+    counts = zip(_MONTHLY_COUNTS, (F.lit(1), F.isnotnull("answer_count"), F.col("answer_count")))
     return fact.select(
         F.year("creation_date").alias("year"),
         F.month("creation_date").alias("month"),
-        *[(count.cast("bigint") * sign).alias(name) for name, count in zip(_MONTHLY_COUNTS, counts)],
+        *[(count.cast("bigint") * sign).alias(name) for name, count in counts],
     )
 
 
 def _month_totals(contributions: DataFrame) -> DataFrame:
-    totals = contributions.groupBy("year", "month").agg(*[F.sum(n).alias(n) for n in _MONTHLY_COUNTS])
+    sums = [F.sum(name).alias(name) for name in _MONTHLY_COUNTS]
+    totals = contributions.groupBy("year", "month").agg(*sums)
     n_answers = F.when(F.col("n_with_answer_count") > 0, F.col("n_answers"))
     return totals.where(F.col("n_questions") > 0).withColumn("n_answers", n_answers)
 

@@ -54,7 +54,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     current |= {id_: _question(rng, id_) for id_ in rng.sample(_IDS, 20)}
     untouched = (500, at("2016-07-01T00:00:00"), None, None, 0, None, None)
     previous += [untouched, (501, at("2016-08-01T00:00:00"), None, None, 0, 1, 1)]
-    questions = [*current.values(), untouched, (502, at("2016-09-01T00:00:00"), None, None, 0, 1, 1)]
+    questions = [*current.values(), untouched, (502, at("2016-09-01"), None, None, 0, 1, 1)]
 
     old_tags = [_tagging(rng) for _ in range(450)] + [(1, "retired")]
     tags = [row for row in old_tags[:-1] if rng.random() < 0.85] + [(2, "new"), (900, "orphan")]
@@ -64,6 +64,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     versions = [_question(rng, _any_id(rng)) for _ in range(120)]
     versions += rng.choices(versions, k=100) + [_question(rng, 502)]
     arriving_tags = [_tagging(rng) for _ in range(200)] + [(3, f"fresh{n % 7}") for n in range(20)]
+    one_line_tags = [(id_, tag) for id_, tag in tags if tag in ONE_LINE_TAGS]
     return {
         "questions": questions,
         "questions_prev": previous,
@@ -72,7 +73,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "question_feed": _feed(rng, versions, lambda row: rng.choice([row[1], _moment(rng)])),
         "tag_feed": _feed(rng, arriving_tags, lambda _: _moment(rng)),
         "question_archives": _archives(rng, QUESTION.header, questions + questions[:5]),
-        "tag_archives": _archives(rng, QUESTION_TAG.header, [t for t in tags if t[1] in ONE_LINE_TAGS]),
+        "tag_archives": _archives(rng, QUESTION_TAG.header, one_line_tags),
         "question_lines": _lines(rng, QUESTION.header, _SOUND_QUESTION),
         "tag_lines": _lines(rng, QUESTION_TAG.header, "1,python"),
         "downloads": [
@@ -160,7 +161,8 @@ def _archives(rng: random.Random, header: str, rows: list[tuple]) -> list[tuple]
     paths = ["b.zip", "B.zip", "\U0001f9ea.zip", "\uff5e.zip"]
     members = {path: [header] for path in [*paths, "only-header.zip"]}
     for row in rows:
-        members[rng.choice(paths)] += [",".join(map(_csv_field, row)), *rng.choice([[], [], ["", header]])]
+        line = ",".join(map(_csv_field, row))
+        members[rng.choice(paths)] += [line, *rng.choice([[], [], ["", header]])]
     return [
         (path, zipped(rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])))
         for path, lines in members.items()
@@ -169,9 +171,11 @@ def _archives(rng: random.Random, header: str, rows: list[tuple]) -> list[tuple]
 
 def _lines(rng: random.Random, header: str, sound: str) -> list[tuple]:
     fields = sound.split(",")
-    texts = [header, "", sound, sound, sound + ",", ",", " ", '"a",' * 20_000, '1,"' + '""' * 20_000 + '"']
+    texts = [header, "", sound, sound, sound + ",", ",", " "]
+    texts += ['"a",' * 20_000, '1,"' + '""' * 20_000 + '"']
     for position in range(len(fields)):
-        texts += [",".join([*fields[:position], odd, *fields[position + 1 :]]) for odd in _ODD_FIELDS]
+        before, after = fields[:position], fields[position + 1 :]
+        texts += [",".join([*before, odd, *after]) for odd in _ODD_FIELDS]
     texts += [",".join(rng.choices(_ODD_FIELDS, k=len(fields))) for _ in range(100)]
-    named = [(f"file{rng.randrange(150)}.csv", text) for text in texts] + [("only-header.csv", header)]
-    return _positioned(rng, named)
+    named = [(f"file{rng.randrange(150)}.csv", text) for text in texts]
+    return _positioned(rng, [*named, ("only-header.csv", header)])

@@ -3,7 +3,7 @@
 from askmart.catalog import all_jobs
 from askmart.cli import main
 from askmart.schemas import QUESTION
-from tests.support import assert_rows, zipped
+from tests.support import assert_rows, at, zipped
 
 
 def test_zip_files_are_refreshed_queried_and_profiled(spark, tmp_path, capsys):
@@ -23,6 +23,29 @@ def test_zip_files_are_refreshed_queried_and_profiled(spark, tmp_path, capsys):
     assert main(["profile", *lake]) == 0
     assert "2020.000000" in capsys.readouterr().out
 
+    assert main(["load", *lake, *warehouse, "--table", "factQuestion", "--mode", "append"]) == 0
+    assert spark.table("from_cli.factQuestion").count() == 2
+    assert spark.table("from_cli.dimDate").count() == 1
+
+
+def test_files_of_another_dialect_are_merged_day_by_day(cluster_like, tmp_path):
+    header = QUESTION.with_id_header("ID").header
+    store = ["--store", str(tmp_path / "star")]
+    inputs = ["--questions", str(tmp_path / "q.csv"), "--tags", str(tmp_path / "t.csv")]
+    dialect = ["--id-header", "ID", "--times", "dd/MM/yyyy HH:mm", "--pandas-nulls"]
+    for score, tags in ((3, "1,old\n1,nan"), (4, "1,new\n1,null")):
+        (tmp_path / "q.csv").write_text(f"{header}\n1,01/05/2020 23:30,,,{score},7,N/A")
+        (tmp_path / "t.csv").write_text(f"ID,Tag\n{tags}")
+        assert main(["update", *inputs, "--source-format", "csv", *dialect, *store]) == 0
+
+    statement = """
+        SELECT creation_datetime, score, tag_id, tag
+        FROM factQuestion JOIN factQuestionTag ON id = question_id JOIN dimTag USING (tag_id)
+    """
+    saved, asked = str(tmp_path / "answer"), at("2020-05-01T23:30")
+    assert main(["sql", *store, "--save", saved, statement]) == 0
+    assert_rows(cluster_like.read.parquet(saved), [(asked, 4, 1, None), (asked, 4, 2, "new")])
+
 
 def test_named_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0

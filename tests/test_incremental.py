@@ -17,8 +17,10 @@ def test_merged_fact_equals_a_rebuilt_one(spark, data_dir):
     earlier = {row[0]: row for row in duck(data_dir, "FROM questions_prev")}
     actions = {}
     for row in duck(data_dir, "FROM questions"):
-        known = earlier.get(row[0])
-        actions[row[0]] = "inserted" if known is None else "unchanged" if known == row else "updated"
+        if row[0] not in earlier:
+            actions[row[0]] = "inserted"
+        else:
+            actions[row[0]] = "unchanged" if earlier[row[0]] == row else "updated"
     rebuilt = rows_of(build.build_fact_question(spark, data_dir))
     merged = incremental.merge_fact_question(spark, data_dir)
     assert_rows(merged, [(*row, actions[row[0]]) for row in rebuilt])
@@ -26,7 +28,11 @@ def test_merged_fact_equals_a_rebuilt_one(spark, data_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [incremental.merge_fact_question, incremental.extend_dim_tag, incremental.merge_fact_question_tag],
+    [
+        incremental.merge_fact_question,
+        incremental.extend_dim_tag,
+        incremental.merge_fact_question_tag,
+    ],
 )
 def test_merging_the_same_extract_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     first = rows_of(job(spark, awkward_dir, str(tmp_path)))
@@ -55,7 +61,8 @@ def test_the_newest_copies_of_a_bridge_row_go_first(spark, tmp_path):
     for copies, loads in ((2, [1, 1]), (5, [1, 1, 2, 2, 2]), (3, [1, 1, 2]), (0, []), (1, [5])):
         rows = [(position, 1, None) for position in range(copies)]
         tag_rows = small_frame(spark, rows, LANDED_SCHEMAS["question_tags"])
-        store = StarLoad(spark, str(tmp_path)).extend_tags(tag_rows).merge_tag_rows(tag_rows).commit()
+        load = StarLoad(spark, str(tmp_path))
+        store = load.extend_tags(tag_rows).merge_tag_rows(tag_rows).commit()
         assert_rows(store.read(FACT_QUESTION_TAG).select("load_no"), zip(loads))
 
 

@@ -89,7 +89,8 @@ def test_forecast_covers_known_tags_and_beats_repeating_the_last_month(spark, re
         for tag, start, actual, estimate in rows_of(jobs.forecast_tag_volume(spark, data_dir))
     ]
     known = {tag for tag, month in counts if month < first}
-    expected = [(tag, month, counts[tag, month]) for tag in known for month in range(first, first + 3)]
+    months = range(first, first + 3)
+    expected = [(tag, month, counts[tag, month]) for tag in known for month in months]
     assert_rows([row[:3] for row in rows], expected)
     assert all(0 <= row[3] < math.inf for row in rows)
     if folder == "medium_dir":

@@ -127,5 +127,5 @@ def test_nearest_embeddings_share_the_planted_topic(planted):
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_tag_gets_one_row(spark, request, job, folder):
     data_dir = request.getfixturevalue(folder)
-    statement = "SELECT tag, count(DISTINCT id) FROM question_tags WHERE tag IS NOT NULL GROUP BY tag"
+    statement = "SELECT tag, count(DISTINCT id) FROM question_tags WHERE tag NOT NULL GROUP BY tag"
     assert_rows([row[:2] for row in rows_of(job(spark, data_dir))], duck(data_dir, statement))

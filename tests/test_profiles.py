@@ -6,13 +6,15 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from askmart.jobs import quality, reports
+from askmart.jobs import quality, refresh, reports
 from askmart.quality import audits, profiles
-from askmart.schemas import QUESTION_TAG
+from askmart.schemas import PUBLISHED_SCHEMAS, QUESTION_TAG
 from askmart.session import small_frame
+from askmart.storage.lake import Lake
 from tests.support import assert_rows, duck, rows_of
 
 
@@ -50,8 +52,29 @@ def test_deviation_of_huge_close_values_of_one_value_and_of_none(spark):
     rows = [(10**15 + step, 7 if step == 0 else None, None) for step in range(1000)]
     table = small_frame(spark, rows, "close bigint, single int, absent int")
     profile = profiles.numeric_profile({"t": table}).select("column_name", "n_values", "std")
-    expected = [("close", 1000, statistics.stdev(range(1000))), ("single", 1, None), ("absent", 0, None)]
-    assert_rows(profile, expected)
+    deviation = statistics.stdev(range(1000))
+    assert_rows(profile, [("close", 1000, deviation), ("single", 1, None), ("absent", 0, None)])
+
+
+def test_drift_that_lies_wholly_within_one_cell_is_found(spark):
+    before, after = (spark.range(10**12 + shift, 10**12 + shift + 1000) for shift in (0, 250))
+    assert_rows(profiles.distribution_drift(before, after).select("distance"), [(0.25,)])
+
+
+def test_published_files_are_profiled_as_pandas_describes_them(spark, small_dir, tmp_path):
+    printed = rows_of(refresh.profile_published_files(spark, small_dir, str(tmp_path)))
+    expected = {}
+    for table in PUBLISHED_SCHEMAS:
+        files = (tmp_path / "lake" / Lake.folder(table)).glob("*.csv")
+        frame = pd.concat(map(pd.read_csv, files)).drop(columns="hash_key", errors="ignore")
+        expected |= {(table, name): list(figures) for name, figures in frame.describe().items()}
+    assert {row[:2] for row in printed} == expected.keys()
+    for table, column, *texts in printed:
+        assert list(map(float, texts)) == pytest.approx(expected[table, column], rel=1e-9, abs=1e-6)
+
+
+def test_tables_without_numbers_have_an_empty_profile(spark):
+    assert profiles.numeric_profile({"t": small_frame(spark, [("a",)], "text string")}).isEmpty()
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir", "empty_dir"])
@@ -61,7 +84,8 @@ def test_estimated_quartiles_are_values_near_their_rank(spark, request, folder):
     assert len(rows) == 5
     for table, column, n, least, *quartiles, greatest in rows:
         values = sorted_values(data_dir, table, column)
-        assert (n, least, greatest) == (len(values), min(values, default=None), max(values, default=None))
+        assert n == len(values)
+        assert (least, greatest) == (min(values, default=None), max(values, default=None))
         for share, estimate in zip((0.25, 0.5, 0.75), quartiles):
             if not values:
                 assert estimate is None

@@ -16,8 +16,10 @@ from tests.support import assert_rows, at, duck, write_data_folder, write_table,
 
 
 def zipped_forum(data_dir):
-    questions = [row[2:] for row in brute_force.read_archives(data_dir, "question_archives", QUESTION)]
-    tag_rows = [row[2:] for row in brute_force.read_archives(data_dir, "tag_archives", QUESTION_TAG)]
+    questions, tag_rows = (
+        [row[2:] for row in brute_force.read_archives(data_dir, table, dataset)]
+        for table, dataset in zip(("question_archives", "tag_archives"), DATASETS)
+    )
     keys = {tag: key for key, tag in enumerate(dict.fromkeys(tag for _, tag in tag_rows))}
     return questions, tag_rows, keys
 
@@ -111,9 +113,11 @@ def test_a_repeated_dimension_value_blocks_publishing(spark, awkward_dir, tmp_pa
 def test_a_restart_ignores_half_written_output(spark, awkward_dir, tmp_path):
     with pytest.raises(RefreshStopped):
         attempt(spark, awkward_dir, tmp_path, stop_before="factQuestionTag").build()
-    write_table(tmp_path / "staging/factQuestionTag/left-over.parquet", "question_tags", [(0, 1, "a")])
+    left_over = tmp_path / "staging/factQuestionTag/left-over.parquet"
+    write_table(left_over, "question_tags", [(0, 1, "a")])
     restart = attempt(spark, awkward_dir, tmp_path)
-    assert restart.build()["factQuestionTag"].count() == len(duck(awkward_dir, "FROM question_tags"))
+    bridge = restart.build()["factQuestionTag"]
+    assert bridge.count() == len(duck(awkward_dir, "FROM question_tags"))
     rebuilt = [table for table in PUBLISHED_SCHEMAS if restart.stages.built_in_attempt(table) == 2]
     assert rebuilt == ["factQuestionTag"]
 
@@ -127,7 +131,13 @@ def test_stages_of_an_earlier_delivery_are_not_reused(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("values", "passed"),
-    [([], True), (["a", "A"], True), (["a", None], True), (["a", "a"], False), ([None, None], False)],
+    [
+        ([], True),
+        (["a", "A"], True),
+        (["a", None], True),
+        (["a", "a"], False),
+        ([None, None], False),
+    ],
 )
 def test_uniqueness_counts_null_as_a_value(spark, values, passed):
     assert check_unique("t", small_frame(spark, zip(values), "v string"), "v").passed == passed

@@ -12,7 +12,7 @@ from askmart.sources.delivery import open_delivery
 from askmart.sources.tables import read_table
 from tests import brute_force
 from tests.awkward import downloads_with_verdicts
-from tests.support import assert_rows, rows_of, settings, zipped
+from tests.support import assert_rows, at, rows_of, settings, write_data_folder, zipped
 
 
 @pytest.mark.parametrize(
@@ -30,14 +30,21 @@ def test_archives_are_stored_with_one_fingerprint_per_content(spark, data_dir, j
 
 
 def test_block_boundaries_change_nothing(spark, awkward_dir):
-    rows = read_archives(read_table(spark, awkward_dir, "tag_archives"), QUESTION_TAG, block_bytes=7)
+    archives = read_table(spark, awkward_dir, "tag_archives")
+    rows = read_archives(archives, QUESTION_TAG, block_bytes=7)
     assert_rows(rows, brute_force.read_archives(awkward_dir, "tag_archives", QUESTION_TAG))
 
 
 # These bodies are corrupted on purpose for the test.
 @pytest.mark.parametrize(
     "payload",
-    [b"not a zip", zipped(), zipped("Id,Tag", "Id,Tag"), zipped("Key,Tag\n1,a"), zipped("Id,Tag\nx,a")],
+    [
+        b"not a zip",
+        zipped(),
+        zipped("Id,Tag", "Id,Tag"),
+        zipped("Key,Tag\n1,a"),
+        zipped("Id,Tag\nx,a"),
+    ],
     ids=["unreadable", "no member", "two members", "wrong header", "malformed line"],
 )
 def test_a_bad_archive_fails_even_a_count_and_is_named(spark, payload):
@@ -70,10 +77,57 @@ def test_downloads_are_judged_and_rejects_are_kept_whole(spark, awkward_dir, tmp
     verdicts = ingest.validate_downloads(spark, awkward_dir, str(tmp_path))
     assert_rows(verdicts, [(number, *case[2:]) for number, case in cases])
     quarantine = spark.read.parquet(str(tmp_path / "download_quarantine"))
-    rejects = [(number, body, verdict) for number, (_, body, verdict, _) in cases if verdict != "ok"]
+    rejects = [(key, body, verdict) for key, (_, body, verdict, _) in cases if verdict != "ok"]
     assert_rows(quarantine.select("download_id", "payload", "verdict"), rejects)
 
 
+def test_each_day_takes_its_latest_sound_download(spark, tmp_path):
+    # The cut-off body is corrupted on purpose for the test.
+    old, new, cut_off = zipped("Id,Tag\n1,a"), zipped("Id,Tag\n1,a\n2,b"), b"PK\3\4"
+    bodies = [("01T01", new), ("01T02", old), ("01T03", cut_off), ("02T23", None)]
+    bodies += [("03T00", old), ("05T01", old), ("05T01", new)]
+    downloads = [
+        (number, "question_tag", at(f"2024-01-{time}"), body)
+        for number, (time, body) in enumerate(bodies)
+    ]
+    downloads.append((7, "question", at("2024-01-01"), old))
+    choices = ingest.choose_daily_downloads(spark, write_data_folder(tmp_path, downloads=downloads))
+    assert_rows(
+        [(dataset, day.day, *rest) for dataset, day, *rest in rows_of(choices)],
+        [
+            ("question", 1, 1, 1, None, None, "keep_previous"),
+            ("question_tag", 1, 3, 1, 1, 1, "load"),
+            ("question_tag", 2, 1, 1, None, None, "keep_previous"),
+            ("question_tag", 3, 1, 0, 4, 1, "skip_unchanged"),
+            ("question_tag", 5, 2, 0, 6, 2, "load"),
+        ],
+    )
+
+
+def test_only_slips_that_leave_no_doubt_are_repaired(spark, tmp_path):
+    # All lines but the first are corrupted on purpose for the test.
+    lines = [
+        "1,2020-01-01T00:00:00Z,,,5,,",
+        "+2,2020-01-01 01:00:00+01:00, NA ,,\t-5.00,7 ,",
+        '3,2020-01-01T00:00:00Z,,," 5",,2.0',
+        "4,2020-01-01T00:00:00Z,,,5.5,,",
+        "5,2020-01-01T00:00:00Z,,,+-5,,",
+        "6,2020-01-01T00:00:00Z,,,1 000,,",
+        "7,2020-01-01 00:00:00,,,5,,",
+        "8,01/02/2020 00:00,,, 5,,",
+        " ,2020-01-01T00:00:00Z,,,5,,",
+    ]
+    rows = [(position, "f", line) for position, line in enumerate(lines)]
+    repaired = ingest.repair_question_lines(spark, write_data_folder(tmp_path, question_lines=rows))
+    assert_rows(
+        repaired,
+        [
+            (1, "f", "bad_integer in Id", 2, at("2020-01-01"), None, None, -5, 7, None),
+            (2, "f", "bad_integer in Score", 3, at("2020-01-01"), None, None, 5, None, 2),
+        ],
+    )
+
+
 def test_hashed_csv_copies_keep_every_row(spark, data_dir):
     expected = []
     for table, dataset in (("question_archives", QUESTION), ("tag_archives", QUESTION_TAG)):

@@ -6,15 +6,16 @@ import pytest
 
 from askmart.jobs import build
 from askmart.model import star
+from askmart.model.tagging import tagged_questions
 from askmart.plans.refresh import Refresh
 from askmart.quality import profiles
 from askmart.reports import star_reports
 from askmart.schemas import DATASETS, QUESTION
 from askmart.sources.delivery import open_delivery
-from askmart.sources.tables import read_table
+from askmart.sources.tables import current_extract, read_table
 from askmart.storage.lake import Lake
 from tests.brute_force import status_of
-from tests.support import assert_rows, duck, executed_plan, rows_of
+from tests.support import assert_rows, duck, executed_plan, rows_of, settings
 
 QUESTIONS = """\
 Id,CreationDate,ClosedDate,DeletionDate,Score,OwnerUserId,AnswerCount
@@ -65,7 +66,7 @@ def test_monthly_report_in_two_roles(published):
 
 
 def test_tag_report_as_a_function_and_as_camel_case_sql(published):
-    expected = [("python", 2), ("c#", 1), ("null", 1), ("nan", 1), (".net", 2), (None, 1), ("rust", 0)]
+    expected = {"python": 2, "c#": 1, "null": 1, "nan": 1, ".net": 2, None: 1, "rust": 0}.items()
     statement = """
         SELECT Tag, count(Id) FROM dimTag JOIN factQuestionTag USING (TagID)
         LEFT JOIN factQuestion ON Id = QuestionID GROUP BY Tag
@@ -75,7 +76,8 @@ def test_tag_report_as_a_function_and_as_camel_case_sql(published):
 
 
 def test_printed_profile(published):
-    profile = profiles.numeric_profile({"fact": published.fact_question.select("score", "hash_key")})
+    fact = published.fact_question.select("score", "hash_key")
+    profile = profiles.numeric_profile({"fact": fact})
     figures = "6 18.833333 40.017080 -3.000000 0.250000 3.000000 8.750000 100.000000"
     assert_rows(profiles.profile_as_text(profile), [("fact", "score", *figures.split())])
 
@@ -106,6 +108,12 @@ def test_the_fact_needs_no_shuffle_and_the_dates_one_narrow_scan(spark, small_di
     assert "score" not in plan
 
 
+def test_tags_are_deduplicated_and_joined_with_one_shuffle_per_table(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(tagged_questions(*current_extract(spark, small_dir)))
+    assert plan.count("Exchange") == 2
+
+
 def test_development_sample_is_a_repeatable_tenth_with_all_its_tags(spark, medium_dir, tmp_path):
     sample = rows_of(build.consistent_development_sample(spark, medium_dir, str(tmp_path / "a")))
     everything = duck(

@@ -8,10 +8,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from askmart.quality.checks import CheckFailed
 from askmart.schemas import DIM_TAG, PUBLISHED_SCHEMAS
 from askmart.session import small_frame
 from askmart.storage import store as store_module
-from askmart.storage.csv_files import read_csv, write_csv
+from askmart.storage.csv_files import read_csv, read_csv_inferring, write_csv
 from askmart.storage.files import Journal
 from askmart.storage.lake import LAKE_FORMATS, IncompletePublication, Lake
 from askmart.storage.store import TableStore
@@ -27,7 +28,7 @@ def tags_frame(spark, rows):
 
 def test_any_text_survives_csv_and_other_tools_agree(spark, tmp_path):
     rng = random.Random(1)
-    alphabet = '",\\\n\r \t\0#﻿ \x85é'
+    alphabet = '",\\\n\r \t\0#\ufeff\u2028\x85é'
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in range(3000)]
     rows = list(enumerate(texts + TAGS))
     write_csv(tags_frame(spark, rows), str(tmp_path))
@@ -40,6 +41,14 @@ def test_any_text_survives_csv_and_other_tools_agree(spark, tmp_path):
     assert_rows(records, [(key, text or "") for key, text in rows])
 
 
+def test_column_types_are_inferred_past_any_spelling_of_missing(spark, tmp_path):
+    lines = ["whole,a.b,huge,text,none", "1,2,NA,3,", f'null,-.5e1,{2**64},"x\ny",nan']
+    (tmp_path / "table.csv").write_text("\n".join(lines))
+    table = read_csv_inferring(spark, str(tmp_path))
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "double", "string", "bigint"]
+    assert_rows(table, [(1, 2.0, None, "3", None), (None, -5.0, 2.0**64, "x\ny", None)])
+
+
 def test_journal_finds_its_last_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     assert journal.latest() is None
@@ -93,8 +102,9 @@ def test_store_follows_a_list_through_compactions(spark, tmp_path, monkeypatch,
 def test_lake_refuses_readers_until_a_broken_publication_is_repeated(spark, tmp_path, file_format):
     lake = Lake(spark, str(tmp_path), file_format)
     lake.publish({DIM_TAG: tags_frame(spark, enumerate("abcdefgh"))})
+    failing = spark.range(1).selectExpr("id AS tag_id", "string(raise_error('lost')) AS tag")
     with pytest.raises(Exception, match="lost"):
-        lake.publish({DIM_TAG: spark.range(1).selectExpr("id tag_id", "string(raise_error('lost')) tag")})
+        lake.publish({DIM_TAG: failing})
     with pytest.raises(IncompletePublication):
         lake.read(DIM_TAG)
     lake.publish({DIM_TAG: tags_frame(spark, [(0, "z")])})
@@ -115,6 +125,22 @@ def test_warehouse_appends_and_replaces_by_column_name(spark, tmp_path, kind):
     assert_rows(warehouse.read(DIM_TAG), rows[:1])
 
 
+def test_a_database_load_with_a_doubled_task_is_repeated(spark, monkeypatch):
+    warehouse, rows = in_process_warehouse(spark, "doubled"), tags_frame(spark, [(0, "a")])
+    count, mishaps = warehouse.count, iter([True, False, True, True, True])
+
+    def count_after_mishap(table):
+        if next(mishaps):
+            warehouse.load(table, rows, "append")
+        return count(table)
+
+    monkeypatch.setattr(warehouse, "count", count_after_mishap)
+    warehouse.load(DIM_TAG, rows, "replace")
+    assert_rows(warehouse.read(DIM_TAG), [(0, "a")])
+    with pytest.raises(CheckFailed, match="dimTag had 1 rows and now has 2"):
+        warehouse.load(DIM_TAG, rows, "replace")
+
+
 def test_catalog_warehouse_finds_its_files_again_in_a_new_catalog(spark, tmp_path):
     CatalogWarehouse(spark, str(tmp_path), "first").load(DIM_TAG, tags_frame(spark, [(0, "a")]))
     second = CatalogWarehouse(spark, str(tmp_path), "second")

@@ -7,13 +7,14 @@ import pytest
 
 from askmart.catalog import sql_definitions
 from askmart.jobs import streams
-from askmart.schemas import QUESTION
+from askmart.schemas import QUESTION, QUESTION_TAG
+from askmart.sources.archives import stream_zip_files
 from askmart.sources.tables import stream_table
-from askmart.streaming import first_tags, tags
+from askmart.streaming import first_tags, landing, tags
 from askmart.streaming.runner import maintained_tables
 from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, at, duck, rows_of, write_data_folder, write_table
+from tests.support import assert_rows, at, duck, rows_of, write_data_folder, write_table, zipped
 
 N_PIECES = 3
 
@@ -51,7 +52,8 @@ def archive_totals(data_dir):
 
 def assert_tag_dimension(rows, data_dir):
     initial = {tag: key for key, tag in duck(data_dir, sql_definitions()["build_dim_tag"])}
-    added = Counter(tag for _, tag in duck(data_dir, "SELECT DISTINCT change_id, tag FROM tag_feed"))
+    changes = duck(data_dir, "SELECT DISTINCT change_id, tag FROM tag_feed")
+    added = Counter(tag for _, tag in changes)
     expected = [(tag, initial.get(tag), added[tag]) for tag in initial.keys() | added.keys()]
     assert_rows([(tag, first_key, n) for tag, _, first_key, n in rows], expected)
     assert sorted(key for _, key, _, _ in rows) == list(range(len(rows)))
@@ -71,7 +73,9 @@ def assert_tag_dimension(rows, data_dir):
         (streams.stream_owner_sessions, ["questions"]),
     ],
 )
-def test_pieces_and_replays_end_in_the_batch_result(cluster_like, tmp_path, awkward_dir, job, streamed):
+def test_pieces_and_replays_end_in_the_batch_result(
+    cluster_like, tmp_path, awkward_dir, job, streamed
+):
     results = run_in_pieces(cluster_like, tmp_path, job, *streamed)
     assert_rows(results[-1], duck(awkward_dir, sql_definitions()[job.__name__]))
 
@@ -85,6 +89,17 @@ def test_archives_are_ingested_once_across_restarts(spark, tmp_path, awkward_dir
     assert_rows(results[-1], archive_totals(awkward_dir))
 
 
+def test_zip_files_are_ingested_as_they_land(spark, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    for number in (1, 2):
+        (inbox / f"{number}.zip").write_bytes(zipped(f"Id,Tag\n{number},NA"))
+        files = stream_zip_files(spark, str(inbox))
+        landing.start_archive_ingest(files, QUESTION_TAG, location).awaitTermination()
+    ingested = landing.read_ingested(spark, QUESTION_TAG, location)
+    assert_rows(ingested.select("id", "tag"), [(1, "NA"), (2, "NA")])
+
+
 def test_a_bad_archive_stops_the_stream(spark, tmp_path):
     # The body is corrupted on purpose for the test.
     data_dir = write_data_folder(tmp_path, question_archives=[("culprit.zip", b"not a zip")])
