@@ -8,12 +8,14 @@ tags and hands the sum to each of them, and a loop of negative weight takes a ta
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmart.network.couse import CoUse, tag_node
-from askmart.operators.graphs import message_passing
+from askmart.network.couse import CoUse, as_edges, tag_node
+from askmart.operators.graphs import message_passing, reversed_edges
 from askmart.operators.joins import lookup
 from askmart.operators.rows import union_all
 from askmart.storage.workspace import materialize, materialize_and_count, materialize_and_measure
@@ -30,28 +32,21 @@ def pagerank(
     Iteration ends when every value is within about the relative ``tolerance`` of the solution.
     """
     pairs = materialize(co_use.ordinary_pairs())
-    links = pairs.select(tag_node("other"), tag_node("tag"), "n_shared")
-    links = links.toDF("source", "node", "weight")
-    crowded = co_use.crowded
-    if crowded is not None:
-        crowded = crowded.select("id", tag_node("tag").alias("node"))
+    links, spokes = as_edges(pairs), co_use.spokes()
     loops, n_nodes, total_strength = materialize_and_measure(
-        _loops(links, crowded), F.count("*"), F.sum("strength")
+        _loops(links, spokes), F.count("*"), F.sum("strength")
     )
-
     # Ranks in proportion to strength are the solution without damping, and a close start.
     start = F.lit(1 / (total_strength or 1))
     state = loops.select("node", start.alias("offer"), start.alias("earlier"))
     next_state = _next_state(damping, n_nodes or 1, tolerance)
-    # With crowded questions a step reads the state twice, so chaining would double the plan.
-    chained = _STEPS_PER_CHECKPOINT if crowded is None else 1
-    with message_passing(union_all([links, loops]), state) as send:
-        for _ in range(0, max_steps, chained):
-            for _ in range(chained):
-                received = send(state)
-                if crowded is not None:
-                    received = union_all([received, _pooled_offers(crowded, state)])
-                state = received.groupBy("node").agg(*next_state)
+    with (
+        _pooling(spokes, state) as with_pools,
+        message_passing(union_all([links, spokes, loops]), with_pools(state)) as send,
+    ):
+        for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                state = send(with_pools(state)).groupBy("node").agg(*next_state)
             state, n_unsettled = materialize_and_count(state, F.col("unsettled"))
             if not n_unsettled:
                 break
@@ -64,18 +59,29 @@ def pagerank(
     )
 
 
-def _loops(links: DataFrame, crowded: DataFrame | None) -> DataFrame:
-    """An edge from each linked node to itself, which also holds the node's total link weight."""
-    if crowded is None:
-        links = links.withColumn("id", F.lit(None))
-    else:
-        sizes = crowded.groupBy("id").agg((F.count("*") - 1).alias("weight"))
-        links = union_all([links, lookup(crowded, sizes, ["id"])])
-    nodes = links.groupBy("node").agg(
-        F.sum("weight").alias("strength"), F.count("id").alias("n_crowded")
+def _loops(links: DataFrame, spokes: DataFrame) -> DataFrame:
+    """An edge from each linked tag to itself, which also holds the tag's total link weight."""
+    companions = spokes.groupBy("source").agg((F.count("*") - 1).alias("weight"))
+    on_crowded = lookup(spokes.selectExpr("source", "node", "1 AS own"), companions, ["source"])
+    return (
+        union_all([links, on_crowded])
+        .groupBy("node")
+        .agg((-F.count("own")).alias("weight"), F.sum("weight").alias("strength"))
+        .where(F.col("strength") > 0)
+        .withColumn("source", F.col("node"))
     )
-    linked = nodes.where(F.col("strength") > 0)
-    return linked.selectExpr("node AS source", "node", "-n_crowded AS weight", "strength")
+
+
+@contextmanager
+def _pooling(spokes: DataFrame, tags: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that adds to the tags' state each crowded question's summed offers."""
+    if spokes.isEmpty():
+        yield lambda state: state
+        return
+    inward = union_all([reversed_edges(spokes), tags.selectExpr("node AS source", "node")])
+    sums = [F.sum(name).alias(name) for name in ("offer", "earlier")]
+    with message_passing(inward, tags) as send:
+        yield lambda state: send(state).groupBy("node").agg(*sums)
 
 
 def _next_state(damping: float, n_nodes: int, tolerance: float) -> list[Column]:
@@ -95,9 +101,3 @@ def _next_state(damping: float, n_nodes: int, tolerance: float) -> list[Column]:
         # An equation that is off by r leaves the value off by up to about r / (1 - damping).
         (F.abs(target - own_offer) > tolerance * (1 - damping) * target).alias("unsettled"),
     ]
-
-
-def _pooled_offers(crowded: DataFrame, state: DataFrame) -> DataFrame:
-    pooled = lookup(crowded, state, ["node"], "inner").groupBy("id")
-    pooled = pooled.agg(F.sum("offer").alias("offer"), F.lit(1).alias("weight"))
-    return lookup(crowded, pooled, ["id"], "inner")

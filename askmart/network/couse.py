@@ -15,19 +15,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.functions.hashing import set_digest
+from askmart.operators.graphs import reversed_edges
 from askmart.operators.joins import fan_out_join, lookup
 from askmart.operators.ranking import top_per_group
 from askmart.operators.rows import union_all
+from askmart.session import small_frame
 from askmart.storage.workspace import materialize, materialize_and_count
 
 CROWDED_ABOVE = 64
 
+_EDGE_SCHEMA = "source bigint, node bigint, weight int"
+
 
 def tag_node(tag: str) -> Column:
     """The 64-bit fingerprint that stands for a tag in iterative algorithms."""
     return F.xxhash64(tag)
 
 
+def as_edges(pairs: DataFrame) -> DataFrame:
+    """Pairs of tags as ``(source, node, weight)`` edges."""
+    ends = [tag_node("other"), tag_node("tag")]
+    return pairs.select(*ends, "n_shared").toDF("source", "node", "weight")
+
+
 class CoUse:
     """The distinct non-null tags of every id in ``tag_rows``, orphans included.
 
@@ -105,21 +115,17 @@ class CoUse:
         totals = counts.groupBy("tag").agg(F.sum("n").alias("n_neighbours"))
         return totals.where(F.col("n_neighbours") > 0)
 
-    def edges(self) -> DataFrame:
-        """A symmetric ``(source, node, weight)`` graph between each tag's ``tag_node``.
-
-        A crowded question is a node of its own, with one edge to each of its tags.
-        """
-        edges = self.ordinary_pairs().select(
-            tag_node("tag").alias("source"),
-            tag_node("other").alias("node"),
-            F.col("n_shared").alias("weight"),
-        )
+    def spokes(self) -> DataFrame:
+        """Edges of weight 1 from each crowded question, as a node of its own, to its tags."""
         if self.crowded is None:
-            return edges
-        ends = [tag_node("tag"), F.xxhash64(F.lit("question"), "id")]
-        spokes = [self.crowded.select(*pair, F.lit(1)) for pair in (ends, ends[::-1])]
-        return union_all([edges, *[spoke.toDF(*edges.columns) for spoke in spokes]])
+            return small_frame(self.baskets.sparkSession, [], _EDGE_SCHEMA)
+        ends = [F.xxhash64(F.lit("question"), "id"), tag_node("tag")]
+        return self.crowded.select(*ends, F.lit(1)).toDF("source", "node", "weight")
+
+    def edges(self) -> DataFrame:
+        """A symmetric graph of the ordinary pairs and the crowded questions' spokes."""
+        spokes = self.spokes()
+        return union_all([as_edges(self.ordinary_pairs()), spokes, reversed_edges(spokes)])
 
     @cached_property
     def _twins(self) -> DataFrame:

@@ -16,6 +16,11 @@ from askmart.storage.workspace import materialize, materialize_and_count
 _EDGES_WORTH_A_TASK = 100_000
 
 
+def reversed_edges(edges: DataFrame) -> DataFrame:
+    """``(source, node)`` edges turned round."""
+    return edges.withColumns({"source": F.col("node"), "node": F.col("source")})
+
+
 @contextmanager
 def message_passing(
     edges: DataFrame, initial_state: DataFrame

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmart.operators.running import Running, sum_before, sum_of_key, with_running
+from askmart.operators.running import Running, add_carried, sum_before, sum_of_key, with_running
 from askmart.operators.skew import HotKeys, hot_rows
 from askmart.storage.workspace import materialize_and_measure
 
@@ -53,25 +53,24 @@ def zoomed_histogram(
     """
     magnitude = F.log1p(F.abs(F.col("value").cast("double"))) * _CELLS_PER_E_FOLD
     rows = rows.withColumn("cell", F.floor(F.signum("value") * magnitude))
+    extent = [F.min("value").alias("value"), F.max("value").alias("highest")]
+    of_bin = [*extent, F.count("*").alias("n"), *aggregates]
+    cell = ["cell", key]
 
-    def bins(source: DataFrame, by: str) -> DataFrame:
-        extent = [F.min("value").alias("value"), F.max("value").alias("highest")]
-        grouped = source.groupBy(key, F.col(by).alias("bin"))
-        return grouped.agg(*extent, F.count("*").alias("n"), *aggregates)
-
-    cells = with_running(bins(rows, "cell"), [key], ["value"], HotKeys(key), **running)
+    coarse = rows.groupBy(cell).agg(*of_bin)
+    coarse = with_running(coarse, [key], ["value"], HotKeys(key), **running)
     zoomed = F.coalesce(needs_detail & (F.col("value") < F.col("highest")), F.lit(False))
-    cells, n_zoomed = materialize_and_measure(
-        cells.withColumn("zoomed", zoomed).drop(*running),
-        F.zeroifnull(F.sum(F.when(F.col("zoomed"), F.col("n")))),
+    coarse, largest_zoomed = materialize_and_measure(
+        coarse.withColumn("zoomed", zoomed), F.expr("max(if(zoomed, n, 0))")
     )
+
     # The scale bounds the cells of a key, however many rows it has.
-    chosen = F.broadcast(cells.where("zoomed").select(key, F.col("bin").alias("cell")))
-    fine = bins(rows.join(chosen, [key, "cell"], "left_semi"), "value").drop("bin")
-    histogram = fine.unionByName(cells.where(~F.col("zoomed")).select(fine.columns))
-    # Only if the values crowd into the zoomed cells can a key still have too many bins for a task.
-    hot = None if n_zoomed > hot_rows(rows.sparkSession) else HotKeys(key)
-    return with_running(histogram, [key], ["value"], hot, **running)
+    chosen = coarse.where("zoomed")
+    inside = rows.join(F.broadcast(chosen), cell, "left_semi")
+    fine = inside.groupBy(*cell, F.col("value").alias("bin")).agg(*of_bin).drop("bin")
+    hot = None if (largest_zoomed or 0) > hot_rows(rows.sparkSession) else HotKeys("cell")
+    fine = add_carried(with_running(fine, cell, ["value"], hot, **running), chosen, cell, running)
+    return fine.unionByName(coarse.where("NOT zoomed").drop("zoomed"))
 
 
 def quantile(share: float) -> Column:

@@ -7,7 +7,7 @@ within each slice. What a slice needs to know about the others fits in one row p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -109,23 +109,34 @@ def with_running(
     return ordinary_rows.withColumns(whole).unionByName(sliced)
 
 
+def add_carried(
+    rows: DataFrame, slices: DataFrame, within: Sequence[str], measures: Mapping[str, Running]
+) -> DataFrame:
+    """Complete measures that ``rows`` have only ``within`` their slice.
+
+    ``slices`` has a bounded number of rows: one per slice, with the measures across the slices.
+    """
+    carried = slices.select(*within, F.struct(*measures).alias("_carried"))
+    completed = {
+        name: measure.combine(F.col(name), F.col(f"_carried.{name}"))
+        for name, measure in measures.items()
+    }
+    return lookup(rows, F.broadcast(carried), within).withColumns(completed).drop("_carried")
+
+
 def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Running]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
 ) -> DataFrame:
     # The cuts come from a sample, so they are stored for both readers below to see the same ones.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     )
     within = [_SLICE, *keys]
-    own = {name: m.over(m.value, within, order) for name, m in measures.items()}
+    own, summaries, across = {}, [], {}
+    for name, measure in measures.items():
+        own[name] = measure.over(measure.value, within, order)
+        summaries.append(measure.of_slice(order).alias(name))
+        across[name] = measure.over(name, keys, [_SLICE])
     # Slices are ranges, so there are fewer summaries than slices and hot keys together.
-    summaries = sliced.groupBy(*within).agg(
-        *[m.of_slice(order).alias(name) for name, m in measures.items()]
-    )
-    carried = summaries.select(
-        *within, *[m.over(name, keys, [_SLICE]).alias(f"_{name}") for name, m in measures.items()]
-    )
-    return lookup(sliced.withColumns(own), F.broadcast(carried), within).select(
-        *rows.columns,
-        *[m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()],
-    )
+    slices = sliced.groupBy(*within).agg(*summaries).withColumns(across)
+    return add_carried(sliced.withColumns(own), slices, within, measures).drop(_SLICE)

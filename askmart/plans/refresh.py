@@ -83,11 +83,14 @@ class Refresh:
             delivery = delivery.capped(self._row_cap)
         dataset = delivery.dataset
 
+        def count_source() -> int:
+            return self.stages.figure(f"{dataset.name}_source_rows", delivery.count_source)
+
         def store_and_count() -> int:
             hashed = star.fingerprinted(delivery.rows, dataset)
             return self._stage(dataset.hashed_table, lambda: hashed).count()
 
-        return RowCountCheck(dataset.name, *together(delivery.count_source, store_and_count))
+        return RowCountCheck(dataset.name, *together(count_source, store_and_count))
 
     def _stage_dates(self) -> None:
         dates = self._stage(DIM_DATE, lambda: star.dim_date(self.tables[QUESTIONS_HASH]))

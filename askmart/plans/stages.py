@@ -59,6 +59,14 @@ class Stages:
             journal.append(record)
         return self._spark.read.schema(StructType.fromJson(record["schema"])).parquet(location)
 
+    def figure(self, name: str, compute: Callable[[], int]) -> int:
+        """A figure about the inputs, which is computed only if no attempt has recorded it."""
+        record = self._finished(name)
+        if record is None:
+            record = {"attempt": self.attempt, "finished_for": self._inputs, "figure": compute()}
+            self._journal(name).append(record)
+        return record["figure"]
+
     def built_in_attempt(self, name: str) -> int | None:
         """The attempt that finished the stage for the current inputs, or None."""
         record = self._finished(name)

@@ -62,13 +62,14 @@ class TableStore:
         """The table's current rows. Later writes don't affect the returned DataFrame."""
         table = self._tables[name]
         rows = self._scan(name, table.folders)
-        merged = [folder for folder in table.folders if folder["merged"]]
+        # The first folder has nothing older to hide.
+        merged = [folder for folder in table.folders[1:] if folder["merged"]]
         if merged:
             newer = self._scan(name, merged).where(F.col(_HIDES_OLDER))
             hidden = [rows[column].eqNullSafe(newer[column]) for column in table.key]
             hidden.append(rows[_WRITE_NO] < newer[_WRITE_NO])
-            rows = rows.join(newer, hidden, "left_anti").where(~F.col(DELETED))
-        return rows.drop(DELETED, _WRITE_NO, _HIDES_OLDER)
+            rows = rows.join(newer, hidden, "left_anti")
+        return rows.where(~F.col(DELETED)).drop(DELETED, _WRITE_NO, _HIDES_OLDER)
 
     def create(self, name: str, schema: str) -> None:
         """Start an empty table with the columns of a DDL string."""

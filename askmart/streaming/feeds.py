@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,15 @@ def first_deliveries(feed: DataFrame, max_lateness: str | None = None) -> DataFr
     By default every change is remembered, so none is ever lost. A ``max_lateness`` such as
     ``"30 days"`` bounds the state of this and later operators, and drops changes that are later.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["change_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    # Spark removes a stream's repeats only after the shuffle, where a flood of deliveries of one
+    # change would all meet in one task.
+    feed = feed.mapInArrow(thin_out, feed.schema)
     if max_lateness:
         feed = feed.withWatermark("changed_at", max_lateness)
     return feed.dropDuplicates(["change_id", "changed_at"])

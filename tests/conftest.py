@@ -12,6 +12,16 @@ from askmart.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import settings, write_data_folder
 
+# With tiny tables, the time goes into reserving memory, compiling code and describing plans.
+FOR_TINY_TABLES = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 # Small data then takes the paths that large data takes, in a session far from UTC.
 AS_ON_A_CLUSTER = {
     HOT_ROWS_SETTING: "5",
@@ -33,6 +43,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(root / "checkpoints"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            **FOR_TINY_TABLES,
         }
     )
     session.sparkContext.setLogLevel("OFF")

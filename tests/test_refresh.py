@@ -1,5 +1,7 @@
 """Full refreshes: their results, their checks, and what happens when they stop."""
 
+from dataclasses import replace
+
 import pytest
 
 from askmart.jobs import refresh as jobs
@@ -122,6 +124,16 @@ def test_a_restart_ignores_half_written_output(spark, awkward_dir, tmp_path):
     assert rebuilt == ["factQuestionTag"]
 
 
+def test_a_restart_does_not_count_the_source_again(spark, awkward_dir, tmp_path):
+    first = attempt(spark, awkward_dir, tmp_path)
+    first.build()
+    deliveries = map(from_table, current_extract(spark, awkward_dir), DATASETS)
+    uncountable = [replace(delivery, count_source=pytest.fail) for delivery in deliveries]
+    restart = Refresh(*uncountable, str(tmp_path / "staging"))
+    restart.build()
+    assert restart.row_counts == first.row_counts
+
+
 def test_stages_of_an_earlier_delivery_are_not_reused(spark, tmp_path):
     for tags in (["old"], ["new", "newer"]):
         rows = [(position, 1, tag) for position, tag in enumerate(tags)]

@@ -129,6 +129,17 @@ def test_a_late_question_joins_two_sessions(spark, tmp_path):
     assert_rows(land(3, "10:30"), [(1, at("2020-01-01T10:00"), at("2020-01-01T11:00"), 3, 0)])
 
 
+def test_a_flood_of_one_change_is_thinned_before_the_shuffle(spark, tmp_path):
+    flood = [(1, at("2024-01-01"), at("2024-01-01"), 7, "a")] * 50_000
+    data_dir, location = write_data_folder(tmp_path / "in", tag_feed=flood), str(tmp_path / "out")
+    stream = tags.start_trending_tags(stream_table(spark, data_dir, "tag_feed"), location)
+    stream.awaitTermination()
+    operators = {operator.operatorName: operator for operator in stream.lastProgress.stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    trending = maintained_tables(spark, location).read(tags.TRENDING_TAGS)
+    assert_rows(trending.select("tag", "n_added"), [("a", 1)] * 7)
+
+
 def test_bounded_state_loses_nothing_within_its_lateness(spark, small_dir, tmp_path):
     feeds = [stream_table(spark, small_dir, name) for name in ("question_feed", "tag_feed")]
     trending, joined = str(tmp_path / "trending"), str(tmp_path / "joined")
