@@ -130,7 +130,7 @@ class CoUse:
     @cached_property
     def _twins(self) -> DataFrame:
         """Each tag of a crowded question, with its ``twins`` group and its ``n_ids``."""
-        groups = self.crowded.groupBy("tag").agg(F.to_json(set_digest("id")).alias("twins"))
+        groups = self.crowded.groupBy("tag").agg(F.xxhash64(set_digest("id")).alias("twins"))
         return materialize(groups.join(self.tags, "tag"))
 
     @cached_property

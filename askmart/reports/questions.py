@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmart.functions.dates import calendar_parts, seconds_between, utc_date
-from askmart.functions.lifecycle import status
+from askmart.functions.dates import seconds_between, utc_date, utc_month
+from askmart.functions.lifecycle import STATUSES, status
 from askmart.operators.rows import stacked
 from askmart.operators.skew import find_hot_keys
 from askmart.schemas import DATE_ROLES
@@ -60,29 +60,50 @@ def event_log(questions: DataFrame) -> DataFrame:
 
 
 def calendar_rollup(questions: DataFrame) -> DataFrame:
-    """Questions, owners, answers and mean score by month, quarter, year and overall, per status."""
-    period = ["year", "quarter", "month"]
-    # Rows are reduced to one per owner and month before the eight groupings multiply them.
-    per_owner = (
-        questions.withColumns({**calendar_parts(utc_date("creation_date")), "status": status()})
-        .groupBy(*period, "status", "owner_user_id")
+    """Questions, owners, answers and mean score by month, quarter, year and overall, per status.
+
+    An owner is counted in the first month of a period in which they ask. That turns the eight
+    distinct counts into plain sums, so the rows that they multiply are never shuffled.
+    """
+    month = utc_month("creation_date").alias("month_start")
+    per_owner = questions.groupBy("owner_user_id", month, status().alias("status")).agg(
+        F.count("*").alias("n"),
+        F.sum("answer_count").alias("answers"),
+        F.sum("score").alias("score"),
+    )
+    # An owner has at most one row per calendar month and status here.
+    in_order = Window.partitionBy("owner_user_id").orderBy("month_start", "status")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    has_status = [F.col("status") == name for name in STATUSES]
+    same_status = [
+        F.when(has, F.max(F.when(has, F.col("month_start"))).over(earlier)) for has in has_status
+    ]
+    scopes = {True: F.col("last_asked"), False: F.col("last_in_status")}
+    starts = {grain: F.trunc("month_start", grain) for grain in ("month", "quarter", "year")}
+    is_first = F.expr("owner_user_id IS NOT NULL AND (last_seen IS NULL OR last_seen < start)")
+    return (
+        per_owner.withColumns(
+            {
+                "last_asked": F.max("month_start").over(earlier),
+                "last_in_status": F.coalesce(*same_status),
+            }
+        )
+        .select("*", stacked(scopes, "any_status", "last_seen"))
+        .select("*", stacked(starts | {"all": F.lit(None).cast("date")}, "grain", "start"))
+        .groupBy(
+            "grain",
+            F.year("start").alias("year"),
+            F.expr("if(grain = 'year', NULL, quarter(start)) AS quarter"),
+            F.expr("if(grain = 'month', month(start), NULL) AS month"),
+            F.expr("if(any_status, 'All', status) AS status"),
+        )
         .agg(
-            F.count("*").alias("n"),
-            F.sum("answer_count").alias("answers"),
-            F.sum("score").alias("score"),
+            F.sum("n").alias("n_questions"),
+            F.count_if(is_first).alias("n_owners"),
+            F.sum("answers").alias("n_answers"),
+            (F.sum("score") / F.sum("n")).alias("mean_score"),
         )
     )
-    groupings = [period[:depth] + split for depth in range(4) for split in (["status"], [])]
-    totals = per_owner.groupingSets(groupings, *period, "status").agg(
-        F.sum("n").alias("n_questions"),
-        F.count_distinct("owner_user_id").alias("n_owners"),
-        F.sum("answers").alias("n_answers"),
-        (F.sum("score") / F.sum("n")).alias("mean_score"),
-    )
-    finest = [F.when(F.isnotnull(name), name) for name in reversed(period)]
-    return totals.fillna({"status": "All"}).select(
-        F.coalesce(*finest, F.lit("all")).alias("grain"), "*"
-    )
 
 
 def open_backlog(questions: DataFrame) -> DataFrame:

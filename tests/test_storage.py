@@ -116,7 +116,7 @@ def test_warehouse_appends_and_replaces_by_column_name(spark, tmp_path, kind):
     if kind == "catalog":
         warehouse = CatalogWarehouse(spark, str(tmp_path))
     else:
-        warehouse = in_process_warehouse(spark, "by_name")
+        warehouse = in_process_warehouse(spark, str(tmp_path / "database"))
     rows = list(enumerate([*TAGS, "y" * 50_000]))
     warehouse.load(DIM_TAG, tags_frame(spark, rows), "append")
     warehouse.load(DIM_TAG, tags_frame(spark, rows).select("tag", "tag_id"), "append")
@@ -125,8 +125,9 @@ def test_warehouse_appends_and_replaces_by_column_name(spark, tmp_path, kind):
     assert_rows(warehouse.read(DIM_TAG), rows[:1])
 
 
-def test_a_database_load_with_a_doubled_task_is_repeated(spark, monkeypatch):
-    warehouse, rows = in_process_warehouse(spark, "doubled"), tags_frame(spark, [(0, "a")])
+def test_a_database_load_with_a_doubled_task_is_repeated(spark, tmp_path, monkeypatch):
+    warehouse = in_process_warehouse(spark, str(tmp_path / "database"))
+    rows = tags_frame(spark, [(0, "a")])
     count, mishaps = warehouse.count, iter([True, False, True, True, True])
 
     def count_after_mishap(table):
