@@ -24,7 +24,7 @@ from askmart.session import build_session
 from askmart.sources.delivery import SOURCE_FORMATS, Delivery, open_delivery
 from askmart.storage.lake import LAKE_FORMATS, Lake
 from askmart.storage.store import TableStore
-from askmart.storage.warehouse import LOAD_MODES, open_warehouse
+from askmart.storage.warehouse import LOAD_MODES, Warehouse, open_warehouse
 from askmart.storage.workspace import output_location
 
 
@@ -46,9 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _refresh(arguments: argparse.Namespace) -> DataFrame:
-    lake, warehouse = _lake(arguments), None
-    if arguments.warehouse:
-        warehouse = open_warehouse(lake.spark, arguments.warehouse, arguments.database)
+    lake = _lake(arguments)
+    warehouse = _warehouse(arguments) if arguments.warehouse else None
     staging = output_location(lake.spark, arguments.staging)
     Refresh(*_deliveries(arguments), staging, arguments.row_cap).run(lake, warehouse)
     return control_totals.key_totals(lake=lake.read_all())
@@ -62,9 +61,8 @@ def _update(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    lake = _lake(arguments)
-    warehouse = open_warehouse(lake.spark, arguments.warehouse, arguments.database)
-    warehouse.load_star(lake, arguments.mode, arguments.table or STAR_TABLES)
+    tables = arguments.table or STAR_TABLES
+    _warehouse(arguments).load_star(_lake(arguments), arguments.mode, tables)
 
 
 def _sql(arguments: argparse.Namespace) -> DataFrame:
@@ -97,6 +95,11 @@ def _lake(arguments: argparse.Namespace) -> Lake:
     return Lake(build_session(), arguments.lake, arguments.lake_format)
 
 
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    spark = build_session()
+    return open_warehouse(spark, arguments.warehouse, arguments.database, arguments.buckets)
+
+
 def _deliveries(arguments: argparse.Namespace) -> list[Delivery]:
     spark, deliveries = build_session(), []
     for dataset, location in zip(DATASETS, (arguments.questions, arguments.tags)):
@@ -131,6 +134,7 @@ def _add_warehouse_options(command: argparse.ArgumentParser, required: bool) ->
         "--warehouse", required=required, help="a folder for catalog tables, or a jdbc: address"
     )
     command.add_argument("--database", default="askmart", help="database of the catalog tables")
+    command.add_argument("--buckets", type=int, help="bucket both catalog facts by question")
 
 
 def _parser() -> argparse.ArgumentParser:

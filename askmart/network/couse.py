@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from askmart.functions.hashing import set_digest
 from askmart.operators.graphs import reversed_edges
-from askmart.operators.joins import fan_out_join, lookup
+from askmart.operators.joins import fan_out_join, join_dimension, lookup
 from askmart.operators.ranking import top_per_group
 from askmart.operators.rows import union_all
 from askmart.session import small_frame
@@ -51,8 +51,8 @@ class CoUse:
         ids, n_crowded = materialize_and_count(sizes.where(F.col("count") > crowded_above))
         self.crowded: DataFrame | None = None
         if n_crowded:
-            self.crowded = materialize(lookup(rows, ids, ["id"], "left_semi").distinct())
-            rows = lookup(rows, ids, ["id"], "left_anti")
+            self.crowded = materialize(join_dimension(rows, ids, "id", "left_semi").distinct())
+            rows = join_dimension(rows, ids, "id", "left_anti")
         baskets = rows.groupBy("id").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
         self.baskets = materialize(baskets.drop("id"))
 

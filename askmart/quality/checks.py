@@ -61,7 +61,8 @@ class CheckFailed(ValueError):
 
 def check_unique(table_name: str, rows: DataFrame, *columns: str) -> UniquenessCheck:
     """Test columns for repeated values. Null equals null, so one null passes and two fail."""
-    counts = rows.agg(F.count("*"), F.count_distinct(F.struct(*columns))).first()
+    values = rows.groupBy(*columns).agg(F.count("*").alias("_n_rows"))
+    counts = values.agg(F.zeroifnull(F.sum("_n_rows")), F.count("*")).first()
     return UniquenessCheck(table_name, ",".join(columns), *counts)
 
 

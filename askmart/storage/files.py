@@ -17,6 +17,10 @@ class Folder:
         self._path = self._path_of(self.location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_location(self) -> str:
+        """The location in full. A catalog would resolve a relative one against its own folder."""
+        return self._fs.makeQualified(self._path).toString()
+
     def child(self, name: str) -> str:
         """The location of ``name`` inside this folder."""
         return f"{self.location}/{name}"
@@ -25,6 +29,10 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._fs.exists(self._path_of(self.child(name)))
 
+    def make(self) -> None:
+        """Create the folder, unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def read_json(self, name: str) -> dict | None:
         """The content of a JSON file, or None if it doesn't exist."""
         if not self.has(name):
@@ -52,7 +60,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/askmart-scratch-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from askmart.session import task_count
+from askmart.storage.files import Folder
 from askmart.storage.store import TableStore
 from askmart.storage.workspace import short_lived_scratch
 
-# State is kept on disk rather than on the heap, unless the session has chosen otherwise.
+# State is kept on disk rather than on the heap, unless the session has chosen a provider.
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -35,7 +35,9 @@ def start_stream(
     """Start a configured writer with its checkpoint under ``location``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger)
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(spark)}
+    defaults = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    if spark.conf.get(_STATE_PROVIDER, None) is None:
+        defaults |= _STATE_SETTINGS
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
@@ -63,6 +65,9 @@ def maintain_tables(
     if not initial.n_commits:
         create_tables(initial)
         initial.commit(batch_id=-1)
+    elif initial.notes["batch_id"] >= 0 and not Folder(spark, location).has("checkpoint"):
+        # Batches would be numbered from 0 again and be mistaken for replays.
+        raise RuntimeError(f"the stream at {location} has tables but has lost its checkpoint")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = maintained_tables(spark, location)

@@ -14,7 +14,15 @@ from askmart.sources.delivery import from_lines, from_table
 from askmart.sources.tables import current_extract, read_tables
 from askmart.storage.lake import Lake
 from tests import brute_force
-from tests.support import assert_rows, at, duck, write_data_folder, write_table, zipped
+from tests.support import (
+    assert_rows,
+    at,
+    duck,
+    executed_plan,
+    write_data_folder,
+    write_table,
+    zipped,
+)
 
 
 def zipped_forum(data_dir):
@@ -62,6 +70,12 @@ def test_published_star_gives_back_the_archives(spark, data_dir):
     assert_rows(jobs.lake_build_from_archives(spark, data_dir), expected)
 
 
+def test_bucketed_facts_are_joined_without_a_shuffle(cluster_like, awkward_dir):
+    plan = executed_plan(jobs.load_bucketed_warehouse(cluster_like, awkward_dir))
+    assert plan.count("Bucketed: true") >= 2
+    assert "hashpartitioning(question_id" not in plan
+
+
 def test_a_malformed_line_publishes_nothing(spark, tmp_path):
     # The line is corrupted on purpose for the test.
     data_dir = write_data_folder(tmp_path / "in", tag_archives=[("t.zip", zipped("Id,Tag\n1,a,b"))])

@@ -129,6 +129,12 @@ def test_a_late_question_joins_two_sessions(spark, tmp_path):
     assert_rows(land(3, "10:30"), [(1, at("2020-01-01T10:00"), at("2020-01-01T11:00"), 3, 0)])
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, empty_dir, tmp_path):
+    maintained_tables(spark, str(tmp_path)).commit(batch_id=0)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        streams.stream_owner_sessions(spark, empty_dir, str(tmp_path))
+
+
 def test_a_flood_of_one_change_is_thinned_before_the_shuffle(spark, tmp_path):
     flood = [(1, at("2024-01-01"), at("2024-01-01"), 7, "a")] * 50_000
     data_dir, location = write_data_folder(tmp_path / "in", tag_feed=flood), str(tmp_path / "out")
