@@ -17,7 +17,7 @@ _EDGES_WORTH_A_TASK = 100_000
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
-    """``(source, node)`` edges turned round."""
+    """The ``(source, node)`` edges in the opposite direction."""
     return edges.withColumns({"source": F.col("node"), "node": F.col("source")})
 
 

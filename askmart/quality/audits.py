@@ -13,6 +13,7 @@ from askmart.model.star import fingerprinted
 from askmart.operators.joins import lookup
 from askmart.operators.rows import side_by_side, stacked, union_all
 from askmart.operators.running import min_after, with_running
+from askmart.operators.skew import find_hot_keys
 from askmart.schemas import Dataset
 from askmart.storage.workspace import materialize
 
@@ -117,7 +118,9 @@ def feed_deliveries(feed: DataFrame) -> DataFrame:
     order = ["changed_at", "arrived_at", "change_id"]
     changes = feed.groupBy("id", *order).agg(F.count("*").alias("n_deliveries"))
     # Ties in changed_at are ordered by arrival, so they never count as overtaking.
-    changes = with_running(changes, ["id"], order, next_arrival=min_after("arrived_at"))
+    changes = with_running(
+        changes, ["id"], order, find_hot_keys(feed, "id"), next_arrival=min_after("arrived_at")
+    )
     return changes.groupBy(utc_date("changed_at").alias("change_date")).agg(
         F.sum("n_deliveries").alias("n_deliveries"),
         F.count("*").alias("n_changes"),

@@ -50,14 +50,18 @@ def stream_zip_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_archives(
-    archives: DataFrame, dataset: Dataset, block_bytes: int = BLOCK_BYTES
+    archives: DataFrame,
+    dataset: Dataset,
+    row_cap: int | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Typed rows of all archives, with ``archive_path`` and the data line's ``row_no`` from 0.
 
     ``archives`` has an ``archive_path`` and, unless that path is a file to open, a ``payload``.
     It may be a stream. A bad archive or a malformed line fails the job and is named in the error.
+    With a ``row_cap``, reading an archive stops after that many rows.
     """
-    blocks = _line_blocks(archives, dataset.header, block_bytes)
+    blocks = _line_blocks(archives, dataset.header, row_cap, block_bytes)
     lines = (
         blocks.repartition("archive_path", "first_row_no")
         .select("archive_path", "first_row_no", F.posexplode(F.split("text", "\n")))
@@ -70,9 +74,9 @@ def read_archives(
     return accepted(parse_lines(lines, dataset), dataset, strict=True)
 
 
-def count_data_lines(archives: DataFrame, dataset: Dataset) -> int:
+def count_data_lines(archives: DataFrame, dataset: Dataset, row_cap: int | None = None) -> int:
     """Count the archives' data lines without involving the CSV parser."""
-    blocks = _line_blocks(archives, dataset.header, BLOCK_BYTES, with_text=False)
+    blocks = _line_blocks(archives, dataset.header, row_cap, BLOCK_BYTES, with_text=False)
     return blocks.agg(F.sum("n_lines")).first()[0] or 0
 
 
@@ -102,7 +106,7 @@ def judge_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def _line_blocks(
-    archives: DataFrame, header: str, block_bytes: int, with_text: bool = True
+    archives: DataFrame, header: str, row_cap: int | None, block_bytes: int, with_text: bool = True
 ) -> DataFrame:
     """One row per block of an archive's data lines, which are joined by line feeds."""
 
@@ -111,6 +115,10 @@ def _line_blocks(
             row_no = 0
             try:
                 for lines in _data_line_lists(source, header, block_bytes):
+                    if row_cap is not None:
+                        lines = lines[: row_cap - row_no]
+                        if not lines:
+                            break
                     text = "\n".join(lines) if with_text else ""
                     yield pa.record_batch(
                         [[path], [row_no], [len(lines)], [text]],

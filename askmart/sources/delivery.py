@@ -20,6 +20,8 @@ class Delivery:
     """A dataset as it was ``landed``, its typed ``rows``, and the columns of their file order.
 
     ``count_source`` doesn't go through the parser, so it shows whether reading lost any rows.
+    ``stopping_early`` gives the delivery with each file read only up to a number of rows, where the
+    reader can do that.
     """
 
     dataset: Dataset
@@ -27,6 +29,7 @@ class Delivery:
     rows: DataFrame
     order: Sequence[str]
     count_source: Callable[[], int]
+    stopping_early: Callable[[int], Delivery] | None = None
 
     def reusable_rows(self) -> DataFrame:
         """The rows for a job that reads them more than once; any parsing is done only once."""
@@ -34,10 +37,12 @@ class Delivery:
 
     def capped(self, row_cap: int) -> Delivery:
         """Only the first ``row_cap`` rows in file order, for development runs."""
+        source = self.stopping_early(row_cap) if self.stopping_early else self
         return replace(
             self,
-            rows=first_rows(self.rows, self.order, row_cap),
-            count_source=lambda: min(self.count_source(), row_cap),
+            rows=first_rows(source.reusable_rows(), self.order, row_cap),
+            count_source=lambda: min(source.count_source(), row_cap),
+            stopping_early=None,
         )
 
 
@@ -49,13 +54,18 @@ def from_table(rows: DataFrame, dataset: Dataset) -> Delivery:
 
 def from_archives(landed: DataFrame, dataset: Dataset) -> Delivery:
     """ZIP archives. A bad archive or a malformed line fails the job."""
-    return Delivery(
-        dataset,
-        landed,
-        archives.read_archives(landed, dataset),
-        archives.ARCHIVE_ORDER,
-        lambda: archives.count_data_lines(landed, dataset),
-    )
+
+    def read(row_cap: int | None) -> Delivery:
+        return Delivery(
+            dataset,
+            landed,
+            archives.read_archives(landed, dataset, row_cap),
+            archives.ARCHIVE_ORDER,
+            count_source=lambda: archives.count_data_lines(landed, dataset, row_cap),
+            stopping_early=read,
+        )
+
+    return read(None)
 
 
 def from_lines(

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 from askmart.catalog import all_jobs
 from askmart.cli import main
 from askmart.schemas import QUESTION
@@ -47,6 +49,12 @@ def test_files_of_another_dialect_are_merged_day_by_day(cluster_like, tmp_path):
     assert_rows(cluster_like.read.parquet(saved), [(asked, 4, 1, None), (asked, 4, 2, "new")])
 
 
+def test_the_job_list_describes_every_job():
+    listing = (Path(__file__).parent.parent / "JOBS.md").read_text()
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in listing
+
+
 def test_named_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     listing = capsys.readouterr().out

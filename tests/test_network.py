@@ -123,6 +123,17 @@ def test_nearest_embeddings_share_the_planted_topic(planted):
     assert {tag[0] for tag, _ in rows_of(embeddings.nearest_tags(table, "3-0", k=5))} == {"3"}
 
 
+def test_embeddings_tell_held_out_companions_from_random_tags(spark, medium_dir):
+    training = read_table(spark, medium_dir, "question_tags").where("id % 5 != 0")
+    learned = rows_of(embeddings.tag_embeddings(CoUse(training)))
+    vectors = {tag: np.array(vector) for tag, _, vector in learned}
+    held_out = pair_counts(duck(medium_dir, "SELECT id, tag FROM question_tags WHERE id % 5 = 0"))
+    pairs = [pair for pair in sorted(held_out.elements()) if vectors.keys() >= set(pair)]
+    ones, others = (np.array([vectors[tag] for tag in side]) for side in zip(*pairs))
+    strangers = np.random.default_rng(1).permutation(others)
+    assert ((ones * others).sum(axis=1) > (ones * strangers).sum(axis=1)).mean() > 0.75
+
+
 @pytest.mark.parametrize("job", [jobs.tag_topic_communities, jobs.tag_embeddings])
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_tag_gets_one_row(spark, request, job, folder):

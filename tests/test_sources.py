@@ -8,7 +8,7 @@ from askmart.model.star import dim_tag
 from askmart.schemas import LANDED_SCHEMAS, QUESTION, QUESTION_TAG
 from askmart.session import small_frame
 from askmart.sources.archives import read_archives
-from askmart.sources.delivery import open_delivery
+from askmart.sources.delivery import from_archives, open_delivery
 from askmart.sources.tables import read_table
 from tests import brute_force
 from tests.awkward import downloads_with_verdicts
@@ -35,6 +35,15 @@ def test_block_boundaries_change_nothing(spark, awkward_dir):
     assert_rows(rows, brute_force.read_archives(awkward_dir, "tag_archives", QUESTION_TAG))
 
 
+def test_a_row_cap_reads_no_further_than_it_must(spark):
+    # The last line is corrupted on purpose for the test.
+    bodies = [("b.zip", zipped("Id,Tag\n2,b\n3,c\nbroken")), ("a.zip", zipped("Id,Tag\n1,a"))]
+    landed = small_frame(spark, bodies, LANDED_SCHEMAS["tag_archives"])
+    capped = from_archives(landed, QUESTION_TAG).capped(2)
+    assert_rows(capped.rows.select("id", "tag"), [(1, "a"), (2, "b")])
+    assert capped.count_source() == 2
+
+
 # These bodies are corrupted on purpose for the test.
 @pytest.mark.parametrize(
     "payload",
