@@ -19,7 +19,8 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def questions_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count questions per tag, from the bridge, the question fact and the tag dimension."""
-    return star_reports.questions_per_tag(star.build_star(*current_extract(spark, data_dir)))
+    tables = star.naturally_keyed_star(*current_extract(spark, data_dir))
+    return star_reports.questions_per_tag(tables)
 
 
 def sql_over_star_views(

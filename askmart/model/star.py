@@ -57,6 +57,20 @@ def build_star(questions: DataFrame, tag_rows: DataFrame) -> Star:
     )
 
 
+def naturally_keyed_star(questions: DataFrame, tag_rows: DataFrame) -> Star:
+    """A star whose ``tag_id`` is the tag itself, for a report that never shows the keys.
+
+    It saves numbering the tags and looking their numbers up.
+    """
+    bridge = fingerprinted(tag_rows, QUESTION_TAG)
+    return Star(
+        dim_date(questions),
+        tag_rows.select("tag").distinct().selectExpr("tag AS tag_id", "tag"),
+        fact_question(fingerprinted(questions, QUESTION)),
+        bridge.selectExpr("id AS question_id", "hash_key", "tag AS tag_id"),
+    )
+
+
 def fingerprinted(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Add ``hash_key``, which covers the source values but not a row's position."""
     return rows.withColumn("hash_key", fingerprint(dataset.columns))

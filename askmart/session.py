@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording each expression's Python call site would triple the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many similar queries, which can then share their generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

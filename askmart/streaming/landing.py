@@ -13,7 +13,7 @@ from askmart.schemas import LANDED_SCHEMAS, PUBLISHED_SCHEMAS, Dataset
 from askmart.session import concurrently, small_frame
 from askmart.sources.archives import read_archives
 from askmart.storage.files import Folder
-from askmart.streaming.runner import start_stream
+from askmart.streaming.runner import require_checkpoint, start_stream
 
 # Each destination, and whether it takes the changes that missed their daily run.
 _DESTINATIONS = {"on_time": False, "late": True}
@@ -51,26 +51,18 @@ def start_feed_landing(
 ) -> StreamingQuery:
     """Write each change once, by day, to the ``on_time`` or the ``late`` table.
 
-    All deliveries of a change belong to the same folder, so a batch only has to be compared with
-    the folders of its own days. That needs no stream state, and makes a replayed batch harmless.
+    All deliveries of a change belong to the same day, so a batch only has to be compared with the
+    folders of its own days, and the stream needs no state. Within a day each batch overwrites a
+    subfolder of its own. An append would also publish what the tasks of a killed run left behind.
     """
-    spark = feed.sparkSession
+    if any(map(Folder(feed.sparkSession, location).has, _DESTINATIONS)):
+        require_checkpoint(feed.sparkSession, location)
 
-    def land(batch: DataFrame, destination: str) -> None:
-        is_late = missed_daily_run("changed_at", "arrived_at")
-        changes = batch.where(is_late == _DESTINATIONS[destination])
-        changes = changes.withColumn("change_date", utc_date("changed_at"))
-        days = [day for (day,) in changes.select("change_date").distinct().collect()]
-        landed = _read_destination(spark, location, destination)
-        same_days = landed.where(F.col("change_date").isin(days))
-        fresh = changes.distinct().join(same_days, "change_id", "left_anti")
-        writer = fresh.hint("rebalance", "change_date").write.partitionBy("change_date")
-        writer.parquet(f"{location}/{destination}", mode="append")
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        concurrently(lambda name: _land(batch, batch_id, location, name), _DESTINATIONS)
 
-    def land_batch(batch: DataFrame, _: int) -> None:
-        concurrently(lambda destination: land(batch, destination), _DESTINATIONS)
-
-    return start_stream(spark, feed.writeStream.foreachBatch(land_batch), location, interval)
+    writer = feed.writeStream.foreachBatch(land_batch)
+    return start_stream(feed.sparkSession, writer, location, interval)
 
 
 def read_landed_feed(spark: SparkSession, location: str) -> DataFrame:
@@ -81,8 +73,26 @@ def read_landed_feed(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _land(batch: DataFrame, batch_id: int, location: str, destination: str) -> None:
+    is_late = missed_daily_run("changed_at", "arrived_at")
+    changes = batch.where(is_late == _DESTINATIONS[destination])
+    changes = changes.withColumn("change_date", utc_date("changed_at"))
+    days = [day for (day,) in changes.select("change_date").distinct().collect()]
+    landed = _read_destination(batch.sparkSession, location, destination)
+    earlier = landed.where(F.col("change_date").isin(days) & (F.col("batch_id") != batch_id))
+    (
+        changes.distinct()
+        .join(earlier, "change_id", "left_anti")
+        .withColumn("batch_id", F.lit(batch_id))
+        .hint("rebalance", "change_date")
+        .write.partitionBy("change_date", "batch_id")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(f"{location}/{destination}", mode="overwrite")
+    )
+
+
 def _read_destination(spark: SparkSession, location: str, destination: str) -> DataFrame:
-    schema = f"{LANDED_SCHEMAS['question_feed']}, change_date date"
+    schema = f"{LANDED_SCHEMAS['question_feed']}, change_date date, batch_id bigint"
     if not Folder(spark, location).has(destination):
         return small_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(f"{location}/{destination}")

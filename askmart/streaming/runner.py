@@ -29,6 +29,12 @@ def maintained_tables(spark: SparkSession, location: str) -> TableStore:
     return TableStore(spark, f"{location}/tables")
 
 
+def require_checkpoint(spark: SparkSession, location: str) -> None:
+    """Refuse to continue a stream whose batches would count from 0 again and pass for replays."""
+    if not Folder(spark, location).has("checkpoint"):
+        raise RuntimeError(f"the stream at {location} has tables but has lost its checkpoint")
+
+
 def start_stream(
     spark: SparkSession, writer: DataStreamWriter, location: str, interval: str | None
 ) -> StreamingQuery:
@@ -65,9 +71,8 @@ def maintain_tables(
     if not initial.n_commits:
         create_tables(initial)
         initial.commit(batch_id=-1)
-    elif initial.notes["batch_id"] >= 0 and not Folder(spark, location).has("checkpoint"):
-        # Batches would be numbered from 0 again and be mistaken for replays.
-        raise RuntimeError(f"the stream at {location} has tables but has lost its checkpoint")
+    elif initial.notes["batch_id"] >= 0:
+        require_checkpoint(spark, location)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = maintained_tables(spark, location)

@@ -16,8 +16,6 @@ from tests.support import settings, write_data_folder
 FOR_TINY_TABLES = {
     "spark.buffer.pageSize": "1m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
 }

@@ -116,7 +116,7 @@ def test_warehouse_appends_and_replaces_by_column_name(spark, tmp_path, kind):
     if kind == "catalog":
         warehouse = CatalogWarehouse(spark, str(tmp_path))
     else:
-        warehouse = in_process_warehouse(spark, str(tmp_path / "database"))
+        warehouse = in_process_warehouse(spark, (tmp_path / "database").as_uri())
     rows = list(enumerate([*TAGS, "y" * 50_000]))
     warehouse.load(DIM_TAG, tags_frame(spark, rows), "append")
     warehouse.load(DIM_TAG, tags_frame(spark, rows).select("tag", "tag_id"), "append")

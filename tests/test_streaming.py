@@ -80,6 +80,17 @@ def test_pieces_and_replays_end_in_the_batch_result(
     assert_rows(results[-1], duck(awkward_dir, sql_definitions()[job.__name__]))
 
 
+def test_task_output_of_a_killed_batch_is_not_landed_again(spark, tmp_path):
+    moment = at("2024-01-01")
+    change = (1, moment, moment, 7, moment, None, None, 0, None, None)
+    data_dir = write_data_folder(tmp_path / "in", question_feed=[change])
+    # This is where a task leaves its file if the application dies before the job is committed.
+    task = tmp_path / "out/on_time/_temporary/0/task_202401010000_0001_m_000000"
+    write_table(task / "change_date=2024-01-01/part.parquet", "question_feed", [change])
+    (tmp_path / "out/checkpoint").mkdir()
+    assert streams.stream_feed_to_lake(spark, data_dir, str(tmp_path / "out")).count() == 1
+
+
 def test_archives_are_ingested(spark, data_dir):
     assert_rows(streams.stream_archive_ingest(spark, data_dir), archive_totals(data_dir))
 
