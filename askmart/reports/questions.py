@@ -71,23 +71,11 @@ def calendar_rollup(questions: DataFrame) -> DataFrame:
         F.sum("answer_count").alias("answers"),
         F.sum("score").alias("score"),
     )
-    # An owner has at most one row per calendar month and status here.
-    in_order = Window.partitionBy("owner_user_id").orderBy("month_start", "status")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    has_status = [F.col("status") == name for name in STATUSES]
-    same_status = [
-        F.when(has, F.max(F.when(has, F.col("month_start"))).over(earlier)) for has in has_status
-    ]
     scopes = {True: F.col("last_asked"), False: F.col("last_in_status")}
     starts = {grain: F.trunc("month_start", grain) for grain in ("month", "quarter", "year")}
     is_first = F.expr("owner_user_id IS NOT NULL AND (last_seen IS NULL OR last_seen < start)")
     return (
-        per_owner.withColumns(
-            {
-                "last_asked": F.max("month_start").over(earlier),
-                "last_in_status": F.coalesce(*same_status),
-            }
-        )
+        _with_earlier_months(per_owner)
         .select("*", stacked(scopes, "any_status", "last_seen"))
         .select("*", stacked(starts | {"all": F.lit(None).cast("date")}, "grain", "start"))
         .groupBy(
@@ -151,3 +139,21 @@ def closure_curves(questions: DataFrame) -> DataFrame:
         .withColumn("closed_share", 1 - still_open.over(year.orderBy("age_days")))
         .select("year", "age_days", "n_at_risk", "n_closed", "closed_share")
     )
+
+
+def _with_earlier_months(per_owner: DataFrame) -> DataFrame:
+    """Add the month of the owner's preceding row, and of the preceding one with the same status."""
+    # An owner has at most one row per calendar month and status here.
+    in_order = Window.partitionBy("owner_user_id").orderBy("month_start", "status")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    per_status = []
+    for name in STATUSES:
+        matches = F.col("status") == name
+        latest = F.max(F.when(matches, F.col("month_start"))).over(earlier)
+        per_status.append(F.when(matches, latest))
+    return per_owner.withColumns(
+        {
+            "last_asked": F.max("month_start").over(earlier),
+            "last_in_status": F.coalesce(*per_status),
+        }
+    )
