@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from askmart.catalog import JOB_MODULES, all_jobs, jobs_of
 from askmart.functions.text import PANDAS_NULL_TOKENS
 from askmart.model.star import Star
+from askmart.plans.erasure import OwnerTables
 from askmart.plans.incremental import StarLoad
 from askmart.plans.refresh import Refresh
 from askmart.quality import control_totals, profiles
@@ -22,14 +25,17 @@ from askmart.reports.star_reports import run_sql
 from askmart.schemas import DATASETS, STAR_TABLES
 from askmart.session import build_session
 from askmart.sources.delivery import SOURCE_FORMATS, Delivery, open_delivery
-from askmart.storage.lake import LAKE_FORMATS, Lake
+from askmart.sources.landed_files import EmptyDelivery
+from askmart.storage.lake import LAKE_FORMATS, Lake, NotPublished
 from askmart.storage.store import TableStore
-from askmart.storage.warehouse import LOAD_MODES, Warehouse, open_warehouse
+from askmart.storage.warehouse import LOAD_MODES, LoadRefused, Warehouse, open_warehouse
 from askmart.storage.workspace import output_location
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data check failed."""
+    """Run one command. The exit status is 1 if a check failed or the work was refused."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("askmart").setLevel(logging.INFO)
@@ -38,6 +44,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         print(f"check failed: {failure}", file=sys.stderr)
         return 1
+    except (EmptyDelivery, LoadRefused, NotPublished) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
     if result is not None and arguments.save:
         result.write.parquet(arguments.save)
     elif result is not None:
@@ -61,13 +70,31 @@ def _update(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    tables = arguments.table or STAR_TABLES
-    _warehouse(arguments).load_star(_lake(arguments), arguments.mode, tables)
+    warehouse, tables = _warehouse(arguments), arguments.table
+    if arguments.lake:
+        warehouse.load_star(_lake(arguments), arguments.mode or "replace", tables or STAR_TABLES)
+    elif arguments.columns and len(tables) == 1:
+        mode = arguments.mode or "append"
+        warehouse.load_files(tables[0], arguments.files, arguments.columns, mode)
+    else:
+        raise SystemExit("--files needs --columns and one --table")
+
+
+def _roll_back(arguments: argparse.Namespace) -> None:
+    Lake(build_session(), arguments.lake).roll_back()
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    OwnerTables(spark, arguments.tables).erase(spark.read.parquet(arguments.requests))
 
 
 def _sql(arguments: argparse.Namespace) -> DataFrame:
-    tables = TableStore(build_session(), arguments.store) if arguments.store else _lake(arguments)
-    return run_sql(Star.read(tables.read), arguments.statement, arguments.camel_case)
+    if arguments.store:
+        star = Star.read(TableStore(build_session(), arguments.store).read)
+    else:
+        star = Star.read(_lake(arguments).read_all(STAR_TABLES).get)
+    return run_sql(star, arguments.statement, arguments.camel_case or arguments.dictionary_names)
 
 
 def _profile(arguments: argparse.Namespace) -> DataFrame:
@@ -75,6 +102,11 @@ def _profile(arguments: argparse.Namespace) -> DataFrame:
     return profiles.profile_as_text(profile).orderBy("table_name", "column_name")
 
 
+def _profile_inputs(arguments: argparse.Namespace) -> DataFrame:
+    profile = profiles.delivery_profile(*_deliveries(arguments))
+    return profiles.profile_as_text(profile).orderBy("dataset", "column_name")
+
+
 def _run_job(arguments: argparse.Namespace) -> DataFrame:
     job = all_jobs()[arguments.job]
     if arguments.output is None:
@@ -92,12 +124,22 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _lake(arguments: argparse.Namespace) -> Lake:
-    return Lake(build_session(), arguments.lake, arguments.lake_format)
+    lake = Lake(build_session(), arguments.lake, arguments.lake_format, arguments.dictionary_names)
+    for table, edition in lake.editions().items():
+        if edition.row_cap is not None:
+            log.warning("the lake's %s was built with a row cap of %d", table, edition.row_cap)
+    return lake
 
 
 def _warehouse(arguments: argparse.Namespace) -> Warehouse:
-    spark = build_session()
-    return open_warehouse(spark, arguments.warehouse, arguments.database, arguments.buckets)
+    return open_warehouse(
+        build_session(),
+        arguments.warehouse,
+        arguments.database,
+        arguments.buckets,
+        options=json.loads(arguments.options.read_text()) if arguments.options else None,
+        column_types=dict(arguments.column_type),
+    )
 
 
 def _deliveries(arguments: argparse.Namespace) -> list[Delivery]:
@@ -121,20 +163,34 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_lake_options(command: argparse.ArgumentParser, or_store: bool = False) -> None:
+def _add_lake_options(command: argparse.ArgumentParser, **alternatives: str) -> None:
     location = command.add_mutually_exclusive_group(required=True)
     location.add_argument("--lake", help="location of the published tables")
-    if or_store:
-        location.add_argument("--store", help="location of a star that is kept by update")
+    for name, meaning in alternatives.items():
+        location.add_argument(f"--{name}", help=meaning)
     command.add_argument("--lake-format", choices=LAKE_FORMATS, default="csv")
+    command.add_argument(
+        "--dictionary-names", action="store_true", help="name columns like TagID and AnswerCount"
+    )
 
 
 def _add_warehouse_options(command: argparse.ArgumentParser, required: bool) -> None:
     command.add_argument(
         "--warehouse", required=required, help="a folder for catalog tables, or a jdbc: address"
     )
-    command.add_argument("--database", default="askmart", help="database of the catalog tables")
+    command.add_argument("--database", help="of the catalog tables; default: named by the folder")
     command.add_argument("--buckets", type=int, help="bucket both catalog facts by question")
+    command.add_argument(
+        "--options", type=Path, metavar="FILE", help="JSON of JDBC options, such as the password"
+    )
+    command.add_argument(
+        "--column-type",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("COLUMN", "TYPE"),
+        help="the database's type for a column of a new JDBC table",
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,15 +214,25 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--store", required=True, help="location of the star, new or existing")
     update.set_defaults(command=_update)
 
-    load = commands.add_parser("load", help="load published tables into a warehouse")
-    _add_lake_options(load)
+    load = commands.add_parser("load", help="load published tables or CSV files into a warehouse")
+    _add_lake_options(load, files="location of any CSV files with a header")
     _add_warehouse_options(load, required=True)
-    load.add_argument("--table", action="append", choices=STAR_TABLES, help="default: all four")
-    load.add_argument("--mode", choices=LOAD_MODES, default="replace")
+    load.add_argument("--table", action="append", default=[], help="default: the star's four")
+    load.add_argument("--columns", metavar="DDL", help="of the files, such as 'id bigint, n int'")
+    load.add_argument("--mode", choices=LOAD_MODES, help="default: replace, but append for files")
     load.set_defaults(command=_load)
 
+    roll_back = commands.add_parser("roll-back", help="take back the lake's latest publication")
+    roll_back.add_argument("--lake", required=True, help="location of the published tables")
+    roll_back.set_defaults(command=_roll_back)
+
+    erase = commands.add_parser("erase", help="erase owners from the fact, history and reports")
+    erase.add_argument("--tables", required=True, help="folder of the four stored tables")
+    erase.add_argument("--requests", required=True, help="Parquet table with owner_user_id")
+    erase.set_defaults(command=_erase)
+
     sql = commands.add_parser("sql", parents=[result], help="run Spark SQL on the star")
-    _add_lake_options(sql, or_store=True)
+    _add_lake_options(sql, store="location of a star that is kept by update")
     sql.add_argument("statement")
     sql.add_argument("--camel-case", action="store_true", help="spell columns like AnswerCount")
     sql.set_defaults(command=_sql)
@@ -175,6 +241,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_lake_options(profile)
     profile.set_defaults(command=_profile)
 
+    inputs = commands.add_parser("profile-inputs", parents=[result], help="profile an extract")
+    _add_source_options(inputs)
+    inputs.set_defaults(command=_profile_inputs)
+
     run = commands.add_parser("run", parents=[result], help="run a named job on a data folder")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the landed Parquet tables")

@@ -1,49 +1,43 @@
 """Finding changes, and applying them to stored tables.
 
-The merge jobs store the previous extract first, unless ``output_dir`` holds tables already.
+A job that changes stored tables first creates those that ``output_dir`` does not hold yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from askmart.model import changes, history, star
-from askmart.plans import months
+from askmart.plans import erasure, months
 from askmart.plans.incremental import StarLoad, questions_with_last_action, tag_presence
-from askmart.schemas import FACT_QUESTION, FACT_QUESTION_TAG, QUESTION
+from askmart.reports import owners
+from askmart.schemas import DIM_TAG, FACT_QUESTION, FACT_QUESTION_TAG, QUESTION, STAR_TABLES
+from askmart.session import concurrently
 from askmart.sources.tables import current_extract, previous_extract, read_table, read_tables
 from askmart.storage.files import Folder
 from askmart.storage.parquet_files import replace_parquet
 from askmart.storage.workspace import output_location
+from askmart.streaming import sessions
 
 
 def incremental_star_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored star up to date with the current extract, writing only what changed."""
-    return _load_current(spark, data_dir, output_dir, StarLoad.apply).report()
+    return _load_current(spark, data_dir, output_dir, *STAR_TABLES).report()
 
 
 def merge_fact_question(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert, update and delete stored questions so that they match the current extract."""
-
-    def steps(load: StarLoad, questions: DataFrame, _: DataFrame) -> StarLoad:
-        return load.merge_questions(questions)
-
-    return questions_with_last_action(_load_current(spark, data_dir, output_dir, steps).store)
+    store = _load_current(spark, data_dir, output_dir, FACT_QUESTION).store
+    return questions_with_last_action(store)
 
 
 def extend_dim_tag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the current extract's tags to the stored dimension without changing any key."""
-
-    def steps(load: StarLoad, _: DataFrame, tag_rows: DataFrame) -> StarLoad:
-        return load.extend_tags(tag_rows)
-
-    store = _load_current(spark, data_dir, output_dir, steps).store
+    store = _load_current(spark, data_dir, output_dir, DIM_TAG).store
     return tag_presence(store, read_table(spark, data_dir, "question_tags"))
 
 
@@ -51,11 +45,7 @@ def merge_fact_question_tag(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply retagging to the stored bridge, copy by copy, while tag keys stay as they are."""
-
-    def steps(load: StarLoad, _: DataFrame, tag_rows: DataFrame) -> StarLoad:
-        return load.extend_tags(tag_rows).merge_tag_rows(tag_rows)
-
-    store = _load_current(spark, data_dir, output_dir, steps).store
+    store = _load_current(spark, data_dir, output_dir, FACT_QUESTION_TAG).store
     return store.read(FACT_QUESTION_TAG).drop("hash_key")
 
 
@@ -111,17 +101,32 @@ def daily_status_snapshot(
     return replace_parquet(days, f"{output_location(spark, output_dir)}/dailyStatus")
 
 
+def erase_owners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase the owners who asked for it from the stored fact, history and owner reports."""
+    questions, tag_rows = current_extract(spark, data_dir)
+    feed, requests = read_tables(spark, data_dir, "question_feed", "erasure_requests")
+    builders = {
+        FACT_QUESTION: lambda: star.fact_question(star.fingerprinted(questions, QUESTION)),
+        erasure.QUESTION_HISTORY: lambda: history.question_history(feed),
+        erasure.OWNER_SUMMARY: lambda: owners.activity_summary(questions, tag_rows),
+        erasure.OWNER_SESSIONS: lambda: sessions.owner_sessions(questions),
+    }
+    stored = erasure.OwnerTables(spark, f"{output_location(spark, output_dir)}/owners")
+    absent = [table for table in builders if not stored.has(table)]
+    concurrently(lambda table: stored.create(table, builders[table]()), absent)
+    stored.erase(requests)
+    return stored.rows_per_owner()
+
+
 def _load_current(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    steps: Callable[[StarLoad, DataFrame, DataFrame], StarLoad],
+    spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str
 ) -> StarLoad:
-    """Run and commit the steps for the current extract, after the previous one if need be."""
+    """Commit the current extract to the tables, after the previous one to those that are absent."""
     location = f"{output_location(spark, output_dir)}/star"
     first = StarLoad(spark, location)
-    if first.load_no == 1:
-        steps(first, *previous_extract(spark, data_dir)).commit()
-    load = steps(StarLoad(spark, location), *current_extract(spark, data_dir))
+    absent = [table for table in tables if not first.store.has(table)]
+    if absent:
+        first.apply(*previous_extract(spark, data_dir), tables=absent).commit()
+    load = StarLoad(spark, location).apply(*current_extract(spark, data_dir), tables=tables)
     load.commit()
     return load

@@ -79,7 +79,7 @@ def validate_downloads(
     # Each body is inflated once, and only the rejected ones are copied.
     judged = materialize(judged.withColumn("payload", F.when(is_rejected, F.col("payload"))))
     quarantine = f"{output_location(spark, output_dir)}/download_quarantine"
-    replace_parquet(judged.where(is_rejected).drop("n_rows"), quarantine)
+    replace_parquet(judged.where(is_rejected).drop("n_rows", "rows_digest"), quarantine)
     return judged.select("download_id", "verdict", "n_rows")
 
 

@@ -9,11 +9,21 @@ from askmart.operators.rows import union_all
 from askmart.plans.ingest import check_hashed_csv_copy
 from askmart.quality import audits, profiles, reconciliation
 from askmart.quality.checks import ROW_COUNT_REPORT, UNIQUENESS_REPORT, check_unique, require
-from askmart.schemas import DATASETS, DIM_DATE, DIM_TAG
+from askmart.schemas import (
+    DATASETS,
+    DIM_DATE,
+    DIM_TAG,
+    FACT_QUESTION,
+    FACT_QUESTION_TAG,
+    FOREIGN_STAR,
+    QUESTION,
+    STAR_TABLES,
+)
 from askmart.session import concurrently, small_frame, together
 from askmart.sources.delivery import from_archives
 from askmart.sources.tables import current_extract, previous_extract, read_table, read_tables
-from askmart.storage.workspace import output_location
+from askmart.storage.lake import Lake
+from askmart.storage.workspace import materialize, output_location
 
 
 def check_row_counts(
@@ -42,15 +52,40 @@ def check_unique_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [(*check, check.passed) for check in checks], UNIQUENESS_REPORT)
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fact and bridge rows whose date, tag or question the star doesn't have."""
-    return reconciliation.dangling_references(star.build_star(*current_extract(spark, data_dir)))
+def check_foreign_keys(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Count the rows of a stored star whose date, tag or question that star doesn't have.
+
+    The star is that of the ``lake``, or else the one that another tool published to the folder.
+    """
+    return reconciliation.dangling_references(_stored_star(spark, data_dir, lake))
+
+
+def reconcile_published_star(
+    spark: SparkSession, data_dir: str, lake: str | None = None
+) -> DataFrame:
+    """Compare each table of a stored star with the extract, value by value.
+
+    The star is that of the ``lake``, or else the one that another tool published to the folder.
+    """
+    stored = _stored_star(spark, data_dir, lake)
+    return reconciliation.reconcile_star(stored, *current_extract(spark, data_dir))
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric column of the two inputs and the star, with exact quartiles."""
     inputs = _inputs(spark, data_dir)
-    return profiles.numeric_profile(inputs | star.build_star(*inputs.values()).tables())
+    tables = star.build_star(*inputs.values()).tables()
+    # Exact quartiles take two scans, which should not both look up the tags.
+    tables[FACT_QUESTION_TAG] = materialize(tables[FACT_QUESTION_TAG].drop("hash_key"))
+    copies = {("questions", name): (FACT_QUESTION, name) for name in QUESTION.columns}
+    copies["question_tags", "id"] = (FACT_QUESTION_TAG, "question_id")
+    return profiles.numeric_profile(inputs | tables, copies)
+
+
+def profile_raw_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the numeric columns of the zipped extracts as downloaded, before any load."""
+    archives = read_tables(spark, data_dir, "question_archives", "tag_archives")
+    return profiles.delivery_profile(*map(from_archives, archives, DATASETS))
 
 
 def profile_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +143,9 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in ("questions", "question_tags")}
+
+
+def _stored_star(spark: SparkSession, data_dir: str, lake: str | None) -> star.Star:
+    if lake is None:
+        return star.Star.read(lambda table: read_table(spark, data_dir, FOREIGN_STAR[table]))
+    return star.Star.read(Lake(spark, lake).read_all(STAR_TABLES).get)

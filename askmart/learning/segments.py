@@ -12,12 +12,15 @@ from askmart.session import concurrently
 from askmart.storage.workspace import materialize, materialize_and_count
 
 
-def owner_segments(questions: DataFrame, k: int = 5, restarts: int = 3) -> DataFrame:
+def owner_segments(
+    questions: DataFrame, k: int = 5, restarts: int = 5, max_steps: int = 500
+) -> DataFrame:
     """Each owner's figures and k-means ``segment``, keeping the best of several starts.
 
     An owner's point is the logarithm of their number of questions and three outcome shares, each
     standardised. Most owners share a point with many others, so distinct points are clustered,
-    weighted by their owners.
+    weighted by their owners. Every start runs until its centres stop moving; needing ``max_steps``
+    for that is an error.
     """
     outcomes = {
         "closed_share": F.isnotnull("closed_date"),
@@ -42,10 +45,12 @@ def owner_segments(questions: DataFrame, k: int = 5, restarts: int = 3) -> DataF
         "k": min(k, n_points),
         "weightCol": "count",
         "predictionCol": "segment",
-        "maxIter": 50,
-        # On very few points the parallel start can find fewer than k centres, and then fails.
-        "initMode": "random" if n_points < 10 * k else "k-means||",
+        "maxIter": max_steps,
+        # The parallel start can find fewer than k centres among few points, and then fails.
+        "initMode": "random",
     }
     models = concurrently(lambda seed: KMeans(seed=seed, **settings).fit(points), range(restarts))
+    if any(model.summary.numIter >= max_steps for model in models):
+        raise RuntimeError(f"the segments did not settle within {max_steps} steps")
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(owners.withColumn("features", array_to_vector(point))).drop("features")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -79,8 +80,8 @@ class BytePairTokenizer:
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
         self._forced = np.ones((256, 256), bool)
-        for first, second in {pair for token in spellings.values() for pair in zip(token, token[1:])}:
-            self._forced[first, second] = False
+        for inner_pair in {pair for token in spellings.values() for pair in pairwise(token)}:
+            self._forced[inner_pair] = False
 
         added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._specials = sorted(added.items(), key=lambda special: -len(special[0]))

@@ -23,7 +23,7 @@ from askmart.llm.arrays import sliced, text_function
 from askmart.llm.columns import fields_of, stow, unstow
 from askmart.llm.words import Words
 
-# By kind, the pattern and the least length of its secret, which is its last group or else all of it.
+# By kind, the pattern and the least length of its secret: its last group, or else all of it.
 PATTERNS = {
     "assign": (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -60,12 +60,13 @@ _CANDIDATE = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}"
 _PLAIN_WORD = r"[A-Z]?[a-z]+"
 _REACH_CHARS = 32
 _CONTEXT_CHARS = 512
-_COMPRESSION_LEVEL = 19
+# Higher levels also parse the context anew when a string is appended, which blurs the difference.
+_COMPRESSION_LEVEL = 9
 # What it costs to tell where the parts of a string are, even if all of them are known.
 _FIXED_BYTES = 6
 # With this in front, a frame is worth compressing however little context there is.
-_PREAMBLE = b" " * 64
-_FOUND = "secrets array<struct<kind: string, start: int, end: int, value_start: int>>, hidden string"
+_PREAMBLE = " " * 64
+_FOUND = "secrets array<struct<kind string, start int, end int, value_start int>>, hidden string"
 
 
 class Span(NamedTuple):
@@ -161,7 +162,8 @@ def _novel_spans(
         if is_known[start:end].all():
             continue
         after = surroundings[end : end + _CONTEXT_CHARS]
-        context = _PREAMBLE + (after + surroundings[max(start - _CONTEXT_CHARS, 0) : start]).encode()
+        before = surroundings[max(start - _CONTEXT_CHARS, 0) : start]
+        context = (_PREAMBLE + after + before).encode()
         alone, extended = (compressor.compress(context + tail) for tail in (b"", match[0].encode()))
         if len(extended) - len(alone) >= _FIXED_BYTES + min_bits * (end - start) / 8:
             yield Span(NOVEL, start, end, start)

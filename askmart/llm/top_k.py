@@ -74,7 +74,8 @@ def top_k_by_inner_product(
     if min(k, n_lists) < 1:
         raise ValueError("k and the number of lists must be at least 1")
     queries = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
-    queries, n_blocks = _stored(queries.withColumn("query_hash", F.xxhash64("vector")), block_values)
+    queries = queries.withColumn("query_hash", F.xxhash64("vector"))
+    queries, n_blocks = _stored(queries, block_values)
     candidates, n_shards = _stored(candidates.select("vec_id", "vector"), block_values)
     n_shards = max(n_shards, task_count(candidates.sparkSession) // n_blocks)
     search = partial(_search, candidates, n_blocks, n_shards, k, n_lists)

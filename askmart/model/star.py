@@ -36,15 +36,6 @@ class Star(NamedTuple):
         """The tables under their published names."""
         return dict(zip(STAR_TABLES, self))
 
-    def as_extract(self) -> list[DataFrame]:
-        """The questions and the tag rows that the star stands for, without their file order."""
-        times = {name: F.col(f"{name}time") for name in DATE_ROLES.values()}
-        tag_rows = join_dimension(self.fact_question_tag, self.dim_tag, "tag_id", "inner")
-        return [
-            self.fact_question.withColumns(times).select(QUESTION.columns),
-            tag_rows.select(F.col("question_id").alias("id"), "tag"),
-        ]
-
 
 def build_star(questions: DataFrame, tag_rows: DataFrame) -> Star:
     """The star of a full extract."""
@@ -57,25 +48,17 @@ def build_star(questions: DataFrame, tag_rows: DataFrame) -> Star:
     )
 
 
-def naturally_keyed_star(questions: DataFrame, tag_rows: DataFrame) -> Star:
-    """A star whose ``tag_id`` is the tag itself, for a report that never shows the keys.
-
-    It saves numbering the tags and looking their numbers up.
-    """
-    bridge = fingerprinted(tag_rows, QUESTION_TAG)
-    return Star(
-        dim_date(questions),
-        tag_rows.select("tag").distinct().selectExpr("tag AS tag_id", "tag"),
-        fact_question(fingerprinted(questions, QUESTION)),
-        bridge.selectExpr("id AS question_id", "hash_key", "tag AS tag_id"),
-    )
-
-
 def fingerprinted(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Add ``hash_key``, which covers the source values but not a row's position."""
     return rows.withColumn("hash_key", fingerprint(dataset.columns))
 
 
+def refingerprinted(fact: DataFrame) -> DataFrame:
+    """Rows of the question fact with the ``hash_key`` of the values that they hold now."""
+    sources = [f"{name}time" if name in DATE_ROLES.values() else name for name in QUESTION.columns]
+    return fact.withColumn("hash_key", fingerprint(sources))
+
+
 def dim_date(questions: DataFrame) -> DataFrame:
     """One row for each UTC date on which a question was created, closed or deleted."""
     dates = F.explode(F.array(*map(utc_date, DATE_ROLES.values())))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from askmart.operators.joins import broadcast_if_small
 from askmart.operators.skew import find_hot_keys
 
 
@@ -23,7 +24,7 @@ def tagged_questions(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
     return (
         _without_repeats(ordinary_rows)
         .join(ordinary_questions, "id")
-        .unionByName(hot_id_rows.distinct().join(F.broadcast(hot_questions), "id"))
+        .unionByName(hot_id_rows.distinct().join(broadcast_if_small(hot_questions), "id"))
     )
 
 

@@ -1,24 +1,19 @@
 """Weighted PageRank of the tags.
 
 The iteration solves for each tag's ``offer``: its rank per unit of link weight, which is what it
-sends along a link. A crowded question's links are never listed. It pools the offers of all its
-tags and hands the sum to each of them, and a loop of negative weight takes a tag's own back out.
+sends along a link.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmart.network.couse import CoUse, as_edges, tag_node
-from askmart.operators.graphs import message_passing, reversed_edges
-from askmart.operators.joins import lookup
-from askmart.operators.rows import union_all
-from askmart.storage.workspace import materialize, materialize_and_count, materialize_and_measure
+from askmart.network.couse import CoUse, tag_node
+from askmart.network.diffusion import TagGraph
+from askmart.storage.workspace import materialize_and_count
 
 # This many steps run as one query before the offers are stored and tested.
 _STEPS_PER_CHECKPOINT = 3
@@ -31,59 +26,27 @@ def pagerank(
 
     Iteration ends when every value is within about the relative ``tolerance`` of the solution.
     """
-    pairs = materialize(co_use.ordinary_pairs())
-    links, spokes = as_edges(pairs), co_use.spokes()
-    loops, n_nodes, total_strength = materialize_and_measure(
-        _loops(links, spokes), F.count("*"), F.sum("strength")
-    )
+    graph = TagGraph(co_use)
     # Ranks in proportion to strength are the solution without damping, and a close start.
-    start = F.lit(1 / (total_strength or 1))
-    state = loops.select("node", start.alias("offer"), start.alias("earlier"))
-    next_state = _next_state(damping, n_nodes or 1, tolerance)
-    with (
-        _pooling(spokes, state) as with_pools,
-        message_passing(union_all([links, spokes, loops]), with_pools(state)) as send,
-    ):
+    start = F.lit(1 / (graph.total_strength or 1))
+    state = graph.loops.select("node", start.alias("offer"), start.alias("earlier"))
+    next_state = _next_state(damping, graph.n_nodes or 1, tolerance)
+    with graph.sending(state) as send:
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
             for _ in range(_STEPS_PER_CHECKPOINT):
-                state = send(with_pools(state)).groupBy("node").agg(*next_state)
+                state = send(state).groupBy("node").agg(*next_state)
             state, n_unsettled = materialize_and_count(state, F.col("unsettled"))
             if not n_unsettled:
                 break
         else:
             raise RuntimeError(f"PageRank did not settle within {max_steps} steps")
     return (
-        co_use.neighbour_counts(pairs)
-        .join(state.join(loops, "node"), tag_node("tag") == F.col("node"))
+        co_use.neighbour_counts(graph.pairs)
+        .join(state.join(graph.loops, "node"), tag_node("tag") == F.col("node"))
         .selectExpr("tag", "n_neighbours", "offer * strength AS centrality")
     )
 
 
-def _loops(links: DataFrame, spokes: DataFrame) -> DataFrame:
-    """An edge from each linked tag to itself, which also holds the tag's total link weight."""
-    companions = spokes.groupBy("source").agg((F.count("*") - 1).alias("weight"))
-    on_crowded = lookup(spokes.selectExpr("source", "node", "1 AS own"), companions, ["source"])
-    return (
-        union_all([links, on_crowded])
-        .groupBy("node")
-        .agg((-F.count("own")).alias("weight"), F.sum("weight").alias("strength"))
-        .where(F.col("strength") > 0)
-        .withColumn("source", F.col("node"))
-    )
-
-
-@contextmanager
-def _pooling(spokes: DataFrame, tags: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that adds to the tags' state each crowded question's summed offers."""
-    if spokes.isEmpty():
-        yield lambda state: state
-        return
-    inward = union_all([reversed_edges(spokes), tags.selectExpr("node AS source", "node")])
-    sums = [F.sum(name).alias(name) for name in ("offer", "earlier")]
-    with message_passing(inward, tags) as send:
-        yield lambda state: send(state).groupBy("node").agg(*sums)
-
-
 def _next_state(damping: float, n_nodes: int, tolerance: float) -> list[Column]:
     """Aggregates over what a node receives, for one step of the power iteration with momentum.
 

@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmart.functions.hashing import one_in
-from askmart.network.couse import CoUse, tag_node
+from askmart.functions.hashing import one_in, set_digest
+from askmart.network.couse import CoUse, meetings, tag_node
+from askmart.network.diffusion import TagGraph
 from askmart.operators.graphs import message_passing
 from askmart.operators.joins import lookup
-from askmart.storage.workspace import materialize, materialize_and_count, materialize_and_measure
+from askmart.operators.ranking import top_per_group
+from askmart.operators.rows import union_all
+from askmart.storage.workspace import materialize, materialize_and_measure
 
+_OPTION = ["node", "degree", "community", "volume"]
+# Simultaneous moves can undo each other, so a level ends after this many sweeps without a gain.
+_PATIENCE = 3
 
-def topic_communities(co_use: CoUse, sweeps: Sequence[int] = (6, 3)) -> DataFrame:
+
+def topic_communities(co_use: CoUse, tolerance: float = 1e-3, max_steps: int = 100) -> DataFrame:
     """Assign every tag to one ``topic``, which is named after its most used tag.
 
     This is a parallel form of the Louvain method (Blondel et al., 2008). Nodes move to the
     neighbouring community that raises modularity most; then communities become the nodes of the
-    next level. ``sweeps`` gives the most sweeps per level. A tag without links is its own topic.
+    next level. Sweeps and levels end when they can't raise modularity by the ``tolerance``, and
+    needing ``max_steps`` of either is an error. A tag without links is its own topic.
     """
-    edges = co_use.edges()
+    graph = TagGraph(co_use)
     members = co_use.tags.withColumn("node", tag_node("tag"))
-    for n_sweeps in sweeps:
-        edges = materialize(edges)
-        found = _move_nodes(edges, n_sweeps)
+    links, degrees = graph.links, graph.loops.selectExpr("node", "strength AS degree")
+    spokes = graph.spokes.withColumnRenamed("source", "id") if graph.has_crowds else None
+    for _ in range(max_steps):
+        found = _move_nodes(links, spokes, degrees, graph.total_strength or 1, tolerance, max_steps)
+        if found is None:
+            break
         members = _relabel(members, "node", found)
-        edges = _relabel(_relabel(edges, "source", found), "node", found)
-        edges = edges.groupBy("source", "node").agg(F.sum("weight").alias("weight"))
+        links = _contracted(_relabel(links, "source", found), found, "weight")
+        degrees = _contracted(degrees, found, "degree")
+        spokes = None if spokes is None else _contracted(spokes, found, "weight")
+    else:
+        raise RuntimeError(f"the topics did not settle within {max_steps} levels")
     topics = members.groupBy("node").agg(
         F.min_by("tag", F.struct(-F.col("n_ids"), "tag")).alias("topic"),
         F.count("*").alias("topic_size"),
@@ -42,45 +56,110 @@ def _relabel(rows: DataFrame, column: str, found: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("community", column)).drop("community")
 
 
-def _move_nodes(edges: DataFrame, n_sweeps: int) -> DataFrame:
-    """``(node, community)`` after the sweeps, starting with every node on its own."""
-    degrees, total_degree = materialize_and_measure(
-        edges.groupBy("node").agg(F.sum("weight").alias("degree")), F.sum("degree")
-    )
+def _contracted(rows: DataFrame, found: DataFrame, measure: str) -> DataFrame:
+    """The rows of the next level, in which the nodes of a community are one."""
+    merged = _relabel(rows, "node", found).groupBy(rows.drop(measure).columns)
+    return materialize(merged.agg(F.sum(measure).alias(measure)))
+
+
+def _move_nodes(
+    links: DataFrame,
+    spokes: DataFrame | None,
+    degrees: DataFrame,
+    total_degree: int,
+    tolerance: float,
+    max_sweeps: int,
+) -> DataFrame | None:
+    """The best ``(node, community)`` that sweeps reach, or None if nodes are best left alone."""
     # Links within a node don't affect its choice. A weightless loop offers it its own community.
-    links = lookup(edges.where("source != node"), degrees, ["node"])
+    links = lookup(links.where("source != node"), degrees, ["node"])
     loops = degrees.selectExpr("node AS source", "node", "0 AS weight", "degree")
+    crowds = None if spokes is None else _Crowds(spokes, degrees)
     state = degrees.withColumn("community", F.col("node"))
+    best, best_modularity, last_gain = None, -math.inf, 0
     with message_passing(links.unionByName(loops), state) as send:
-        for sweep in range(n_sweeps):
+        for sweep in range(max_sweeps):
             volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-            offers = send(lookup(state.select("node", "community"), volumes, ["community"]))
-            state, n_restless = materialize_and_count(
-                _choose(offers, total_degree or 1, sweep), F.col("wants_to_move")
+            current = state.select("node", "community")
+            placed = lookup(current, volumes, ["community"])
+            offers = send(placed).withColumn("is_own", F.col("source") == F.col("node"))
+            if crowds:
+                offers = crowds.add_to(offers, placed)
+            # This is the modularity of the current state, but for a constant of the level.
+            state, modularity, on_offer = materialize_and_measure(
+                _choose(offers, total_degree, sweep),
+                F.zeroifnull(F.sum("own_gain")) / total_degree,
+                2 * F.zeroifnull(F.sum("extra_gain")) / total_degree,
             )
-            if not n_restless:
-                break
-    return state.select("node", "community")
+            if modularity > best_modularity + tolerance:
+                last_gain = sweep
+            if round(modularity, 9) > best_modularity:
+                best, best_modularity = current if sweep else None, round(modularity, 9)
+            if on_offer < tolerance or sweep - last_gain >= _PATIENCE:
+                return best
+    raise RuntimeError(f"the topics did not settle within {max_sweeps} sweeps")
 
 
 def _choose(offers: DataFrame, total_degree: int, sweep: int) -> DataFrame:
     """Let all nodes pick the best of their own and their neighbours' communities at once."""
-    options = offers.groupBy("node", "degree", "community", "volume").agg(
-        F.sum("weight").alias("weight"), F.expr("bool_or(source = node) AS is_own")
-    )
-    # Simultaneous moves can undo each other. So at first nodes only join larger ones, and from
-    # then on a changing quarter of them sits still.
-    if sweep == 0:
-        options = options.where("volume > degree OR (volume = degree AND community <= node)")
-    rests = F.lit(sweep > 0) & one_in(4, "node", F.lit(f"sweep {sweep}"))
     gain = F.expr(f"weight - degree / {total_degree} * if(is_own, volume - degree, volume)")
-    choices = options.groupBy("node", "degree").agg(
-        F.max_by("community", F.struct(gain, "is_own", "community")).alias("best"),
-        F.max_by("community", "is_own").alias("own"),
-    )
+    option = F.struct(gain.alias("gain"), "is_own", "community", "volume")
+    choices = _options(offers).groupBy("node", "degree")
+    choices = choices.agg(F.max(option).alias("best"), F.max_by(option, "is_own").alias("own"))
+    # Two nodes must not just swap places. So at first nodes only join larger ones, and from then
+    # on a changing quarter of them sits still.
+    if sweep == 0:
+        rests = F.expr("best.volume < degree OR (best.volume = degree AND best.community > node)")
+    else:
+        rests = one_in(4, "node", F.lit(f"sweep {sweep}"))
     return choices.select(
         "node",
         "degree",
-        F.when(rests, F.col("own")).otherwise(F.col("best")).alias("community"),
-        (F.col("best") != F.col("own")).alias("wants_to_move"),
+        F.when(rests, F.col("own.community")).otherwise(F.col("best.community")).alias("community"),
+        F.col("own.gain").alias("own_gain"),
+        (F.col("best.gain") - F.col("own.gain")).alias("extra_gain"),
     )
+
+
+def _options(offers: DataFrame) -> DataFrame:
+    summed = [F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own")]
+    return offers.groupBy(*_OPTION).agg(*summed)
+
+
+class _Crowds:
+    """What the unlisted links of crowded questions add to the offers of one level.
+
+    The weight between a node and a community is a sum over crowded questions of the tags that each
+    has there. Nodes with equal such counts are of one ``kind``, and communities of one ``sort``.
+    Within a sort, the smallest community is the best for any node without ordinary links to it. So
+    offering the two smallest, of which one is not the node's own, leads to the exact choice.
+    """
+
+    def __init__(self, spokes: DataFrame, degrees: DataFrame):
+        self._spokes = spokes
+        nodes = spokes.groupBy("node").agg(
+            F.xxhash64(set_digest(F.struct("id", "weight"))).alias("kind"),
+            F.sum(F.col("weight") * F.col("weight")).alias("own_weight"),
+        )
+        self._nodes = materialize(nodes.join(degrees, "node"))
+        of_kinds = lookup(spokes, self._nodes, ["node"], "inner").select("id", "kind", "weight")
+        self._kinds = materialize(of_kinds.distinct())
+
+    def add_to(self, offers: DataFrame, placed: DataFrame) -> DataFrame:
+        """The offers to all nodes with their full weights, given where the nodes are ``placed``."""
+        counts = lookup(self._spokes, placed, ["node"], "inner")
+        counts = counts.groupBy("id", "community", "volume").agg(F.sum("weight").alias("n_tags"))
+        counts = materialize(counts)
+        sort = F.xxhash64(set_digest(F.struct("id", "n_tags"))).alias("sort")
+        sorts = materialize(counts.groupBy("community", "volume").agg(sort))
+        of_sorts = lookup(counts, sorts, ["community", "volume"]).select("id", "sort", "n_tags")
+        pulls = meetings(self._kinds, of_sorts.distinct(), "kind").groupBy("kind", "sort")
+        pulls = pulls.agg(F.sum(F.col("weight") * F.col("n_tags")).alias("pull"))
+
+        smallest = top_per_group(sorts, ["sort"], ["volume", F.desc("community")], 2, "place")
+        extra = lookup(self._nodes, lookup(pulls, smallest, ["sort"], "inner"), ["kind"], "inner")
+        extra = extra.selectExpr(*_OPTION, "0 AS weight", "false AS is_own")
+        options = lookup(_options(union_all([offers, extra])), self._nodes, ["node", "degree"])
+        options = lookup(lookup(options, sorts, ["community", "volume"]), pulls, ["kind", "sort"])
+        weight = "weight + zeroifnull(pull - if(is_own, own_weight, 0)) AS weight"
+        return options.selectExpr(*_OPTION, "is_own", weight)

@@ -3,7 +3,8 @@
 An ordinary question has a handful of tags, so listing its pairs costs a bounded amount per row.
 A *crowded* question has too many for that, and its pairs are never listed. Tags that are on
 exactly the same crowded questions are called *twins*. What two tags share on crowded questions
-depends only on their twin groups, so it is counted once per pair of groups. All counts are exact.
+depends only on their twin groups. Groups meet in passing, and only the pairs that the caller needs
+are kept. All counts are exact, so the size from which a question is crowded changes no result.
 """
 
 from __future__ import annotations
@@ -15,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.functions.hashing import set_digest
-from askmart.operators.graphs import reversed_edges
-from askmart.operators.joins import fan_out_join, join_dimension, lookup
+from askmart.operators.joins import fan_out_join, fits_broadcast, join_dimension, lookup
 from askmart.operators.ranking import top_per_group
-from askmart.operators.rows import union_all
+from askmart.operators.rows import spread, union_all
 from askmart.session import small_frame
 from askmart.storage.workspace import materialize, materialize_and_count
 
@@ -38,6 +38,16 @@ def as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.select(*ends, "n_shared").toDF("source", "node", "weight")
 
 
+def meetings(left: DataFrame, right: DataFrame, by: str) -> DataFrame:
+    """Join two lists of what is on each crowded question ``id``, to be summed per left ``by``.
+
+    If the right side can be broadcast, the pairs are summed where they arise and never written.
+    """
+    if fits_broadcast(right):
+        return spread(left, by).join(F.broadcast(right), "id")
+    return fan_out_join(left, right, "id")
+
+
 class CoUse:
     """The distinct non-null tags of every id in ``tag_rows``, orphans included.
 
@@ -47,11 +57,14 @@ class CoUse:
 
     def __init__(self, tag_rows: DataFrame, crowded_above: int = CROWDED_ABOVE):
         rows = tag_rows.where(F.isnotnull("tag")).select("id", "tag")
-        sizes = tag_rows.groupBy("id").count()
-        ids, n_crowded = materialize_and_count(sizes.where(F.col("count") > crowded_above))
+        # Distinct tags are only counted for the few questions that have enough rows.
+        ids, n_crowded = _ids_above(rows, crowded_above)
+        if n_crowded:
+            suspects = materialize(join_dimension(rows, ids, "id", "left_semi").distinct())
+            ids, n_crowded = _ids_above(suspects, crowded_above)
         self.crowded: DataFrame | None = None
         if n_crowded:
-            self.crowded = materialize(join_dimension(rows, ids, "id", "left_semi").distinct())
+            self.crowded = materialize(join_dimension(suspects, ids, "id", "left_semi"))
             rows = join_dimension(rows, ids, "id", "left_anti")
         baskets = rows.groupBy("id").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
         self.baskets = materialize(baskets.drop("id"))
@@ -94,7 +107,7 @@ class CoUse:
         pairs = self.ordinary_pairs()
         if self.crowded is not None:
             offered = self._crowded_pairs(shortlist, stand_ins)
-            pairs = (
+            pairs = materialize(
                 union_all([pairs, offered.where(F.col("tag") != F.col("other"))])
                 .groupBy("tag", "other")
                 .agg(F.max("n_shared").alias("n_shared"))
@@ -107,8 +120,9 @@ class CoUse:
         """``n_neighbours`` of every tag that shares a question with another."""
         counts = ordinary_pairs.select("tag", "other", F.lit(1).alias("n"))
         if self.crowded is not None:
-            sizes = _as_other(self._twins, "twins").groupBy("other_twins").count()
-            reach = lookup(self._overlaps, sizes, ["other_twins"]).groupBy("twins")
+            sized = lookup(self._groups, self._twins.groupBy("twins").count(), ["twins"])
+            met = meetings(self._groups, sized.withColumnRenamed("twins", "other_twins"), "twins")
+            reach = met.select("twins", "other_twins", "count").distinct().groupBy("twins")
             on_crowded = lookup(self._twins, reach.agg((F.sum("count") - 1).alias("n")), ["twins"])
             elsewhere = self._with_overlap(counts).where(F.isnull("n_crowded"))
             counts = union_all([elsewhere, on_crowded])
@@ -122,39 +136,50 @@ class CoUse:
         ends = [F.xxhash64(F.lit("question"), "id"), tag_node("tag")]
         return self.crowded.select(*ends, F.lit(1)).toDF("source", "node", "weight")
 
-    def edges(self) -> DataFrame:
-        """A symmetric graph of the ordinary pairs and the crowded questions' spokes."""
-        spokes = self.spokes()
-        return union_all([as_edges(self.ordinary_pairs()), spokes, reversed_edges(spokes)])
-
     @cached_property
     def _twins(self) -> DataFrame:
-        """Each tag of a crowded question, with its ``twins`` group and its ``n_ids``."""
-        groups = self.crowded.groupBy("tag").agg(F.xxhash64(set_digest("id")).alias("twins"))
+        """Each tag that is on ``n_crowds`` crowded questions, with its ``twins`` and ``n_ids``."""
+        groups = self.crowded.groupBy("tag").agg(
+            F.xxhash64(set_digest("id")).alias("twins"), F.count("*").alias("n_crowds")
+        )
         return materialize(groups.join(self.tags, "tag"))
 
     @cached_property
-    def _overlaps(self) -> DataFrame:
-        """How many crowded questions each two twin groups share; a group is its own partner too."""
-        on = lookup(self.crowded, self._twins, ["tag"]).select("id", "twins").distinct()
-        met = fan_out_join(on, on.withColumnRenamed("twins", "other_twins"), "id")
-        return materialize(met.groupBy("twins", "other_twins").agg(F.count("*").alias("n_crowded")))
+    def _groups(self) -> DataFrame:
+        """The ``twins`` groups on each crowded ``id``."""
+        on = lookup(self.crowded, self._twins, ["tag"])
+        return materialize(on.select("id", "twins").distinct())
 
     def _crowded_pairs(
         self, shortlist: Callable[[DataFrame], DataFrame], stand_ins: int
     ) -> DataFrame:
         members = self._twins.withColumn("alike", F.concat_ws(" ", "twins", "n_ids"))
-        chosen = materialize(top_per_group(members, ["alike"], ["tag"], stand_ins, "place"))
-        partners = fan_out_join(self._overlaps, _as_other(chosen, "twins", "n_ids"), "other_twins")
-        candidates = fan_out_join(partners, chosen.where(F.col("place") == 1), "twins")
-        kept = shortlist(candidates.withColumnRenamed("n_crowded", "n_shared"))
-        pairs = lookup(members, kept.select("alike", "other"), ["alike"], "inner")
+        chosen = top_per_group(members, ["alike"], ["tag"], stand_ins, "place")
+        on = materialize(lookup(self.crowded, chosen, ["tag"], "inner"))
+        firsts = on.where(F.col("place") == 1).select("id", "tag", "n_ids", "alike")
+        met = meetings(firsts, on.selectExpr("id", "tag AS other", "n_ids AS other_n_ids"), "tag")
+        links = met.groupBy(met.drop("id").columns).agg(F.count("*").alias("n_shared"))
+        pairs = lookup(members, shortlist(links).select("alike", "other"), ["alike"], "inner")
         return pairs.select("tag", "other")
 
     def _with_overlap(self, pairs: DataFrame) -> DataFrame:
-        pairs = lookup(pairs, self._twins.select("tag", "twins"), ["tag"])
-        pairs = lookup(pairs, _as_other(self._twins, "twins"), ["other"])
-        return lookup(pairs, self._overlaps, ["twins", "other_twins"])
+        """Add ``n_crowded``, the crowded questions that a pair shares, or null if there is none."""
+        pairs = lookup(pairs, self._twins.select("tag", "twins", "n_crowds"), ["tag"])
+        pairs = lookup(pairs, _as_other(self._twins, "twins", "n_crowds"), ["other"])
+        # The questions of the rarer group are looked up among those of the commoner.
+        ends = {
+            "rarer": F.expr("if(n_crowds < other_n_crowds, twins, other_twins)"),
+            "commoner": F.expr("if(n_crowds < other_n_crowds, other_twins, twins)"),
+        }
+        pairs = pairs.withColumns(ends)
+        needed = pairs.select(*ends).dropna().distinct()
+        on = lookup(needed, self._groups.toDF("id", "rarer"), ["rarer"], "inner")
+        on = lookup(on, self._groups.toDF("id", "commoner"), ["id", "commoner"], "left_semi")
+        return lookup(pairs, on.groupBy(*ends).agg(F.count("*").alias("n_crowded")), list(ends))
+
+
+def _ids_above(rows: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
+    return materialize_and_count(rows.groupBy("id").count().where(F.col("count") > n_rows))
 
 
 def _as_other(tags: DataFrame, *columns: str) -> DataFrame:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import PCA, ElementwiseProduct, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmart.network.couse import CoUse, tag_node
-from askmart.operators.graphs import message_passing
-from askmart.operators.joins import lookup
-from askmart.storage.workspace import materialize, materialize_and_count
+from askmart.network.diffusion import TagGraph
+from askmart.storage.workspace import materialize
 
 
 def tag_embeddings(
-    co_use: CoUse, dimensions: int = 32, iterations: int = 3, smoothing: float = 30.0
+    co_use: CoUse,
+    dimensions: int = 32,
+    smoothing: float = 30.0,
+    tolerance: float = 0.02,
+    max_steps: int = 100,
 ) -> DataFrame:
     """Each tag's ``embedding``: a unit vector, or zeros for a tag that always stands alone.
 
@@ -23,27 +27,43 @@ def tag_embeddings(
     random vectors are multiplied with the normalised co-use matrix until they span its leading
     eigenvectors, and each tag's row of the matrix is projected onto that span. ``smoothing`` is
     added to all degrees so that tiny isolated groups don't claim a dimension each.
+
+    Iteration ends when a step adds less than the share ``tolerance`` to what the span captures of
+    the matrix. Needing ``max_steps`` is an error.
     """
     zeros = F.array_repeat(F.lit(0.0), dimensions)
-    edges = materialize(co_use.edges())
-    degrees, n_nodes = materialize_and_count(
-        edges.groupBy("node").agg((F.sum("weight") + smoothing).alias("degree"))
-    )
-    if not n_nodes:
+    graph = TagGraph(co_use)
+    if not graph.n_nodes:
         return co_use.tags.withColumn("embedding", zeros)
 
     axes = [f"x{axis}" for axis in range(dimensions)]
     noise = [f"xxhash64(node, '{axis}') / pow(2, 63) AS {axis}" for axis in axes]
-    products = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
-    projected = degrees.selectExpr("node", *noise)
-    with message_passing(_normalised(edges, degrees), projected) as send:
-        for _ in range(iterations + 1):
-            basis = projected
-            projected = materialize(send(basis).groupBy("node").agg(*products))
+    scale = f"pow(max(strength) + {smoothing}D, -0.5)"
+    products = [F.expr(f"sum(weight * {axis}) * {scale} AS {axis}") for axis in axes]
+    offers, captured = graph.loops.selectExpr("node", *noise), 0.0
+    with graph.sending(offers) as send:
+        for step in range(max_steps):
+            received = send(offers).groupBy("node")
+            projected = materialize(received.agg(F.expr(f"{scale} AS scale"), *products))
+            variances, directions = np.linalg.eigh(_gram_matrix(projected, axes))
+            # The random start is not orthonormal, so its product measures nothing yet.
+            earlier, captured = captured, variances.sum() if step else 0.0
+            if step and captured - earlier <= tolerance * captured:
+                break
+            # A network with fewer tags than dimensions leaves some directions empty.
+            filled = variances > 1e-12 * variances.max()
+            whitening = directions[:, filled] * variances[filled] ** -0.5 @ directions[:, filled].T
+            offers = _scaled_product(projected, axes, whitening)
+        else:
+            raise RuntimeError(f"the embeddings did not settle within {max_steps} steps")
+
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
+    vectors = projected.selectExpr("node", f"array({', '.join(axes)}) AS vector", length)
+    unit = F.expr("transform(vector, x -> x / length)")
     return (
         co_use.tags.withColumn("node", tag_node("tag"))
-        .join(_whitened(projected, basis, axes), "node", "left")
-        .select("tag", "n_ids", F.coalesce("embedding", zeros).alias("embedding"))
+        .join(vectors.where("length > 0"), "node", "left")
+        .select("tag", "n_ids", F.coalesce(unit, zeros).alias("embedding"))
     )
 
 
@@ -58,22 +78,27 @@ def nearest_tags(embeddings: DataFrame, tag: str, k: int = 10) -> DataFrame:
     return others.orderBy(F.desc("similarity"), "tag").limit(k)
 
 
-def _normalised(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    edges = lookup(edges, degrees.toDF("source", "source_degree"), ["source"])
-    weight = F.col("weight") / F.sqrt(F.col("source_degree") * F.col("degree"))
-    return lookup(edges, degrees, ["node"]).select("source", "node", weight.alias("weight"))
-
-
-def _whitened(projected: DataFrame, basis: DataFrame, axes: list[str]) -> DataFrame:
-    """Unit vectors of ``projected``, with all directions that ``basis`` spans weighed alike."""
-    vector = array_to_vector(F.array(*axes)).alias("vector")
-    rotation = PCA(k=len(axes), inputCol="vector", outputCol="rotated").fit(basis.select(vector))
-    # A network with fewer tags than dimensions leaves some directions empty.
-    scales = [share**-0.5 if share > 1e-12 else 0.0 for share in rotation.explainedVariance]
-    steps = [
-        rotation,
-        ElementwiseProduct(scalingVec=scales, inputCol="rotated", outputCol="scaled"),
-        Normalizer(inputCol="scaled", outputCol="unit"),
-    ]
-    units = PipelineModel(steps).transform(projected.select("node", vector))
-    return units.select("node", vector_to_array(F.col("unit")).alias("embedding"))
+def _gram_matrix(rows: DataFrame, axes: list[str]) -> np.ndarray:
+    """The inner products of the columns ``axes`` with each other."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = np.array([column.to_numpy() for column in batch.columns])
+            cells = (columns @ columns.T).ravel()
+            yield pa.record_batch({"cell": np.arange(len(cells)), "product": cells})
+
+    parts = rows.select(axes).mapInArrow(products, "cell bigint, product double")
+    totals = sorted(parts.groupBy("cell").sum("product").collect())
+    return np.array([total for _, total in totals]).reshape(len(axes), -1)
+
+
+def _scaled_product(rows: DataFrame, axes: list[str], matrix: np.ndarray) -> DataFrame:
+    """Each node's vector times the matrix, and times the node's ``scale``."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = matrix.T @ np.array([batch[axis].to_numpy() for axis in axes])
+            scaled = columns * batch["scale"].to_numpy()
+            yield pa.record_batch([batch["node"], *scaled], ["node", *axes])
+
+    return rows.mapInArrow(multiply, rows.select("node", *axes).schema)

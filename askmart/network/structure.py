@@ -39,6 +39,8 @@ def tag_families(co_use: CoUse, min_shared: int = 2, one_in: int = 20) -> DataFr
     shared = F.col("n_shared")
     either = F.col("n_ids") + F.col("other_n_ids") - shared
     is_strong = (shared >= min_shared) & (shared * one_in >= either)
+    # This follows from the test, but Spark can apply it before any shared ids are counted.
+    is_strong &= F.least("n_ids", "other_n_ids") * one_in >= F.greatest("n_ids", "other_n_ids")
     # Equally used twins pass the test together, so linking to the first connects them all.
     strong = co_use.links(lambda links: links.where(is_strong)).where(is_strong)
     components = connected_components(strong.select("tag", "other")).toDF("tag", "family")

@@ -27,6 +27,7 @@ from askmart.storage.store import DELETED, TableStore
 from askmart.storage.workspace import materialize
 
 _BRIDGE_ROW = ["question_id", "hash_key", "tag_id"]
+_LAST_LOAD = "last_load_of_{}"
 _REPORT = "table_name string, n_inserted bigint, n_updated bigint, n_deleted bigint, n_rows bigint"
 
 
@@ -43,30 +44,43 @@ class StarLoad:
 
     Each step writes its changes and checks the table as it would then be. Readers see nothing
     until ``commit``, and then everything, so a load that stopped can simply be run again. Every
-    row carries the ``load_no`` that wrote it.
+    row carries the ``load_no`` that wrote it; each table counts the loads that changed it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = TableStore(spark, location)
-        self.load_no = self.store.n_commits + 1
+        self._load_nos = {table: _last_load_no(self.store, table) + 1 for table in STAR_TABLES}
         self.changes: dict[str, TableChange] = {}
         self._n_rows: dict[str, int] = {}
 
     def apply(
-        self, questions: DataFrame, tag_rows: DataFrame, order: Sequence[str] = star.FILE_ORDER
+        self,
+        questions: DataFrame,
+        tag_rows: DataFrame,
+        order: Sequence[str] = star.FILE_ORDER,
+        tables: Sequence[str] = STAR_TABLES,
     ) -> StarLoad:
-        """Extend both dimensions and merge both facts."""
-        together(
-            lambda: self.extend_dates(questions),
-            lambda: self.merge_questions(questions),
-            lambda: self.extend_tags(tag_rows, order).merge_tag_rows(tag_rows),
-        )
+        """Extend or merge the ``tables``. The bridge always brings the tag dimension along."""
+        steps = {
+            DIM_DATE: lambda: self.extend_dates(questions),
+            DIM_TAG: lambda: self.extend_tags(tag_rows, order),
+            FACT_QUESTION: lambda: self.merge_questions(questions),
+            FACT_QUESTION_TAG: lambda: self.extend_tags(tag_rows, order).merge_tag_rows(tag_rows),
+        }
+        if FACT_QUESTION_TAG in tables:
+            del steps[DIM_TAG]
+        together(*[step for table, step in steps.items() if table in tables])
         return self
 
     def commit(self) -> TableStore:
-        """Show the load to readers. A later load that changed nothing leaves no trace."""
-        if self.load_no == 1 or any(any(change) for change in self.changes.values()):
-            self.store.commit()
+        """Show the load to readers. It leaves no trace in an existing table that is unchanged."""
+        numbers = {
+            _LAST_LOAD.format(table): self._load_nos[table]
+            for table, change in self.changes.items()
+            if any(change) or self._load_nos[table] == 1
+        }
+        if numbers:
+            self.store.commit(**numbers)
         return self.store
 
     def report(self) -> DataFrame:
@@ -93,7 +107,7 @@ class StarLoad:
     def merge_questions(self, questions: DataFrame) -> StarLoad:
         """Insert new questions, update those whose fingerprint differs, delete vanished ones."""
         fact = star.fact_question(star.fingerprinted(questions, QUESTION))
-        fact = fact.withColumns({"load_no": F.lit(self.load_no), "action": F.lit("inserted")})
+        fact = self._numbered(FACT_QUESTION, fact).withColumn("action", F.lit("inserted"))
         if self.store.has(FACT_QUESTION):
             change = self._merge_fact(fact)
         else:
@@ -107,13 +121,15 @@ class StarLoad:
         if self.store.has(FACT_QUESTION_TAG):
             change = self._merge_bridge(bridge)
         else:
-            first_load = bridge.withColumn("load_no", F.lit(self.load_no))
+            first_load = self._numbered(FACT_QUESTION_TAG, bridge)
             change = TableChange(self.store.replace(FACT_QUESTION_TAG, first_load))
         return self._merged(FACT_QUESTION_TAG, change, tag_rows)
 
+    def _numbered(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("load_no", F.lit(self._load_nos[table]))
+
     def _extend(self, table: str, members: DataFrame, keys: list[str]) -> StarLoad:
-        members = members.withColumn("load_no", F.lit(self.load_no))
-        self.changes[table] = TableChange(self.store.append(table, members))
+        self.changes[table] = TableChange(self.store.append(table, self._numbered(table, members)))
         extended = self.store.read(table)
         checks = require(concurrently(lambda key: check_unique(table, extended, key), keys))
         self._n_rows[table] = checks[0].n_rows
@@ -164,9 +180,8 @@ class StarLoad:
             .count()
             .select(*_BRIDGE_ROW, "load_no", (F.col("count") - surplus).alias("copies"))
         )
-        added = recounted.select(
-            *_BRIDGE_ROW, F.lit(self.load_no).alias("load_no"), gain.alias("copies")
-        )
+        added = recounted.select(*_BRIDGE_ROW, gain.alias("copies"))
+        added = self._numbered(FACT_QUESTION_TAG, added)
         self.store.delete(FACT_QUESTION_TAG, shrunk.select(*_BRIDGE_ROW))
         self.store.append(FACT_QUESTION_TAG, repeat_rows(union_all([kept, added]), "copies"))
         return TableChange(n_inserted, 0, n_deleted)
@@ -174,7 +189,8 @@ class StarLoad:
 
 def questions_with_last_action(store: TableStore) -> DataFrame:
     """The stored question fact, with what the latest merge did to each row as ``last_action``."""
-    last_action = F.when(_by_latest_merge(store), F.col("action")).otherwise("unchanged")
+    is_latest = _by_latest_merge(store, FACT_QUESTION)
+    last_action = F.when(is_latest, F.col("action")).otherwise("unchanged")
     fact = store.read(FACT_QUESTION).withColumn("last_action", last_action)
     return fact.drop("load_no", "action")
 
@@ -182,11 +198,15 @@ def questions_with_last_action(store: TableStore) -> DataFrame:
 def tag_presence(store: TableStore, tag_rows: DataFrame) -> DataFrame:
     """Mark each stored tag as new, kept or retired by the latest merge, of ``tag_rows``."""
     in_use = tag_rows.select("tag").distinct().withColumn("in_use", F.lit(True))
-    presence = F.when(_by_latest_merge(store), "new").when(F.col("in_use"), "kept")
+    presence = F.when(_by_latest_merge(store, DIM_TAG), "new").when(F.col("in_use"), "kept")
     marked = lookup(store.read(DIM_TAG), in_use, ["tag"])
     return marked.select("tag_id", "tag", presence.otherwise("retired").alias("presence"))
 
 
-def _by_latest_merge(store: TableStore) -> Column:
-    """Whether a row was written by the latest load, unless that was the initial one."""
-    return (F.col("load_no") == store.n_commits) & (F.col("load_no") > 1)
+def _by_latest_merge(store: TableStore, table: str) -> Column:
+    """Whether a row was written by its table's latest load, unless that was the initial one."""
+    return (F.col("load_no") == _last_load_no(store, table)) & (F.col("load_no") > 1)
+
+
+def _last_load_no(store: TableStore, table: str) -> int:
+    return store.notes.get(_LAST_LOAD.format(table), store.n_commits) if store.has(table) else 0

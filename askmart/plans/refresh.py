@@ -34,7 +34,7 @@ class Refresh:
     """One attempt at a full refresh, with its tables staged under ``staging``.
 
     Nothing reaches the lake until all six tables are staged and all checks have passed. Another
-    attempt with the same staging location and input files skips the tables that are finished.
+    attempt with the same staging location, input files and parse options skips finished tables.
     ``row_cap`` keeps only that many leading rows of each input. ``stop_before`` names a table at
     which the attempt ends, for running a refresh in parts or rehearsing a restart.
     """
@@ -51,7 +51,8 @@ class Refresh:
         self._tags = tags
         self._row_cap = row_cap
         self._stop_before = stop_before
-        inputs = f"{input_signature(questions.landed, tags.landed)}, row cap {row_cap}"
+        parsing = [(delivery.reader, delivery.dataset) for delivery in (questions, tags)]
+        inputs = f"{input_signature(questions.landed, tags.landed)}, row cap {row_cap}, {parsing}"
         self.stages = Stages(questions.rows.sparkSession, staging, inputs)
         self.tables: dict[str, DataFrame] = {}
         self.row_counts: list[RowCountCheck] = []
@@ -60,7 +61,7 @@ class Refresh:
         """Build and check the tables, publish them, and replace the warehouse's rows."""
         tables = self.build()
         log.info("all checks passed; publishing")
-        lake.publish(tables)
+        lake.publish(tables, self._row_cap)
         if warehouse is not None:
             log.info("loading the warehouse")
             warehouse.load_star(lake, "replace")
@@ -83,14 +84,21 @@ class Refresh:
             delivery = delivery.capped(self._row_cap)
         dataset = delivery.dataset
 
-        def count_source() -> int:
-            return self.stages.figure(f"{dataset.name}_source_rows", delivery.count_source)
+        def source_rows(count: Callable[[], int] = delivery.count_source) -> int:
+            return self.stages.figure(f"{dataset.name}_source_rows", count)
 
         def store_and_count() -> int:
             hashed = star.fingerprinted(delivery.rows, dataset)
             return self._stage(dataset.hashed_table, lambda: hashed).count()
 
-        return RowCountCheck(dataset.name, *together(count_source, store_and_count))
+        if delivery.lines_read is None:
+            return RowCountCheck(dataset.name, *together(source_rows, store_and_count))
+        # The lines were counted on their way to the parser. The source is read a second time only
+        # if that count disagrees, which a retried task can cause.
+        n_stored = store_and_count()
+        agrees = 0 < n_stored == delivery.lines_read()
+        n_source = source_rows(delivery.lines_read if agrees else delivery.count_source)
+        return RowCountCheck(dataset.name, n_source, n_stored)
 
     def _stage_dates(self) -> None:
         dates = self._stage(DIM_DATE, lambda: star.dim_date(self.tables[QUESTIONS_HASH]))
@@ -110,18 +118,21 @@ class Refresh:
 
 def publish_unchecked(questions: Delivery, tags: Delivery, lake: Lake) -> None:
     """Publish all six tables directly, without staging or checks, for exploratory work."""
+    lake.publish(unchecked_tables(questions, tags))
+
+
+def unchecked_tables(questions: Delivery, tags: Delivery) -> dict[str, DataFrame]:
+    """The six tables of an extract by name, neither staged nor checked."""
     question_rows, tag_rows = concurrently(
         lambda delivery: star.fingerprinted(delivery.reusable_rows(), delivery.dataset),
         [questions, tags],
     )
     dimension = star.dim_tag(tag_rows, tags.order)
-    lake.publish(
-        {
-            QUESTIONS_HASH: question_rows,
-            QUESTION_TAGS_HASH: tag_rows,
-            DIM_DATE: star.dim_date(question_rows),
-            DIM_TAG: dimension,
-            FACT_QUESTION: star.fact_question(question_rows),
-            FACT_QUESTION_TAG: star.fact_question_tag(tag_rows, dimension),
-        }
-    )
+    return {
+        QUESTIONS_HASH: question_rows,
+        QUESTION_TAGS_HASH: tag_rows,
+        DIM_DATE: star.dim_date(question_rows),
+        DIM_TAG: dimension,
+        FACT_QUESTION: star.fact_question(question_rows),
+        FACT_QUESTION_TAG: star.fact_question_tag(tag_rows, dimension),
+    }

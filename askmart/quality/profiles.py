@@ -12,13 +12,16 @@ from askmart.functions.text import six_decimals
 from askmart.operators.quantiles import quantile, quantile_histogram, zoomed_histogram
 from askmart.operators.rows import stacked, union_all
 from askmart.operators.running import sum_before, sum_of_key
-from askmart.session import small_frame
+from askmart.session import concurrently, small_frame
+from askmart.sources.delivery import Delivery
+from askmart.storage.workspace import materialize
 
 # Positions and fingerprints describe a load, not the data.
 NOT_PROFILED = ("row_pos", "row_no", "line_pos", "hash_key")
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-_COLUMN = ["table_name", "column_name"]
+# By table and column, the table and column that hold the very same values.
+Copies = Mapping[tuple[str, str], tuple[str, str]]
 
 
 def profiled_columns(table: DataFrame, kind: type[DataType] = DataType) -> list[str]:
@@ -27,9 +30,12 @@ def profiled_columns(table: DataFrame, kind: type[DataType] = DataType) -> list[
     return [field.name for field in fields if field.name not in NOT_PROFILED]
 
 
-def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
-    columns = _NumberedColumns(tables, NumericType)
+def numeric_profile(tables: Mapping[str, DataFrame], copies: Copies | None = None) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
+
+    A column that is among the ``copies`` is not read, and gets the figures of its original.
+    """
+    columns = _NumberedColumns(tables, NumericType, copies)
     values = columns.stack(lambda name, _: F.col(name).cast("double"))
     # Kept within the bin's extremes, the mean of a bin of equal values is exact.
     centre = F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value"))
@@ -57,11 +63,24 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return columns.named(profile, counts=["n_values"])
 
 
+def delivery_profile(*deliveries: Delivery) -> DataFrame:
+    """The numeric profile of files as they were delivered, by ``dataset`` and header name."""
+
+    def numbers(delivery: Delivery) -> DataFrame:
+        fields = delivery.dataset.fields
+        rows = delivery.rows.select([F.col(field.column).alias(field.header) for field in fields])
+        return materialize(rows.select(profiled_columns(rows, NumericType)))
+
+    names = [delivery.dataset.name for delivery in deliveries]
+    profile = numeric_profile(dict(zip(names, concurrently(numbers, deliveries))))
+    return profile.withColumnRenamed("table_name", "dataset")
+
+
 def profile_as_text(profile: DataFrame) -> DataFrame:
     """A numeric profile as it is printed: a whole count, and six decimals elsewhere."""
     statistics = ["mean", "std", "min_value", *QUARTILES, "max_value"]
     return profile.select(
-        *_COLUMN,
+        *profile.columns[:2],
         F.col("n_values").cast("string").alias("count_text"),
         *[six_decimals(name).alias(f"{name.removesuffix('_value')}_text") for name in statistics],
     )
@@ -147,10 +166,12 @@ def distribution_drift(before: DataFrame, after: DataFrame) -> DataFrame:
 class _NumberedColumns:
     """The profiled columns of several tables. A small number stands for each in the shuffles."""
 
-    def __init__(self, tables: Mapping[str, DataFrame], kind: type[DataType]):
-        self._tables = tables
+    def __init__(
+        self, tables: Mapping[str, DataFrame], kind: type[DataType], copies: Copies | None = None
+    ):
+        self._tables, self._copies = tables, copies or {}
         names = [(table, c) for table, rows in tables.items() for c in profiled_columns(rows, kind)]
-        self._columns = [(number, *name) for number, name in enumerate(names)]
+        self._columns = [(names.index(self._copies.get(name, name)), *name) for name in names]
 
     def stack(self, convert: Callable[[str, DataType], Column]) -> DataFrame:
         """A ``(column_no, value)`` row per field, with ``convert(name, type)`` as the value."""
@@ -159,7 +180,7 @@ class _NumberedColumns:
             values = {
                 number: convert(name, rows.schema[name].dataType)
                 for number, owner, name in self._columns
-                if owner == table
+                if owner == table and (table, name) not in self._copies
             }
             if values:
                 parts.append(rows.select(stacked(values, "column_no", "value")))

@@ -1,60 +1,92 @@
-"""Holding a built star against its source and against itself, value by value.
+"""Holding a stored star against its source and against itself, value by value.
 
-Equal row counts don't show that a value survived, nor that a key leads anywhere.
+Equal row counts don't show that a value survived, nor that a key leads anywhere. Nothing is assumed
+about the star: its rows may be lost, repeated or altered, and its keys null or ambiguous.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.functions.hashing import fingerprint
 from askmart.model.changes import differing_counts
-from askmart.model.star import Star
-from askmart.operators.rows import union_all
+from askmart.model.star import Star, dim_date, fact_question, fingerprinted
+from askmart.operators.joins import join_dimension
+from askmart.operators.rows import stacked, union_all
 from askmart.schemas import (
-    DATE_ROLES,
     DIM_DATE,
     DIM_TAG,
     FACT_QUESTION,
     FACT_QUESTION_TAG,
-    Dataset,
+    QUESTION,
+    STAR_TABLES,
 )
+from askmart.session import concurrently, small_frame
+from askmart.storage.workspace import materialize
 
-# Each as the referring table and column, then the table and column referred to.
+# Each as the referring table and column, the table referred to, and whether null is allowed.
 FOREIGN_KEYS = (
-    *[(FACT_QUESTION, column, DIM_DATE, "date") for column in DATE_ROLES.values()],
-    (FACT_QUESTION_TAG, "tag_id", DIM_TAG, "tag_id"),
-    (FACT_QUESTION_TAG, "question_id", FACT_QUESTION, "id"),
+    (FACT_QUESTION, "creation_date", DIM_DATE, False),
+    (FACT_QUESTION, "closed_date", DIM_DATE, True),
+    (FACT_QUESTION, "deletion_date", DIM_DATE, True),
+    (FACT_QUESTION_TAG, "tag_id", DIM_TAG, False),
+    (FACT_QUESTION_TAG, "question_id", FACT_QUESTION, False),
 )
+_PRIMARY_KEYS = {DIM_DATE: "date", DIM_TAG: "tag_id", FACT_QUESTION: "id"}
 
 _CHECKSUM_BUCKETS = 4096
 
 
-def reconcile(dataset: Dataset, source: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row on how many source rows the copy lacks, and how many others it has.
+def reconcile_star(star: Star, questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
+    """``reconcile`` each table of a star with what the extract implies, derived columns included.
+
+    Fingerprints and the values of tag keys are free. A tag or bridge row counts as altered if its
+    key is null, unknown, or shared by different tags.
+    """
+    sound = F.lit(True).alias("has_sound_key")
+    expected = Star(
+        dim_date(questions),
+        tag_rows.select("tag", sound).distinct(),
+        fact_question(fingerprinted(questions, QUESTION)).drop("hash_key"),
+        tag_rows.select(F.col("id").alias("question_id"), "tag", sound),
+    )
+    keys = star.dim_tag.where(F.isnotnull("tag_id")).select("tag_id", "tag").distinct()
+    keys = keys.groupBy("tag_id").agg(F.max("tag").alias("tag"), F.count("*").alias("n_tags"))
+    keys = materialize(keys.where("n_tags = 1").select("tag_id", "tag", sound))
+    found = star._replace(
+        dim_tag=join_dimension(star.dim_tag, keys.drop("tag"), "tag_id"),
+        fact_question_tag=join_dimension(star.fact_question_tag, keys, "tag_id"),
+    )
+    sides = zip(STAR_TABLES, expected, found)
+    return union_all(concurrently(lambda side: reconcile(*side), sides))
+
+
+def reconcile(table: str, expected: DataFrame, found: DataFrame) -> DataFrame:
+    """One row on how many ``expected`` rows were not ``found``, and how many others were.
 
     A row with a wrong value counts as both. Rows are first summed into a fixed number of
     checksums, and only those behind a differing checksum are shuffled and compared.
     """
-    hash_key = fingerprint(dataset.columns)
+    hash_key = fingerprint(expected.columns)
     bucket = F.pmod(hash_key, F.lit(_CHECKSUM_BUCKETS))
     signed = union_all(
         rows.select(bucket, F.lit(sign), F.shiftright(hash_key, 32)).toDF("bucket", "sign", "term")
-        for rows, sign in ((source, 1), (copy, -1))
+        for rows, sign in ((expected, 1), (found, -1))
     )
     checksums = signed.groupBy("bucket").agg(
-        F.expr("count_if(sign = 1) AS n_source_rows"),
+        F.expr("count_if(sign = 1) AS n_expected"),
         # A sum that overflows is null, which sends its rows to the exact comparison too.
         F.expr("sum(sign) != 0 OR NOT try_sum(sign * term) <=> 0 AS differs"),
     )
-    n_source_rows, differing = checksums.selectExpr(
-        "zeroifnull(sum(n_source_rows))", "collect_list(bucket) FILTER (WHERE differs)"
+    n_expected, differing = checksums.selectExpr(
+        "zeroifnull(sum(n_expected))", "collect_list(bucket) FILTER (WHERE differs)"
     ).first()
-    suspects = [rows.where(bucket.isin(differing)) for rows in (source, copy)]
-    totals = differing_counts(*suspects, dataset.columns).agg(
-        F.lit(dataset.name).alias("dataset"),
-        F.lit(n_source_rows).cast("bigint").alias("n_source_rows"),
+    is_suspect = f"_bucket IN ({', '.join(map(str, differing))})" if differing else "false"
+    suspects = [rows.withColumn("_bucket", bucket).where(is_suspect) for rows in (expected, found)]
+    totals = differing_counts(*suspects, expected.columns).agg(
+        F.lit(table).alias("table_name"),
+        F.lit(n_expected).cast("bigint").alias("n_expected"),
         F.expr("zeroifnull(sum(greatest(n_before - n_after, 0))) AS n_missing"),
         F.expr("zeroifnull(sum(greatest(n_after - n_before, 0))) AS n_unexpected"),
     )
@@ -62,20 +94,38 @@ def reconcile(dataset: Dataset, source: DataFrame, copy: DataFrame) -> DataFrame
 
 
 def dangling_references(star: Star) -> DataFrame:
-    """Per foreign key of the star: the rows that use it, and those whose key leads nowhere."""
+    """Per foreign key of the star: the rows that use it, and those whose key leads nowhere.
+
+    A null where a key is required leads nowhere. One scan of a table serves all its foreign keys.
+    """
     tables = star.tables()
 
-    def check(table: str, column: str, target: str, target_column: str) -> DataFrame:
-        used = tables[table].where(F.isnotnull(column)).groupBy(F.col(column).alias("key")).count()
-        known = tables[target].select(F.col(target_column).alias("known")).distinct()
-        dangling = F.when(F.isnull("known"), F.col("count"))
-        return used.join(known, F.col("key") == F.col("known"), "left").agg(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(target).alias("refers_to"),
-            F.zeroifnull(F.sum("count")).alias("n_references"),
-            F.zeroifnull(F.sum(dangling)).alias("n_dangling"),
+    def keys_in(table: str) -> DataFrame:
+        keys = {name: _as_number(name, to) for of, name, to, _ in FOREIGN_KEYS if of == table}
+        return tables[table].select(stacked(keys, "column_name", "key"))
+
+    schema = "table_name string, column_name string, refers_to string, optional boolean"
+    listed = small_frame(star.dim_date.sparkSession, FOREIGN_KEYS, schema)
+    used = union_all(map(keys_in, (FACT_QUESTION, FACT_QUESTION_TAG)))
+    used = used.groupBy("column_name", "key").count().join(F.broadcast(listed), "column_name")
+    known = union_all(
+        tables[table].select(F.lit(table), _as_number(column, table)).toDF("refers_to", "key")
+        for table, column in _PRIMARY_KEYS.items()
+    )
+    dangling = F.when(F.isnull("is_known"), F.col("count"))
+    totals = (
+        used.where(F.isnotnull("key") | ~F.col("optional"))
+        .join(known.distinct().withColumn("is_known", F.lit(True)), ["refers_to", "key"], "left")
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("n_references"),
+            F.sum(dangling).alias("n_dangling"),
             F.count(dangling).alias("n_unknown_keys"),
         )
+    )
+    report = listed.join(totals, "column_name", "left").fillna(0)
+    return report.select(*listed.columns[:3], *totals.columns[1:])
+
 
-    return union_all(check(*foreign_key) for foreign_key in FOREIGN_KEYS)
+def _as_number(column: str, refers_to: str) -> Column:
+    return (F.unix_date(column) if refers_to == DIM_DATE else F.col(column)).cast("bigint")

@@ -95,10 +95,44 @@ PUBLISHED_SCHEMAS = {
     FACT_QUESTION_TAG: "question_id bigint, hash_key bigint, tag_id bigint",
 }
 
+# The tables with text that may hold line breaks.
+FREE_TEXT_TABLES = (QUESTION_TAGS_HASH, DIM_TAG)
+
+# The star's columns in the order and spelling of the data dictionary that warehouse SQL relies on.
+DICTIONARY_NAMES = {
+    DIM_DATE: {
+        name: name.title()
+        for name in ("date", "day", "weekday", "week", "month", "quarter", "year")
+    },
+    DIM_TAG: {"tag_id": "TagID", "tag": "Tag"},
+    FACT_QUESTION: {
+        "id": "ID",
+        "owner_user_id": "OwnerUserID",
+        "score": "Score",
+        "answer_count": "AnswerCount",
+        "status": "Status",
+        "creation_datetime": "CreationDateTime",
+        "creation_date": "CreationDate",
+        "closed_datetime": "ClosedDateTime",
+        "closed_date": "ClosedDate",
+        "deletion_datetime": "DeletionDateTime",
+        "deletion_date": "DeletionDate",
+        "hash_key": "Hash_key",
+    },
+    FACT_QUESTION_TAG: {"question_id": "QuestionID", "tag_id": "TagID", "hash_key": "Hash_key"},
+}
+
 _CHANGE = "change_id bigint, changed_at timestamp, arrived_at timestamp"
 _ARCHIVES = "archive_path string, payload binary"
 _LINES = "line_pos bigint, file_name string, line_text string"
 
+FOREIGN_STAR = {
+    DIM_DATE: "published_dim_date",
+    DIM_TAG: "published_dim_tag",
+    FACT_QUESTION: "published_fact_question",
+    FACT_QUESTION_TAG: "published_fact_question_tag",
+}
+
 LANDED_SCHEMAS = {
     "questions": QUESTION.schema,
     "questions_prev": QUESTION.schema,
@@ -111,4 +145,10 @@ LANDED_SCHEMAS = {
     "question_lines": _LINES,
     "tag_lines": _LINES,
     "downloads": "download_id bigint, dataset string, fetched_at timestamp, payload binary",
+    "erasure_requests": "request_id bigint, owner_user_id bigint, requested_at timestamp",
+    # A star that another tool has published, without fingerprints.
+    **{
+        name: f"row_pos bigint, {PUBLISHED_SCHEMAS[table].replace('hash_key bigint, ', '')}"
+        for table, name in FOREIGN_STAR.items()
+    },
 }

@@ -7,20 +7,28 @@ are split and parsed in the JVM. One huge archive therefore costs one task only
 
 from __future__ import annotations
 
+import hashlib
 import io
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import closing
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import Accumulator, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmart.schemas import DATASETS, Dataset
 from askmart.sources.csv_lines import accepted, parse_lines
+from askmart.sources.landed_files import (
+    StorageFailure,
+    can_stream,
+    list_files,
+    open_file,
+    storage_settings,
+)
 
 # Tasks get this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,19 +42,15 @@ class BadArchive(ValueError):
 
 
 def list_zip_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``archive_path`` of each ZIP file at a location.
-
-    Tasks stream these files themselves, so they may be larger than a binary column can hold.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(location)
-    return files.select(F.col("path").alias("archive_path"))
+    """The archives at a location, for ``read_archives``. Every file is one, whatever its name."""
+    return _as_archives(list_files(spark, location), location)
 
 
 def stream_zip_files(spark: SparkSession, location: str) -> DataFrame:
-    """``list_zip_files`` as a stream of the files that land in a folder."""
+    """``list_zip_files`` as a stream of the files that land, each complete, in a folder."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", "*.zip")
-    return reader.load(location).select(F.col("path").alias("archive_path"))
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    return _as_archives(reader.option("recursiveFileLookup", True).load(location), location)
 
 
 def read_archives(
@@ -54,14 +58,16 @@ def read_archives(
     dataset: Dataset,
     row_cap: int | None = None,
     block_bytes: int = BLOCK_BYTES,
+    tally: Accumulator | None = None,
 ) -> DataFrame:
     """Typed rows of all archives, with ``archive_path`` and the data line's ``row_no`` from 0.
 
     ``archives`` has an ``archive_path`` and, unless that path is a file to open, a ``payload``.
     It may be a stream. A bad archive or a malformed line fails the job and is named in the error.
-    With a ``row_cap``, reading an archive stops after that many rows.
+    With a ``row_cap``, reading an archive stops after that many rows. Tasks add the data lines that
+    they inflate to the ``tally``.
     """
-    blocks = _line_blocks(archives, dataset.header, row_cap, block_bytes)
+    blocks = _line_blocks(archives, dataset.header, row_cap, block_bytes, tally=tally)
     lines = (
         blocks.repartition("archive_path", "first_row_no")
         .select("archive_path", "first_row_no", F.posexplode(F.split("text", "\n")))
@@ -81,37 +87,54 @@ def count_data_lines(archives: DataFrame, dataset: Dataset, row_cap: int | None
 
 
 def judge_downloads(downloads: DataFrame) -> DataFrame:
-    """Add a ``verdict`` to each downloaded body and, where it is ``ok``, its ``n_rows``.
+    """Add a ``verdict`` to each body and, where it is ``ok``, its ``n_rows`` and ``rows_digest``.
 
     The other verdicts are ``no_payload``, ``unreadable``, ``member_count`` and ``wrong_header``.
+    The digest covers the data lines, so it doesn't depend on how they were zipped.
     """
     headers = {dataset.name: dataset.header for dataset in DATASETS}
 
-    def judge(dataset: str, payload: bytes | None) -> tuple[str, int | None]:
+    def judge(dataset: str, payload: bytes | None) -> tuple[str, int | None, str | None]:
         if not payload:
-            return "no_payload", None
+            return "no_payload", None, None
+        n_rows, digest = 0, hashlib.sha256()
         try:
-            blocks = _data_line_lists(io.BytesIO(payload), headers.get(dataset), BLOCK_BYTES)
-            return "ok", sum(map(len, blocks))
+            for lines in _data_line_lists(io.BytesIO(payload), headers.get(dataset), BLOCK_BYTES):
+                n_rows += len(lines)
+                digest.update("\n".join([*lines, ""]).encode())
         except BadArchive as verdict:
-            return str(verdict), None
+            return str(verdict), None, None
+        return "ok", n_rows, digest.hexdigest()
 
-    @F.arrow_udf("verdict string, n_rows bigint")
+    @F.arrow_udf("verdict string, n_rows bigint, rows_digest string")
     def judge_batch(datasets: pa.Array, payloads: pa.Array) -> pa.Array:
         findings = [judge(name.as_py(), body.as_py()) for name, body in zip(datasets, payloads)]
-        return pa.array(findings, pa.struct([("verdict", pa.string()), ("n_rows", pa.int64())]))
+        fields = {"verdict": pa.string(), "n_rows": pa.int64(), "rows_digest": pa.string()}
+        return pa.array(findings, pa.struct(fields.items()))
 
     judged = downloads.withColumn("_finding", judge_batch("dataset", "payload"))
     return judged.select(*downloads.columns, "_finding.*")
 
 
+def _as_archives(files: DataFrame, location: str) -> DataFrame:
+    """Tasks stream the files themselves where they can, so those may be of any size."""
+    archives = files.selectExpr("path AS archive_path", "content AS payload")
+    return archives.drop("payload") if can_stream(files.sparkSession, location) else archives
+
+
 def _line_blocks(
-    archives: DataFrame, header: str, row_cap: int | None, block_bytes: int, with_text: bool = True
+    archives: DataFrame,
+    header: str,
+    row_cap: int | None,
+    block_bytes: int,
+    with_text: bool = True,
+    tally: Accumulator | None = None,
 ) -> DataFrame:
     """One row per block of an archive's data lines, which are joined by line feeds."""
+    settings = {} if "payload" in archives.columns else storage_settings(archives.sparkSession)
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, source in _opened(batches):
+        for path, source in _opened(batches, settings):
             row_no = 0
             try:
                 for lines in _data_line_lists(source, header, block_bytes):
@@ -127,6 +150,8 @@ def _line_blocks(
                     row_no += len(lines)
             except BadArchive as verdict:
                 raise ValueError(f"bad archive {path}: {verdict}") from verdict
+            if tally is not None:
+                tally.add(row_no)
 
     needed = [name for name in ("archive_path", "payload") if name in archives.columns]
     return archives.select(*needed).mapInArrow(
@@ -134,18 +159,17 @@ def _line_blocks(
     )
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+def _opened(
+    batches: Iterator[pa.RecordBatch], settings: Mapping[str, str]
+) -> Iterator[tuple[str, BinaryIO]]:
     """Each archive's path with a seekable file over its bytes."""
     for batch in batches:
         for index, path in enumerate(batch["archive_path"].to_pylist()):
             if "payload" in batch.schema.names:
                 source = io.BytesIO(batch["payload"][index].as_py())
-            elif path.startswith("file:"):
-                source = open(path.removeprefix("file:"), "rb")
             else:
-                file_system, name = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-                source = file_system.open_input_file(name)
-            with source:
+                source = open_file(path, settings)
+            with closing(source):
                 yield path, source
 
 
@@ -172,7 +196,7 @@ def _member_text(source: BinaryIO, block_bytes: int) -> Iterator[str]:
                 with archive.open(members[0]) as member:
                     while block := member.read(block_bytes) + member.readline():
                         yield block.decode("utf-8")
-    except MemoryError:
+    except (MemoryError, StorageFailure):
         raise
     # Damaged bytes surface as many unrelated exception types, depending on the codec.
     except Exception as error:

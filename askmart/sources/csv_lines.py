@@ -46,7 +46,7 @@ _INFERRED_TYPES = ("empty", "integer", "decimal", "text")
 
 def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of plain CSV files, with the ``TEXT_FILE_ORDER`` columns that give file order."""
-    return spark.read.text(location).select(
+    return spark.read.text(location, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_in_block"),

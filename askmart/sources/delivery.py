@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askmart.operators.ranking import first_rows
 from askmart.schemas import QUESTION, Dataset
 from askmart.sources import archives, csv_lines
+from askmart.sources.landed_files import list_files
 from askmart.storage.workspace import materialize
 
 SOURCE_FORMATS = ("zip", "csv", "archive_table", "table")
@@ -17,19 +18,22 @@ SOURCE_FORMATS = ("zip", "csv", "archive_table", "table")
 
 @dataclass(frozen=True)
 class Delivery:
-    """A dataset as it was ``landed``, its typed ``rows``, and the columns of their file order.
+    """A dataset as it was ``landed``, the typed ``rows`` from its ``reader``, and their order.
 
     ``count_source`` doesn't go through the parser, so it shows whether reading lost any rows.
     ``stopping_early`` gives the delivery with each file read only up to a number of rows, where the
-    reader can do that.
+    reader can do that. Where ``count_source`` is costly, ``lines_read`` tells how many data lines
+    the uses of ``rows`` have met so far; lines of a task that was run again count twice.
     """
 
     dataset: Dataset
+    reader: str
     landed: DataFrame
     rows: DataFrame
     order: Sequence[str]
     count_source: Callable[[], int]
     stopping_early: Callable[[int], Delivery] | None = None
+    lines_read: Callable[[], int] | None = None
 
     def reusable_rows(self) -> DataFrame:
         """The rows for a job that reads them more than once; any parsing is done only once."""
@@ -43,26 +47,30 @@ class Delivery:
             rows=first_rows(source.reusable_rows(), self.order, row_cap),
             count_source=lambda: min(source.count_source(), row_cap),
             stopping_early=None,
+            lines_read=None,
         )
 
 
 def from_table(rows: DataFrame, dataset: Dataset) -> Delivery:
     """Rows that are typed already. Questions are in ``id`` order, tag rows in ``row_pos`` order."""
     order = ["id" if dataset.name == QUESTION.name else "row_pos"]
-    return Delivery(dataset, rows, rows, order, rows.count)
+    return Delivery(dataset, "table", rows, rows, order, rows.count)
 
 
 def from_archives(landed: DataFrame, dataset: Dataset) -> Delivery:
     """ZIP archives. A bad archive or a malformed line fails the job."""
 
     def read(row_cap: int | None) -> Delivery:
+        tally = landed.sparkSession.sparkContext.accumulator(0)
         return Delivery(
             dataset,
+            "archives",
             landed,
-            archives.read_archives(landed, dataset, row_cap),
+            archives.read_archives(landed, dataset, row_cap, tally=tally),
             archives.ARCHIVE_ORDER,
             count_source=lambda: archives.count_data_lines(landed, dataset, row_cap),
             stopping_early=read,
+            lines_read=lambda: tally.value,
         )
 
     return read(None)
@@ -73,7 +81,8 @@ def from_lines(
 ) -> Delivery:
     """Lines of CSV text. Unless ``strict``, malformed lines are left for the row count to find."""
     rows = csv_lines.accepted(csv_lines.parse_lines(lines, dataset), dataset, strict)
-    return Delivery(dataset, lines, rows, order, csv_lines.data_lines(lines, dataset).count)
+    reader = "strict lines" if strict else "lines"
+    return Delivery(dataset, reader, lines, rows, order, csv_lines.data_lines(lines, dataset).count)
 
 
 def open_delivery(
@@ -82,12 +91,13 @@ def open_delivery(
     """Open a location in one of the ``SOURCE_FORMATS``.
 
     These are ZIP files, plain CSV files, a Parquet table of archive payloads, and a Parquet table
-    of typed rows.
+    of typed rows. A location without files, or with an empty one, is an ``EmptyDelivery``.
     """
     match source_format:
         case "zip":
             return from_archives(archives.list_zip_files(spark, location), dataset)
         case "csv":
+            list_files(spark, location)
             lines = csv_lines.read_text_lines(spark, location)
             return from_lines(lines, dataset, csv_lines.TEXT_FILE_ORDER, strict=True)
         case "archive_table":

@@ -12,11 +12,12 @@ from askmart.sources.archives import judge_downloads
 def daily_choices(downloads: DataFrame) -> DataFrame:
     """Per dataset and UTC day with downloads: the latest sound one, and the ``action`` to take.
 
-    The action is ``keep_previous`` if no body is sound, ``skip_unchanged`` if the body is the same
-    as the one chosen last, and otherwise ``load``. Bodies are compared by digest, never shuffled.
+    A body without rows is not sound, because loading it would empty the star. The action is
+    ``keep_previous`` if no body is sound, ``skip_unchanged`` if its rows are those of the one
+    chosen last, and otherwise ``load``. Rows are compared by digest, never shuffled.
     """
-    is_sound = F.col("verdict") == "ok"
-    body = F.sha2("payload", 256).alias("body")
+    is_sound = (F.col("verdict") == "ok") & (F.col("n_rows") > 0)
+    body = F.col("rows_digest").alias("body")
     candidate = F.struct("fetched_at", "download_id", "n_rows", body)
     days = (
         judge_downloads(downloads)

@@ -41,19 +41,24 @@ def write_csv(rows: DataFrame, location: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: str, keep_empty_text: bool = True
+    spark: SparkSession,
+    location: str,
+    schema: str,
+    keep_empty_text: bool = True,
+    free_text: bool = True,
 ) -> DataFrame:
     """Read a folder written by ``write_csv``, failing on a wrong header or a malformed value.
 
     Empty text is written as ``""``. It is read back as such, or as null, which is how most other
-    tools see it, if ``keep_empty_text`` is off.
+    tools see it, if ``keep_empty_text`` is off. A file whose text columns are ``free_text`` may
+    have line breaks in them, and can then not be split between tasks.
     """
     struct = StructType.fromDDL(schema)
     reader = spark.read.schema(struct).options(
         **_DIALECT,
         mode="FAILFAST",
         enforceSchema=False,
-        multiLine=any(isinstance(field.dataType, StringType) for field in struct),
+        multiLine=free_text and any(isinstance(field.dataType, StringType) for field in struct),
     )
     if keep_empty_text:
         # Spark reads a bare empty field as null whatever the token is, and "" only if it is empty.

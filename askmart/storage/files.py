@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,11 @@ class Folder:
         """The location in full. A catalog would resolve a relative one against its own folder."""
         return self._fs.makeQualified(self._path).toString()
 
+    def is_at(self, location: str) -> bool:
+        """Whether a full location, plain or escaped as a URI, names this folder."""
+        own = self._fs.makeQualified(self._path)
+        return any(own.equals(self._path_of(text)) for text in (location, unquote(location)))
+
     def child(self, name: str) -> str:
         """The location of ``name`` inside this folder."""
         return f"{self.location}/{name}"
@@ -33,6 +39,13 @@ class Folder:
         """Create the folder, unless it exists."""
         self._fs.mkdirs(self._path)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give something in this folder another place in it, which must be free."""
+        source, target = (self._path_of(self.child(each)) for each in (name, new_name))
+        self._fs.mkdirs(target.getParent())
+        if self.has(new_name) or not self._fs.rename(source, target):
+            raise OSError(f"{self.child(name)} could not be moved to {self.child(new_name)}")
+
     def read_json(self, name: str) -> dict | None:
         """The content of a JSON file, or None if it doesn't exist."""
         if not self.has(name):

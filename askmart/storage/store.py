@@ -9,7 +9,7 @@ merge writes only the changed rows, and readers hide the older rows with the sam
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,17 +58,23 @@ class TableStore:
         """Whether the table exists."""
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows. Later writes don't affect the returned DataFrame."""
+    def read(
+        self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table's current rows. Later writes don't affect the returned DataFrame.
+
+        ``only`` filters the stored rows before old and new ones are joined, so that the others are
+        never shuffled. It must keep all versions of a key or none.
+        """
         table = self._tables[name]
-        rows = self._scan(name, table.folders)
+        rows = only(self._scan(name, table.folders))
         # The first folder has nothing older to hide.
         merged = [folder for folder in table.folders[1:] if folder["merged"]]
         if merged:
-            newer = self._scan(name, merged).where(F.col(_HIDES_OLDER))
-            hidden = [rows[column].eqNullSafe(newer[column]) for column in table.key]
-            hidden.append(rows[_WRITE_NO] < newer[_WRITE_NO])
-            rows = rows.join(newer, hidden, "left_anti")
+            newer = only(self._scan(name, merged).where(F.col(_HIDES_OLDER)))
+            hidden = [F.expr(f"older.`{column}` <=> newer.`{column}`") for column in table.key]
+            hidden.append(F.expr(f"older.{_WRITE_NO} < newer.{_WRITE_NO}"))
+            rows = rows.alias("older").join(newer.alias("newer"), hidden, "left_anti")
         return rows.where(~F.col(DELETED)).drop(DELETED, _WRITE_NO, _HIDES_OLDER)
 
     def create(self, name: str, schema: str) -> None:

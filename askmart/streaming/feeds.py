@@ -1,49 +1,27 @@
-"""Helpers for change feeds, whose rows can be delivered twice and arbitrarily late."""
+"""Helpers that keep the work of a batch in proportion to the batch, not to the stored tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.operators.joins import fits_broadcast, lookup
 
 
-def first_deliveries(feed: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Each change of a streaming feed once.
-
-    By default every change is remembered, so none is ever lost. A ``max_lateness`` such as
-    ``"30 days"`` bounds the state of this and later operators, and drops changes that are later.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["change_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    # Spark removes a stream's repeats only after the shuffle, where a flood of deliveries of one
-    # change would all meet in one task.
-    feed = feed.mapInArrow(thin_out, feed.schema)
-    if max_lateness:
-        feed = feed.withWatermark("changed_at", max_lateness)
-    return feed.dropDuplicates(["change_id", "changed_at"])
-
-
 def earliest(batch: DataFrame, column: str) -> Column:
     """The batch's earliest time as a literal, so that a filter on it can skip older files."""
     micros = batch.agg(F.min(F.unix_micros(column))).first()[0]
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
-def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key is in the batch.
+def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a large table whose key is in the batch.
 
     If the batch's keys are few enough to broadcast, the table is scanned but not shuffled.
     """
     keys = batch.select(key)
     # Measured with their repeats, the keys are overstated, but the measuring needs no shuffle.
     distinct = F.broadcast(keys.distinct()) if fits_broadcast(keys) else keys.distinct()
-    return lookup(table, distinct, [key], "left_semi")
+    return lambda table: lookup(table, distinct, [key], "left_semi")

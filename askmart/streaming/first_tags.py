@@ -1,4 +1,8 @@
-"""Matching newly asked questions with the tags of their first hour, across two streams."""
+"""Matching newly asked questions with the tags of their first hour, across two streams.
+
+Spark's join of streams would have to drop late rows or keep all rows in its state for ever. Here
+both sides are stored by day, and a batch is matched with the days that it can reach.
+"""
 
 from __future__ import annotations
 
@@ -7,56 +11,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askmart.functions.dates import SECONDS_PER_HOUR, time_slot
+from askmart.operators.joins import fan_out_join
 from askmart.operators.rows import union_all
-from askmart.streaming.feeds import first_deliveries
-from askmart.streaming.runner import start_stream
+from askmart.operators.skew import find_hot_keys
+from askmart.session import together
+from askmart.streaming.days import DAY, DayTable, widened
+from askmart.streaming.feeds import touched_by
+from askmart.streaming.runner import require_checkpoint, start_stream
 
-_SCHEMA = (
-    "question_change_id bigint, tag_change_id bigint, id bigint, asked_at timestamp, "
-    "tag string, tagged_at timestamp"
-)
+_CHANGE = "change_id bigint, id bigint, changed_at timestamp"
+_AS_ASKING = ("change_id AS question_change_id", "id", "changed_at AS asked_at")
+_AS_TAGGING = ("change_id AS tag_change_id", "tag", "changed_at AS tagged_at")
+_SCHEMAS = {
+    "askings": _CHANGE,
+    "taggings": f"{_CHANGE}, tag string",
+    "first_hour": (
+        "question_change_id bigint, tag_change_id bigint, id bigint, asked_at timestamp, "
+        "tag string, tagged_at timestamp"
+    ),
+}
 
 
 def start_first_hour_join(
-    question_feed: DataFrame,
-    tag_feed: DataFrame,
-    location: str,
-    interval: str | None = None,
-    max_lateness: str | None = None,
+    question_feed: DataFrame, tag_feed: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append every asking, and every match of an asking with a tag, as soon as it is known.
+    """Store every asking and tagging once, and each match in the batch that completes it."""
+    spark = question_feed.sparkSession
+    askings, taggings, matches = _tables(spark, location)
+    if askings.exists() or taggings.exists():
+        require_checkpoint(spark, location)
+
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        asked, tagged = (batch.where(F.col("is_tag") == side).drop("is_tag") for side in (0, 1))
+        asked_days, tagged_days = together(
+            lambda: askings.add_first_deliveries(asked.drop("tag"), batch_id),
+            lambda: taggings.add_first_deliveries(tagged, batch_id),
+        )
+        is_new = F.col("batch_id") == batch_id
+        any_tags = touched_by(asked, "id")(taggings.read(widened(asked_days, 0, 1)))
+        any_askings = touched_by(tagged, "id")(askings.read(widened(tagged_days, 1, 0)))
+        found = together(
+            lambda: _matches(askings.read(asked_days).where(is_new), any_tags),
+            lambda: _matches(any_askings.where(~is_new), taggings.read(tagged_days).where(is_new)),
+        )
+        matches.write(union_all(found), batch_id)
 
-    An outer join would have to give up on late tags before it could call an asking untagged. So
-    the join is inner, and ``read_first_hour_tags`` shows the askings that have no match yet. The
-    clock hour is part of the join key, which spreads a busy question's state over partitions.
-    """
     asked = question_feed.where(F.col("changed_at") == F.col("creation_date"))
-    names = {"change_id": "question_change_id", "changed_at": "asked_at"}
-    asked = asked.select("id", *names)
-    hour = time_slot("asked_at", SECONDS_PER_HOUR)
-    askings = (
-        first_deliveries(asked, max_lateness)
-        .withColumnsRenamed(names)
-        .withColumn("hour", F.explode(F.array(hour, hour + 1)))
-    )
-    taggings = first_deliveries(tag_feed, max_lateness).select(
-        F.col("change_id").alias("tag_change_id"),
-        "id",
-        "tag",
-        F.col("changed_at").alias("tagged_at"),
-        time_slot("changed_at", SECONDS_PER_HOUR).alias("hour"),
-    )
-    in_first_hour = F.expr("tagged_at >= asked_at AND tagged_at <= asked_at + INTERVAL 1 HOUR")
-    matches = askings.join(taggings, ["id", "hour"]).where(in_first_hour).drop("hour")
-    writer = union_all([matches, asked.withColumnsRenamed(names)]).writeStream
-    writer = writer.format("parquet").option("path", f"{location}/first_hour")
-    return start_stream(question_feed.sparkSession, writer, location, interval)
+    sides = [
+        asked.selectExpr("change_id", "id", "changed_at", "0 AS is_tag"),
+        tag_feed.selectExpr("change_id", "id", "changed_at", "tag", "1 AS is_tag"),
+    ]
+    writer = union_all(sides).writeStream.foreachBatch(match_batch)
+    return start_stream(spark, writer, location, interval)
 
 
 def read_first_hour_tags(spark: SparkSession, location: str) -> DataFrame:
     """One row per match so far, and one per asking without any."""
-    rows = spark.read.schema(_SCHEMA).parquet(f"{location}/first_hour")
-    matches = rows.where(F.isnotnull("tag_change_id"))
-    askings = rows.groupBy("question_change_id", "id", "asked_at")
-    untagged = askings.agg(F.max("tag_change_id").alias("tag_change_id"))
-    return union_all([matches, untagged.where(F.isnull("tag_change_id"))])
+    askings, _, matches = _tables(spark, location)
+    matched = matches.read().drop(DAY, "batch_id")
+    tagged = matched.select("question_change_id").distinct()
+    asked = askings.read().selectExpr(*_AS_ASKING)
+    return union_all([matched, asked.join(tagged, "question_change_id", "left_anti")])
+
+
+def _tables(spark: SparkSession, location: str) -> list[DayTable]:
+    return [DayTable(spark, f"{location}/{name}", schema) for name, schema in _SCHEMAS.items()]
+
+
+def _matches(askings: DataFrame, taggings: DataFrame) -> DataFrame:
+    """Join on the question and the clock hour. A crowded hour is spread over many tasks."""
+    hour = time_slot("changed_at", SECONDS_PER_HOUR)
+    slots = [F.concat_ws(" ", "id", hour + later) for later in (0, 1)]
+    asked = askings.withColumn("slot", F.explode(F.array(*slots)))
+    asked = asked.selectExpr(*_AS_ASKING, DAY, "slot")
+    tagged = taggings.withColumn("slot", slots[0]).selectExpr(*_AS_TAGGING, "slot")
+    if hot := find_hot_keys(tagged, "slot"):
+        (tagged, crowded_tags), (asked, crowded_askings) = hot.split(tagged), hot.split(asked)
+        crowded = fan_out_join(crowded_tags, crowded_askings, "slot")
+        pairs = tagged.join(asked, "slot").unionByName(crowded)
+    else:
+        pairs = tagged.join(asked, "slot")
+    return pairs.where("tagged_at BETWEEN asked_at AND asked_at + INTERVAL 1 HOUR").drop("slot")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askmart.functions.dates import missed_daily_run, utc_date
+from askmart.functions.dates import missed_daily_run
 from askmart.model.star import fingerprinted
 from askmart.operators.rows import union_all
 from askmart.schemas import LANDED_SCHEMAS, PUBLISHED_SCHEMAS, Dataset
-from askmart.session import concurrently, small_frame
+from askmart.session import concurrently
 from askmart.sources.archives import read_archives
-from askmart.storage.files import Folder
+from askmart.streaming.days import DayTable
 from askmart.streaming.runner import require_checkpoint, start_stream
 
 # Each destination, and whether it takes the changes that missed their daily run.
@@ -49,50 +49,30 @@ def archive_totals(ingested_questions: DataFrame) -> DataFrame:
 def start_feed_landing(
     feed: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Write each change once, by day, to the ``on_time`` or the ``late`` table.
-
-    All deliveries of a change belong to the same day, so a batch only has to be compared with the
-    folders of its own days, and the stream needs no state. Within a day each batch overwrites a
-    subfolder of its own. An append would also publish what the tasks of a killed run left behind.
-    """
-    if any(map(Folder(feed.sparkSession, location).has, _DESTINATIONS)):
-        require_checkpoint(feed.sparkSession, location)
+    """Write each change once, by day, to the ``on_time`` or the ``late`` table."""
+    spark = feed.sparkSession
+    tables = _destinations(spark, location)
+    if any(table.exists() for table in tables.values()):
+        require_checkpoint(spark, location)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        concurrently(lambda name: _land(batch, batch_id, location, name), _DESTINATIONS)
+        def land(name: str) -> None:
+            belongs = missed_daily_run("changed_at", "arrived_at") == _DESTINATIONS[name]
+            tables[name].add_first_deliveries(batch.where(belongs), batch_id)
+
+        concurrently(land, tables)
 
-    writer = feed.writeStream.foreachBatch(land_batch)
-    return start_stream(feed.sparkSession, writer, location, interval)
+    return start_stream(spark, feed.writeStream.foreachBatch(land_batch), location, interval)
 
 
 def read_landed_feed(spark: SparkSession, location: str) -> DataFrame:
     """The changes in both tables, each with its ``destination``."""
     return union_all(
-        _read_destination(spark, location, name).withColumn("destination", F.lit(name))
-        for name in _DESTINATIONS
-    )
-
-
-def _land(batch: DataFrame, batch_id: int, location: str, destination: str) -> None:
-    is_late = missed_daily_run("changed_at", "arrived_at")
-    changes = batch.where(is_late == _DESTINATIONS[destination])
-    changes = changes.withColumn("change_date", utc_date("changed_at"))
-    days = [day for (day,) in changes.select("change_date").distinct().collect()]
-    landed = _read_destination(batch.sparkSession, location, destination)
-    earlier = landed.where(F.col("change_date").isin(days) & (F.col("batch_id") != batch_id))
-    (
-        changes.distinct()
-        .join(earlier, "change_id", "left_anti")
-        .withColumn("batch_id", F.lit(batch_id))
-        .hint("rebalance", "change_date")
-        .write.partitionBy("change_date", "batch_id")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(f"{location}/{destination}", mode="overwrite")
+        table.read().withColumn("destination", F.lit(name))
+        for name, table in _destinations(spark, location).items()
     )
 
 
-def _read_destination(spark: SparkSession, location: str, destination: str) -> DataFrame:
-    schema = f"{LANDED_SCHEMAS['question_feed']}, change_date date, batch_id bigint"
-    if not Folder(spark, location).has(destination):
-        return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(f"{location}/{destination}")
+def _destinations(spark: SparkSession, location: str) -> dict[str, DayTable]:
+    schema = LANDED_SCHEMAS["question_feed"]
+    return {name: DayTable(spark, f"{location}/{name}", schema) for name in _DESTINATIONS}

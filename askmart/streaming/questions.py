@@ -44,7 +44,8 @@ def start_fact_upsert(
         store.replace(FACT_QUESTION, _starting_fact(questions))
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        store.merge(FACT_QUESTION, _newer_rows(store.read(FACT_QUESTION), batch), ["id"])
+        fact = store.read(FACT_QUESTION, only=touched_by(batch, "id"))
+        store.merge(FACT_QUESTION, _newer_rows(fact, batch), ["id"])
 
     return maintain_tables(feed, location, apply_batch, create_tables, interval)
 
@@ -62,9 +63,9 @@ def start_monthly_activity(
         )
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        fact = store.read(FACT_QUESTION)
+        fact = materialize(store.read(FACT_QUESTION, only=touched_by(batch, "id")))
         newer = materialize(_newer_rows(fact, batch))
-        replaced = touched_by(fact, newer, "id")
+        replaced = fact.join(newer, "id", "left_semi")
         so_far = store.read(MONTHLY_ACTIVITY)
         parts = [so_far, _contributions(newer, 1), _contributions(replaced, -1)]
         together(
@@ -84,7 +85,8 @@ def start_status_transitions(
         store.create(STATUS_LOG, _STATUS_LOG_SCHEMA)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        revised = _revised_log_rows(store.read(STATUS_LOG), batch, questions)
+        touched = touched_by(batch, "id")
+        revised = _revised_log_rows(store.read(STATUS_LOG, touched), batch, touched(questions))
         store.merge(STATUS_LOG, revised, ["change_id"])
 
     return maintain_tables(feed, location, apply_batch, create_tables, interval)
@@ -131,11 +133,10 @@ def _month_totals(contributions: DataFrame) -> DataFrame:
     return totals.where(F.col("n_questions") > 0).withColumn("n_answers", n_answers)
 
 
-def _revised_log_rows(log: DataFrame, batch: DataFrame, questions: DataFrame) -> DataFrame:
+def _revised_log_rows(logged: DataFrame, batch: DataFrame, questions: DataFrame) -> DataFrame:
     """The log rows that the batch adds, and those whose earlier status it changes."""
     since = earliest(batch, "changed_at")
     arrived = batch.select("id", *CHANGE_ORDER, status().alias("new_status"))
-    logged = touched_by(log, batch, "id")
     # Of a question's history before the batch, only the last change can matter.
     anchors = latest_changes(logged.where(F.col("changed_at") < since), "id")
     changes = (
@@ -144,10 +145,10 @@ def _revised_log_rows(log: DataFrame, batch: DataFrame, questions: DataFrame) ->
         .agg(F.max("old_status").alias("logged_status"))
     )
     ordered = with_running(changes, ["id"], CHANGE_ORDER, preceding=previous("new_status"))
-    starting = touched_by(questions, batch, "id").select("id", status().alias("starting"))
+    starting = questions.select("id", status().alias("starting"))
     return (
         lookup(ordered.where(F.col("changed_at") >= since), starting, ["id"])
         .withColumn("old_status", F.coalesce("preceding", "starting", F.lit(OPEN)))
         .where(~F.col("old_status").eqNullSafe(F.col("logged_status")))
-        .select(*log.columns)
+        .select(*logged.columns)
     )

@@ -16,12 +16,7 @@ from askmart.storage.files import Folder
 from askmart.storage.store import TableStore
 from askmart.storage.workspace import short_lived_scratch
 
-# State is kept on disk rather than on the heap, unless the session has chosen a provider.
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_STATE_SETTINGS = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def maintained_tables(spark: SparkSession, location: str) -> TableStore:
@@ -41,18 +36,14 @@ def start_stream(
     """Start a configured writer with its checkpoint under ``location``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger)
-    defaults = {"spark.sql.shuffle.partitions": str(task_count(spark))}
-    if spark.conf.get(_STATE_PROVIDER, None) is None:
-        defaults |= _STATE_SETTINGS
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        return writer.start()
+    spark.conf.set(_PARTITIONS, task_count(spark))
     try:
         return writer.start()
     finally:
-        # The stream has copied the settings by now.
-        for key in unset:
-            spark.conf.unset(key)
+        # The stream has copied the setting by now.
+        spark.conf.unset(_PARTITIONS)
 
 
 def maintain_tables(
@@ -65,6 +56,7 @@ def maintain_tables(
     """Create stored tables on the first start, then apply each batch to them exactly once.
 
     A batch's writes and its number are committed together, so a replayed batch is recognised.
+    ``apply_batch`` finds the number in the store's notes, as ``batch_id``.
     """
     spark = stream.sparkSession
     initial = maintained_tables(spark, location)
@@ -77,12 +69,11 @@ def maintain_tables(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = maintained_tables(spark, location)
         if batch_id <= store.notes["batch_id"]:
-            # Stateful operators upstream save their state only if the batch is consumed.
-            batch.write.format("noop").save(mode="overwrite")
             return
+        store.notes["batch_id"] = batch_id
         with short_lived_scratch(spark):
             apply_batch(store, batch)
-            store.commit(batch_id=batch_id)
+            store.commit()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
+    writer = stream.writeStream.foreachBatch(apply_once)
     return start_stream(spark, writer, location, interval)

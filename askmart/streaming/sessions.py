@@ -18,6 +18,7 @@ from askmart.streaming.feeds import earliest, touched_by
 from askmart.streaming.runner import maintain_tables
 
 OWNER_SESSIONS = "ownerSessions"
+GAP_SECONDS = 1800
 
 _OWNER = "owner_user_id"
 _SCHEMA = (
@@ -27,7 +28,7 @@ _SCHEMA = (
 
 
 def start_owner_sessions(
-    questions: DataFrame, location: str, interval: str | None = None, gap_seconds: int = 1800
+    questions: DataFrame, location: str, interval: str | None = None, gap_seconds: int = GAP_SECONDS
 ) -> StreamingQuery:
     """Keep ``ownerSessions`` current. A pause of more than ``gap_seconds`` starts a new session."""
 
@@ -36,8 +37,8 @@ def start_owner_sessions(
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         reach = F.timestamp_seconds(F.unix_seconds(earliest(batch, "creation_date")) - gap_seconds)
-        recent = store.read(OWNER_SESSIONS).where(F.col("last_asked") >= reach)
-        reopened = materialize(touched_by(recent, batch, _OWNER))
+        of_askers = store.read(OWNER_SESSIONS, only=touched_by(batch, _OWNER))
+        reopened = materialize(of_askers.where(F.col("last_asked") >= reach))
         spans = reopened.unionByName(_spans(batch, gap_seconds))
         store.delete(OWNER_SESSIONS, reopened.select(_OWNER, "first_asked"))
         store.append(OWNER_SESSIONS, _join_spans(spans, gap_seconds))
@@ -45,6 +46,11 @@ def start_owner_sessions(
     return maintain_tables(owned(questions), location, apply_batch, create_tables, interval)
 
 
+def owner_sessions(questions: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """The sessions that the stream would keep, from a table of questions."""
+    return _join_spans(_spans(owned(questions), gap_seconds), gap_seconds)
+
+
 def _spans(questions: DataFrame, gap_seconds: int) -> DataFrame:
     """One row per owner and slot as long as the gap; its questions are surely in one session."""
     slots = questions.groupBy(_OWNER, time_slot("creation_date", gap_seconds).alias("slot"))

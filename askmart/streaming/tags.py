@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from askmart.functions.dates import SECONDS_PER_DAY
 from askmart.functions.lifecycle import OPEN, status
 from askmart.model import star
 from askmart.model.history import CHANGE_ORDER
-from askmart.operators.joins import balanced_join
+from askmart.operators.joins import balanced_join, lookup
 from askmart.operators.ranking import top_per_group
 from askmart.operators.rows import union_all
 from askmart.schemas import DIM_TAG, FACT_QUESTION_TAG, PUBLISHED_SCHEMAS, QUESTION_TAG
 from askmart.storage.store import TableStore
-from askmart.streaming.feeds import earliest, first_deliveries, touched_by
+from askmart.streaming.days import DAY, DayTable, widened
+from askmart.streaming.feeds import earliest, touched_by
 from askmart.streaming.runner import maintain_tables, maintained_tables
 
 QUESTIONS_PER_TAG = "questionsPerTag"
 TRENDING_TAGS = "trendingTags"
+TREND_DAYS = 7
 
 
 def start_questions_per_tag(
@@ -33,13 +38,12 @@ def start_questions_per_tag(
         store.create(QUESTIONS_PER_TAG, schema)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        # Every row counts as an orphan until it finds its question. Unlike an outer join, that
-        # lets Spark broadcast a small batch and leave the questions unshuffled.
+        # Every row counts as an orphan until it finds its question.
         arrived = batch.selectExpr("tag", "1 AS n_orphans")
-        matched = balanced_join(batch, statuses, "id").selectExpr(
+        matched = balanced_join(batch, touched_by(batch, "id")(statuses), "id").selectExpr(
             "tag", "1 AS n_questions", "n_open", "-1 AS n_orphans"
         )
-        so_far = touched_by(store.read(QUESTIONS_PER_TAG), batch, "tag")
+        so_far = store.read(QUESTIONS_PER_TAG, only=touched_by(batch, "tag"))
         totals = union_all([so_far, arrived, matched]).groupBy("tag")
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
         store.merge(QUESTIONS_PER_TAG, totals.agg(*sums), ["tag"])
@@ -61,12 +65,16 @@ def start_tag_dimension(
         store.create(FACT_QUESTION_TAG, schema)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        store.append(DIM_TAG, star.new_tags(store.read(DIM_TAG), batch, ["change_id"]))
-        since = earliest(batch, "changed_at")
-        appended = store.read(FACT_QUESTION_TAG).where(F.col("changed_at") >= since)
+        in_batch = touched_by(batch, "tag")
+        members = star.tag_members(batch, ["change_id"])
+        unknown = lookup(members, store.read(DIM_TAG, in_batch), ["tag"], "left_anti")
+        # Keys are dense from 0, so the next one is the number of tags.
+        store.append(DIM_TAG, star.keyed_tags(unknown, store.read(DIM_TAG).count()).drop("n_rows"))
+        appended = store.read(FACT_QUESTION_TAG, only=touched_by(batch, "change_id"))
+        appended = appended.where(F.col("changed_at") >= earliest(batch, "changed_at"))
         fresh = batch.distinct().join(appended, "change_id", "left_anti")
         hashed = star.fingerprinted(fresh, QUESTION_TAG)
-        keyed = star.fact_question_tag(hashed, store.read(DIM_TAG), *CHANGE_ORDER)
+        keyed = star.fact_question_tag(hashed, store.read(DIM_TAG, in_batch), *CHANGE_ORDER)
         store.append(FACT_QUESTION_TAG, keyed)
 
     return maintain_tables(tag_feed, location, apply_batch, create_tables, interval)
@@ -87,32 +95,32 @@ def read_tag_dimension(spark: SparkSession, location: str) -> DataFrame:
 
 
 def start_trending_tags(
-    tag_feed: DataFrame,
-    location: str,
-    interval: str | None = None,
-    max_lateness: str | None = None,
-    k: int = 10,
+    tag_feed: DataFrame, location: str, interval: str | None = None, k: int = 10
 ) -> StreamingQuery:
     """Keep ``trendingTags`` current: the ``k`` most added tags of each seven-day window.
 
-    Counts only grow, so a window's new leaders are among its old leaders and the tags whose count
-    the batch changed. No other count is read again.
+    Changes and their daily counts are kept in day folders. Counts only grow, so a window's new
+    leaders are among its old leaders and the batch's tags. No other count is summed again.
     """
-    counts = (
-        first_deliveries(tag_feed.where(F.isnotnull("tag")), max_lateness)
-        .groupBy(F.window("changed_at", "7 days", "1 day"), "tag")
-        .agg(F.count("*").alias("n_added"))
-        .select(F.col("window.start").alias("window_start"), "tag", "n_added")
-    )
+    spark, reach = tag_feed.sparkSession, TREND_DAYS - 1
+    schema = "change_id bigint, changed_at timestamp, tag string"
+    changes = DayTable(spark, f"{location}/changes", schema)
+    daily = DayTable(spark, f"{location}/daily", "tag string, n_added bigint")
 
     def create_tables(store: TableStore) -> None:
         schema = "window_start timestamp, tag_rank int, tag string, n_added bigint"
         store.create(TRENDING_TAGS, schema)
 
-    def apply_batch(store: TableStore, changed_counts: DataFrame) -> None:
+    def apply_batch(store: TableStore, batch: DataFrame) -> None:
+        batch_id = store.notes["batch_id"]
+        days = changes.add_first_deliveries(batch, batch_id)
+        added = changes.read(days).where(F.col("batch_id") == batch_id).groupBy(DAY, "tag")
+        daily.write(added.agg(F.count("*").alias("n_added")), batch_id)
+        counts = touched_by(batch, "tag")(daily.read(widened(days, reach, reach)))
+
         leaders = store.read(TRENDING_TAGS)
         contenders = (
-            union_all([leaders, changed_counts])
+            union_all([leaders, _window_totals(counts, widened(days, reach, 0))])
             .groupBy("window_start", "tag")
             .agg(F.max("n_added").alias("n_added"))
         )
@@ -120,4 +128,17 @@ def start_trending_tags(
         ranked = top_per_group(contenders, ["window_start"], most_first, k, "tag_rank")
         store.replace(TRENDING_TAGS, ranked.select(leaders.columns))
 
-    return maintain_tables(counts, location, apply_batch, create_tables, interval)
+    tagged = tag_feed.where(F.isnotnull("tag")).select("change_id", "changed_at", "tag")
+    return maintain_tables(tagged, location, apply_batch, create_tables, interval)
+
+
+def _window_totals(daily_counts: DataFrame, first_days: set[date]) -> DataFrame:
+    """Each tag's count in the windows that start on one of these days."""
+    firsts = F.array(*[F.date_sub(DAY, back) for back in range(TREND_DAYS)])
+    midnight = F.timestamp_seconds(F.unix_date("first_day").cast("bigint") * SECONDS_PER_DAY)
+    return (
+        daily_counts.withColumn("first_day", F.explode(firsts))
+        .where(F.col("first_day").isin(sorted(first_days)))
+        .groupBy(midnight.alias("window_start"), "tag")
+        .agg(F.sum("n_added").alias("n_added"))
+    )

@@ -80,6 +80,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (number, dataset, _MOMENTS[1], body)
             for number, (dataset, body, _, _) in enumerate(downloads_with_verdicts())
         ],
+        "erasure_requests": [
+            (number, owner, _MOMENTS[0]) for number, owner in enumerate([1, 1, None, 2**40, 999])
+        ],
+        **_damaged_star(rng, questions, tags),
     }
 
 
@@ -135,6 +139,25 @@ def _tagging(rng: random.Random) -> tuple:
     return _any_id(rng), rng.choice(TAGS if rng.random() < 0.5 else TAGS[:2])
 
 
+def _damaged_star(rng: random.Random, questions: list[tuple], tags: list[tuple]) -> dict:
+    """A star with wrong, lost and repeated rows, and with null, unknown and ambiguous keys."""
+    keys = {tag: key for key, tag in enumerate(dict.fromkeys(tag for _, tag in tags))}
+    days = [moment.date() for moment in _MOMENTS]
+    tables = {
+        "published_dim_date": [
+            (d, d.day, d.weekday(), d.isocalendar().week, d.month, 1, d.year) for d in days
+        ],
+        "published_dim_tag": [(key, tag) for tag, key in keys.items()] + [(3, None), (500, "c#")],
+        "published_fact_question": [
+            (*row, *[moment and moment.date() for moment in row[1:4]], "Open") for row in questions
+        ],
+        "published_fact_question_tag": [
+            (id_, rng.choice([None, 500, 900, *[keys[tag]] * 20])) for id_, tag in tags
+        ],
+    }
+    return {name: _positioned(rng, rows[1:] + rows[1:3]) for name, rows in tables.items()}
+
+
 def _positioned(rng: random.Random, rows: list[tuple]) -> list[tuple]:
     numbered = [(position * 3 - 50, *row) for position, row in enumerate(rows)]
     return rng.sample(numbered, len(numbered))

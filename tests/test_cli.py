@@ -5,6 +5,8 @@ from pathlib import Path
 from askmart.catalog import all_jobs
 from askmart.cli import main
 from askmart.schemas import QUESTION
+from askmart.storage.lake import Lake
+from askmart.storage.warehouse import CatalogWarehouse, in_process_warehouse
 from tests.support import assert_rows, at, zipped
 
 
@@ -29,6 +31,40 @@ def test_zip_files_are_refreshed_queried_and_profiled(spark, tmp_path, capsys):
     assert spark.table("from_cli.factQuestion").count() == 2
     assert spark.table("from_cli.dimDate").count() == 1
 
+    published = Lake(spark, lake[1]).editions()
+    assert {edition.row_cap for edition in published.values()} == {2}
+    (tmp_path / "nothing landed").mkdir()
+    assert main(["refresh", *inputs, "--questions", str(tmp_path / "nothing landed"), *lake]) == 1
+    assert main(["load", *lake, *warehouse, "--warehouse", str(tmp_path / "elsewhere")]) == 1
+    assert main(["refresh", *inputs, *lake, "--dictionary-names"]) == 0
+    assert main(["roll-back", *lake]) == 0
+    assert Lake(spark, lake[1]).editions() == published
+
+    capsys.readouterr()
+    assert main(["profile-inputs", *inputs]) == 0
+    assert "1.333333" in capsys.readouterr().out
+
+
+def test_files_are_loaded_into_the_named_warehouse_only(spark, tmp_path):
+    for name, value in (("first", 1), ("second", 2)):
+        (tmp_path / "rows.csv").write_text(f"n\n{value}")
+        files = ["--files", str(tmp_path / "rows.csv"), "--columns", "n int", "--table", "numbers"]
+        assert main(["load", *files, "--warehouse", str(tmp_path / name), "--mode", "replace"]) == 0
+    for name, value in (("first", 1), ("second", 2)):
+        assert_rows(CatalogWarehouse(spark, str(tmp_path / name)).read("numbers"), [(value,)])
+
+
+def test_connection_options_and_types_reach_the_database(spark, tmp_path):
+    database = in_process_warehouse(spark, str(tmp_path / "database"))
+    # The user and the password are made up for the test.
+    (tmp_path / "options.json").write_text('{"user": "loader", "password": "sesame"}')
+    (tmp_path / "rows.csv").write_text("word\nab")
+    files = ["--files", str(tmp_path / "rows.csv"), "--columns", "word string", "--table", "words"]
+    target = ["--warehouse", f"jdbc:derby:{tmp_path / 'database'};create=true"]
+    options = ["--options", str(tmp_path / "options.json"), "--column-type", "word", "VARCHAR(9)"]
+    assert main(["load", *files, *target, *options]) == 0
+    assert_rows(database.query("""SELECT * FROM loader.words WHERE "word" = 'ab'"""), [("ab",)])
+
 
 def test_files_of_another_dialect_are_merged_day_by_day(cluster_like, tmp_path):
     header = QUESTION.with_id_header("ID").header

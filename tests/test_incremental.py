@@ -39,6 +39,18 @@ def test_merging_the_same_extract_again_changes_nothing(spark, awkward_dir, tmp_
     assert_rows(job(spark, awkward_dir, str(tmp_path)), first)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_merge_jobs_share_a_folder_in_any_order(spark, awkward_dir, tmp_path, order):
+    jobs = [
+        incremental.merge_fact_question,
+        incremental.extend_dim_tag,
+        incremental.merge_fact_question_tag,
+    ][::order]
+    alone = {job: rows_of(job(spark, awkward_dir)) for job in jobs}
+    for job in [*jobs, jobs[0]]:
+        assert_rows(job(spark, awkward_dir, str(tmp_path)), alone[job])
+
+
 def test_a_load_that_stops_is_invisible_and_can_be_repeated(spark, awkward_dir, tmp_path):
     def assert_stored(questions, tag_rows):
         stored = Star.read(TableStore(spark, str(tmp_path)).read)

@@ -160,3 +160,8 @@ def test_fewer_owners_than_segments(spark, n_owners):
     found = dict(rows_of(segments.owner_segments(questions).select("owner_user_id", "segment")))
     assert len(found) == n_owners
     assert len(set(found.values())) == min(n_owners, 2)
+
+
+def test_segments_that_have_not_settled_are_an_error(spark, small_dir):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.owner_segments(current_extract(spark, small_dir)[0], restarts=1, max_steps=1)

@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyarrow.dataset import dataset
 
 from askmart.catalog import sql_definitions
 from askmart.jobs import network as jobs
@@ -13,7 +15,7 @@ from askmart.network import centrality, communities, embeddings, itemsets, struc
 from askmart.network.couse import CROWDED_ABOVE, CoUse
 from askmart.session import small_frame
 from askmart.sources.tables import read_table
-from tests.support import assert_rows, duck, rows_of
+from tests.support import assert_rows, duck, rows_of, write_data_folder
 
 
 def pair_counts(tag_rows):
@@ -43,7 +45,7 @@ def assert_pagerank(result, data_dir):
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
 def crowded(request, spark):
-    """A folder, and its co-use when a question counts as crowded from four tag rows."""
+    """A folder, and its co-use when a question counts as crowded from four tags."""
     data_dir = request.getfixturevalue(request.param)
     return data_dir, CoUse(read_table(spark, data_dir, "question_tags"), crowded_above=3)
 
@@ -83,6 +85,55 @@ def test_a_huge_question_adds_links_in_proportion_to_its_tags(spark):
     assert_rows(related.select("related_rank", "related_tag"), expected)
 
 
+def test_irregular_crowds_stay_exact_and_their_pairs_are_not_stored(spark, tmp_path):
+    rng, n_tags = random.Random(1), 600
+    tagged = [(id_, f"t{tag}") for id_ in range(20) for tag in rng.sample(range(n_tags), 150)]
+    data_dir = write_data_folder(tmp_path, question_tags=[(n, *r) for n, r in enumerate(tagged)])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.glob("*/*"))
+    for job in (jobs.related_tags, jobs.tag_hierarchy):
+        assert_rows(job(spark, data_dir), duck(data_dir, sql_definitions()[job.__name__]))
+    assert_pagerank(jobs.tag_pagerank(spark, data_dir), data_dir)
+    stored = [dataset(folder).count_rows() for folder in set(scratch.glob("*/*")) - earlier]
+    assert max(stored) <= 6 * n_tags < len(pair_counts(tagged)) / 50
+
+
+def test_families_keep_only_the_strong_pairs_of_crowds(cluster_like, tmp_path):
+    rng = random.Random(2)
+    tagged = [(id_, f"t{tag}") for id_ in range(20) for tag in rng.sample(range(3000), 100)]
+    data_dir = write_data_folder(tmp_path, question_tags=[(n, *r) for n, r in enumerate(tagged)])
+    scratch = Path(cluster_like.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.glob("*/*"))
+    families = jobs.tag_families(cluster_like, data_dir)
+    assert_rows(families, duck(data_dir, sql_definitions()["tag_families"]))
+    stored = [dataset(folder).count_rows() for folder in set(scratch.glob("*/*")) - earlier]
+    assert max(stored) <= len(tagged) < len(pair_counts(tagged)) / 50
+
+
+def test_models_depend_on_neither_the_crowd_size_nor_null_and_repeated_rows(spark):
+    rng = random.Random(3)
+    rows = [(n, f"{n % 4}-{rng.randrange(9)}") for n in range(80) for _ in range(2 + n % 5)]
+    rows += [(n, f"{rng.randrange(4)}-0") for n in range(15)]
+    padded = rows + [(1, None)] * 70 + rows[:1] * 70
+    plain = CoUse(small_frame(spark, rows, "id bigint, tag string"))
+    assert CoUse(small_frame(spark, padded, "id bigint, tag string")).crowded is None
+    pooled = CoUse(small_frame(spark, padded, "id bigint, tag string"), crowded_above=3)
+
+    topics = rows_of(communities.topic_communities(plain))
+    assert_rows(communities.topic_communities(pooled), topics)
+    vectors = [
+        [vector for *_, vector in sorted(rows_of(embeddings.tag_embeddings(co_use, dimensions=4)))]
+        for co_use in (plain, pooled)
+    ]
+    np.testing.assert_allclose(*vectors, atol=1e-7)
+
+
+@pytest.mark.parametrize("model", [communities.topic_communities, embeddings.tag_embeddings])
+def test_a_model_that_has_not_settled_is_an_error(planted, model):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        model(planted, max_steps=1)
+
+
 def test_pagerank_solves_its_equations(spark, data_dir):
     assert_pagerank(jobs.tag_pagerank(spark, data_dir), data_dir)
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from askmart.jobs import quality, refresh, reports
 from askmart.quality import audits, profiles
-from askmart.schemas import PUBLISHED_SCHEMAS, QUESTION_TAG
+from askmart.schemas import DATASETS, PUBLISHED_SCHEMAS, QUESTION_TAG
 from askmart.session import small_frame
 from askmart.storage.lake import Lake
+from tests import brute_force
 from tests.support import assert_rows, duck, rows_of
 
 
@@ -138,3 +139,21 @@ def test_fingerprint_audit_exposes_a_bad_fingerprint(spark, monkeypatch, hash_ke
     after = small_frame(spark, [(1, "a"), (1, None), (2, "a")], QUESTION_TAG.schema)
     audit = audits.fingerprint_audit(QUESTION_TAG, before, after)
     assert_rows(audit, [("question_tag", 4, 3, 1, *expected)])
+
+
+def test_raw_archives_are_profiled_before_any_load(spark, data_dir):
+    expected = []
+    for table, dataset in zip(("question_archives", "tag_archives"), DATASETS):
+        rows = [row[2:] for row in brute_force.read_archives(data_dir, table, dataset)]
+        for position, field in enumerate(dataset.fields):
+            if field.sql_type.endswith("int"):
+                count, *figures = pd.Series([row[position] for row in rows], dtype=float).describe()
+                figures = [None if pd.isna(figure) else figure for figure in figures]
+                expected.append((dataset.name, field.header, int(count), *figures))
+    assert_rows(quality.profile_raw_archives(spark, data_dir), expected)
+
+
+def test_a_copied_column_is_not_read(spark):
+    tables = {"a": spark.range(5), "b": spark.range(5).selectExpr("bigint(raise_error('read')) AS n")}
+    profile = profiles.numeric_profile(tables, copies={("b", "n"): ("a", "id")})
+    assert_rows(profile.select("table_name", "n_values", "p50"), [("a", 5, 2.0), ("b", 5, 2.0)])

@@ -2,12 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from askmart.jobs import refresh
+from askmart.jobs import quality, refresh
 from askmart.model.star import build_star
 from askmart.quality.reconciliation import dangling_references, reconcile
 from askmart.schemas import QUESTION_TAG
 from askmart.session import small_frame
 from askmart.sources.tables import current_extract
+from askmart.storage.lake import Lake
 from tests.support import assert_rows, at, write_data_folder
 
 QUESTIONS = [
@@ -21,7 +22,7 @@ def test_changed_values_and_lost_copies_are_counted(spark):
     source = [(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "same")]
     copy = [(1, "a"), (2, ""), (3, "same"), (4, "b"), (4, "b")]
     sides = [small_frame(spark, rows, QUESTION_TAG.schema) for rows in (source, copy)]
-    assert_rows(reconcile(QUESTION_TAG, *sides), [("question_tag", 5, 3, 3, False)])
+    assert_rows(reconcile("tags", *sides), [("tags", 5, 3, 3, False)])
 
 
 def test_a_lake_of_an_older_extract_fails_to_reconcile(spark, tmp_path):
@@ -30,8 +31,35 @@ def test_a_lake_of_an_older_extract_fails_to_reconcile(spark, tmp_path):
     newer = write_data_folder(tmp_path / "newer", questions=voted, question_tags=TAG_ROWS)
     refresh.publish_lake(spark, older, str(tmp_path))
     assert_rows(
-        refresh.reconcile_published_star(spark, newer, str(tmp_path)),
-        [("question", 2, 1, 1, False), ("question_tag", 4, 0, 0, True)],
+        quality.reconcile_published_star(spark, newer, str(tmp_path / "lake")),
+        [
+            ("dimDate", 2, 0, 0, True),
+            ("dimTag", 3, 0, 0, True),
+            ("factQuestion", 2, 1, 1, False),
+            ("factQuestionTag", 4, 0, 0, True),
+        ],
+    )
+
+
+def test_wrong_derived_values_and_unknown_keys_in_a_lake_are_reported(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, questions=QUESTIONS, question_tags=TAG_ROWS)
+    star, lake = build_star(*current_extract(spark, data_dir)), str(tmp_path / "lake")
+    wrong = {"status": F.lit("Open"), "creation_date": F.expr("creation_date + if(id = 2, 9, 0)")}
+    bogus = spark.range(5).selectExpr("1L", "0L", "77L")
+    damaged = star._replace(
+        dim_date=star.dim_date.withColumn("week", F.col("day")),
+        fact_question=star.fact_question.withColumns(wrong),
+        fact_question_tag=star.fact_question_tag.union(bogus),
+    )
+    Lake(spark, lake).publish(damaged.tables())
+    assert_rows(
+        quality.reconcile_published_star(spark, data_dir, lake).where("NOT passed").drop("passed"),
+        [("dimDate", 2, 1, 1), ("factQuestion", 2, 2, 2), ("factQuestionTag", 4, 0, 5)],
+    )
+    dangling = quality.check_foreign_keys(spark, data_dir, lake).where("n_dangling > 0")
+    assert_rows(
+        dangling.select("column_name", "n_dangling"),
+        [("creation_date", 1), ("tag_id", 5), ("question_id", 1)],
     )
 
 

@@ -10,7 +10,7 @@ from askmart.plans.refresh import Refresh, RefreshStopped
 from askmart.quality.checks import CheckFailed, check_unique
 from askmart.schemas import DATASETS, PUBLISHED_SCHEMAS, QUESTION, QUESTION_TAG, STAR_TABLES
 from askmart.session import small_frame
-from askmart.sources.delivery import from_lines, from_table
+from askmart.sources.delivery import from_archives, from_lines, from_table
 from askmart.sources.tables import current_extract, read_tables
 from askmart.storage.lake import Lake
 from tests import brute_force
@@ -148,6 +148,33 @@ def test_a_restart_does_not_count_the_source_again(spark, awkward_dir, tmp_path)
     assert restart.row_counts == first.row_counts
 
 
+def test_a_refresh_inflates_each_archive_once(spark, awkward_dir, tmp_path):
+    landed = read_tables(spark, awkward_dir, "question_archives", "tag_archives")
+    questions, tags = map(from_archives, landed, DATASETS)
+    # A task that runs twice counts its lines twice, and only then is the source read again.
+    tags.rows.count()
+    refresh = Refresh(replace(questions, count_source=pytest.fail), tags, str(tmp_path))
+    refresh.build()
+    assert all(check.passed and check.rows_before for check in refresh.row_counts)
+
+
+def test_stages_of_other_parse_options_are_not_reused(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "in", tag_archives=[("t", zipped("Id,Tag\n1,nan"))])
+    questions, tags = read_tables(spark, data_dir, "question_archives", "tag_archives")
+    for tokens, tag in (((), "nan"), (("nan",), None)):
+        dataset = replace(QUESTION_TAG, extra_null_tokens=tokens)
+        deliveries = from_archives(questions, QUESTION), from_archives(tags, dataset)
+        assert_rows(Refresh(*deliveries, str(tmp_path / "staging")).build()["dimTag"], [(0, tag)])
+
+
+def test_dictionary_names_are_in_the_published_headers(spark, awkward_dir, tmp_path):
+    jobs.warehouse_with_dictionary_names(spark, awkward_dir, str(tmp_path))
+    files = list(tmp_path.glob("dictionary/lake/factQuestionTag/*.csv"))
+    assert {file.read_text().partition("\n")[0] for file in files} == {"QuestionID,TagID,Hash_key"}
+    bridge = Lake(spark, str(tmp_path / "dictionary/lake")).read("factQuestionTag")
+    assert bridge.columns == ["question_id", "hash_key", "tag_id"]
+
+
 def test_stages_of_an_earlier_delivery_are_not_reused(spark, tmp_path):
     for tags in (["old"], ["new", "newer"]):
         rows = [(position, 1, tag) for position, tag in enumerate(tags)]

@@ -1,5 +1,9 @@
 """Reading archives and CSV text."""
 
+import io
+import zipfile
+from unittest.mock import Mock
+
 import pytest
 
 from askmart.jobs import ingest
@@ -7,6 +11,7 @@ from askmart.jobs.quality import check_row_counts
 from askmart.model.star import dim_tag
 from askmart.schemas import LANDED_SCHEMAS, QUESTION, QUESTION_TAG
 from askmart.session import small_frame
+from askmart.sources import archives, landed_files
 from askmart.sources.archives import read_archives
 from askmart.sources.delivery import from_archives, open_delivery
 from askmart.sources.tables import read_table
@@ -94,12 +99,13 @@ def test_each_day_takes_its_latest_sound_download(spark, tmp_path):
     # The cut-off body is corrupted on purpose for the test.
     old, new, cut_off = zipped("Id,Tag\n1,a"), zipped("Id,Tag\n1,a\n2,b"), b"PK\3\4"
     bodies = [("01T01", new), ("01T02", old), ("01T03", cut_off), ("02T23", None)]
-    bodies += [("03T00", old), ("05T01", old), ("05T01", new)]
+    zipped_again = zipped("Id,Tag\r\n1,a\r\n", method=zipfile.ZIP_STORED)
+    bodies += [("03T00", zipped_again), ("05T01", old), ("05T01", new), ("06T00", zipped("Id,Tag"))]
     downloads = [
         (number, "question_tag", at(f"2024-01-{time}"), body)
         for number, (time, body) in enumerate(bodies)
     ]
-    downloads.append((7, "question", at("2024-01-01"), old))
+    downloads.append((8, "question", at("2024-01-01"), old))
     choices = ingest.choose_daily_downloads(spark, write_data_folder(tmp_path, downloads=downloads))
     assert_rows(
         [(dataset, day.day, *rest) for dataset, day, *rest in rows_of(choices)],
@@ -109,6 +115,7 @@ def test_each_day_takes_its_latest_sound_download(spark, tmp_path):
             ("question_tag", 2, 1, 1, None, None, "keep_previous"),
             ("question_tag", 3, 1, 0, 4, 1, "skip_unchanged"),
             ("question_tag", 5, 2, 0, 6, 2, "load"),
+            ("question_tag", 6, 1, 1, None, None, "keep_previous"),
         ],
     )
 
@@ -156,3 +163,50 @@ def test_files_keep_their_order_when_split_between_tasks(spark, tmp_path, source
         delivery = open_delivery(spark, str(tmp_path), QUESTION_TAG, source_format)
         assert_rows(dim_tag(delivery.rows, delivery.order), enumerate(tags))
         assert delivery.count_source() == len(tags)
+
+
+def test_every_visible_file_is_an_archive_whatever_its_name(spark, tmp_path):
+    (tmp_path / "late").mkdir()
+    for number, name in enumerate(["A.ZIP", "b.zip.1", "late/c", "_SUCCESS", ".hidden"]):
+        (tmp_path / name).write_bytes(zipped(f"Id,Tag\n{number},a"))
+    delivery = open_delivery(spark, str(tmp_path), QUESTION_TAG, "zip")
+    assert_rows(delivery.rows.select("id"), zip(range(3)))
+
+
+@pytest.mark.parametrize("source_format", ["zip", "csv"])
+def test_no_files_and_empty_files_are_refused(spark, tmp_path, source_format):
+    with pytest.raises(landed_files.EmptyDelivery, match="no files"):
+        open_delivery(spark, str(tmp_path), QUESTION_TAG, source_format)
+    (tmp_path / "a full one").write_bytes(zipped("Id,Tag"))
+    (tmp_path / "cut off").touch()
+    with pytest.raises(landed_files.EmptyDelivery, match="cut off is empty"):
+        open_delivery(spark, str(tmp_path), QUESTION_TAG, source_format)
+
+
+def test_archives_are_read_from_a_store_that_only_spark_reaches(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(zipped("Id,Tag\n1,a"))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.inbox.link./in", tmp_path.as_uri())
+    delivery = open_delivery(spark, "viewfs://inbox/in", QUESTION_TAG, "zip")
+    assert_rows(delivery.rows.select("id", "tag"), [(1, "a")])
+
+
+def test_tasks_open_files_with_the_settings_of_the_session(spark, monkeypatch):
+    # The keys and the address are made up for the test.
+    given = {"fs.s3a.access.key": "me", "fs.s3a.secret.key": "general", "fs.s3a.endpoint": "store"}
+    with settings(spark, given | {"fs.s3a.bucket.landed.secret.key": "special"}):
+        known = landed_files.storage_settings(spark)
+    monkeypatch.setattr(landed_files.fs, "S3FileSystem", store := Mock())
+    landed_files.open_file("s3a://landed/day 1/a.zip", known)
+    store.assert_called_once_with(access_key="me", secret_key="special", endpoint_override="store")
+    store.return_value.open_input_file.assert_called_once_with("landed/day 1/a.zip")
+
+
+def test_a_failure_to_read_is_not_taken_for_a_bad_archive(monkeypatch):
+    class Flaky(io.BytesIO):
+        def read(self, size=None):
+            raise ConnectionResetError("try again")
+
+    monkeypatch.setattr(landed_files.fs, "S3FileSystem", store := Mock())
+    store.return_value.open_input_file.return_value = Flaky(zipped("Id,Tag"))
+    with pytest.raises(landed_files.StorageFailure, match="a.zip failed: try again"):
+        list(archives._member_text(landed_files.open_file("s3a://landed/a.zip", {}), 100))

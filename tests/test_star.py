@@ -1,10 +1,11 @@
 """The star of a hand-written forum, from CSV text to reports, and the shape of its plans."""
 
+import re
 from datetime import date
 
 import pytest
 
-from askmart.jobs import build
+from askmart.jobs import build, reports
 from askmart.model import star
 from askmart.model.tagging import tagged_questions
 from askmart.plans.refresh import Refresh
@@ -128,3 +129,8 @@ def test_development_sample_is_a_repeatable_tenth_with_all_its_tags(spark, mediu
     stored = str(tmp_path / "a")
     assert duck(stored, "FROM question_tags ANTI JOIN questions USING (id)") == []
     assert_rows(build.consistent_development_sample(spark, stored), sample)
+
+
+def test_the_tag_report_goes_through_numbered_tags(spark, awkward_dir):
+    plan = executed_plan(reports.questions_per_tag(spark, awkward_dir))
+    assert re.search(r"HashAggregate\(keys=\[tag_id#\d+L\]", plan)

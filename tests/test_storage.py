@@ -8,18 +8,20 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from askmart.jobs.build import build_fact_question
 from askmart.quality.checks import CheckFailed
-from askmart.schemas import DIM_TAG, PUBLISHED_SCHEMAS
+from askmart.quality.control_totals import key_totals
+from askmart.schemas import DIM_TAG, FACT_QUESTION, FACT_QUESTION_TAG, PUBLISHED_SCHEMAS
 from askmart.session import small_frame
 from askmart.storage import store as store_module
 from askmart.storage.csv_files import read_csv, read_csv_inferring, write_csv
-from askmart.storage.files import Journal
-from askmart.storage.lake import LAKE_FORMATS, IncompletePublication, Lake
+from askmart.storage.files import Folder, Journal
+from askmart.storage.lake import LAKE_FORMATS, Lake, NotPublished
 from askmart.storage.store import TableStore
-from askmart.storage.warehouse import CatalogWarehouse, in_process_warehouse
+from askmart.storage.warehouse import CatalogWarehouse, LoadRefused, in_process_warehouse
 from askmart.storage.workspace import materialize, short_lived_scratch
 from tests.awkward import TAGS
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of, settings
 
 
 def tags_frame(spark, rows):
@@ -98,17 +100,100 @@ def test_store_follows_a_list_through_compactions(spark, tmp_path, monkeypatch,
         assert len(store.live_folders()) <= 3
 
 
+def two_tables(spark, tag):
+    bridge = small_frame(spark, [(len(tag), 0, 0)], PUBLISHED_SCHEMAS[FACT_QUESTION_TAG])
+    return {DIM_TAG: tags_frame(spark, [(0, tag)]), FACT_QUESTION_TAG: bridge}
+
+
+def assert_serves(spark, location, tag):
+    expected = two_tables(spark, tag)
+    for table, rows in Lake(spark, str(location)).read_all(expected).items():
+        assert_rows(rows, rows_of(expected[table]))
+
+
 @pytest.mark.parametrize("file_format", LAKE_FORMATS)
-def test_lake_refuses_readers_until_a_broken_publication_is_repeated(spark, tmp_path, file_format):
+def test_a_failed_publication_leaves_the_last_good_one(spark, tmp_path, file_format):
     lake = Lake(spark, str(tmp_path), file_format)
-    lake.publish({DIM_TAG: tags_frame(spark, enumerate("abcdefgh"))})
-    failing = spark.range(1).selectExpr("id AS tag_id", "string(raise_error('lost')) AS tag")
+    lake.publish(two_tables(spark, "a"))
+    failing = two_tables(spark, "bb")
+    failing[FACT_QUESTION_TAG] = spark.range(1).selectExpr(
+        "id AS question_id", "id AS hash_key", "bigint(raise_error('lost')) AS tag_id"
+    )
     with pytest.raises(Exception, match="lost"):
-        lake.publish({DIM_TAG: failing})
-    with pytest.raises(IncompletePublication):
-        lake.read(DIM_TAG)
-    lake.publish({DIM_TAG: tags_frame(spark, [(0, "z")])})
-    assert_rows(lake.read(DIM_TAG), [(0, "z")])
+        lake.publish(failing)
+    assert_serves(spark, tmp_path, "a")
+    lake.publish({DIM_TAG: tags_frame(spark, [(0, "a")])})
+    assert_serves(spark, tmp_path, "a")
+
+
+def test_each_rollback_goes_one_finished_publication_back(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    for tag in ("a", "bb", "ccc"):
+        lake.publish(two_tables(spark, tag))
+    lake.roll_back()
+    lake.publish(two_tables(spark, "dddd"))
+    for tag in ("bb", "a"):
+        lake.roll_back()
+        assert_serves(spark, tmp_path, tag)
+        assert [file.read_text() for file in tmp_path.glob("dimTag/*.csv")] == [
+            f"tag_id,tag\n0,{tag}\n"
+        ]
+    with pytest.raises(NotPublished, match="no earlier"):
+        lake.roll_back()
+
+
+@pytest.mark.parametrize("n_moves", range(4))
+def test_readers_see_no_mix_if_a_writer_dies_among_the_moves(spark, tmp_path, monkeypatch, n_moves):
+    lake, move, allowed = Lake(spark, str(tmp_path)), Folder.move, iter(range(n_moves))
+    lake.publish(two_tables(spark, "a"))
+
+    def move_or_die(*arguments):
+        next(allowed)
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", move_or_die)
+        lake.publish(two_tables(spark, "bb"))
+    assert_serves(spark, tmp_path, "bb")
+    lake.roll_back()
+    assert_serves(spark, tmp_path, "a")
+
+
+def test_the_csv_fact_is_split_between_tasks(spark, small_dir, tmp_path):
+    lake, fact = Lake(spark, str(tmp_path)), build_fact_question(spark, small_dir)
+    lake.publish({FACT_QUESTION: fact.coalesce(1)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        published = lake.read(FACT_QUESTION)
+        assert published.select(F.spark_partition_id()).distinct().count() > 4
+        assert_rows(published, rows_of(fact))
+
+
+def test_a_control_total_that_overflows_fails(spark):
+    with pytest.raises(Exception, match="overflows in dimTag"):
+        key_totals(lake={DIM_TAG: tags_frame(spark, [(2**62, "a"), (2**62 + 1, "b")])}).collect()
+
+
+def test_a_named_database_never_loads_another_location(spark, tmp_path):
+    first, second = (CatalogWarehouse(spark, str(tmp_path / n), "shared") for n in ("A a", "B"))
+    first.load(DIM_TAG, tags_frame(spark, [(0, "a")]))
+    with pytest.raises(LoadRefused, match="shared.dimTag is stored at"):
+        second.load(DIM_TAG, tags_frame(spark, [(0, "b")]))
+    assert_rows(first.read(DIM_TAG), [(0, "a")])
+
+
+@pytest.mark.parametrize("kind", ["catalog", "jdbc"])
+def test_any_files_load_into_any_table_unless_columns_differ(spark, tmp_path, kind):
+    make = CatalogWarehouse if kind == "catalog" else in_process_warehouse
+    warehouse = make(spark, str(tmp_path / "warehouse"))
+    texts = {"a.csv": 'n,note\n1,NA\n2,""\n', "b.csv": 'Note,N\n"x\ny",3\n', "c.csv": "n\n4\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    for name in ("a.csv", "b.csv"):
+        warehouse.load_files("notes", str(tmp_path / name), "n int, note string")
+    for schema in ("n int", "n int, note string"):
+        with pytest.raises(LoadRefused, match="notes has the columns"):
+            warehouse.load_files("notes", str(tmp_path / "c.csv"), schema, "replace")
+    assert_rows(warehouse.read("notes"), [(1, "NA"), (2, None), (3, "x\ny")])
 
 
 @pytest.mark.parametrize("kind", ["catalog", "jdbc"])

@@ -1,6 +1,7 @@
 """Streams give the same result however their rows are ordered, split, stopped and replayed."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,13 +9,27 @@ import pytest
 from askmart.catalog import sql_definitions
 from askmart.jobs import streams
 from askmart.schemas import QUESTION, QUESTION_TAG
+from askmart.session import small_frame
 from askmart.sources.archives import stream_zip_files
 from askmart.sources.tables import stream_table
-from askmart.streaming import first_tags, landing, tags
+from askmart.storage.store import TableStore
+from askmart.streaming import landing
+from askmart.streaming.days import DayTable
+from askmart.streaming.feeds import touched_by
 from askmart.streaming.runner import maintained_tables
 from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, at, duck, rows_of, write_data_folder, write_table, zipped
+from tests.support import (
+    assert_rows,
+    at,
+    duck,
+    executed_plan,
+    rows_of,
+    settings,
+    write_data_folder,
+    write_table,
+    zipped,
+)
 
 N_PIECES = 3
 
@@ -103,8 +118,8 @@ def test_archives_are_ingested_once_across_restarts(spark, tmp_path, awkward_dir
 def test_zip_files_are_ingested_as_they_land(spark, tmp_path):
     inbox, location = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
-    for number in (1, 2):
-        (inbox / f"{number}.zip").write_bytes(zipped(f"Id,Tag\n{number},NA"))
+    for number, name in ((1, "a.zip"), (2, "B.ZIP")):
+        (inbox / name).write_bytes(zipped(f"Id,Tag\n{number},NA"))
         files = stream_zip_files(spark, str(inbox))
         landing.start_archive_ingest(files, QUESTION_TAG, location).awaitTermination()
     ingested = landing.read_ingested(spark, QUESTION_TAG, location)
@@ -146,25 +161,35 @@ def test_tables_without_their_checkpoint_are_refused(spark, empty_dir, tmp_path)
         streams.stream_owner_sessions(spark, empty_dir, str(tmp_path))
 
 
-def test_a_flood_of_one_change_is_thinned_before_the_shuffle(spark, tmp_path):
+def test_a_flood_of_one_change_counts_once(spark, tmp_path):
     flood = [(1, at("2024-01-01"), at("2024-01-01"), 7, "a")] * 50_000
-    data_dir, location = write_data_folder(tmp_path / "in", tag_feed=flood), str(tmp_path / "out")
-    stream = tags.start_trending_tags(stream_table(spark, data_dir, "tag_feed"), location)
-    stream.awaitTermination()
-    operators = {operator.operatorName: operator for operator in stream.lastProgress.stateOperators}
-    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
-    trending = maintained_tables(spark, location).read(tags.TRENDING_TAGS)
+    trending = streams.stream_trending_tags(spark, write_data_folder(tmp_path, tag_feed=flood))
     assert_rows(trending.select("tag", "n_added"), [("a", 1)] * 7)
 
 
-def test_bounded_state_loses_nothing_within_its_lateness(spark, small_dir, tmp_path):
-    feeds = [stream_table(spark, small_dir, name) for name in ("question_feed", "tag_feed")]
-    trending, joined = str(tmp_path / "trending"), str(tmp_path / "joined")
-    tags.start_trending_tags(feeds[1], trending, max_lateness="30 days").awaitTermination()
-    first_tags.start_first_hour_join(*feeds, joined, max_lateness="30 days").awaitTermination()
-    results = {
-        "stream_trending_tags": maintained_tables(spark, trending).read(tags.TRENDING_TAGS),
-        "stream_question_tag_join": first_tags.read_first_hour_tags(spark, joined),
-    }
-    for name, result in results.items():
-        assert_rows(result, duck(small_dir, sql_definitions()[name]))
+def test_a_batch_opens_its_own_days_and_thins_repeats_in_the_jvm(spark, tmp_path, monkeypatch):
+    schema = "change_id bigint, changed_at timestamp"
+    table = DayTable(spark, str(tmp_path), schema)
+    table.add_first_deliveries(small_frame(spark, [(1, at("2024-01-01"))], schema), 0)
+    # Listing this day would fail, because its folders are not laid out like the others.
+    write_table(tmp_path / "change_date=2020-01-01/stray=1/part.parquet", "tag_feed", [])
+    written = []
+    monkeypatch.setattr(table, "write", lambda rows, batch_id: written.append(rows))
+    batch = small_frame(spark, [(1, at("2024-01-01")), (2, at("2024-01-02"))] * 50, schema)
+    table.add_first_deliveries(batch, 1)
+    assert_rows(written[0].select("change_id"), [(2,)])
+    plan = executed_plan(written[0])
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate", plan)
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_a_batch_does_not_shuffle_the_stored_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace("t", spark.range(10_000).selectExpr("id", "'old' AS state"))
+    store.merge("t", spark.range(0, 10_000, 2).selectExpr("id", "'new' AS state"), ["id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = store.read("t", only=touched_by(spark.range(3), "id"))
+        assert_rows(found, [(0, "new"), (1, "old"), (2, "new")])
+        *above_scans, _ = executed_plan(found).split("FileScan")
+    assert len(above_scans) == 2
+    assert all("LeftSemi" in steps.rpartition("Exchange hash")[2] for steps in above_scans)
