@@ -10,7 +10,8 @@ candidate's score is the sum of its entries in all lists (Cao and Wang, 2004).
 3. The missing entries of the candidates whose bound reaches the cutoff are looked up.
 
 Blocks of queries meet shards of candidates in tiles of bounded size, so neither side has to fit on
-one machine. A tile returns at most k rows per query, however many candidates tie.
+one machine. A tile holds all lists of its shard, so the look-ups need no further shuffle. It
+returns at most k rows per query, however many candidates tie.
 """
 
 from __future__ import annotations
@@ -21,19 +22,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmart.llm.arrays import owners_of, unpack_lists
-from askmart.llm.columns import fields_of
 from askmart.llm.scratch import settle, settle_and_measure
 from askmart.operators.rows import spread
 from askmart.session import task_count
 
-# No score, and no bound on one, overflows 64 bits if squared lengths stay below this.
-MAX_SQUARED_LENGTH = 2**61
 BLOCK_VALUES = 2_000_000
 
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _SCORES_AT_A_TIME = 1_000_000
 _QUERY = ["query_id", "query_hash"]
 _HIT = [*_QUERY, "vec_id", "score"]
@@ -45,15 +44,13 @@ Selector = Callable[[np.ndarray, np.ndarray], np.ndarray]
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``(vec_id, vector)``, with each component x of ``embedding`` as floor(scale * x).
 
-    A row is left out if its id or its vector is null, if a component is null or not finite, or if
-    the vector is so long that its scores might not fit 64 bits.
+    A row is left out if its id or its vector is null, or if a component is null or not finite. A
+    component beyond 64 bits becomes the nearest that fits.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    rows = embeddings.select("vec_id", fields_of(F.struct(scaled.alias("scaled"))))
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
     # Null fails the comparison, and so does NaN, which Spark orders above all numbers.
-    usable = rows.where(F.isnotnull("vec_id") & (squared_length < MAX_SQUARED_LENGTH / 2))
-    vector = F.transform("scaled", lambda x: F.floor(x))
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    usable = embeddings.where(F.isnotnull("vec_id") & is_finite)
     return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
@@ -69,7 +66,8 @@ def top_k_by_inner_product(
     Both inputs are as ``quantise`` returns them, and other columns are ignored. A query never finds
     rows with its own id, and gets fewer rows if there are fewer candidates. Ties go to the smaller
     ``vec_id``. A shorter or empty vector counts as padded with zeros. Each repeat of a candidate
-    takes a rank, while repeats of a query are answered once.
+    takes a rank, while repeats of a query are answered once. Scores are exact, and one beyond 64
+    bits counts as the nearest that fits.
     """
     if min(k, n_lists) < 1:
         raise ValueError("k and the number of lists must be at least 1")
@@ -80,7 +78,7 @@ def top_k_by_inner_product(
     n_shards = max(n_shards, task_count(candidates.sparkSession) // n_blocks)
     search = partial(_search, candidates, n_blocks, n_shards, k, n_lists)
 
-    no_cutoff = F.lit(-MAX_SQUARED_LENGTH)
+    no_cutoff = F.lit(_LOWEST)
     leaders = search(queries.withColumn("cutoff", no_cutoff), partial(_leading_entries, k))
     cutoffs = leaders.where(F.col("rank") == k).select(*_QUERY, "score")
     bounded = queries.join(cutoffs, _QUERY, "left")
@@ -121,10 +119,10 @@ def _search(
 ) -> DataFrame:
     """Per query, the k best of the candidates that ``select`` picks in any tile, ranked."""
 
-    def every(count: int):
+    def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    def dealt(count: int, *columns: str):
+    def dealt(count: int, *columns: str) -> Column:
         return F.pmod(F.hash(*columns), F.lit(count))
 
     queries = queries.select("*", dealt(n_blocks, *_QUERY).alias("block"))
@@ -150,15 +148,19 @@ def _search_tile(
     if len(queries) and len(candidates):
         query_ids, hashes, cutoffs = (queries[name].to_numpy() for name in (*_QUERY, "cutoff"))
         ids = candidates["vec_id"].to_numpy()
-        asked, held = _sliced_matrices(queries["vector"], candidates["vector"], n_lists)
+        asked, held, bound = _sliced_matrices(queries["vector"], candidates["vector"], n_lists)
+        integers = np.int64 if n_lists * bound < 2**62 else object
+        # Cutoffs beyond this tile's scores mean all or nothing, and must not overflow its sums.
+        cutoffs = [-bound if c == _LOWEST else max(min(c, bound), -bound) for c in cutoffs.tolist()]
+        cutoffs = np.array(cutoffs, integers)
         step = max(_SCORES_AT_A_TIME // len(ids), 1)
         for first in range(0, len(queries), step):
             some = slice(first, first + step)
-            lists = np.array([left[some] @ right.T for left, right in zip(asked, held)], np.int64)
+            lists = np.array([left[some] @ right.T for left, right in zip(asked, held)], integers)
             chosen = select(lists, cutoffs[some]) & (query_ids[some, None] != ids)
             rows, columns = np.nonzero(chosen)
             # Phase 3: all entries of the chosen candidates are looked up.
-            scores = lists[:, rows, columns].sum(axis=0)
+            scores = lists[:, rows, columns].sum(axis=0).clip(_LOWEST, _HIGHEST).astype(np.int64)
             order = np.lexsort((ids[columns], -scores, rows))
             best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
             askers = first + rows[best]
@@ -168,12 +170,16 @@ def _search_tile(
 
 def _sliced_matrices(
     queries: pa.ChunkedArray, candidates: pa.ChunkedArray, n_lists: int
-) -> list[list[np.ndarray]]:
-    """Both sides cut into slices of dimensions, as floats where those multiply exactly."""
+) -> tuple[list[np.ndarray], list[np.ndarray], int]:
+    """Both sides cut into slices of dimensions, and a bound on the size of any of their scores.
+
+    The matrices have the fastest type of number that multiplies them exactly.
+    """
     sides = [unpack_lists(vectors.combine_chunks()) for vectors in (queries, candidates)]
     width = int(min(np.diff(offsets).max() for _, offsets in sides))
-    largest = math.prod(int(np.abs(values).max(initial=0)) for values, _ in sides)
-    number_type = np.float64 if largest * width < 2**53 else np.int64
+    sizes = (max(int(values.max(initial=0)), -int(values.min(initial=0))) for values, _ in sides)
+    bound = math.prod(sizes) * width + 1
+    number_type = np.float64 if bound < 2**53 else np.int64 if bound < 2**63 else object
     matrices = []
     for values, offsets in sides:
         rows = owners_of(offsets)
@@ -181,4 +187,4 @@ def _sliced_matrices(
         matrix, inside = np.zeros((len(offsets) - 1, width), number_type), columns < width
         matrix[rows[inside], columns[inside]] = values[inside]
         matrices.append(np.array_split(matrix, n_lists, axis=1))
-    return matrices
+    return *matrices, bound

@@ -13,14 +13,19 @@ from tests.llm.support import duck, with_clashes
 from tests.support import assert_rows
 
 
+def within_64_bits(number):
+    return max(min(number, 2**63 - 1), -(2**63))
+
+
 def brute_force(rows, k):
     usable = [
-        (vec_id, [math.floor(1024 * x) for x in vector])
+        (vec_id, [within_64_bits(math.floor(1024 * x)) for x in vector])
         for vec_id, vector in rows
-        if None not in (vec_id, vector) and all(x is not None and abs(x) < 1e30 for x in vector)
+        if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
     ]
     for query_id, query in {(i, tuple(vector)) for i, vector in usable if i % 10 == 0}:
-        scored = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in usable if i != query_id]
+        scores = [(sum(a * b for a, b in zip(query, v)), i) for i, v in usable if i != query_id]
+        scored = [(-within_64_bits(score), vec_id) for score, vec_id in scores]
         for rank, (score, vec_id) in enumerate(sorted(scored)[:k], start=1):
             yield query_id, rank, vec_id, -score
 
@@ -57,6 +62,12 @@ def test_scores_beyond_the_precision_of_floats(spark):
     assert_like_brute_force(spark, rows)
 
 
+def test_huge_components_take_part(spark):
+    sizes = [0.001, 1.0, -3.0, 1e7, -1e12, 1e38, -1e38]
+    chance = random.Random(1)
+    assert_like_brute_force(spark, [(n, chance.choices(sizes, k=3)) for n in range(120)], k=70)
+
+
 def test_job_matches_its_sql(spark, large_dir):
     expected = duck(large_dir, jobs.sql_definition("exact_top_k"))
     assert_rows(jobs.exact_top_k(spark, large_dir), expected)
