@@ -9,13 +9,17 @@ sets stay together for as long as they share the tokens picked. A bucket is fini
   can't help, so all its members are passed on together.
 
 No bucket is dropped or cut short. Runs are repeated until a pair at the threshold has been found
-with the target probability, given how deep the buckets went. Buckets yield links that connect
-their members, never all their pairs.
+with the target probability, given how deep the buckets went.
+
+Buckets never yield their pairs. Their members are divided into *neighbourhoods*: overlapping dense
+buckets form one, and any other set joins the least set that it resembled in a small bucket. A long
+chain of similar sets thus becomes many small neighbourhoods, each bordering only a few others.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,30 +27,31 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmart.llm.arrays import (
     least_connected,
-    offsets_of,
     owners_of,
     pack_bytes,
     scrambled,
     unpack_bytes,
     unpack_lists,
 )
-from askmart.llm.scratch import settle, settle_and_measure
-from askmart.operators.graphs import connected_components
-from askmart.operators.joins import lookup
+from askmart.llm.columns import uniform
+from askmart.llm.groups import merge_groups
+from askmart.llm.scratch import settle_and_measure
+from askmart.operators.joins import broadcast_if_small, lookup
 from askmart.operators.rows import union_all
 
 SIGNATURE_TOKENS = 128
 
+# Tokens this short sometimes agree by chance, which only adds candidates.
+_TOKEN = np.dtype("<u2")
 # Sets can follow their paths alone, so bucket sizes are only counted after this many splits.
 _SPLITS_PER_SHUFFLE = 3
 # The depth that the first runs are planned for. Deeper buckets lead to further runs.
 _EXPECTED_DEPTH = 15
-_SETS_AT_A_TIME = 1024
 
 
 @dataclass(frozen=True)
@@ -62,22 +67,36 @@ class ChosenPath:
             raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
 
     def neighbourhoods(self, signed: DataFrame) -> DataFrame:
-        """``(node, component)`` for those ``(node, signature)`` rows that may have a partner.
+        """``node, neighbourhood, borders`` of the ``(node, signature)`` rows with any candidate.
 
-        Similar sets end in one component, but not all sets of a component are similar.
+        Two similar sets are in one neighbourhood, or each has the other's among its ``borders``.
         """
-        depths: list[int] = []
-        buckets = []
-        while n_runs := self.runs_needed(depths):
-            finished, depth = self._run(signed, range(len(depths), len(depths) + n_runs))
-            buckets += finished
-            depths += [depth] * n_runs
-        return connected_components(settle(self._links(union_all(buckets), signed)))
+        buckets, is_small = self._buckets(signed), F.col("size") <= self.small_bucket
+        dense = merge_groups(buckets.where(~is_small).select("node", "least_node"))
+        clustered = self._clusters(buckets.where(is_small), signed)
+        # A set has a row per bucket that it is in, and a cluster is part of one small bucket.
+        of_node, of_cluster = Window.partitionBy("node"), Window.partitionBy("bucket", "least_node")
+        homes = [F.min(name).over(of_node) for name in ("component", "least_node")]
+        met = F.array_distinct(F.flatten(F.collect_set("met")))
+        return (
+            union_all([clustered, dense.withColumn("least_node", F.col("node"))])
+            .withColumn("neighbourhood", F.coalesce(*homes))
+            .withColumn("met", F.collect_set("neighbourhood").over(of_cluster))
+            .groupBy("node", "neighbourhood")
+            .agg(F.array_remove(met, F.col("neighbourhood")).alias("borders"))
+        )
 
     def runs_needed(self, depths: Sequence[int]) -> int:
-        """How many runs must follow those that reached these depths, to meet the recall."""
-        planned = list(depths)
-        while self.miss_chance(planned) > 1 - self.recall:
+        """How many runs must follow those that reached these depths, to meet the recall.
+
+        A tenth of the misses is set aside for pairs that share no bucket at all in the first runs,
+        because further runs take only the sets that were then in a large bucket.
+        """
+        planned, allowed = list(depths), 1 - self.recall
+        while (
+            self.miss_chance(planned) > 0.9 * allowed
+            or self.miss_chance([_SPLITS_PER_SHUFFLE] * len(planned)) > 0.1 * allowed
+        ):
             planned.append(max(depths, default=_EXPECTED_DEPTH))
         return len(planned) - len(depths)
 
@@ -86,12 +105,12 @@ class ChosenPath:
         agreeing = np.arange(SIGNATURE_TOKENS + 1)
         sure_children, extra_child = divmod(1 / self.threshold, 1)
         missed = np.ones(len(agreeing))
-        for depth in depths:
+        for depth, n_runs in Counter(depths).items():
             survives = np.ones(len(agreeing))
             for _ in range(depth):
                 in_child = survives * agreeing / SIGNATURE_TOKENS
                 survives = 1 - (1 - in_child) ** sure_children * (1 - extra_child * in_child)
-            missed *= 1 - survives
+            missed *= (1 - survives) ** n_runs
         missed[: self._least_agreement()] = 1
         return float(self._agreement_odds() @ missed)
 
@@ -104,109 +123,89 @@ class ChosenPath:
         """The equal tokens that a pair needs. This costs a hundredth of the misses allowed."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 100))
 
-    def _run(self, signed: DataFrame, runs: range) -> tuple[list[DataFrame], int]:
-        """The finished buckets of several runs, made side by side, and the depth they reached."""
-        roots = {
-            "paths": F.lit(list(runs)).cast("array<bigint>"),
-            "sizes": F.array_repeat(F.lit(2**62), len(runs)),
-        }
+    def _buckets(self, signed: DataFrame) -> DataFrame:
+        """The members of the finished buckets of as many runs as the recall needs."""
+        depths: list[int] = []
+        all_levels, searched = [], signed
+        while n_runs := self.runs_needed(depths):
+            levels = self._run(searched, range(len(depths), len(depths) + n_runs))
+            all_levels += levels
+            depths += [len(levels) * _SPLITS_PER_SHUFFLE] * n_runs
+            searched = signed.join(all_levels[0].where("is_open"), "node", "left_semi")
+        return union_all(all_levels).where("NOT is_open")
+
+    def _run(self, signed: DataFrame, runs: range) -> list[DataFrame]:
+        """Level by level, the members of the buckets of several runs that are made side by side."""
+        roots = {"path": F.explode(F.lit(list(runs))), "size": F.lit(2**62)}
         size = F.col("size")
         is_dense = size >= F.col("parent_size") * self.threshold**_SPLITS_PER_SHUFFLE
-        is_open = (size > self.small_bucket) & ~is_dense
-        split = partial(_split, self.threshold)
-        active, finished = signed.withColumns(roots), []
+        members, levels = signed.withColumns(roots), []
         while True:
-            children = active.mapInArrow(split, "node long, path long, parent_size long")
+            for _ in range(_SPLITS_PER_SHUFFLE):
+                members = self._split(members)
+            children = members.select("node", "path", size.alias("parent_size"))
             sizes = children.groupBy("path").agg(
                 F.count("*").alias("size"), F.min("node").alias("least_node")
             )
-            shared = lookup(children, sizes.where(size > 1), ["path"], "inner")
-            shared, n_open = settle_and_measure(shared, F.count_if(is_open))
-            finished.append(shared.where(~is_open))
+            level = lookup(children, sizes.where(size > 1), ["path"], "inner")
+            level = level.withColumn("is_open", (size > self.small_bucket) & ~is_dense)
+            level, n_open = settle_and_measure(level, F.count_if("is_open"))
+            levels.append(level)
             if not n_open:
-                return finished, len(finished) * _SPLITS_PER_SHUFFLE
-            buckets = F.collect_list(F.struct("path", "size")).alias("buckets")
-            active = shared.where(is_open).groupBy("node").agg(buckets).join(signed, "node")
-            active = active.selectExpr(
-                "node", "signature", "buckets.path AS paths", "buckets.size AS sizes"
-            )
+                return levels
+            unfinished = level.where("is_open").select("node", "path", "size")
+            members = signed.join(broadcast_if_small(unfinished), "node")
+
+    def _split(self, members: DataFrame) -> DataFrame:
+        """Move each set on to a child in every branch of its bucket.
 
-    def _links(self, buckets: DataFrame, signed: DataFrame) -> DataFrame:
-        """Links that connect each dense bucket, and the alike members of each small one."""
-        is_small = F.col("size") <= self.small_bucket
+        A bucket's path alone decides its branches, 1 / threshold on average, and their positions.
+        """
+        numbers = F.sequence(F.lit(1), F.floor(1 / self.threshold + uniform("path")))
+        branch = F.xxhash64("path", "branch_number")
+        position = F.pmod(branch, F.lit(SIGNATURE_TOKENS)).cast("int")
+        token = F.substring("signature", 1 + position * _TOKEN.itemsize, _TOKEN.itemsize)
+        branched = members.withColumn("branch_number", F.explode(numbers))
+        return branched.withColumn("path", F.xxhash64(branch, token))
+
+    def _clusters(self, small_buckets: DataFrame, signed: DataFrame) -> DataFrame:
+        """Per ``bucket``, each ``node`` that resembles others, and the ``least_node`` of them."""
         # Most small buckets come up in many runs, and are compared only once.
-        small = buckets.where(is_small).groupBy("path")
-        small = small.agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes")
-        members = small.distinct().select(
-            F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node")
-        )
-        sketches = signed.select("node", F.substring("signature", 1, SIGNATURE_TOKENS).alias("s"))
-        gathered = members.join(sketches, "node").groupBy("bucket")
-        gathered = gathered.agg(F.collect_list(F.struct("node", "s")).alias("members"))
-        gathered = gathered.select(F.sort_array("members").alias("members"))
-        compared = gathered.selectExpr("members.node AS nodes", "members.s AS sketches").mapInArrow(
-            partial(_compare, self._least_agreement()), "node long, least_node long"
+        listed = small_buckets.groupBy("path").agg(F.collect_list("node").alias("nodes"))
+        distinct = listed.select(F.sort_array("nodes").alias("nodes")).distinct()
+        members = distinct.select(F.xxhash64("nodes"), F.explode("nodes")).toDF("bucket", "node")
+        sets = F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("sets")
+        gathered = members.join(signed, "node").groupBy("bucket").agg(sets)
+        return gathered.select("bucket", "sets.node", "sets.signature").mapInArrow(
+            partial(_compare, self._least_agreement()), "bucket long, node long, least_node long"
         )
-        return compared.union(buckets.where(~is_small).select("node", "least_node"))
 
 
 def signatures(elements: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The signatures of non-empty sets of 64-bit hashes.
-
-    A signature lists the first byte of all its tokens, then the second and so on, so that its
-    beginning is a short sketch of the set.
-    """
+    """The signatures of non-empty sets of 64-bit hashes."""
     keys = elements.astype(np.uint32)
     seeds = scrambled(np.arange(2 * SIGNATURE_TOKENS, dtype=np.uint64)).astype(np.uint32) | 1
-    tokens = np.empty((len(offsets) - 1, SIGNATURE_TOKENS), "<u4")
+    tokens = np.empty((len(offsets) - 1, SIGNATURE_TOKENS), _TOKEN)
     permuted = np.empty_like(keys)
     for position, (mask, factor) in enumerate(seeds.reshape(-1, 2)):
         np.multiply(np.bitwise_xor(keys, mask, out=permuted), factor, out=permuted)
         tokens[:, position] = np.minimum.reduceat(permuted, offsets[:-1])
-    by_byte = tokens.view(np.uint8).reshape(-1, SIGNATURE_TOKENS, 4).transpose(0, 2, 1)
-    return pack_bytes(by_byte.ravel(), np.arange(len(offsets)) * 4 * SIGNATURE_TOKENS)
-
-
-def _split(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each set from its open buckets down to all their descendants that it is in."""
-    for batch in batches:
-        for start in range(0, len(batch), _SETS_AT_A_TIME):
-            sets = batch.slice(start, _SETS_AT_A_TIME)
-            tokens = _tokens(sets["signature"])
-            paths, offsets = unpack_lists(sets["paths"])
-            paths, owners = paths.view(np.uint64), owners_of(offsets)
-            sizes, _ = unpack_lists(sets["sizes"])
-            for _ in range(_SPLITS_PER_SHUFFLE):
-                parents, branches = _branches(threshold, paths)
-                owners, sizes = owners[parents], sizes[parents]
-                paths = scrambled(branches + tokens[owners, branches % SIGNATURE_TOKENS])
-            columns = [sets["node"].take(owners), paths.view(np.int64), sizes]
-            yield pa.record_batch(columns, ["node", "path", "parent_size"])
-
-
-def _branches(threshold: float, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each bucket's branches, 1 / threshold on average. They depend on its path alone."""
-    draws = scrambled(paths)
-    offsets = offsets_of((1 / threshold + draws / 2.0**64).astype(np.int64))
-    parents = owners_of(offsets)
-    numbers = (np.arange(len(parents)) - offsets[parents]).astype(np.uint64)
-    return parents, scrambled(draws[parents] + numbers)
+    ends = np.arange(len(offsets)) * SIGNATURE_TOKENS * _TOKEN.itemsize
+    return pack_bytes(tokens.view(np.uint8).ravel(), ends)
 
 
 def _compare(least_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Brute force on one byte of each token. Chance agreement only adds candidates."""
+    """Brute force on the signatures of each bucket."""
     for batch in batches:
-        nodes, offsets = unpack_lists(batch["nodes"])
-        sketches = unpack_bytes(batch["sketches"].flatten())[0].reshape(-1, SIGNATURE_TOKENS)
-        least = nodes.copy()
+        nodes, offsets = unpack_lists(batch["node"])
+        tokens = unpack_bytes(batch["signature"].flatten())[0].view(_TOKEN)
+        tokens = tokens.reshape(-1, SIGNATURE_TOKENS)
+        least, has_partner = nodes.copy(), np.zeros(len(nodes), bool)
         for start, end in pairwise(offsets):
-            own = sketches[start:end]
-            alike = np.count_nonzero(own[:, None] == own, axis=2) >= least_agreement
+            own = tokens[start:end]
+            alike = (own[:, None] == own).sum(axis=2, dtype=np.uint8) >= least_agreement
             least[start:end] = nodes[start + least_connected(end - start, *np.nonzero(alike))]
-        linked = nodes != least
-        yield pa.record_batch({"node": nodes[linked], "least_node": least[linked]})
-
-
-def _tokens(packed: pa.Array) -> np.ndarray:
-    by_byte = unpack_bytes(packed)[0].reshape(-1, 4, SIGNATURE_TOKENS)
-    return np.ascontiguousarray(by_byte.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+            has_partner[start:end] = alike.sum(axis=1) > 1
+        buckets = batch["bucket"].take(owners_of(offsets))
+        members = pa.record_batch({"bucket": buckets, "node": nodes, "least_node": least})
+        yield members.filter(has_partner)

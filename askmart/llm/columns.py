@@ -26,6 +26,11 @@ def digest_of(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A number in [0, 1) that looks random but depends only on the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once although array functions use it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,14 +1,20 @@
-"""Exact Jaccard links inside neighbourhoods of sets, without listing the pairs.
+"""Exact Jaccard links inside and between neighbourhoods of sets, without listing the pairs.
 
-Jaccard distance is a metric, so all sets within half the allowed distance of one centre are linked
-to each other. Such a *core* is counted by arithmetic, however large it is. The other sets, the
-*rim*, are compared with the whole neighbourhood in tiles of two bounded blocks, which are dealt
-evenly over the tasks. A tile returns one row per linked set, not one per link.
+A large neighbourhood is divided into three parts, of which two need no comparing among themselves:
+
+- The *core* lies within half the allowed distance of one centre. Jaccard distance is a metric, so
+  all its sets are linked to each other, and their links are counted by arithmetic.
+- *Loners* use up more than half that distance with elements that no neighbour has, as pages of one
+  template do. No two of them can be linked.
+- The *rim* is the rest.
+
+Parts that may hold links *meet*, and so do the two sides of a border between neighbourhoods. A
+meeting is cut into tiles of two bounded blocks, which are dealt evenly over the tasks. A tile
+returns one row per linked set, not one per link.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 import numpy as np
@@ -23,108 +29,135 @@ from askmart.llm.scratch import settle
 from askmart.operators.joins import lookup
 from askmart.session import task_count
 
-# A neighbourhood of up to so many sets is one tile. Blocks of larger ones stay near both limits.
+# So few sets are compared directly. Blocks of more stay near both of the limits that follow.
 SINGLE_TILE_SETS = 64
 _BLOCK_SETS = 1024
 _BLOCK_ELEMENTS = 1_000_000
 _COLUMNS_AT_A_TIME = 2048
 
+_CORE, _LONERS, _RIM = "core", "loners", "rim"
+_PARTS_THAT_MEET = ((_RIM, _RIM), (_RIM, _CORE), (_RIM, _LONERS), (_CORE, _LONERS))
+_DESCRIPTION = ["digest", "copies", "n_elements", "neighbourhood", "borders"]
+
 
 def exact_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Rows of ``digest``, a ``partner`` that it is connected to, and a share of its ``n_links``.
 
     ``sets`` is stored and has a unique ``digest``, its ``neighbourhood`` with that one's
-    ``n_sets``, the distinct ``elements``, and the number of ``copies`` that the set stands for. A
-    set's shares add up to the copies of all other sets that reach the threshold with it.
+    ``n_sets``, the other neighbourhoods that it ``borders``, the distinct ``elements``, and the
+    number of ``copies`` that the set stands for. A set's shares add up to the copies of all other
+    sets that reach the threshold with it.
     """
     least = Fraction(threshold).limit_denominator(1_000_000)
+    sets = sets.withColumn("n_elements", F.size("elements").cast("bigint"))
     is_crowded = F.col("n_sets") > SINGLE_TILE_SETS
-    crowded = settle(_with_cores(sets.where(is_crowded), least))
-    parts = _parts(crowded)
-    crowded = lookup(crowded, parts, ["neighbourhood"], "inner")
-    core_links = crowded.where("in_core").select(
-        "digest",
-        F.col("core_digest").alias("partner"),
-        (F.col("core_copies") - F.col("copies")).alias("n_links"),
-    )
+    uncrowded = sets.where(~is_crowded).select(*_DESCRIPTION, F.lit(_RIM).alias("part"))
+    described = settle(uncrowded.union(_in_parts(sets.where(is_crowded), least)))
 
-    both_sides = {"tile": F.lit(0).cast("bigint"), "is_left": F.lit(True), "is_right": F.lit(True)}
-    columns = ["neighbourhood", *both_sides, "digest", "copies", "elements"]
-    single = sets.where(~is_crowded).withColumns(both_sides)
-    tiles = single.select(columns).union(_in_tiles(crowded).select(columns))
     n_tasks = task_count(sets.sparkSession)
-    task = F.pmod(F.hash("neighbourhood") + F.col("tile"), F.lit(n_tasks)).cast("int")
     tile_links = (
-        tiles.withColumn("task", task)
+        _in_tiles(_in_meetings(described), n_tasks)
+        .join(sets.select("digest", "copies", "elements"), "digest")
+        .withColumn("task", F.pmod(F.hash("meeting") + F.col("tile"), F.lit(n_tasks)).cast("int"))
         .repartitionById(n_tasks, "task")
-        .groupBy("task", "neighbourhood", "tile")
+        .groupBy("task", "meeting", "tile")
         .applyInArrow(
             lambda tile: _compare(tile, least), "digest binary, partner binary, n_links bigint"
         )
     )
-    return settle(core_links.union(tile_links))
+    return settle(_core_links(described).union(tile_links))
+
+
+def _in_parts(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Describe each set with its ``part``. The centre holds the elements that most sets have."""
+    sets = sets.withColumn("holder", F.xxhash64("digest"))
+    n_holders = F.count("*")
+    votes = (
+        sets.withColumn("element", F.explode("elements"))
+        .groupBy("neighbourhood", "n_sets", "element")
+        .agg(
+            F.when(n_holders == 1, F.min("holder")).alias("holder"),
+            F.when(2 * n_holders > F.col("n_sets"), F.col("element")).alias("central"),
+        )
+    )
+    centres = votes.where(F.isnull("holder")).groupBy("neighbourhood")
+    centres = centres.agg(F.collect_list("central").alias("centre"))
+    privates = votes.where(F.isnotnull("holder")).groupBy("neighbourhood", "holder").count()
+
+    def reaches(shared: Column, union: Column, similarity: Fraction) -> Column:
+        return shared * similarity.denominator >= union * similarity.numerator
+
+    size, n_private = F.col("n_elements"), F.zeroifnull("count")
+    in_core = let(
+        F.array_size(F.array_intersect("elements", "centre")).cast("bigint"),
+        lambda shared: reaches(shared, size + F.array_size("centre") - shared, (1 + least) / 2),
+    )
+    is_loner = ~reaches(size - n_private, size + n_private, least)
+    part = F.when(F.col("in_core"), _CORE).when(is_loner, _LONERS).otherwise(_RIM)
+    centred = lookup(sets, centres, ["neighbourhood"]).withColumn("in_core", in_core)
+    judged = lookup(centred, privates, ["neighbourhood", "holder"])
+    return judged.select(*_DESCRIPTION, part.alias("part"))
 
 
-def _with_cores(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Add ``in_core``. The centre holds the elements that most of the neighbourhood has."""
-    votes = sets.select("neighbourhood", "n_sets", F.explode("elements").alias("element"))
-    votes = votes.groupBy("neighbourhood", "n_sets", "element").count()
-    majority = votes.where(2 * F.col("count") > F.col("n_sets"))
-    centres = majority.groupBy("neighbourhood").agg(F.collect_list("element").alias("centre"))
-    near = (1 + least) / 2
+def _core_links(described: DataFrame) -> DataFrame:
+    members = described.where(F.col("part") == _CORE)
+    cores = members.groupBy("neighbourhood").agg(
+        F.min("digest").alias("partner"), F.sum("copies").alias("all_copies")
+    )
+    joined = lookup(members, cores, ["neighbourhood"], "inner")
+    return joined.selectExpr("digest", "partner", "all_copies - copies AS n_links")
 
-    def is_near(shared: Column) -> Column:
-        union = F.array_size("elements") + F.array_size("centre") - shared
-        return F.coalesce(shared * near.denominator >= union * near.numerator, F.lit(False))
 
-    shared = F.array_size(F.array_intersect("elements", "centre")).cast("bigint")
-    centred = lookup(sets, centres, ["neighbourhood"])
-    return centred.withColumn("in_core", let(shared, is_near)).drop("centre")
+def _in_meetings(described: DataFrame) -> DataFrame:
+    """Each set once per ``meeting`` in which it is on the left, on the right or on both sides."""
+    home, part = F.col("neighbourhood"), F.col("part")
 
+    def attend(name: Column, is_left: Column, is_right: Column) -> Column:
+        return F.struct(name.alias("meeting"), is_left.alias("is_left"), is_right.alias("is_right"))
 
-def _parts(sets: DataFrame) -> DataFrame:
-    """Per neighbourhood, its numbers of blocks and a summary of its core."""
-    blocks_for_all_tasks = math.isqrt(2 * task_count(sets.sparkSession))
+    def at_border(other: Column) -> Column:
+        return attend(F.xxhash64(F.sort_array(F.array(home, other))), home < other, home > other)
 
-    def n_blocks(belongs: Column) -> Column:
-        n_sets = F.count_if(belongs)
-        return F.greatest(
-            F.ceil(n_sets / _BLOCK_SETS),
-            F.ceil(F.sum(F.when(belongs, F.size("elements"))) / _BLOCK_ELEMENTS),
-            F.least(F.ceil(n_sets / SINGLE_TILE_SETS), F.lit(blocks_for_all_tasks)),
-        )
+    inside = [
+        attend(F.xxhash64(home, F.lit(left), F.lit(right)), part == left, part == right)
+        for left, right in _PARTS_THAT_MEET
+    ]
+    meetings = F.inline(F.concat(F.array(*inside), F.transform("borders", at_border)))
+    return described.select("digest", "n_elements", meetings).where("is_left OR is_right")
 
-    in_core = F.col("in_core")
-    return sets.groupBy("neighbourhood").agg(
-        n_blocks(~in_core).alias("rim_blocks"),
-        n_blocks(in_core).alias("core_blocks"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("digest"))).alias("core_digest"),
-    )
 
+def _in_tiles(attending: DataFrame, n_tasks: int) -> DataFrame:
+    """Each set once per ``tile`` of its block. The left side of a meeting has the first blocks."""
+    is_left, is_right = F.col("is_left"), F.col("is_right")
+    for_all_tasks = F.sqrt(F.count_if(is_left) / n_tasks * F.count_if(is_right))
+    block_sets = F.least(F.greatest(for_all_tasks, F.lit(SINGLE_TILE_SETS)), F.lit(_BLOCK_SETS))
+
+    def n_blocks(side: Column) -> Column:
+        n_elements = F.sum(F.when(side, F.col("n_elements")))
+        return F.ceil(F.greatest(F.count_if(side) / block_sets, n_elements / _BLOCK_ELEMENTS))
 
-def _in_tiles(sets: DataFrame) -> DataFrame:
-    """Each set once per tile of its block. The rim has the first blocks and is in every tile."""
-    n_rim, n_core, in_core = F.col("rim_blocks"), F.col("core_blocks"), F.col("in_core")
-    draw = F.xxhash64("digest")
-    own = F.when(in_core, n_rim + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_rim))
-    n_partners = F.when(in_core, n_rim).otherwise(n_rim + n_core)
-    paired = sets.withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), n_partners - 1))
+    meetings = attending.groupBy("meeting").agg(
+        n_blocks(is_left).alias("n_left"), n_blocks(is_right).alias("n_right")
     )
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    tiles_before = low * (n_rim + n_core) - F.shiftright(low * (low + 1), 1)
-    return paired.withColumns(
-        {
-            "tile": tiles_before + high,
-            "is_left": F.col("own") == low,
-            "is_right": F.col("own") == high,
-        }
+    n_left, n_right, draw = F.col("n_left"), F.col("n_right"), F.xxhash64("digest")
+    own = F.when(is_left, F.pmod(draw, n_left)).otherwise(n_left + F.pmod(draw, n_right))
+    others = F.when(is_right, F.sequence(F.lit(0), n_left - 1)).otherwise(
+        F.sequence(n_left, n_left + n_right - 1)
+    )
+    held = lookup(attending, meetings.where(F.least(n_left, n_right) > 0), ["meeting"], "inner")
+    paired = held.withColumn("own", own).withColumn("other", F.explode(others))
+    return paired.selectExpr(
+        "digest",
+        "meeting",
+        "least(own, other) * n_right + greatest(own, other) AS tile",
+        "own <= other AS is_left",
+        "own >= other AS is_right",
     )
 
 
 def _compare(tile: pa.Table, least: Fraction) -> pa.Table:
     """Compare the left sets of a tile with the right ones, which may be the same sets."""
+    tile = tile.sort_by("digest")
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     elements, offsets = unpack_lists(tile["elements"].combine_chunks())
     sizes, copies = np.diff(offsets), tile["copies"].to_numpy()

@@ -1,7 +1,7 @@
 """A similarity self-join on word n-grams, and the removal of near duplicates with it.
 
 Equal texts are folded into one set first. ``chosen_path`` then gathers the sets into
-neighbourhoods, and ``exact_links`` decides every pair inside those on the whole sets.
+neighbourhoods, and ``exact_links`` decides the pairs inside and between those on the whole sets.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from askmart.llm.arrays import offsets_of, owners_of, pack_lists, text_function
 from askmart.llm.chosen_path import ChosenPath, signatures
 from askmart.llm.columns import WORD, digest_of, stow, unstow
 from askmart.llm.exact_links import exact_links
+from askmart.llm.groups import merge_groups
 from askmart.llm.scratch import settle
 from askmart.llm.words import Words
-from askmart.operators.graphs import connected_components
 from askmart.operators.joins import broadcast_if_small, lookup
+from askmart.operators.rows import union_all
 
 
 def similarity_classes(
@@ -84,29 +85,33 @@ def _shingle_sets(
     docs: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, ngram: int
 ) -> DataFrame:
     """The whole shingle sets of the texts that have neighbours."""
-    neighbourhoods = neighbourhoods.withColumnRenamed("component", "neighbourhood")
-    sizes = neighbourhoods.groupBy("neighbourhood").agg(F.count("*").alias("n_sets"))
-    members = lookup(neighbourhoods, sizes, ["neighbourhood"], "inner").join(texts, "node")
-    members = settle(members.select("digest", "copies", "neighbourhood", "n_sets"))
-    wanted = lookup(docs.select("digest", "text"), broadcast_if_small(members), ["digest"], "inner")
+    members = settle(neighbourhoods.join(texts.select("node", "digest", "copies"), "node"))
+    sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("n_sets"))
+    digests = broadcast_if_small(members.select("digest"))
+    wanted = lookup(docs.select("digest", "text"), digests, ["digest"], "left_semi")
     shingle = text_function(lambda texts: pack_lists(*_shingles(texts, ngram)), "array<bigint>")
-    elements = F.array_distinct(shingle("text")).alias("elements")
-    return wanted.dropDuplicates(["digest"]).select(*members.columns, elements)
+    return (
+        wanted.dropDuplicates(["digest"])
+        .join(lookup(members, sizes, ["neighbourhood"], "inner"), "digest")
+        .withColumn("elements", F.array_distinct(shingle("text")))
+        .drop("node", "text")
+    )
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """Per text with a copy or a link: its class, its links, and whether it ``leads`` the class."""
-    components = connected_components(links.select("digest", "partner")).toDF("digest", "component")
-    totals = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
-    joined = texts.join(totals.join(components, "digest"), "digest", "left")
-    members = joined.select(
-        "digest",
-        "least_id",
-        "copies",
-        F.coalesce("component", "digest").alias("component"),
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-    ).where(F.col("n_links") > 0)
-    members = settle(members)
+    components = merge_groups(links.select("digest", "partner")).toDF("digest", "component")
+    members = (
+        union_all([texts, links, components])
+        .groupBy("digest")
+        .agg(
+            F.min("least_id").alias("least_id"),
+            F.sum("copies").alias("copies"),
+            F.coalesce(F.min("component"), "digest").alias("component"),
+            (F.zeroifnull(F.sum("n_links")) + F.sum("copies") - 1).alias("n_links"),
+        )
+        .where(F.col("n_links") > 0)
+    )
     classes = members.groupBy("component").agg(
         F.min(F.struct(F.isnull("least_id"), "least_id", "digest")).alias("leader"),
         F.sum("copies").alias("class_size"),

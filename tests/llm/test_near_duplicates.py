@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from askmart.llm import exact_links, jobs
+from askmart.llm import exact_links, jobs, near_duplicates
 from askmart.llm.chosen_path import ChosenPath
 from askmart.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from askmart.session import small_frame
@@ -74,21 +74,42 @@ def test_large_groups_of_copies_and_near_copies(cluster_like):
     original, passage = prose("original", 150), prose("passage", 60)
     texts = [original] * 200 + [edited(original, seed, 1 + seed % 5) for seed in range(500)]
     texts += [f"{passage} {prose(seed, 8 + seed % 40)}" for seed in range(300)]
-    assert_like_brute_force(cluster_like, list(enumerate(texts)), search=ChosenPath(small_bucket=16))
+    search = ChosenPath(small_bucket=16)
+    assert_like_brute_force(cluster_like, list(enumerate(texts)), search=search)
 
 
-def test_a_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
+def test_a_long_chain_is_exact_and_falls_into_small_neighbourhoods(spark, monkeypatch):
+    largest = []
+
+    def measured_links(sets, threshold):
+        largest.append(sets.agg(F.max("n_sets"), F.max(F.size("borders"))).first())
+        return exact_links.exact_links(sets, threshold)
+
+    monkeypatch.setattr(near_duplicates, "exact_links", measured_links)
+    chain = words(prose("chain", 3100))
+    texts = [" ".join(chain[start : start + 100]) for start in range(0, 3000, 3)]
+    assert_like_brute_force(spark, list(enumerate(texts)))
+    ((n_sets, n_borders),) = largest
+    assert n_sets < 100 and 0 < n_borders < 10
+
+
+def test_tight_groups_and_templates_are_decided_without_comparing(spark, monkeypatch):
     def refuse(*_):
         raise AssertionError("a tile was compared")
 
+    def member(neighbourhood, n, n_private):
+        elements = [*range(100), *range(100 * (n + 1), 100 * (n + 1) + n_private)]
+        return b"%d/%d" % (neighbourhood, n), neighbourhood, 2000, [], elements, 2
+
     monkeypatch.setattr(exact_links, "_compare", refuse)
     sets = small_frame(
         spark,
-        [(b"%d" % n, 7, 2000, [*range(100), 100 + n], 2) for n in range(2000)],
-        "digest binary, neighbourhood long, n_sets long, elements array<long>, copies long",
+        [member(7, n, 1) for n in range(2000)] + [member(8, n, 13) for n in range(2000)],
+        "digest binary, neighbourhood long, n_sets long, borders array<long>,"
+        " elements array<long>, copies long",
     )
     links = exact_links.exact_links(sets, 0.8)
-    assert_rows(links.groupBy("partner", "n_links").agg(F.count("*")), [(b"0", 3998, 2000)])
+    assert_rows(links.groupBy("partner", "n_links").agg(F.count("*")), [(b"7/0", 3998, 2000)])
 
 
 def test_runs_are_added_until_the_recall_is_met():
