@@ -8,6 +8,7 @@ aggregation that returns a few numbers per domain.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,10 +16,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmart.llm.columns import stow, unstow
+from askmart.llm.columns import stow, uniform, unstow
 from askmart.llm.domains import DomainClassifier, with_posteriors
 from askmart.llm.scratch import settle, settle_and_measure
 
+log = logging.getLogger(__name__)
+
 # A step of length 1 always lowers the loss. Longer ones are tried in the same pass.
 _STEP_LENGTHS = (1, 2, 4, 12, 48)
 # If the best step lowers the loss by less than this share, the targets are out of reach.
@@ -52,8 +55,9 @@ def fit_sampling_rates(
     """Add ``n_tokens``, ``posterior``, the fitted ``rate``, and the ``n_copies`` drawn at it.
 
     The weights are scaled to add up to one over the classifier's domains. Rates lie between 0 and
-    the mixture's ``max_rate``; targets that these can't meet give the closest fit. ``n_copies`` is
-    the rate rounded up or down by a hash of ``doc_id`` and ``text``, so a retry draws the same.
+    the mixture's ``max_rate``; targets that these can't meet give the closest fit and a warning.
+    ``n_copies`` is the rate rounded up or down by a hash of ``doc_id`` and ``text``, so a retry
+    draws the same.
 
     A null or blank text has no tokens and gets rate 0. A long text counts with all its tokens. A
     null id is hashed like any other. Repeated rows each count, and get equal results.
@@ -64,7 +68,7 @@ def fit_sampling_rates(
     steps = _descend(classified.select("n_tokens", "posterior"), targets, mixture)
 
     rate = F.expr(_after(_number(mixture.size), steps, mixture))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "text"), 11) / 2.0**53
+    draw = uniform(F.lit(mixture.seed), "doc_id", "text")
     rated = classified.withColumn("rate", F.when(F.col("n_tokens") > 0, rate).otherwise(0.0))
     drawn = rated.withColumn("n_copies", F.floor(F.col("rate") + draw))
     return unstow(drawn, docs, "n_tokens", "posterior", "rate", "n_copies")
@@ -108,6 +112,7 @@ def _descend(rows: DataFrame, targets: np.ndarray, mixture: Mixture) -> list[np.
         gaps = targets - np.array(current.agg(*totals).first()) / all_tokens
         step, new_gap = min(zip(trials, gaps), key=lambda trial: loss(trial[1]))
         if loss(new_gap) >= (1 - _LEAST_GAIN) * loss(gap):
+            log.warning("the mix %s is out of reach; it will be %s", targets, targets - gap)
             break
         gap, steps, unwritten = new_gap, [*steps, step], [*unwritten, step]
     return steps

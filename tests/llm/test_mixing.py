@@ -51,13 +51,14 @@ def test_rates_meet_the_targets_and_the_draw_follows_them(spark, classifier):
     assert_rows(without_clashes(drawn, "doc_id", "rate"), expected)
 
 
-def test_targets_out_of_reach_give_the_closest_rates(spark, classifier):
+def test_targets_out_of_reach_give_the_closest_rates(spark, classifier, caplog):
     mixture = Mixture({"chat": 1}, max_rate=2.0)
     rows = fit_sampling_rates(documents(spark, ROWS), classifier, mixture).collect()
     assert {row.rate for row in rows if DOMAINS[row.doc_id] == "chat"} == {2.0}
     assert min(row.rate for row in rows) >= 0
     news, code, chat = shares(rows, "rate")
     assert chat > 5 * (news + code)
+    assert "out of reach" in caplog.text
 
 
 def test_odd_and_very_long_rows(spark, classifier):
