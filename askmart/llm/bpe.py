@@ -66,6 +66,23 @@ def decode_tokens(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     return unstow(decoded, rows, "decoded_text")
 
 
+def encode_and_verify(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+    """``encode_texts``, also adding ``round_trips``: whether the ids decode to the text again.
+
+    Both directions share one Python worker, where two operators in a row would need two per task.
+    """
+    shared = broadcast_model(docs.sparkSession, tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        is_same = pc.equal(shared.value.decode(ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trips"])
+
+    encode = text_function(there_and_back, "token_ids array<int>, round_trips boolean")
+    encoded = stow(docs, "text").select("*", fields_of(encode("text")))
+    return unstow(encoded, docs, "token_ids", "round_trips")
+
+
 class BytePairTokenizer:
     """The tables of a byte-level BPE, read from a JSON file of the tokenizers library."""
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from askmart.llm import corpus, jobs
-from askmart.llm.bpe import BytePairTokenizer, decode_tokens, encode_texts
+from askmart.llm.bpe import BytePairTokenizer, decode_tokens, encode_and_verify, encode_texts
 from askmart.session import small_frame
 from tests.llm.support import ODD_ROWS, documents, prose, table_rows, with_clashes, without_clashes
 from tests.support import assert_rows, executed_plan
@@ -63,6 +63,15 @@ def test_odd_and_very_long_rows(spark, tokenizer, library):
     )
 
 
+def test_encoding_and_verifying_in_one_pass(spark, tokenizer, library):
+    rows = [(1, f"{prose(1, 20_000)}<|endoftext|>😀"), *ODD_ROWS]
+    result = encode_and_verify(with_clashes(documents(spark, rows), "round_trips"), tokenizer)
+    assert_rows(
+        without_clashes(result, "doc_id", "token_ids", "round_trips"),
+        [(doc_id, ids_of(library, text), True) for doc_id, text in rows],
+    )
+
+
 def test_decoding_ids_that_no_text_gave(spark, tokenizer, library):
     half_a_character = ids_of(library, "a😀")[:-1]
     lists = [None, [], [64, None, -1, 99_999, 50_256], half_a_character]
