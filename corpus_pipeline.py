@@ -1,22 +1,24 @@
 """From raw documents to tokenised training data.
 
-Each stage takes all documents that the one before it kept. Its result is written as Parquet to the
-shared folder and read again, so a lost executor never costs more than a part of one stage.
+Each stage takes all documents that the one before it kept. Its result is written as Parquet and
+read again, so a lost executor or a restart never costs more than one stage.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmart.llm import corpus
-from askmart.llm.bpe import decode_tokens, encode_texts
-from askmart.llm.columns import or_empty
+from askmart.llm.bpe import encode_and_verify
 from askmart.llm.mixing import draw_mixture
 from askmart.llm.near_duplicates import drop_near_duplicates
 from askmart.llm.quality import apply_quality_rules
-from askmart.llm.scratch import settle
 from askmart.llm.secret_scan import frequent_identifiers, scan_for_secrets
+from askmart.plans.stages import Stages, input_signature
+from askmart.storage.workspace import output_location, short_lived_scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -46,15 +48,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every row, a null text as empty, and check that its ids decode to the text again."""
-    tokenizer = corpus.byte_pair_tokenizer()
-    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded_text") == or_empty("text")).alias("round_trips"),
-    )
+    encoded = encode_and_verify(docs, corpus.byte_pair_tokenizer())
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trips")
 
 
 STAGES = [
@@ -66,12 +62,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, staging: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, and return the last one's result.
 
+    Results are kept under ``staging``, by default a new folder in the shared one. Another run with
+    the same staging, input files and mix skips the stages that have finished.
+
     Columns beyond those of documents are dropped, and an empty table gives an empty result.
     """
     docs = corpus.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    files = input_signature(docs, corpus.read_corpus_table(spark, sf_dir, "labels"))
+    stored = Stages(spark, output_location(spark, staging), f"{files}, {corpus.TRAINING_MIX}")
+    for name, stage in STAGES:
+        with short_lived_scratch(spark):
+            docs = stored.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
