@@ -60,7 +60,8 @@ def words(text: str | None) -> list[str]:
 def prose(seed: object, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyzé") -> str:
     """Random words that no other seed gives."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(n_words))
+    spelled = (chance.choices(letters, k=chance.randint(3, 8)) for _ in range(n_words))
+    return " ".join(map("".join, spelled))
 
 
 def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:

@@ -40,7 +40,10 @@ def probabilities():
 
 
 def test_forward_sums_over_all_segmentations(probabilities):
-    expected = [sum(probabilities[s].prod(axis=0) for s in segmentations(w.encode())) for w in WORDS]
+    expected = [
+        sum(probabilities[way].prod(axis=0) for way in segmentations(word.encode()))
+        for word in WORDS
+    ]
     scores = VOCABULARY.log_likelihoods(pa.array(WORDS), probabilities)
     np.testing.assert_allclose(scores, np.log(expected))
 

@@ -35,7 +35,7 @@ def plain_words(text):
 
 def test_pruning_loses_no_match(spark):
     chance, templates = random.Random(0), standard_templates()
-    known = [(template.license, set(pairwise(plain_words(template.text)))) for template in templates]
+    known = [(name, set(pairwise(plain_words(text)))) for name, _, text in templates]
     texts = []
     for template in templates * 3:
         kept = [word for word in plain_words(template.text) if chance.random() > 0.06]

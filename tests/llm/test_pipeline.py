@@ -2,7 +2,9 @@
 
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -15,7 +17,6 @@ from tests.llm.support import ODD_ROWS, prose, with_clashes, write_corpus
 JOBS = [job for job in jobs_of(jobs).values() if job is not jobs.sql_definition]
 
 
-
 def test_every_stage_takes_effect(spark, tmp_path):
     footer, original = "Subscribe to our letter", prose("original", 200)
     rows = [(n, f"{prose(n, 80)} {'rude' if n < 20 else ''}\n{footer}") for n in range(100)]
@@ -37,15 +38,37 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     assert set(ids["quality_rules"]) == {*range(100), 200, 201, 300, 500, None}
     assert not any(footer in row.text for row in after["quality_rules"])
-    assert sorted(ids["jaccard_join"], key=str) == sorted([*range(100), 200, 300, 500, None], key=str)
+    assert Counter(ids["jaccard_join"]) == Counter([*range(100), 200, 300, 500, None])
     (redacted,) = set(after["secret_scan"]) - set(after["jaccard_join"])
     assert redacted.text.endswith("password = [SECRET]") and redacted.n_chars == len(redacted.text)
     assert len(set(ids["domain_mixing"]) & set(range(20))) < 20
     assert set(after["domain_mixing"]) < set(after["secret_scan"])
-    assert sorted(ids["bpe_encoding"], key=str) == sorted(ids["domain_mixing"], key=str)
+    assert Counter(ids["bpe_encoding"]) == Counter(ids["domain_mixing"])
     assert all(r.round_trips and r.n_tokens == len(r.token_ids) > 0 for r in after["bpe_encoding"])
 
 
+def test_a_restart_skips_finished_stages_and_scratch_is_freed(spark, tmp_path, monkeypatch):
+    scratch_files = []
+
+    def first(spark, docs, data_dir):
+        working = settle(docs)
+        scratch_files.extend(working.inputFiles())
+        return working
+
+    def broken(spark, docs, data_dir):
+        raise OSError("stopped")
+
+    folder = write_corpus(spark, tmp_path, documents=[(1, "text", "en", "web", 4)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", broken)])
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.run(spark, folder, f"{folder}/staging")
+    assert scratch_files and not any(Path(urlparse(uri).path).exists() for uri in scratch_files)
+
+    resumed = [("first", broken), ("second", corpus_pipeline.tokenise)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", resumed)
+    assert corpus_pipeline.run(spark, folder, f"{folder}/staging").first().n_tokens == 1
+
+
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, write_corpus(spark, tmp_path)).collect() == []

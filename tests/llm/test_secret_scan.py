@@ -18,7 +18,9 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 SHAPES = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
@@ -39,16 +41,18 @@ def random_key(seed, length, alphabet=string.ascii_letters + string.digits):
 
 
 def novel_strings(spark, texts, **options):
-    rows = scan_for_secrets(documents(spark, enumerate(texts)), **options).orderBy("doc_id").collect()
+    scanned = scan_for_secrets(documents(spark, enumerate(texts)), **options)
+    rows = scanned.orderBy("doc_id").collect()
     return [[r.text[s.start : s.end] for s in r.secrets if s.kind == "novel"] for r in rows]
 
 
 def test_patterns_on_random_mixtures(spark, tmp_path):
-    parts = ["Token", "to\u212aen", "API_KEY", "passwd", "=", " : ", '"', "'", " ", "\n", "😀", "AKIA"]
-    parts += ["ABCD1234", "0123456789ab", "abcde"]
+    parts = ["Token", "to\u212aen", "API_KEY", "passwd", "=", " : ", '"', "'", " ", "\n", "😀"]
+    parts += ["AKIA", "ABCD1234", "0123456789ab", "abcde"]
     chance = random.Random(0)
     texts = [None, ""] + ["".join(chance.choices(parts, k=200)) for _ in range(400)]
-    folder = write_corpus(spark, tmp_path, documents=[(*r, None, None, 0) for r in enumerate(texts)])
+    rows = [(*row, None, None, 0) for row in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path, documents=rows)
     found = [
         (*row[:-1], ",".join(span for span in row.spans.split(",") if "novel" not in span))
         for row in jobs.secret_scan(spark, folder).collect()
@@ -81,8 +85,8 @@ def test_names_placeholders_and_harmless_places_are_not(spark):
 
 
 def test_the_corpus_dictionary_explains_names_in_its_own_language(spark):
-    corpus = documents(spark, [(1, "zugriff schluessel verwaltung"), (2, "zugriff Nicht ab"), (3, None)])
-    identifiers = frequent_identifiers(corpus)
+    rows = [(1, "zugriff schluessel verwaltung"), (2, "zugriff Nicht ab"), (3, None)]
+    identifiers = frequent_identifiers(documents(spark, rows))
     assert identifiers == ["zugriff", "schluessel", "verwaltung"]
     texts = ["key = ZugriffSchluesselVerwaltung"]
     assert novel_strings(spark, texts) == [["ZugriffSchluesselVerwaltung"]]

@@ -19,7 +19,7 @@ PAGES = "url string, html string"
 def test_rules_on_odd_urls(spark):
     expected = [
         ("http://A.Example.COM/en/x?q=/#f", "a.example.com", "/en/x", "example.com/en/", BLOCK),
-        ("https://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
         ("https://example.com/EN/", "example.com", "/EN/", "com/", ALLOW),
         ("https://badexample.com/en/", "badexample.com", "/en/", "com/", ALLOW),
         ("https://example.com?/en/", "example.com", "", None, ALLOW),
