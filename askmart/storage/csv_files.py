@@ -46,6 +46,7 @@ def read_csv(
     schema: str,
     keep_empty_text: bool = True,
     free_text: bool = True,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read a folder written by ``write_csv``, failing on a wrong header or a malformed value.
 
@@ -55,7 +56,7 @@ def read_csv(
     """
     struct = StructType.fromDDL(schema)
     reader = spark.read.schema(struct).options(
-        **_DIALECT,
+        **_DIALECT | {"lineSep": line_end},
         mode="FAILFAST",
         enforceSchema=False,
         multiLine=free_text and any(isinstance(field.dataType, StringType) for field in struct),
@@ -79,9 +80,15 @@ def read_csv_inferring(
     return texts.select([values[name].cast(kind).alias(name) for name, kind in zip(values, types)])
 
 
-def read_csv_header(spark: SparkSession, location: str) -> list[str]:
+def read_csv_header(spark: SparkSession, location: str, line_end: str = "\n") -> list[str]:
     """The column names that a folder's files state."""
-    return spark.read.options(**_DIALECT).csv(location).columns
+    return spark.read.options(**_DIALECT | {"lineSep": line_end}).csv(location).columns
+
+
+def read_line_end(spark: SparkSession, location: str) -> str:
+    """LF or CRLF, whichever ends the first line of a folder's files."""
+    first = spark.read.text(location, lineSep="\n").first()
+    return "\r\n" if first and first.value.endswith("\r") else "\n"
 
 
 def _narrowest_type(text: Column) -> Column:

@@ -32,7 +32,7 @@ def test_erasures_leave_no_trace_and_a_repeat_changes_nothing(spark, awkward_dir
     assert owners_in_any_file(stored) & {*ERASED, 3} == {3}
 
     write_table(tmp_path / "more.parquet", "erasure_requests", [(9, 3, at("2024-01-01"))])
-    assert main(["erase", "--tables", str(stored), "--requests", str(tmp_path / "more.parquet")]) == 0
+    assert main(["erase", "--tables", str(stored), "--requests", f"{tmp_path}/more.parquet"]) == 0
     assert not owners_in_any_file(stored) & {*ERASED, 3}
 
     owner = F.col("owner_user_id")

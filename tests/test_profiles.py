@@ -154,6 +154,7 @@ def test_raw_archives_are_profiled_before_any_load(spark, data_dir):
 
 
 def test_a_copied_column_is_not_read(spark):
-    tables = {"a": spark.range(5), "b": spark.range(5).selectExpr("bigint(raise_error('read')) AS n")}
+    unreadable = spark.range(5).selectExpr("bigint(raise_error('read')) AS n")
+    tables = {"a": spark.range(5), "b": unreadable}
     profile = profiles.numeric_profile(tables, copies={("b", "n"): ("a", "id")})
     assert_rows(profile.select("table_name", "n_values", "p50"), [("a", 5, 2.0), ("b", 5, 2.0)])

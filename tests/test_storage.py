@@ -196,6 +196,14 @@ def test_any_files_load_into_any_table_unless_columns_differ(spark, tmp_path, ki
     assert_rows(warehouse.read("notes"), [(1, "NA"), (2, None), (3, "x\ny")])
 
 
+def test_files_with_windows_line_ends_load_without_carriage_returns(spark, tmp_path):
+    warehouse = CatalogWarehouse(spark, str(tmp_path / "warehouse"))
+    for name, header in {"bare.csv": b"n,note", "quoted.csv": b'"n","note"'}.items():
+        (tmp_path / name).write_bytes(header + b'\r\n1,one\r\n2,\r\n3,"x\ny"\r\n')
+        warehouse.load_files("notes", str(tmp_path / name), "n int, note string")
+    assert_rows(warehouse.read("notes"), [(1, "one"), (2, None), (3, "x\ny")] * 2)
+
+
 @pytest.mark.parametrize("kind", ["catalog", "jdbc"])
 def test_warehouse_appends_and_replaces_by_column_name(spark, tmp_path, kind):
     if kind == "catalog":
