@@ -32,16 +32,16 @@ from pyspark.sql import functions as F
 
 from askmart.llm.arrays import (
     least_connected,
+    offsets_of,
     owners_of,
     pack_bytes,
     scrambled,
     unpack_bytes,
     unpack_lists,
 )
-from askmart.llm.columns import uniform
 from askmart.llm.groups import merge_groups
 from askmart.llm.scratch import settle_and_measure
-from askmart.operators.joins import broadcast_if_small, lookup
+from askmart.operators.joins import fits_broadcast, lookup
 from askmart.operators.rows import union_all
 
 SIGNATURE_TOKENS = 128
@@ -52,6 +52,7 @@ _TOKEN = np.dtype("<u2")
 _SPLITS_PER_SHUFFLE = 3
 # The depth that the first runs are planned for. Deeper buckets lead to further runs.
 _EXPECTED_DEPTH = 15
+_SETS_AT_A_TIME = 1024
 
 
 @dataclass(frozen=True)
@@ -136,14 +137,16 @@ class ChosenPath:
 
     def _run(self, signed: DataFrame, runs: range) -> list[DataFrame]:
         """Level by level, the members of the buckets of several runs that are made side by side."""
-        roots = {"path": F.explode(F.lit(list(runs))), "size": F.lit(2**62)}
+        roots = {
+            "paths": F.lit(list(runs)).cast("array<bigint>"),
+            "sizes": F.array_repeat(F.lit(2**62), len(runs)),
+        }
         size = F.col("size")
         is_dense = size >= F.col("parent_size") * self.threshold**_SPLITS_PER_SHUFFLE
-        members, levels = signed.withColumns(roots), []
+        split = partial(_split, self.threshold)
+        active, levels = signed.withColumns(roots), []
         while True:
-            for _ in range(_SPLITS_PER_SHUFFLE):
-                members = self._split(members)
-            children = members.select("node", "path", size.alias("parent_size"))
+            children = active.mapInArrow(split, "node long, path long, parent_size long")
             sizes = children.groupBy("path").agg(
                 F.count("*").alias("size"), F.min("node").alias("least_node")
             )
@@ -153,20 +156,7 @@ class ChosenPath:
             levels.append(level)
             if not n_open:
                 return levels
-            unfinished = level.where("is_open").select("node", "path", "size")
-            members = signed.join(broadcast_if_small(unfinished), "node")
-
-    def _split(self, members: DataFrame) -> DataFrame:
-        """Move each set on to a child in every branch of its bucket.
-
-        A bucket's path alone decides its branches, 1 / threshold on average, and their positions.
-        """
-        numbers = F.sequence(F.lit(1), F.floor(1 / self.threshold + uniform("path")))
-        branch = F.xxhash64("path", "branch_number")
-        position = F.pmod(branch, F.lit(SIGNATURE_TOKENS)).cast("int")
-        token = F.substring("signature", 1 + position * _TOKEN.itemsize, _TOKEN.itemsize)
-        branched = members.withColumn("branch_number", F.explode(numbers))
-        return branched.withColumn("path", F.xxhash64(branch, token))
+            active = _with_buckets(signed, level.where("is_open"))
 
     def _clusters(self, small_buckets: DataFrame, signed: DataFrame) -> DataFrame:
         """Per ``bucket``, each ``node`` that resembles others, and the ``least_node`` of them."""
@@ -194,12 +184,45 @@ def signatures(elements: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pack_bytes(tokens.view(np.uint8).ravel(), ends)
 
 
+def _with_buckets(signed: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per set among the ``members``, with the ``paths`` and ``sizes`` of its buckets."""
+    members = members.select("node", "path", "size")
+    listed = members.groupBy("node").agg(F.collect_list(F.struct("path", "size")).alias("buckets"))
+    listed = listed.selectExpr("node", "buckets.path AS paths", "buckets.size AS sizes")
+    return signed.join(F.broadcast(listed) if fits_broadcast(members) else listed, "node")
+
+
+def _split(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow each set from its open buckets down to all their descendants that it is in."""
+    for batch in batches:
+        for start in range(0, len(batch), _SETS_AT_A_TIME):
+            sets = batch.slice(start, _SETS_AT_A_TIME)
+            tokens = _tokens(sets["signature"])
+            paths, offsets = unpack_lists(sets["paths"])
+            paths, owners = paths.view(np.uint64), owners_of(offsets)
+            sizes, _ = unpack_lists(sets["sizes"])
+            for _ in range(_SPLITS_PER_SHUFFLE):
+                parents, branches = _branches(threshold, paths)
+                owners, sizes = owners[parents], sizes[parents]
+                paths = scrambled(branches + tokens[owners, branches % SIGNATURE_TOKENS])
+            columns = [sets["node"].take(owners), paths.view(np.int64), sizes]
+            yield pa.record_batch(columns, ["node", "path", "parent_size"])
+
+
+def _branches(threshold: float, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's branches, 1 / threshold on average. They depend on its path alone."""
+    draws = scrambled(paths)
+    offsets = offsets_of((1 / threshold + draws / 2.0**64).astype(np.int64))
+    parents = owners_of(offsets)
+    numbers = (np.arange(len(parents)) - offsets[parents]).astype(np.uint64)
+    return parents, scrambled(draws[parents] + numbers)
+
+
 def _compare(least_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Brute force on the signatures of each bucket."""
     for batch in batches:
         nodes, offsets = unpack_lists(batch["node"])
-        tokens = unpack_bytes(batch["signature"].flatten())[0].view(_TOKEN)
-        tokens = tokens.reshape(-1, SIGNATURE_TOKENS)
+        tokens = _tokens(batch["signature"].flatten())
         least, has_partner = nodes.copy(), np.zeros(len(nodes), bool)
         for start, end in pairwise(offsets):
             own = tokens[start:end]
@@ -209,3 +232,7 @@ def _compare(least_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         buckets = batch["bucket"].take(owners_of(offsets))
         members = pa.record_batch({"bucket": buckets, "node": nodes, "least_node": least})
         yield members.filter(has_partner)
+
+
+def _tokens(packed: pa.Array) -> np.ndarray:
+    return unpack_bytes(packed)[0].view(_TOKEN).reshape(-1, SIGNATURE_TOKENS)
