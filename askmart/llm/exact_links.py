@@ -15,11 +15,13 @@ returns one row per linked set, not one per link.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ _COLUMNS_AT_A_TIME = 2048
 _CORE, _LONERS, _RIM = "core", "loners", "rim"
 _PARTS_THAT_MEET = ((_RIM, _RIM), (_RIM, _CORE), (_RIM, _LONERS), (_CORE, _LONERS))
 _DESCRIPTION = ["digest", "copies", "n_elements", "neighbourhood", "borders"]
+_VOTE = ["neighbourhood", "n_sets", "element"]
+_TALLY = [*_VOTE, "n_holders", "holder"]
 
 
 def exact_links(sets: DataFrame, threshold: float) -> DataFrame:
@@ -71,10 +75,11 @@ def exact_links(sets: DataFrame, threshold: float) -> DataFrame:
 def _in_parts(sets: DataFrame, least: Fraction) -> DataFrame:
     """Describe each set with its ``part``. The centre holds the elements that most sets have."""
     sets = sets.withColumn("holder", F.xxhash64("digest"))
-    n_holders = F.count("*")
+    n_holders = F.sum("n_holders")
     votes = (
-        sets.withColumn("element", F.explode("elements"))
-        .groupBy("neighbourhood", "n_sets", "element")
+        sets.select("neighbourhood", "n_sets", "holder", "elements")
+        .mapInArrow(_tally, ", ".join(f"{name} bigint" for name in _TALLY))
+        .groupBy(_VOTE)
         .agg(
             F.when(n_holders == 1, F.min("holder")).alias("holder"),
             F.when(2 * n_holders > F.col("n_sets"), F.col("element")).alias("central"),
@@ -99,6 +104,18 @@ def _in_parts(sets: DataFrame, least: Fraction) -> DataFrame:
     return judged.select(*_DESCRIPTION, part.alias("part"))
 
 
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets of a batch hold each element, and the least of those ``holder``s."""
+    for batch in batches:
+        elements, owners = batch["elements"].flatten(), pc.list_parent_indices(batch["elements"])
+        for first in range(0, len(elements), _BLOCK_ELEMENTS):
+            some = slice(first, first + _BLOCK_ELEMENTS)
+            held = pa.table(batch.drop_columns("elements").take(owners[some]))
+            votes = held.append_column("element", elements[some]).group_by(_VOTE, use_threads=False)
+            summed = votes.aggregate([("holder", "count"), ("holder", "min")])
+            yield from summed.rename_columns(_TALLY).to_batches()
+
+
 def _core_links(described: DataFrame) -> DataFrame:
     members = described.where(F.col("part") == _CORE)
     cores = members.groupBy("neighbourhood").agg(
