@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from askmart.llm import exact_links, jobs, near_duplicates
+from askmart.llm import chosen_path, exact_links, jobs, near_duplicates
 from askmart.llm.chosen_path import ChosenPath
 from askmart.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from askmart.session import small_frame
@@ -123,6 +123,22 @@ def test_runs_are_added_until_the_recall_is_met():
         ChosenPath(recall=1.0)
 
 
+def test_further_runs_take_only_the_sets_of_large_buckets(spark, monkeypatch):
+    n_searched, run = [], ChosenPath._run
+
+    def counted_run(search, signed, runs):
+        n_searched.append(signed.count())
+        return run(search, signed, runs)
+
+    monkeypatch.setattr(ChosenPath, "_run", counted_run)
+    monkeypatch.setattr(chosen_path, "_EXPECTED_DEPTH", 3)
+    template = prose("template", 200)
+    texts = [f"{template} {prose(seed, 15 + seed % 20)}" for seed in range(100)]
+    texts += [edited(prose(seed // 2, 100), seed, 1) for seed in range(200, 300)]
+    assert_like_brute_force(spark, list(enumerate(texts)), search=ChosenPath(small_bucket=16))
+    assert n_searched[:2] == [200, 100]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text = prose("text", 100)
     rows = [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 2, 1)), (None, text), *ODD_ROWS]
