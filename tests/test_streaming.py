@@ -11,7 +11,6 @@ from askmart.jobs import streams
 from askmart.schemas import QUESTION, QUESTION_TAG
 from askmart.session import small_frame
 from askmart.sources.archives import stream_zip_files
-from askmart.sources.tables import stream_table
 from askmart.storage.store import TableStore
 from askmart.streaming import landing
 from askmart.streaming.days import DayTable
