@@ -68,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = keyed.select(F.col("doc_id").cast("bigint"), "text_hash", "text")
 
     anchors = _repeated(texts, partial(_anchors, window, period), halves=1)
-    anchored = lookup(texts, anchors, _KEY, "inner")
+    anchored = settle(lookup(texts, anchors, _KEY, "inner"))
     windows = _repeated(anchored, partial(_windows_around_anchors, window, period), halves=2)
 
     @F.arrow_udf(_CUT)
